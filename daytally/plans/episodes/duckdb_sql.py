@@ -81,13 +81,13 @@ GROUP BY age, companion, everyone
 
 EPISODE_LENGTH_OUTLIERS_SQL = f"""
 WITH placed AS (
-    SELECT *, row_number() OVER (PARTITION BY activity_code ORDER BY duration_min) AS place,
+    SELECT *, row_number() OVER (PARTITION BY activity_code ORDER BY duration_min) AS rank_no,
         count(*) OVER (PARTITION BY activity_code) AS n,
         rank() OVER (PARTITION BY activity_code ORDER BY duration_min DESC) - 1 AS longer_episodes
     FROM {EPISODES_SQL} WHERE activity_code IS NOT NULL AND duration_min > 0
 )
 SELECT episode_id, tucaseid, activity_code, duration_min, limit_min, longer_episodes
-FROM placed JOIN (SELECT activity_code, duration_min AS limit_min FROM placed WHERE place = (99 * n + 99) // 100)
+FROM placed JOIN (SELECT activity_code, duration_min AS limit_min FROM placed WHERE rank_no = (99 * n + 99) // 100)
     USING (activity_code)
 WHERE duration_min > limit_min
 """
