@@ -34,6 +34,11 @@ def _balanced_sum(terms: Sequence[str]) -> str:
     return f"({_balanced_sum(terms[:middle])} + {_balanced_sum(terms[middle:])})"
 
 
+def known_sum(names: Sequence[str]) -> Column:
+    """The sum of the named columns within a row as a double, leaving out the nulls."""
+    return row_sum([f"coalesce({quoted(name)}, 0D)" for name in names])
+
+
 def array_of(names: Sequence[str]) -> Column:
     """The named columns as one array, in the given order."""
     return F.expr(f"array({', '.join(map(quoted, names))})")

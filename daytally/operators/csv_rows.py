@@ -1,10 +1,10 @@
-"""Lines of CSV text turned into typed rows, summaries and verdicts.
+"""Lines of CSV text, in the column `raw_line`, turned into typed rows, summaries and verdicts.
 
 `names` is the declared layout throughout: the respondent id first, then numeric fields. A field that is missing, empty
 or not a number is null and affects no other field; surplus fields are ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,83 +12,68 @@ from pyspark.sql import functions as F
 from daytally.functions.activities import CLASSES, activity_columns, classify_columns
 from daytally.functions.clock import MINUTES_PER_DAY
 from daytally.functions.csv_text import (
-    INFINITY,
-    blank_non_numbers,
-    fields_at,
-    finite,
+    count_fields,
+    field_at,
     first_field,
     is_blank,
+    is_garbled,
+    nonzero_fields,
+    pick_fields,
     split_fields,
     to_number,
-    without_zeros,
+    to_numbers,
 )
 from daytally.functions.respondents import GROUP_ANSWERS, group_labels, in_labor_force
 from daytally.functions.wide import array_sum, constant_array, quoted
-from daytally.operators.rows import where_computed
 from daytally.operators.summary import require_answers
 
 HEADER = "header"
+NOT_NUMERIC = "not_numeric"
 MINUTES_RANGE = "minutes_range"
 ID_PATTERN = r"\A[0-9]{1,18}\z"
 
 
 def respondent_id(names: Sequence[str]) -> Column:
-    """The first field of `raw_line` as text under its declared name; null if it is empty."""
+    """The first field as text under its declared name; null if it is empty."""
     return F.nullif(first_field(F.col("raw_line")), F.lit("")).alias(names[0])
 
 
-def record_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The lines that are neither blank nor a header."""
-    line = F.col("raw_line")
-    return lines.where(~is_blank(line) & (first_field(line) != names[0]))
-
-
-def positions_of(wanted: Sequence[str], names: Sequence[str]) -> list[int]:
-    """Where in `names` the `wanted` ones stand, ascending."""
-    members = set(wanted)
-    return [position for position, name in enumerate(names) if name in members]
+def named_number(names: Sequence[str], name: str) -> Column:
+    """The field called `name` as a double."""
+    return to_number(field_at(F.col("raw_line"), list(names).index(name)))
 
 
-def parse_numbers(lines: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """`keep`, the id and the array `numbers` of the fields after it. A short line gives a short array."""
-    fields = F.slice(split_fields(blank_non_numbers(F.col("raw_line"))), 2, len(names) - 1)
-    parsed = lines.select(*keep, respondent_id(names), fields.try_cast("array<double>").alias("numbers"))
-    overflowed = (F.array_max("numbers") == INFINITY) | (F.array_min("numbers") == -INFINITY)
-    return parsed.withColumn("numbers", F.when(overflowed, F.transform("numbers", finite)).otherwise(F.col("numbers")))
+def record_numbers(names: Sequence[str]) -> Column:
+    """The fields after the id as an array of doubles. A short line gives a short array."""
+    return F.slice(to_numbers(F.col("raw_line")), 2, len(names) - 1)
 
 
 def typed_rows(lines: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """`keep` and every field of the record lines under its name: the id as a string, the rest as doubles."""
+    """`keep` and every field under its name, the id as a string and the rest as doubles.
+
+    Headers and blank lines are skipped.
+    """
+    line = F.col("raw_line")
+    records = lines.where(~is_blank(line) & (first_field(line) != names[0]))
+    parsed = records.select(*keep, respondent_id(names), record_numbers(names).alias("numbers"))
     named = [f"get(numbers, {position}) AS {quoted(name)}" for position, name in enumerate(names[1:])]
-    parsed = parse_numbers(record_lines(lines, names), names, *keep)
     return parsed.selectExpr(*map(quoted, (*keep, names[0])), *named)
 
 
-def summarize_fields(records: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """The summary of records given as arrays of text, `fields`, without ever building the wide typed row."""
+def summarize_lines(lines: DataFrame, names: Sequence[str], *keep: Column | str) -> DataFrame:
+    """`keep` and the summary of every line in the labor force, without ever building the wide typed row.
+
+    Headers and blank lines have no status, so the labor-force filter drops them too.
+    """
     require_answers(names)
     by_class = classify_columns(names)
-    positions = {label: positions_of(by_class[label], names) for label in CLASSES}
-    fields = F.col("fields")
-    answers = {name: to_number(F.get(fields, list(names).index(name))) for name in GROUP_ANSWERS}
-    kept = where_computed(records.withColumns(answers), in_labor_force()).select(
-        *keep,
-        *GROUP_ANSWERS,
-        F.size(fields).alias("field_count"),
-        *[without_zeros(fields_at(fields, positions[label])).alias(label) for label in CLASSES],
-    )
 
     def hours(label: str) -> Column:
-        minutes = F.when(F.size(label) == 0, 0.0).otherwise(array_sum(F.transform(label, to_number)))
-        return F.when(F.col("field_count") > positions[label][-1], minutes / 60).alias(label)
-
-    return kept.select(*keep, *group_labels(), *map(hours, CLASSES))
-
+        fields = nonzero_fields(_only(by_class[label], names))
+        return (array_sum(F.transform(fields, to_number)) / 60).alias(label)
 
-def summarize_lines(lines: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """`keep`, the id and the summary of every `raw_line` in the labor force, which headers and blanks are not."""
-    records = lines.select(*keep, respondent_id(names), split_fields(F.col("raw_line")).alias("fields"))
-    return summarize_fields(records, names, *keep, names[0])
+    answered = lines.withColumns({answer: named_number(names, answer) for answer in GROUP_ANSWERS})
+    return answered.where(in_labor_force()).select(*keep, *group_labels(), *map(hours, CLASSES))
 
 
 def judge_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -97,45 +82,38 @@ def judge_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     `reason` is null for a sound record, else the first that applies of 'blank', 'header', 'field_count', 'bad_id',
     'not_numeric' and 'minutes_range'. For the last two, `bad_column` names the leftmost field at fault.
     """
-    line, fields, reason = F.col("raw_line"), F.col("fields"), F.col("reason")
-    activities = positions_of(activity_columns(names), names)
-    numeric_fields, activity_fields = F.slice(fields, 2, len(names) - 1), fields_at(fields, activities)
+    line, reason = F.col("raw_line"), F.col("reason")
+    activities = sorted(activity_columns(names), key=list(names).index)
 
-    def first_where(candidates: str, at_fault) -> Column:
-        return F.when(F.size(candidates) > 0, F.get(F.filter(candidates, at_fault), 0))
+    def is_out_of_range(field: Column) -> Column:
+        return ~to_number(field).between(0, MINUTES_PER_DAY)
 
-    def column_holding(text: str, among: Column, their_names: Sequence[str]) -> Column:
-        return F.element_at(constant_array(their_names, "string"), F.array_position(among, F.col(text)).cast("int"))
+    def leftmost(among: Sequence[str], at_fault: Callable[[Column], Column]) -> Column:
+        place = F.array_position(F.transform(split_fields(_only(among, names)), at_fault), True)
+        return F.element_at(constant_array(among, "string"), place.cast("int"))
 
     verdict = (
-        F.when(is_blank(line), "blank")
+        F.when(F.col("field_count") == 0, "blank")
         .when(first_field(line) == names[0], HEADER)
-        .when(F.size(fields) != len(names), "field_count")
+        .when(F.col("field_count") != len(names), "field_count")
         .when(~first_field(line).rlike(ID_PATTERN), "bad_id")
-        .when(F.col("non_number").isNotNull(), "not_numeric")
-        .when(F.col("non_minutes").isNotNull(), MINUTES_RANGE)
+        .when(F.exists(nonzero_fields(line), is_garbled), NOT_NUMERIC)
+        .when(F.exists(nonzero_fields(_only(activities, names)), is_out_of_range), MINUTES_RANGE)
     )
-    bad_column = F.when(reason == "not_numeric", column_holding("non_number", numeric_fields, names[1:])).when(
-        reason == MINUTES_RANGE, column_holding("non_minutes", activity_fields, [names[at] for at in activities])
-    )
-    faults = {
-        "non_number": first_where("numbers", lambda field: to_number(field).isNull() & ~is_blank(field)),
-        "non_minutes": first_where("minutes", lambda field: ~to_number(field).between(0, MINUTES_PER_DAY)),
-    }
+    bad_column = F.when(reason == NOT_NUMERIC, leftmost(names[1:], is_garbled))
     return (
-        lines.withColumn("fields", split_fields(line))
-        .withColumns({"numbers": without_zeros(numeric_fields), "minutes": without_zeros(activity_fields)})
-        .withColumns(faults)
+        lines.withColumn("field_count", F.when(is_blank(line), 0).otherwise(count_fields(line)))
         .withColumn("reason", verdict)
-        .select(
-            *lines.columns,
-            "reason",
-            F.when(reason == "blank", 0).otherwise(F.size(fields)).alias("field_count"),
-            bad_column.alias("bad_column"),
-        )
+        .withColumn("bad_column", bad_column.when(reason == MINUTES_RANGE, leftmost(activities, is_out_of_range)))
     )
 
 
 def is_well_formed() -> Column:
     """Whether a judged line can be stored as a typed record, however implausible its minutes are."""
     return F.col("reason").isNull() | (F.col("reason") == MINUTES_RANGE)
+
+
+def _only(wanted: Sequence[str], names: Sequence[str]) -> Column:
+    """The line cut down to the `wanted` fields."""
+    members = set(wanted)
+    return pick_fields(F.col("raw_line"), [position for position, name in enumerate(names) if name in members])

@@ -23,3 +23,8 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     line or add up hundreds of cells once more for every mention. It pushes nothing below a generator.
     """
     return rows.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")).drop("_kept")
+
+
+def computed_once(value: Column) -> Column:
+    """A costly `value` as a column to select, such that later filters on it don't compute it again."""
+    return F.explode(F.array(value))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import NumericType
 
 from daytally.functions.activities import CLASSES, LayoutError, classify_columns
 from daytally.functions.respondents import GROUP, GROUP_ANSWERS, group_labels, in_labor_force
@@ -23,8 +23,7 @@ def class_hours(diaries: DataFrame, classes: Sequence[str] = CLASSES) -> list[Co
         names = by_class[label]
         if not_numeric := [name for name in names if not isinstance(types[name], NumericType)]:
             raise LayoutError(f"activity columns must hold minutes as numbers: {', '.join(not_numeric)}")
-        sum_type = "bigint" if all(isinstance(types[name], IntegralType) for name in names) else "double"
-        hours.append((row_sum([f"cast({quoted(name)} AS {sum_type})" for name in names]) / 60).alias(label))
+        hours.append((row_sum([f"cast({quoted(name)} AS double)" for name in names]) / 60).alias(label))
     return hours
 
 

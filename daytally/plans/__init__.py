@@ -1,6 +1,8 @@
 """The batch jobs, by subject.
 
 Each module offers its work twice: as a function of DataFrames, for use in other code, and as a job
-`(spark, data_dir)` that reads the tables of a data folder. Beside the modules, `duckdb_sql` states the same results
-independently in SQL, which the tests compare the jobs with.
+`(spark, data_dir)` that reads the tables of a data folder. A job that keeps tables of its own takes their folder as
+`store`, and uses a new one in the shared checkpoint folder without it.
+
+Beside the modules, `duckdb_sql` states the same results independently in SQL, which the tests compare the jobs with.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.activities import CLASSES, UNCLASSIFIED, class_of_code
-from daytally.functions.csv_text import FIELD_TYPES, is_blank, split_fields, to_number, type_rank, without_zeros
+from daytally.functions.csv_text import FIELD_TYPES, is_blank, split_fields, to_number, type_rank
 from daytally.functions.respondents import GROUP_ANSWERS, group_labels, in_labor_force
 from daytally.functions.wide import array_sum, constant_array
 from daytally.operators.rows import where_computed
@@ -91,7 +91,7 @@ def summarize_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     answers = {answer: to_number(F.get("fields", answer)) for answer in GROUP_ANSWERS}
 
     def hours(label: str) -> Column:
-        fields = without_zeros(F.transform(label, lambda position: F.get("fields", position)))
+        fields = F.array_remove(F.transform(label, lambda position: F.get("fields", position)), "0")
         return (array_sum(F.transform(fields, to_number)) / 60).alias(label)
 
     return where_computed(records.withColumns(answers), in_labor_force()).select(*group_labels(), *map(hours, CLASSES))
@@ -132,11 +132,11 @@ def skipped_partner_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return skipped_files(file_layouts(read_table(spark, data_dir, "partner_lines")))
 
 
-def mixed_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def mixed_layout_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """One report over partner files whose columns differ in number, order and detail."""
     lines = read_table(spark, data_dir, "partner_lines")
     layouts = materialize(file_layouts(lines))
-    path = new_folder(spark, "skipped-files")
+    path = store or new_folder(spark, "skipped-files")
     skipped_files(layouts).write.parquet(path)
     logger.info("the skipped files are listed with their reasons in %s", path)
     return group_report(summarize_by_layout(spread(lines), layouts))

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.activities import activity_columns
-from daytally.functions.csv_text import to_number
-from daytally.functions.wide import quoted, row_sum
-from daytally.operators.csv_rows import HEADER, is_well_formed, judge_lines, respondent_id, typed_rows
+from daytally.functions.wide import known_sum
+from daytally.operators.csv_rows import HEADER, is_well_formed, judge_lines, named_number, respondent_id, typed_rows
 from daytally.operators.rows import latest, where_computed
 from daytally.operators.skew import lookup_join
 from daytally.sources.scratch import materialize, new_folder
@@ -17,7 +16,7 @@ from daytally.sources.tables import DECLARED_SCHEMAS, diary_columns, read_table,
 
 FIRST_YEAR, LAST_YEAR, UNKNOWN_YEAR = 1900, 2100, -1
 NEWEST = ("received_at", "line_id")
-INVALID_SCHEMA = DECLARED_SCHEMAS["diary_lines"] + ", reason string, field_count int, bad_column string"
+INVALID_SCHEMA = DECLARED_SCHEMAS["diary_lines"] + ", field_count int, reason string, bad_column string"
 
 
 class DiaryArchive:
@@ -67,7 +66,7 @@ class DiaryArchive:
     def yearly_counts(self) -> DataFrame:
         """Respondents, source files and minutes of every stored year."""
         records = self.records()
-        minutes = row_sum([f"coalesce({quoted(code)}, 0D)" for code in activity_columns(records.columns)])
+        minutes = known_sum(activity_columns(records.columns))
         per_file = (
             records.select("survey_year", "file_name", minutes.alias("minutes"))
             .groupBy("survey_year", "file_name")
@@ -81,8 +80,7 @@ class DiaryArchive:
 
 
 def _year_of_line(names: Sequence[str]) -> Column:
-    position = list(names).index("tuyear")
-    year = to_number(F.get(F.split("raw_line", ",", position + 2), position))
+    year = named_number(names, "tuyear")
     known = year.between(FIRST_YEAR, LAST_YEAR) & (year == F.rint(year))
     return F.when(known, year.try_cast("int")).otherwise(UNKNOWN_YEAR)
 
@@ -93,8 +91,8 @@ def _typed_by_year(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return typed_rows(balanced, names, "survey_year", "file_name", *NEWEST)
 
 
-def csv_load_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_by_year(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the deliveries into a typed table divided by year, and count what it holds."""
-    archive = DiaryArchive(spark, new_folder(spark, "diary-archive"))
+    archive = DiaryArchive(spark, store or new_folder(spark, "diary-archive"))
     archive.load(spread(read_table(spark, data_dir, "diary_lines")), diary_columns(spark, data_dir))
     return archive.yearly_counts()

@@ -1,46 +1,29 @@
 """What the delivered lines parse into."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from daytally.functions.activities import activity_columns
-from daytally.functions.csv_text import fields_at
 from daytally.functions.respondents import GROUP_ANSWERS
-from daytally.functions.wide import array_sum
-from daytally.operators.csv_rows import parse_numbers, positions_of, record_lines
+from daytally.functions.wide import known_sum, quoted, row_sum
+from daytally.operators.csv_rows import typed_rows
 from daytally.sources.tables import diary_columns, read_table, spread
 
 SHOWN_FIELDS = (*GROUP_ANSWERS, "tufnwgtp")
 
 
-def digest_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each record line's id and main answers, how many of its numeric fields are null, and its minutes in all.
-
-    `operators.csv_rows.typed_rows` gives the same parse with every field under its name.
-    """
-    numeric = list(names[1:])
-    numbers = F.col("numbers")
-    activities = fields_at(numbers, positions_of(activity_columns(names), numeric))
-    parsed = parse_numbers(record_lines(lines, names), names, "line_id").select(
-        "line_id",
-        names[0],
-        *[F.get(numbers, numeric.index(name)).alias(name) for name in SHOWN_FIELDS],
-        (len(numeric) - F.size(numbers)).alias("cut_off"),
-        F.array_remove(numbers, 0.0).alias("nonzero"),
-        F.array_remove(activities, 0.0).alias("minutes"),
-    )
-    null_fields = F.col("cut_off") + F.size("nonzero") - F.size(F.array_compact("nonzero"))
-    return parsed.select(
-        "line_id", names[0], *SHOWN_FIELDS, null_fields.alias("null_fields"), _known_sum("minutes").alias("total_minutes")
+def digest_records(records: DataFrame, *keys: str) -> DataFrame:
+    """A narrow view of wide typed records: `keys`, the main answers, the number of null fields and all minutes."""
+    fields = [name for name in records.columns if name not in keys]
+    return records.select(
+        *keys,
+        *SHOWN_FIELDS,
+        row_sum([f"int({quoted(name)} IS NULL)" for name in fields]).alias("null_fields"),
+        known_sum(activity_columns(fields)).alias("total_minutes"),
     )
 
 
-def _known_sum(numbers: str) -> Column:
-    return F.when(F.size(numbers) > 0, array_sum(F.array_compact(numbers))).otherwise(0.0)
-
-
 def csv_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV text parsed into typed rows: the id as text and every other field as a double."""
-    return digest_records(spread(read_table(spark, data_dir, "diary_lines")), diary_columns(spark, data_dir))
+    names = diary_columns(spark, data_dir)
+    records = typed_rows(spread(read_table(spark, data_dir, "diary_lines")), names, "line_id")
+    return digest_records(records, "line_id", names[0])

@@ -26,8 +26,8 @@ def quarantine_lines(lines: DataFrame, names: Sequence[str], path: str) -> Scree
     return screened._replace(accepted=screened.accepted.select(lines.columns))
 
 
-def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_line_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The delivered lines that fail validation, with the reason and their place in the file."""
     lines = spread(read_table(spark, data_dir, "diary_lines"))
-    screened = quarantine_lines(lines, diary_columns(spark, data_dir), new_folder(spark, "quarantine"))
+    screened = quarantine_lines(lines, diary_columns(spark, data_dir), store or new_folder(spark, "quarantine"))
     return screened.rejected.select("line_id", "file_name", "line_no", "reason", "field_count", "bad_column")

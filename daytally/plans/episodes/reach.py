@@ -36,8 +36,8 @@ class ReachSketches:
         return tiers.groupBy("code_prefix", "tier").agg(estimate.alias("respondents"))
 
 
-def approx_activity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_activity_reach(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Estimates of how many different people did each activity, group and category."""
-    sketches = ReachSketches(spark, new_folder(spark, "reach-sketches"))
+    sketches = ReachSketches(spark, store or new_folder(spark, "reach-sketches"))
     sketches.add(read_table(spark, data_dir, "episodes"))
     return sketches.estimates()

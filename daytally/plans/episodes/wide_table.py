@@ -86,10 +86,11 @@ def reconcile(diaries: DataFrame, episodes: DataFrame) -> DataFrame:
     return differing.select("tucaseid", code, "diary_minutes", "episode_minutes")
 
 
-def episodes_to_diaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def episodes_to_diaries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build the wide minutes table from the episodes, and summarize what was written."""
     codes = activity_columns(diary_columns(spark, data_dir))
-    wide = write_wide_table(read_table(spark, data_dir, "episodes"), codes, new_folder(spark, "wide-table")).accepted
+    episodes = read_table(spark, data_dir, "episodes")
+    wide = write_wide_table(episodes, codes, store or new_folder(spark, "wide-table")).accepted
     return wide.select("tucaseid", *COUNTS, *class_hours(wide))
 
 

@@ -1,17 +1,17 @@
 """The main report straight from CSV files."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
 from daytally.functions.activities import UNCLASSIFIED, class_of_name, classify_columns
 from daytally.functions.respondents import GROUP, GROUP_ANSWERS
-from daytally.functions.wide import quoted as identifier
-from daytally.operators.csv_rows import summarize_fields, summarize_lines
+from daytally.operators.csv_rows import summarize_lines
 from daytally.operators.summary import summarize
 from daytally.plans.report.group_means import group_report, print_report
-from daytally.sources.csv_files import diary_schema, read_fields, read_header, read_inferred
+from daytally.sources.csv_files import as_lines, diary_schema, read_header, read_inferred, read_text
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import diary_columns, read_table, spread
 
@@ -19,7 +19,11 @@ logger = logging.getLogger(__name__)
 
 
 def summarize_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, infer_schema: bool = False, quoted: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    infer_schema: bool = False,
+    has_quotes: bool = False,
 ) -> DataFrame:
     """The summary of the CSV files at `path`, which share one header.
 
@@ -30,35 +34,38 @@ def summarize_csv(
     if infer_schema and schema:
         raise ValueError("give a schema or ask for inference, not both")
     if infer_schema:
-        diaries = read_inferred(spark, path, quoted)
+        diaries = read_inferred(spark, path, has_quotes)
         _log_unclassified(diaries.columns)
         return _summarize_inferred(diaries)
-    schema = schema or diary_schema(read_header(spark, path, quoted))
+    schema = schema or diary_schema(read_header(spark, path, has_quotes))
     _log_unclassified(schema.names)
-    return summarize_fields(read_fields(spark, path, schema, quoted), schema.names)
+    return summarize_lines(read_text(spark, path, schema.names, has_quotes), schema.names)
 
 
 def run_csv_report(
-    spark: SparkSession, path: str, schema: StructType | None = None, infer_schema: bool = False, quoted: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    infer_schema: bool = False,
+    has_quotes: bool = False,
 ) -> DataFrame:
     """Print and return the sorted report over the CSV files at `path`. See `summarize_csv` for how they are read."""
-    report = materialize(group_report(summarize_csv(spark, path, schema, infer_schema, quoted))).orderBy(*GROUP)
+    report = materialize(group_report(summarize_csv(spark, path, schema, infer_schema, has_quotes))).orderBy(*GROUP)
     print_report(report)
     return report
 
 
-def _log_unclassified(names: list[str]) -> None:
+def _log_unclassified(names: Sequence[str]) -> None:
     if unclassified := classify_columns(names)[UNCLASSIFIED]:
         logger.info("%d columns fall in no class: %s", len(unclassified), ", ".join(unclassified))
 
 
 def _summarize_inferred(diaries: DataFrame) -> DataFrame:
-    needed = [field for field in diaries.schema if field.name in GROUP_ANSWERS or class_of_name(field.name) != UNCLASSIFIED]
-    if all(isinstance(field.dataType, NumericType) for field in needed):
-        return summarize(diaries)
-    # A bad field has turned its column into text. Parsing field by field saves the column's other values.
-    as_text = ", ".join(f"cast({identifier(name)} AS string)" for name in diaries.columns)
-    return summarize_fields(diaries.selectExpr(f"array({as_text}) AS fields"), diaries.columns)
+    as_text = [field.name for field in diaries.schema if not isinstance(field.dataType, NumericType)]
+    if any(name in GROUP_ANSWERS or class_of_name(name) != UNCLASSIFIED for name in as_text):
+        # A bad field has turned its column into text. Parsing field by field saves the column's other values.
+        return summarize_lines(as_lines(diaries), diaries.columns)
+    return summarize(diaries)
 
 
 def delivered_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,8 @@ class YearlyTotals:
         return totals.select(F.col("tuyear").alias("through_year"), *GROUP, "diary_rows", *mean_hours())
 
 
-def report_from_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_from_partials(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The report as it stands after each year, built from stored yearly totals."""
-    totals = YearlyTotals(spark, new_folder(spark, "yearly-totals"))
+    totals = YearlyTotals(spark, store or new_folder(spark, "yearly-totals"))
     totals.store(read_table(spark, data_dir, "diaries"))
     return totals.cumulative_report()

@@ -78,10 +78,10 @@ def collect_report(records: DataFrame) -> list[DayRecord]:
     return [DayRecord(**row.asDict()) for row in typed_report(records).collect()]
 
 
-def typed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The summary as null-free records; rows with missing hours are set aside."""
     summary = summarize(read_table(spark, data_dir, "diaries"), "tucaseid")
-    return screen_records(summary, new_folder(spark, "typed-summary"), "tucaseid").accepted
+    return screen_records(summary, store or new_folder(spark, "typed-summary"), "tucaseid").accepted
 
 
 def time_use_report_typed(spark: SparkSession, data_dir: str) -> DataFrame:

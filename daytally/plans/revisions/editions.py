@@ -29,7 +29,9 @@ class ReportEditions:
         self._totals = YearlyTable(spark, f"{path}/editions", YEAR)
 
     def start(self, diaries: DataFrame) -> None:
-        """Begin from the unrevised diaries. This is the only time that they are summarized."""
+        """Begin from the unrevised diaries, unless that was done before. They are summarized only this once."""
+        if self._totals.exists():
+            return
         self._entries.replace(original_entries(diaries).withColumn(YEAR, F.lit(ORIGINAL)))
         self._totals.replace(total_up(self._entries.read(), [YEAR, *GROUP]))
 
@@ -63,9 +65,9 @@ class ReportEditions:
         return editions.select(YEAR, *GROUP, F.col("diary_rows").alias("respondents"), *mean_hours())
 
 
-def report_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_incremental_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The report as it stood after each year's batch of revisions."""
-    editions = ReportEditions(spark, new_folder(spark, "report-editions"))
+    editions = ReportEditions(spark, store or new_folder(spark, "report-editions"))
     editions.start(read_table(spark, data_dir, "diaries"))
     editions.refresh(read_table(spark, data_dir, "diary_revisions"))
     return editions.read()

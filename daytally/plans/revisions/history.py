@@ -38,7 +38,7 @@ def build_history(diaries: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every version of each respondent's summary, with the period in which it held."""
     history = build_history(read_table(spark, data_dir, "diaries"), read_table(spark, data_dir, "diary_revisions"))
-    return write_and_read(history, new_folder(spark, "summary-history"))
+    return write_and_read(history, store or new_folder(spark, "summary-history"))

@@ -30,9 +30,9 @@ class RevisedSummary:
         return self.entries.read().where("counted").select("tucaseid", *VALUES, "revision_id")
 
 
-def revisions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def revisions_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored summary after corrections, new respondents and withdrawals have been merged into it."""
-    summary = RevisedSummary(spark, new_folder(spark, "revised-summary"))
+    summary = RevisedSummary(spark, store or new_folder(spark, "revised-summary"))
     summary.add_diaries(read_table(spark, data_dir, "diaries"))
     summary.merge_revisions(read_table(spark, data_dir, "diary_revisions"))
     return summary.read()

@@ -1,7 +1,7 @@
 """Diary CSV files: a header line, then a line per respondent.
 
-Deliveries are unquoted, so every comma separates two fields. Pass `quoted=True` for files that put fields in double
-quotes.
+Deliveries are unquoted, so every comma separates two fields. Pass `has_quotes=True` for files that put fields in
+double quotes.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from daytally.functions.csv_text import first_field, is_blank, split_fields
-from daytally.functions.wide import array_of
+from daytally.functions.csv_text import join_fields
+from daytally.functions.wide import quoted
+from daytally.operators.csv_rows import typed_rows
+from daytally.operators.rows import computed_once
 from daytally.sources.tables import spread
 
 
@@ -20,34 +22,40 @@ def diary_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(names[0], StringType()), *[StructField(name, DoubleType()) for name in names[1:]]])
 
 
-def read_header(spark: SparkSession, path: str, quoted: bool = False) -> list[str]:
+def read_header(spark: SparkSession, path: str, has_quotes: bool = False) -> list[str]:
     """The column names of the files at `path`, in file order. Only one line is read."""
-    return _csv_reader(spark, quoted).csv(path).columns
+    return _csv_reader(spark, has_quotes).csv(path).columns
 
 
-def read_fields(spark: SparkSession, path: str, schema: StructType, quoted: bool = False) -> DataFrame:
-    """The records of the files as arrays of text, `fields`, in the order that `schema` declares.
-
-    Headers and blank lines are skipped. Fields stay text so that a job converts only those it needs, and a bad one
-    costs no more than its own value.
-    """
-    if quoted:
-        as_text = StructType([StructField(name, StringType()) for name in schema.names])
-        return _csv_reader(spark, quoted).schema(as_text).csv(path).select(array_of(schema.names).alias("fields"))
-    line = F.col("value")
-    records = spread(spark.read.text(path)).where(~is_blank(line) & (first_field(line) != schema.names[0]))
-    return records.select(split_fields(line).alias("fields"))
+def read_declared(spark: SparkSession, path: str, has_quotes: bool = False) -> DataFrame:
+    """The records of the files under the `diary_schema` of their header. A bad field costs only its own value."""
+    names = read_header(spark, path, has_quotes)
+    return typed_rows(read_text(spark, path, names, has_quotes), names)
 
 
-def read_inferred(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
-    """The files under the column types that Spark infers, which takes an extra pass over them.
+def read_inferred(spark: SparkSession, path: str, has_quotes: bool = False) -> DataFrame:
+    """The records under the column types that Spark infers, which takes an extra pass over the files.
 
     One bad field makes its whole column text.
     """
-    return _csv_reader(spark, quoted).option("inferSchema", True).csv(path)
+    return _csv_reader(spark, has_quotes).option("inferSchema", True).csv(path)
+
+
+def read_text(spark: SparkSession, path: str, names: Sequence[str], has_quotes: bool = False) -> DataFrame:
+    """The files as unquoted text, `raw_line`, for jobs that convert only the fields that they need."""
+    if has_quotes:
+        as_text = StructType([StructField(name, StringType()) for name in names])
+        return as_lines(_csv_reader(spark, has_quotes).schema(as_text).csv(path))
+    return spread(spark.read.text(path).toDF("raw_line"))
+
+
+def as_lines(rows: DataFrame) -> DataFrame:
+    """Each row as a `raw_line` of unquoted text."""
+    fields = ", ".join(f"cast({quoted(name)} AS string)" for name in rows.columns)
+    return rows.select(computed_once(join_fields(F.expr(f"array({fields})"))).alias("raw_line"))
 
 
-def _csv_reader(spark: SparkSession, quoted: bool) -> DataFrameReader:
+def _csv_reader(spark: SparkSession, has_quotes: bool) -> DataFrameReader:
     return spark.read.options(
-        header=True, quote='"' if quoted else "", ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
+        header=True, quote='"' if has_quotes else "", ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
     )

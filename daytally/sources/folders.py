@@ -13,6 +13,9 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._hadoop_path(self.path))
+
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daytally.functions.respondents import GROUP
 from daytally.functions.wide import quoted
-from daytally.operators.csv_rows import summarize_lines
+from daytally.operators.csv_rows import respondent_id, summarize_lines
 from daytally.operators.summary import HOURS_SCHEMA, LABELS_SCHEMA, summarize
 from daytally.operators.totals import rounded_hours, total_up
 from daytally.sources.scratch import new_folder
@@ -39,7 +39,7 @@ class LiveSummary(StreamingJob):
         self._names = names
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        summary = summarize_lines(stream, self._names, "line_id")
+        summary = summarize_lines(stream, self._names, "line_id", respondent_id(self._names))
         return summary.writeStream.format("parquet").option("path", f"{self.path}/summary")
 
     def read(self) -> DataFrame:
@@ -47,12 +47,12 @@ class LiveSummary(StreamingJob):
         return self.spark.read.schema(schema).parquet(f"{self.path}/summary")
 
 
-def stream_time_use_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_time_use_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The main report, kept current while diaries arrive."""
-    return LiveReport(spark, new_folder(spark, "live-report")).catch_up(read_table_stream(spark, data_dir, "diaries"))
+    return LiveReport(spark, store or new_folder(spark, "live-report")).catch_up(read_table_stream(spark, data_dir, "diaries"))
 
 
-def stream_csv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Summary rows made from CSV lines as they arrive, each stored exactly once."""
-    job = LiveSummary(spark, new_folder(spark, "live-summary"), diary_columns(spark, data_dir))
+    job = LiveSummary(spark, store or new_folder(spark, "live-summary"), diary_columns(spark, data_dir))
     return job.catch_up(read_table_stream(spark, data_dir, "diary_lines"))

@@ -111,13 +111,13 @@ def _track_days(arrivals: DataFrame, hot: HotKeys) -> DataFrame:
     )
 
 
-def stream_rolling_class_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_class_minutes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Minutes of needs, work and leisure over rolling four-week windows, while episodes arrive late and twice."""
-    job = RollingClassMinutes(spark, new_folder(spark, "rolling-minutes"))
+    job = RollingClassMinutes(spark, store or new_folder(spark, "rolling-minutes"))
     return job.catch_up(read_table_stream(spark, data_dir, "episodes"))
 
 
-def stream_completed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_completed_days(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each respondent's day as its episodes arrive, and when all 24 hours had been reported."""
-    job = CompletedDays(spark, new_folder(spark, "completed-days"))
+    job = CompletedDays(spark, store or new_folder(spark, "completed-days"))
     return job.catch_up(read_table_stream(spark, data_dir, "episodes"))

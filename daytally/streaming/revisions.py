@@ -54,7 +54,7 @@ class RevisedReport(StreamingJob):
         return self._report.read().select(*GROUP, F.col("diary_rows").alias("respondents"), *CLASSES).orderBy(*GROUP)
 
 
-def stream_revised_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revised_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The main report, kept right while corrections and withdrawals stream in."""
-    job = RevisedReport(spark, new_folder(spark, "revised-report"), read_table(spark, data_dir, "diaries"))
+    job = RevisedReport(spark, store or new_folder(spark, "revised-report"), read_table(spark, data_dir, "diaries"))
     return job.catch_up(read_table_stream(spark, data_dir, "diary_revisions"))
