@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,11 +39,14 @@ def class_of_code(code: Column) -> Column:
     return F.coalesce(*matches, F.lit(UNCLASSIFIED))
 
 
-def _starts_with_any(text: Column, prefixes: tuple[str, ...]) -> Column:
-    found = F.lit(False)
-    for length in sorted({len(prefix) for prefix in prefixes}):
-        found |= F.substring(text, 1, length).isin([prefix for prefix in prefixes if len(prefix) == length])
-    return found
+def is_in_class(code: Column, label: str) -> Column:
+    """`class_of_code(code) == label` for one of the three classes, in a form that reaches the Parquet scan."""
+    earlier = [prefix for other in CLASSES[: CLASSES.index(label)] for prefix in CLASS_PREFIXES[other]]
+    return _starts_with_any(code, CLASS_PREFIXES[label]) & ~_starts_with_any(code, earlier)
+
+
+def _starts_with_any(text: Column, prefixes: Iterable[str]) -> Column:
+    return reduce(or_, map(text.startswith, prefixes), F.lit(False))
 
 
 def classify_columns(names: Iterable[str]) -> dict[str, list[str]]:

@@ -1,10 +1,8 @@
 """Fields and numbers in lines of unquoted CSV text.
 
 A number is an optional sign, ASCII digits, an optional fraction and an optional exponent, within a double's range.
-That is stricter than Spark's cast, which also takes `.5`, `5.`, `1d` and `NaN`. Spaces around a field don't count.
-
-Nine in ten fields of a diary are a plain `0`. `pick_fields` and `nonzero_fields` step over those in the text, which is
-several times faster than making a value of every field.
+That is stricter than Spark's cast and CSV reader, which also take `.5`, `5.`, `1d` and `NaN`. Spaces around a field
+don't count.
 """
 
 from collections.abc import Sequence
@@ -19,10 +17,6 @@ NUMBER_PATTERN = INTEGER_PATTERN + r"(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 # Column types from the narrowest to the widest; each holds all values of those before it.
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
-_FIELD_PATTERN = "(?:[^,]*+,)"
-# This many zeros in a row are matched as one literal.
-_ZERO_BLOCK = 8
-
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, untrimmed."""
@@ -34,10 +28,6 @@ def join_fields(fields: Column) -> Column:
     return F.array_join(F.transform(fields, lambda field: F.replace(field, F.lit(","), F.lit(";"))), ",", "")
 
 
-def count_fields(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
-
-
 def first_field(line: Column) -> Column:
     """The trimmed first field, without splitting the rest of the line."""
     return F.trim(F.substring_index(line, ",", 1))
@@ -48,23 +38,15 @@ def field_at(line: Column, position: int) -> Column:
     return F.get(F.split(line, ",", position + 2), position)
 
 
-def pick_fields(line: Column, positions: Sequence[int]) -> Column:
-    """A shorter line: the fields at `positions` in their order on the line, missing ones empty, and a closing 0."""
-    wanted, width = set(positions), max(positions) + 1
-    runs = [(is_wanted, len(list(run))) for is_wanted, run in groupby(range(width), wanted.__contains__)]
-    pattern = "".join(f"({_run_pattern(length)})" for _, length in runs)
-    picked = "".join(f"${number}" for number, (is_wanted, _) in enumerate(runs, 1) if is_wanted)
-    return F.concat(F.regexp_replace(F.concat(line, F.lit("," * width)), rf"(?s)\A{pattern}.*+", picked), F.lit("0"))
-
-
-def _run_pattern(length: int) -> str:
-    blocks, rest = divmod(length, _ZERO_BLOCK)
-    return f"(?:{'0,' * _ZERO_BLOCK}|{_FIELD_PATTERN}{{{_ZERO_BLOCK}}}+){{{blocks}}}+{_FIELD_PATTERN}{{{rest}}}+"
+def pick_fields(fields: Column, positions: Sequence[int]) -> Column:
+    """The `fields` at the ascending `positions`, counted from 0; null if the line is too short for any of them."""
+    runs = [[position for _, position in run] for _, run in groupby(enumerate(positions), lambda at: at[1] - at[0])]
+    return F.when(F.size(fields) > positions[-1], F.concat(*[F.slice(fields, run[0] + 1, len(run)) for run in runs]))
 
 
-def nonzero_fields(line: Column) -> Column:
-    """The fields of a line, less the plain zeros that stand between two commas."""
-    return F.split(line, ",(?:0,)*+")
+def without_zeros(fields: Column) -> Column:
+    """`fields` less the plain zeros. Those are nine in ten fields of a diary, and need neither checking nor adding."""
+    return F.array_remove(fields, "0")
 
 
 def is_blank(text: Column) -> Column:
@@ -74,7 +56,8 @@ def is_blank(text: Column) -> Column:
 def to_number(field: Column) -> Column:
     """The field as a double; null if it is missing, empty or not a number."""
     number = field.try_cast("double")
-    return F.when(field.rlike(rf"\A *+{NUMBER_PATTERN} *+\z") & (F.abs(number) < float("inf")), number)
+    is_number = field.rlike(rf"\A *+{NUMBER_PATTERN} *+\z") & (F.abs(number) < float("inf"))
+    return F.when(field == "0", 0.0).when(is_number, number)
 
 
 def is_garbled(field: Column) -> Column:
@@ -82,11 +65,9 @@ def is_garbled(field: Column) -> Column:
     return to_number(field).isNull() & ~is_blank(field)
 
 
-def to_numbers(line: Column) -> Column:
-    """`to_number` of every field. A line without a garbled field is left to Spark's own, faster cast."""
-    fields = split_fields(line)
-    needs_care = F.exists(nonzero_fields(line), is_garbled)
-    return F.when(needs_care, F.transform(fields, to_number)).otherwise(fields.try_cast("array<double>"))
+def to_numbers(fields: Column) -> Column:
+    """`to_number` of every field."""
+    return F.transform(fields, to_number)
 
 
 def type_rank(value: Column) -> Column:

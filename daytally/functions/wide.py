@@ -39,6 +39,11 @@ def known_sum(names: Sequence[str]) -> Column:
     return row_sum([f"coalesce({quoted(name)}, 0D)" for name in names])
 
 
+def count_nulls(names: Sequence[str]) -> Column:
+    """How many of the named numeric columns are null within a row."""
+    return F.size(F.filter(F.array_remove(array_of(names), 0), F.isnull))
+
+
 def array_of(names: Sequence[str]) -> Column:
     """The named columns as one array, in the given order."""
     return F.expr(f"array({', '.join(map(quoted, names))})")

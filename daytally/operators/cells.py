@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.wide import array_of, constant_array
-from daytally.operators.skew import HotKeys
 
 
 def nonzero_cells(diaries: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
@@ -26,9 +25,26 @@ def unpack_cells(packed: DataFrame) -> DataFrame:
     return cells.where(~F.col("value").eqNullSafe(0))
 
 
-def respondent_cells(diaries: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
-    """`nonzero_cells` with `tucaseid`, and with each respondent once."""
-    return HotKeys.find(diaries, ["tucaseid"]).distinct(nonzero_cells(diaries, columns, "tucaseid", *keep))
+def sparse_days(diaries: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
+    """Each respondent once: `tucaseid`, `keep`, and their `nonzero_cells` as the array `cells`, by rising position.
+
+    A day is packed before it is shuffled, and copies of it collapse within each task, however many there are.
+    """
+    positions = F.transform("cells", lambda value, position: F.when(value == 0, -1).otherwise(position))
+    dense = diaries.select("tucaseid", *keep, array_of(columns).alias("cells"))
+    packed = dense.withColumns({"position": F.array_remove(positions, -1), "value": F.array_remove("cells", 0)})
+    days = packed.drop("cells").distinct()
+    return days.withColumn("cells", F.arrays_zip("position", "value")).drop("position", "value")
+
+
+def cells_of(days: DataFrame, *keep: str) -> DataFrame:
+    """`keep`, `position` and `value` of every cell of `sparse_days`."""
+    return days.select(*keep, F.inline_outer("cells")).where(F.col("position").isNotNull())
+
+
+def positive_cells() -> Column:
+    """Those `cells` of a sparse day that hold minutes above 0."""
+    return F.filter("cells", lambda cell: cell["value"] > 0)
 
 
 def respondent_count(diaries: DataFrame) -> Column:

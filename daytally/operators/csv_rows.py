@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 from daytally.functions.activities import CLASSES, activity_columns, classify_columns
 from daytally.functions.clock import MINUTES_PER_DAY
 from daytally.functions.csv_text import (
-    count_fields,
     field_at,
     first_field,
     is_blank,
     is_garbled,
-    nonzero_fields,
     pick_fields,
     split_fields,
     to_number,
     to_numbers,
+    without_zeros,
 )
 from daytally.functions.respondents import GROUP_ANSWERS, group_labels, in_labor_force
 from daytally.functions.wide import array_sum, constant_array, quoted
+from daytally.operators.rows import computed_once
 from daytally.operators.summary import require_answers
 
 HEADER = "header"
@@ -45,7 +45,7 @@ def named_number(names: Sequence[str], name: str) -> Column:
 
 def record_numbers(names: Sequence[str]) -> Column:
     """The fields after the id as an array of doubles. A short line gives a short array."""
-    return F.slice(to_numbers(F.col("raw_line")), 2, len(names) - 1)
+    return to_numbers(F.slice(split_fields(F.col("raw_line")), 2, len(names) - 1))
 
 
 def typed_rows(lines: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
@@ -67,13 +67,13 @@ def summarize_lines(lines: DataFrame, names: Sequence[str], *keep: Column | str)
     """
     require_answers(names)
     by_class = classify_columns(names)
-
-    def hours(label: str) -> Column:
-        fields = nonzero_fields(_only(by_class[label], names))
-        return (array_sum(F.transform(fields, to_number)) / 60).alias(label)
-
-    answered = lines.withColumns({answer: named_number(names, answer) for answer in GROUP_ANSWERS})
-    return answered.where(in_labor_force()).select(*keep, *group_labels(), *map(hours, CLASSES))
+    fields = F.col("fields")
+    parts = computed_once(
+        *[to_number(F.get(fields, list(names).index(answer))).alias(answer) for answer in GROUP_ANSWERS],
+        *[without_zeros(_only(fields, by_class[label], names)).alias(label) for label in CLASSES],
+    )
+    hours = [(array_sum(to_numbers(F.col(label))) / 60).alias(label) for label in CLASSES]
+    return _with_fields(lines).select("*", parts).where(in_labor_force()).select(*keep, *group_labels(), *hours)
 
 
 def judge_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -82,28 +82,34 @@ def judge_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     `reason` is null for a sound record, else the first that applies of 'blank', 'header', 'field_count', 'bad_id',
     'not_numeric' and 'minutes_range'. For the last two, `bad_column` names the leftmost field at fault.
     """
-    line, reason = F.col("raw_line"), F.col("reason")
+    line, fields, reason = F.col("raw_line"), F.col("fields"), F.col("reason")
     activities = sorted(activity_columns(names), key=list(names).index)
 
     def is_out_of_range(field: Column) -> Column:
         return ~to_number(field).between(0, MINUTES_PER_DAY)
 
     def leftmost(among: Sequence[str], at_fault: Callable[[Column], Column]) -> Column:
-        place = F.array_position(F.transform(split_fields(_only(among, names)), at_fault), True)
+        place = F.array_position(F.transform(_only(split_fields(line), among, names), at_fault), True)
         return F.element_at(constant_array(among, "string"), place.cast("int"))
 
+    parts = computed_once(
+        F.when(is_blank(line), 0).otherwise(F.size(fields)).alias("field_count"),
+        without_zeros(fields).alias("values"),
+        without_zeros(_only(fields, activities, names)).alias("minutes"),
+    )
     verdict = (
         F.when(F.col("field_count") == 0, "blank")
         .when(first_field(line) == names[0], HEADER)
         .when(F.col("field_count") != len(names), "field_count")
         .when(~first_field(line).rlike(ID_PATTERN), "bad_id")
-        .when(F.exists(nonzero_fields(line), is_garbled), NOT_NUMERIC)
-        .when(F.exists(nonzero_fields(_only(activities, names)), is_out_of_range), MINUTES_RANGE)
+        .when(F.exists("values", is_garbled), NOT_NUMERIC)
+        .when(F.exists("minutes", is_out_of_range), MINUTES_RANGE)
     )
     bad_column = F.when(reason == NOT_NUMERIC, leftmost(names[1:], is_garbled))
     return (
-        lines.withColumn("field_count", F.when(is_blank(line), 0).otherwise(count_fields(line)))
-        .withColumn("reason", verdict)
+        _with_fields(lines)
+        .select("*", parts)
+        .select(*lines.columns, "field_count", verdict.alias("reason"))
         .withColumn("bad_column", bad_column.when(reason == MINUTES_RANGE, leftmost(activities, is_out_of_range)))
     )
 
@@ -113,7 +119,10 @@ def is_well_formed() -> Column:
     return F.col("reason").isNull() | (F.col("reason") == MINUTES_RANGE)
 
 
-def _only(wanted: Sequence[str], names: Sequence[str]) -> Column:
-    """The line cut down to the `wanted` fields."""
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", split_fields(F.col("raw_line")))
+
+
+def _only(fields: Column, wanted: Sequence[str], names: Sequence[str]) -> Column:
     members = set(wanted)
-    return pick_fields(F.col("raw_line"), [position for position, name in enumerate(names) if name in members])
+    return pick_fields(fields, [position for position, name in enumerate(names) if name in members])

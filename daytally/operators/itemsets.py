@@ -24,9 +24,9 @@ SETS_PER_PASS = 20_000
 def frequent_itemsets(baskets: DataFrame, width: int, min_count: int, sets_per_pass: int = SETS_PER_PASS) -> DataFrame:
     """Every ascending set of `items` that at least `min_count` baskets hold in full, with its `count`.
 
-    A basket's `items` are distinct integers from 0 up to, but without, `width`.
+    A basket's `items` are distinct integers from 0 up to, but without, `width`. The baskets are read once per pass, so
+    they should be materialized.
     """
-    baskets = materialize(baskets.select("items"))
     singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
     level = materialize(singles.where(F.col("count") >= min_count).select(F.array("item").alias("items"), "count"))
     items = np.array(sorted(row.items[0] for row in level.collect()), np.int32)

@@ -25,6 +25,6 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")).drop("_kept")
 
 
-def computed_once(value: Column) -> Column:
-    """A costly `value` as a column to select, such that later filters on it don't compute it again."""
-    return F.explode(F.array(value))
+def computed_once(*values: Column) -> Column:
+    """Named, costly `values` as columns to select, such that later steps use them instead of computing them again."""
+    return F.inline(F.array(F.struct(*values)))

@@ -60,22 +60,24 @@ class HotKeys:
         """
         return rows.distinct() if self else rows.repartition(*self.keys).distinct()
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", also: Column | None = None) -> DataFrame:
         """An inner, left, semi or anti join on the keys, with the rows of each hot key salted over many tasks.
 
         `table` has few rows per key. The salt is a hash of the row, which a rerun task reproduces, so exact copies
-        should be collapsed first.
+        should be collapsed first. `also` is a further condition that a match must meet.
         """
         if not self:
-            return rows.join(table, list(self.keys), how)
+            return _join(rows, table, self.keys, how, also)
         salts = F.when(self.is_hot(), self.pieces(max(self.sizes.values()))).otherwise(1).cast("bigint")
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        return _join(salted, repeated, [*self.keys, "_salt"], how, also).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a table that is usually small but may grow with the data.
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
+) -> DataFrame:
+    """Join `rows` to a table that is usually small but may grow with the data, on `keys` and the condition `also`.
 
     The table is computed once and measured. Within the limit it is broadcast and `rows` stay where they are; beyond
     it the join is shuffled and salted.
@@ -83,5 +85,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     table = materialize(table)
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return HotKeys.find(rows, keys).join(rows, table, how)
+        return _join(rows, F.broadcast(table), keys, how, also)
+    return HotKeys.find(rows, keys).join(rows, table, how, also)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, also: Column | None) -> DataFrame:
+    if also is None:
+        return rows.join(table, list(keys), how)
+    theirs = {key: f"_their_{key}" for key in keys}
+    matches = [F.col(key) == F.col(their_key) for key, their_key in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), [*matches, also], how).drop(*theirs.values())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.activities import activity_columns
 from daytally.functions.means import without_noise
-from daytally.operators.cells import name_at, respondent_cells
+from daytally.operators.cells import name_at, positive_cells, sparse_days
 from daytally.operators.column_stats import column_stats
 from daytally.operators.itemsets import frequent_itemsets
 from daytally.operators.moments import sparse_cross_products
@@ -19,10 +19,9 @@ MIN_SUPPORT = Fraction(1, 20)
 
 
 def activities_done(diaries: DataFrame, codes: list[str]) -> DataFrame:
-    """For each respondent who did anything, the ascending `positions` in `codes` of what they did, and the minutes."""
-    done = respondent_cells(diaries, codes).where(F.col("value") > 0)
-    days = done.groupBy("tucaseid").agg(F.sort_array(F.collect_list(F.struct("position", "value"))).alias("cells"))
-    return days.select(F.col("cells.position").alias("positions"), F.col("cells.value").alias("values"))
+    """For each respondent, the ascending `positions` in `codes` of what they did, and the minutes as `values`."""
+    days = sparse_days(diaries, codes).select(positive_cells().alias("done"))
+    return days.select(F.col("done.position").alias("positions"), F.col("done.value").alias("values"))
 
 
 def correlate_activities(diaries: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def correlate_activities(diaries: DataFrame) -> DataFrame:
     codes = activity_columns(diaries.columns)
     days = materialize(activities_done(diaries, codes))
     cells = days.select(F.inline(F.arrays_zip("positions", "values")).alias("position", "value"))
-    stats = column_stats(cells, diaries.select("tucaseid").distinct(), codes)
+    stats = column_stats(cells, days, codes)
     # One row per activity column at most.
     varying = materialize(
         stats.where(F.col("min_value") < F.col("max_value")).select(
@@ -58,8 +57,8 @@ def correlate_activities(diaries: DataFrame) -> DataFrame:
 def frequent_sets(diaries: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """Every set of activities, of any size, that at least `min_support` of all respondents did on their day."""
     codes = activity_columns(diaries.columns)
-    everyone = diaries.select("tucaseid").distinct().count()
-    baskets = activities_done(diaries, codes).select(F.col("positions").alias("items"))
+    baskets = materialize(activities_done(diaries, codes).select(F.col("positions").alias("items")))
+    everyone = baskets.count()
     found = frequent_itemsets(baskets, len(codes), min_count=max(1, math.ceil(everyone * min_support)))
     return found.select(
         F.array_join(F.transform("items", lambda position: name_at(codes, position)), ",").alias("activity_set"),

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from daytally.functions.activities import activity_columns, class_of_code, class_of_name, code_tiers
 from daytally.functions.means import share_within
 from daytally.functions.respondents import GROUP, group_labels, in_labor_force, sex_label
-from daytally.operators.cells import column_list, name_at, nonzero_cells, respondent_cells, respondent_count
+from daytally.operators.cells import (
+    cells_of,
+    column_list,
+    name_at,
+    nonzero_cells,
+    positive_cells,
+    respondent_count,
+    sparse_days,
+)
 from daytally.operators.column_stats import column_stats
 from daytally.sources.tables import read_table
 
@@ -54,14 +62,7 @@ def minutes_per_class(diaries: DataFrame) -> DataFrame:
 def participation(diaries: DataFrame, code_book: DataFrame) -> DataFrame:
     """Participants and mean minutes for every category, group and full code. Null and negative cells count as 0."""
     codes = activity_columns(diaries.columns)
-    done = respondent_cells(diaries, codes).where(F.col("value") > 0)
-    totals = (
-        done.select("tucaseid", "value", code_tiers(name_at(codes, F.col("position"))))
-        .groupBy("tucaseid", "code_prefix")
-        .agg(F.sum("value").alias("minutes"))
-        .groupBy("code_prefix")
-        .agg(F.count("*").alias("participants"), F.sum("minutes").alias("minutes"))
-    )
+    totals = _totals_per_prefix(diaries, codes)
     prefixes = column_list(diaries.sparkSession, codes, "code").select(code_tiers(F.col("code"))).distinct()
     table = prefixes.join(totals, "code_prefix", "left").fillna(0).withColumnRenamed("code_prefix", "activity_code")
     return _with_labels(table, code_book).select(
@@ -74,6 +75,22 @@ def participation(diaries: DataFrame, code_book: DataFrame) -> DataFrame:
     )
 
 
+def _totals_per_prefix(diaries: DataFrame, codes: list[str]) -> DataFrame:
+    """A day's codes ascend, so a respondent is counted under a prefix by the code whose predecessor lacks it."""
+    days = sparse_days(diaries, codes).select(positive_cells().alias("done"))
+    steps = (
+        days.select("done", F.posexplode_outer("done").alias("place", "cell"))
+        .groupBy(F.col("cell.position").alias("position"), F.get("done", F.col("place") - 1)["position"].alias("before"))
+        .agg(F.count("*").alias("days"), F.sum("cell.value").alias("minutes"))
+    )
+    is_counted = name_at(codes, F.col("before")).startswith(F.col("code_prefix"))
+    return (
+        steps.select("*", code_tiers(name_at(codes, F.col("position"))))
+        .groupBy("code_prefix")
+        .agg(F.sum(F.when(is_counted, 0).otherwise(F.col("days"))).alias("participants"), F.sum("minutes").alias("minutes"))
+    )
+
+
 def top_activities(diaries: DataFrame, code_book: DataFrame, count: int = TOP_ACTIVITIES) -> DataFrame:
     """The `count` activities that take most of each group's time. Ties go to the lower code."""
     codes = activity_columns(diaries.columns)
@@ -97,7 +114,7 @@ def sex_gaps(diaries: DataFrame) -> DataFrame:
     codes = activity_columns(diaries.columns)
     kept = diaries.where(in_labor_force())
     respondents = kept.select("tucaseid", sex_label()).distinct()
-    stats = column_stats(respondent_cells(kept, codes, sex_label()), respondents, codes, by=["sex"])
+    stats = column_stats(cells_of(sparse_days(kept, codes, sex_label()), "sex"), respondents, codes, by=["sex"])
     side_by_side = [
         F.max(F.when(F.col("sex") == sex, F.col(statistic))).alias(f"{sex}_{name}")
         for statistic, name in (("known_count", "count"), ("mean_value", "minutes"), ("variance", "variance"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daytally.functions.activities import activity_columns
 from daytally.functions.respondents import GROUP_ANSWERS
-from daytally.functions.wide import known_sum, quoted, row_sum
+from daytally.functions.wide import count_nulls, known_sum
 from daytally.operators.csv_rows import typed_rows
 from daytally.sources.tables import diary_columns, read_table, spread
 
@@ -17,7 +17,7 @@ def digest_records(records: DataFrame, *keys: str) -> DataFrame:
     return records.select(
         *keys,
         *SHOWN_FIELDS,
-        row_sum([f"int({quoted(name)} IS NULL)" for name in fields]).alias("null_fields"),
+        count_nulls(fields).alias("null_fields"),
         known_sum(activity_columns(fields)).alias("total_minutes"),
     )
 

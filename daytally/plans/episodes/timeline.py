@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.activities import class_of_code, is_activity_code
+from daytally.functions.activities import is_activity_code, is_in_class
 from daytally.functions.clock import has_plausible_duration, to_minute
 from daytally.functions.means import share_within
 from daytally.operators.ordered import OrderedGroups
@@ -77,7 +77,7 @@ def episode_gaps_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's work and commuting episodes, joined into unbroken spells."""
     episodes = read_table(spark, data_dir, "episodes")
-    return merge_into_spells(episodes.where(class_of_code(F.col("activity_code")) == "work"))
+    return merge_into_spells(episodes.where(is_in_class(F.col("activity_code"), "work")))
 
 
 def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

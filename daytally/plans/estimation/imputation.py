@@ -23,8 +23,8 @@ from daytally.functions.activities import CLASSES, UNCLASSIFIED, activity_column
 from daytally.functions.clock import MINUTES_PER_DAY
 from daytally.functions.draws import uniform
 from daytally.functions.respondents import GROUP, GROUP_ANSWERS, group_labels, in_labor_force, is_weekend
-from daytally.functions.wide import constant_array
-from daytally.operators.cells import name_at, respondent_cells
+from daytally.functions.wide import array_sum, constant_array
+from daytally.operators.cells import name_at, sparse_days
 from daytally.operators.summary import by_class
 from daytally.plans.quality.repair import column_means
 from daytally.sources.scratch import materialize
@@ -67,37 +67,37 @@ def impute_summaries(diaries: DataFrame, imputations: int = IMPUTATIONS, seed: i
 
 
 def _observed_days(diaries: DataFrame) -> DataFrame:
-    """Per respondent: labels, null where unanswered; each part's known minutes, and the share of it that is missing."""
+    """Per respondent: the answers, each part's known minutes, and the share of the part that is missing."""
     codes = activity_columns(diaries.columns)
     parts = [class_of_name(code) for code in codes]
-    cells = materialize(respondent_cells(diaries, codes))
-    means = [mean + PRIOR_MINUTES for mean in column_means(diaries, cells, len(codes))]
+    days = materialize(sparse_days(diaries, codes, *_answers()))
+    means = [mean + PRIOR_MINUTES for mean in column_means(days, len(codes))]
     part_means = {part: sum(mean for mean, owner in zip(means, parts) if owner == part) for part in PARTS}
-    share = constant_array([mean / part_means[part] for mean, part in zip(means, parts)], "double")[F.col("position")]
+    share_at = constant_array([mean / part_means[part] for mean, part in zip(means, parts)], "double")
 
-    def total(part: str, amount: Column) -> Column:
-        return F.sum(F.when(F.col("part") == part, amount.cast("double")))
-
-    minutes = (
-        cells.withColumn("part", name_at(parts, F.col("position")))
-        .groupBy("tucaseid")
-        .agg(
-            *[total(part, F.col("value")).alias(part) for part in PARTS],
-            *[total(part, F.when(F.isnull("value"), share)).alias(f"missing_{part}") for part in PARTS],
+    def described(cell: Column) -> Column:
+        return F.struct(
+            name_at(parts, cell["position"]).alias("part"),
+            F.coalesce(cell["value"], F.lit(0)).alias("known"),
+            F.when(cell["value"].isNull(), share_at[cell["position"]]).otherwise(0.0).alias("missing"),
         )
-    )
-    working, *others = [F.when(F.col(answer).isNotNull(), label) for answer, label in zip(GROUP_ANSWERS, group_labels())]
-    labels = [F.when(~in_labor_force(), OUTSIDE).otherwise(working), *others]
-    related = [is_weekend(), F.col("tehruslt") != -1, F.col("teschenr") != -1, F.col("trchildnum") > 0]
-    answers = diaries.select(
-        "tucaseid",
-        *[label.alias(name) for name, label in zip(GROUP, labels)],
-        F.array(*related).cast("array<int>").alias("related"),
-    ).distinct()
-    days = answers.join(minutes, "tucaseid", "left").fillna(0.0, minutes.columns[1:])
+
+    def total(part: str, amount: str) -> Column:
+        return array_sum(F.filter("cells", lambda cell: cell["part"] == part)[amount])
+
+    totals = {part: total(part, "known") for part in PARTS} | {f"missing_{part}": total(part, "missing") for part in PARTS}
+    days = days.withColumn("cells", F.transform("cells", described)).withColumns(totals).drop("cells")
     return days.withColumn("has_gaps", F.greatest(*[f"missing_{part}" for part in PARTS]) > 0)
 
 
+def _answers() -> list[Column]:
+    """The three labels, null where unanswered, and the `related` answers that hint at them."""
+    working, *others = [F.when(F.isnotnull(answer), label) for answer, label in zip(GROUP_ANSWERS, group_labels())]
+    labels = [F.when(~in_labor_force(), OUTSIDE).otherwise(working), *others]
+    related = F.array(is_weekend(), F.col("tehruslt") != -1, F.col("teschenr") != -1, F.col("trchildnum") > 0)
+    return [*[label.alias(name) for name, label in zip(GROUP, labels)], related.cast("array<int>").alias("related")]
+
+
 def _with_clues(days: DataFrame) -> DataFrame:
     """One row per day and known `clue`, with its `level`. The first clue is the same for all, so that none has none."""
     hours = [

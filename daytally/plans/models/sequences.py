@@ -20,7 +20,9 @@ from daytally.functions.clock import (
     slots_touched,
     to_minute,
 )
+from daytally.functions.wide import constant_array
 from daytally.operators.kmeans import fit_kmeans
+from daytally.operators.rows import computed_once
 from daytally.operators.skew import HotKeys
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import read_table, small_table
@@ -53,22 +55,22 @@ def _state_no(code: Column) -> Column:
 def sequence_vectors(episodes: DataFrame) -> DataFrame:
     """`id` and `vector` of every respondent with a timed episode: the weighted share of each hour in each state."""
     timed = episodes.where(F.col("started_at").isNotNull() & has_plausible_duration())
-    rows = HotKeys.find(timed, ["tucaseid"]).distinct(
-        timed.select("tucaseid", "episode_id", "activity_code", "started_at", "duration_min")
+    since_day_start = F.pmod(to_minute(F.col("started_at")) - DAY_START_MINUTE, F.lit(MINUTES_PER_DAY)).alias("start")
+    state_no = _state_no(F.col("activity_code")).alias("state_no")
+    rows = HotKeys.find(episodes, ["tucaseid"]).distinct(
+        timed.select("tucaseid", "episode_id", state_no, since_day_start, "duration_min")
     )
     start, end, hour = F.col("start"), F.col("start") + F.col("duration_min"), F.col("hour")
-    since_day_start = F.pmod(to_minute(F.col("started_at")) - DAY_START_MINUTE, F.lit(MINUTES_PER_DAY))
     entries = (
-        rows.withColumns({"start": since_day_start, "state_no": _state_no(F.col("activity_code"))})
-        .withColumn("hour", F.explode(slots_touched(start, end, 60)))
+        rows.withColumn("hour", F.explode(slots_touched(start, end, 60)))
         .groupBy("tucaseid", (F.col("state_no") * HOURS + hour % HOURS).cast("int").alias("axis"))
         .agg(F.least(F.sum(minutes_in_slot(start, end, hour, 60)) / 60, F.lit(1.0)).alias("share"))
     )
     classified = F.when(F.col("axis").isNotNull(), F.struct("axis", "share"))
     days = entries.groupBy("tucaseid").agg(F.map_from_entries(F.collect_list(classified)).alias("shares"))
-    weights = np.repeat(list(STATE_WEIGHTS.values()), HOURS)
-    vector = ", ".join(f"{weight}D * coalesce(shares[{axis}], 0D)" for axis, weight in enumerate(weights))
-    return days.selectExpr("tucaseid AS id", f"array({vector}) AS vector")
+    weights = constant_array(np.repeat(list(STATE_WEIGHTS.values()), HOURS), "double")
+    vector = F.transform(weights, lambda weight, axis: weight * F.coalesce(F.col("shares")[axis], F.lit(0.0)))
+    return days.select(computed_once(F.col("tucaseid").alias("id"), F.col("shares"))).select("id", vector.alias("vector"))
 
 
 def typical_states(mean_vector: np.ndarray) -> list[str]:

@@ -8,7 +8,8 @@ from pyspark.sql.types import IntegerType
 
 from daytally.functions.activities import activity_columns
 from daytally.functions.respondents import GROUP_ANSWERS, group_labels, in_labor_force
-from daytally.operators.cells import nonzero_cells
+from daytally.functions.wide import array_of, constant_array
+from daytally.operators.cells import name_at, nonzero_cells
 from daytally.operators.column_stats import column_stats
 from daytally.operators.skew import lookup_join
 from daytally.sources.tables import read_table
@@ -31,20 +32,22 @@ def profile_columns(diaries: DataFrame, columns: Sequence[str]) -> DataFrame:
 def find_violations(diaries: DataFrame, ranges: DataFrame) -> DataFrame:
     """The values of the integer answers that lie in none of their column's ranges, and who gave them.
 
-    A column without ranges is not checked, and null is never a violation.
+    A column without ranges is not checked, and null is never a violation. Only the violations are shuffled.
     """
-    activities = set(activity_columns(diaries.columns))
-    checked = [column.name for column in diaries.schema if column.dataType == IntegerType() and column.name not in activities]
-    answers = diaries.unpivot("tucaseid", checked, "column_name", "bad_value").where(F.col("bad_value").isNotNull())
-    allowed = ranges.groupBy("column_name").agg(F.collect_set(F.struct("low_value", "high_value")).alias("ranges"))
+    integers = [column.name for column in diaries.schema if column.dataType == IntegerType()]
+    checked = sorted(set(integers) - {"tucaseid", *activity_columns(diaries.columns)})
+    position = (F.array_position(constant_array(checked, "string"), F.col("column_name")) - 1).cast("int")
+    allowed = ranges.select(position.alias("position"), "low_value", "high_value")
+    ruled = allowed.agg(F.collect_set("position")).scalar()
 
-    # Ranges are tested once per distinct value, and only the rows with a bad one are shuffled.
     value = F.col("bad_value")
-    values = lookup_join(answers.select("column_name", "bad_value").distinct(), allowed, ["column_name"])
-    bad_values = values.where(~F.exists("ranges", lambda span: value.between(span["low_value"], span["high_value"])))
-    violations = lookup_join(answers, bad_values.drop("ranges"), ["column_name", "bad_value"], "left_semi")
-    return violations.groupBy("column_name", "bad_value").agg(
-        F.count_distinct("tucaseid").alias("respondents"), F.min("tucaseid").alias("first_tucaseid")
+    answers = diaries.select("tucaseid", F.posexplode(array_of(checked)).alias("position", "bad_value"))
+    answers = answers.where(value.isNotNull() & F.array_contains(ruled, F.col("position")))
+    in_range = value.between(F.col("low_value"), F.col("high_value"))
+    return (
+        lookup_join(answers, allowed, ["position"], "left_anti", in_range)
+        .groupBy(name_at(checked, F.col("position")).alias("column_name"), "bad_value")
+        .agg(F.count_distinct("tucaseid").alias("respondents"), F.min("tucaseid").alias("first_tucaseid"))
     )
 
 

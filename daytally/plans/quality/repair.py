@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daytally.functions.activities import activity_columns
 from daytally.functions.clock import MINUTES_PER_DAY
 from daytally.functions.wide import array_of, array_sum, constant_array, may_hold_null, quoted
-from daytally.operators.cells import name_at, respondent_cells, respondent_count
+from daytally.operators.cells import cells_of, name_at, positive_cells, sparse_days
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import read_table
 
@@ -20,13 +20,11 @@ from daytally.sources.tables import read_table
 def filled_cells(diaries: DataFrame) -> DataFrame:
     """`tucaseid`, `activity_code` and `filled_minutes` of every null cell, each respondent once."""
     codes = activity_columns(diaries.columns)
-    cells = materialize(respondent_cells(diaries, codes))
-    days = cells.groupBy("tucaseid").agg(
-        F.sort_array(F.collect_list(F.when(F.col("value").isNull(), F.col("position")))).alias("gaps"),
-        F.sum(F.greatest("value", F.lit(0))).alias("reported"),
-    )
-    filled = _share_open_minutes(days.where(F.size("gaps") > 0), column_means(diaries, cells, len(codes)))
-    return filled.select("tucaseid", F.explode("filled").alias("position", "filled_minutes")).select(
+    days = materialize(sparse_days(diaries, codes))
+    gaps = F.filter("cells", lambda cell: cell["value"].isNull())["position"]
+    open_days = days.withColumns({"gaps": gaps, "reported": array_sum(positive_cells()["value"])})
+    filled = _share_open_minutes(open_days.where(F.size("gaps") > 0), column_means(days, len(codes)))
+    return filled.select("tucaseid", F.explode_outer("filled").alias("position", "filled_minutes")).select(
         "tucaseid", name_at(codes, F.col("position")).alias("activity_code"), "filled_minutes"
     )
 
@@ -37,7 +35,7 @@ def repaired_diaries(diaries: DataFrame) -> DataFrame:
     Activity columns become doubles, because shares of a day are not whole minutes.
     """
     codes = activity_columns(diaries.columns)
-    weights = column_means(diaries, respondent_cells(diaries, codes), len(codes))
+    weights = column_means(sparse_days(diaries, codes), len(codes))
     cells = F.col("cells")
     gaps = F.filter(F.sequence(F.lit(0), F.lit(len(codes) - 1)), lambda position: cells[position].isNull())
     reported = array_sum(F.filter(cells, lambda minutes: minutes > 0))
@@ -48,12 +46,12 @@ def repaired_diaries(diaries: DataFrame) -> DataFrame:
     return _share_open_minutes(days, weights).selectExpr([repaired.get(name, quoted(name)) for name in diaries.columns])
 
 
-def column_means(diaries: DataFrame, cells: DataFrame, width: int) -> list[float]:
-    """The mean of each activity column's non-null cells, by position, given the table's `respondent_cells`."""
-    totals = cells.groupBy("position").agg(
+def column_means(days: DataFrame, width: int) -> list[float]:
+    """The mean of each activity column's non-null cells, by position, given the table's `sparse_days`."""
+    totals = cells_of(days).groupBy("position").agg(
         F.sum(F.greatest("value", F.lit(0))).alias("minutes"), F.count_if(F.col("value").isNull()).alias("nulls")
     )
-    mean = F.try_divide("minutes", respondent_count(diaries) - F.col("nulls"))
+    mean = F.try_divide("minutes", days.agg(F.count("*")).scalar() - F.col("nulls"))
     means = dict(totals.select("position", mean).collect())
     return [means.get(position) or 0.0 for position in range(width)]
 

@@ -11,7 +11,7 @@ from daytally.functions.respondents import GROUP, GROUP_ANSWERS
 from daytally.operators.csv_rows import summarize_lines
 from daytally.operators.summary import summarize
 from daytally.plans.report.group_means import group_report, print_report
-from daytally.sources.csv_files import as_lines, diary_schema, read_header, read_inferred, read_text
+from daytally.sources.csv_files import diary_schema, read_header, read_inferred, read_text
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import diary_columns, read_table, spread
 
@@ -36,9 +36,12 @@ def summarize_csv(
     if infer_schema:
         diaries = read_inferred(spark, path, has_quotes)
         _log_unclassified(diaries.columns)
-        return _summarize_inferred(diaries)
-    schema = schema or diary_schema(read_header(spark, path, has_quotes))
-    _log_unclassified(schema.names)
+        if not _needs_parsing(diaries.schema):
+            return summarize(diaries)
+        schema = diaries.schema
+    else:
+        schema = schema or diary_schema(read_header(spark, path, has_quotes))
+        _log_unclassified(schema.names)
     return summarize_lines(read_text(spark, path, schema.names, has_quotes), schema.names)
 
 
@@ -60,12 +63,10 @@ def _log_unclassified(names: Sequence[str]) -> None:
         logger.info("%d columns fall in no class: %s", len(unclassified), ", ".join(unclassified))
 
 
-def _summarize_inferred(diaries: DataFrame) -> DataFrame:
-    as_text = [field.name for field in diaries.schema if not isinstance(field.dataType, NumericType)]
-    if any(name in GROUP_ANSWERS or class_of_name(name) != UNCLASSIFIED for name in as_text):
-        # A bad field has turned its column into text. Parsing field by field saves the column's other values.
-        return summarize_lines(as_lines(diaries), diaries.columns)
-    return summarize(diaries)
+def _needs_parsing(inferred: StructType) -> bool:
+    """Whether a bad field has turned a needed column into text. Parsing field by field saves its other values."""
+    as_text = [field.name for field in inferred if not isinstance(field.dataType, NumericType)]
+    return any(name in GROUP_ANSWERS or class_of_name(name) != UNCLASSIFIED for name in as_text)
 
 
 def delivered_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:

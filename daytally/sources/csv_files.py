@@ -45,14 +45,13 @@ def read_text(spark: SparkSession, path: str, names: Sequence[str], has_quotes:
     """The files as unquoted text, `raw_line`, for jobs that convert only the fields that they need."""
     if has_quotes:
         as_text = StructType([StructField(name, StringType()) for name in names])
-        return as_lines(_csv_reader(spark, has_quotes).schema(as_text).csv(path))
+        return _as_lines(_csv_reader(spark, has_quotes).schema(as_text).csv(path))
     return spread(spark.read.text(path).toDF("raw_line"))
 
 
-def as_lines(rows: DataFrame) -> DataFrame:
-    """Each row as a `raw_line` of unquoted text."""
+def _as_lines(rows: DataFrame) -> DataFrame:
     fields = ", ".join(f"cast({quoted(name)} AS string)" for name in rows.columns)
-    return rows.select(computed_once(join_fields(F.expr(f"array({fields})"))).alias("raw_line"))
+    return rows.select(computed_once(join_fields(F.expr(f"array({fields})")).alias("raw_line")))
 
 
 def _csv_reader(spark: SparkSession, has_quotes: bool) -> DataFrameReader:

@@ -4,7 +4,7 @@ No watermark is set, because no episode may be dropped for being late. The ids s
 store, on disk and spread by hash.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,50 +13,55 @@ from daytally.functions.clock import MINUTES_PER_DAY, has_plausible_duration
 from daytally.operators.ordered import OrderedGroups
 from daytally.operators.skew import HotKeys
 from daytally.sources.scratch import materialize, new_folder
-from daytally.sources.stored import KeyedTable
+from daytally.sources.stored import KeyedTable, StoredTable
 from daytally.sources.tables import read_table_stream
 from daytally.streaming.job import LARGE_STATE_SETTINGS, StreamingJob
 
 WINDOW_WEEKS = 4
-WINDOWS_SCHEMA = "window_start date, activity_class string, episode_count bigint, total_minutes bigint, batch_id bigint"
+WINDOWS_SCHEMA = "window_start date, activity_class string, episode_count bigint, total_minutes bigint"
 DAYS_SCHEMA = (
     "tucaseid bigint, episode_count bigint, total_minutes bigint, completed_at timestamp_ntz, later_episodes bigint, "
     "arrivals array<struct<received_at: timestamp_ntz, episodes: bigint, minutes: bigint>>, batch_id bigint"
 )
 
 
-def _first_sightings(episodes: DataFrame, *keep: str) -> DataFrame:
+def _first_sightings(episodes: DataFrame, *keep: Column | str) -> DataFrame:
     return episodes.where(has_plausible_duration()).select("episode_id", *keep).dropDuplicates(["episode_id"])
 
 
 class RollingClassMinutes(StreamingJob):
-    """Episodes and minutes per class in four-week windows, one of which begins every Monday."""
+    """Episodes and minutes per class in four-week windows, one of which begins every Monday.
+
+    The stream adds each episode to its own week only. The windows are put together from the weeks, four rows each,
+    after every batch.
+    """
 
     settings = LARGE_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        keys = ["window_start", "activity_class"]
-        self._windows = KeyedTable(spark, f"{path}/windows", WINDOWS_SCHEMA, keys, ["batch_id"])
+        self._windows = StoredTable(spark, f"{path}/windows", WINDOWS_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        started = stream.where(F.col("started_at").isNotNull())
-        episodes = _first_sightings(started, "activity_code", "started_at", "duration_min")
-        monday = F.trunc(F.col("started_at").cast("date"), "week")
-        classified = episodes.withColumns({"activity_class": class_of_code(F.col("activity_code")), "monday": monday})
-        starts = F.array(*[F.date_sub("monday", 7 * weeks) for weeks in range(WINDOW_WEEKS)])
+        monday = F.trunc(F.col("started_at").cast("date"), "week").alias("monday")
+        activity_class = class_of_code(F.col("activity_code")).alias("activity_class")
+        episodes = _first_sightings(stream.where(F.isnotnull("started_at")), monday, activity_class, "duration_min")
+        weeks = episodes.groupBy("monday", "activity_class").agg(
+            F.count("*").alias("episodes"), F.sum("duration_min").alias("minutes")
+        )
+        return weeks.writeStream.outputMode("complete").foreachBatch(self._store)
+
+    def _store(self, weeks: DataFrame, batch_id: int) -> None:
+        starts = F.array(*[F.date_sub("monday", 7 * back) for back in range(WINDOW_WEEKS)])
         windows = (
-            classified.withColumn("window_start", F.explode(starts))
+            weeks.withColumn("window_start", F.explode(starts))
             .groupBy("window_start", "activity_class")
-            .agg(F.count("*").alias("episode_count"), F.sum("duration_min").alias("total_minutes"))
+            .agg(F.sum("episodes").alias("episode_count"), F.sum("minutes").alias("total_minutes"))
         )
-        return windows.writeStream.outputMode("update").foreachBatch(self._store)
-
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self._windows.merge(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        self._windows.replace(windows, batch_id)
 
     def read(self) -> DataFrame:
-        return self._windows.read().drop("batch_id")
+        return self._windows.read()
 
 
 class CompletedDays(StreamingJob):

@@ -49,3 +49,9 @@ def _sorted(table: pa.Table) -> pa.Table:
     rough = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
     keys = pa.table({str(place): column for place, column in enumerate(exact + rough)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples with nulls first."""
+    rows = map(tuple, result.select(*columns or result.columns).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
