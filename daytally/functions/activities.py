@@ -18,6 +18,9 @@ CLASS_PREFIXES = {
 CLASSES = tuple(CLASS_PREFIXES)
 UNCLASSIFIED = "unclassified"
 
+# Code prefixes of the activities that jobs single out.
+SLEEP, PAID_WORK, MEALS = "t0101", "t05", "t11"
+
 CODE_PATTERN = "t[0-9]{6}"
 CATEGORY_LENGTH = 3
 # The tiers of a code, by the number of characters that name them: category, group and full code.

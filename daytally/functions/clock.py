@@ -15,6 +15,11 @@ def to_minute(clock_time: Column) -> Column:
     return (clock_time - F.expr(_EPOCH)).cast("interval minute").cast("bigint")
 
 
+def minute_of_diary_day(clock_time: Column) -> Column:
+    """Minutes since the last 04:00."""
+    return F.pmod(to_minute(clock_time) - DAY_START_MINUTE, F.lit(MINUTES_PER_DAY))
+
+
 def has_plausible_duration() -> Column:
     """Whether an episode lasts from a minute to a whole day."""
     return F.col("duration_min").between(1, MINUTES_PER_DAY)

@@ -23,11 +23,6 @@ def split_fields(line: Column) -> Column:
     return F.split(line, ",")
 
 
-def join_fields(fields: Column) -> Column:
-    """An array of text as a line. A comma within a field, which no number has, becomes a semicolon."""
-    return F.array_join(F.transform(fields, lambda field: F.replace(field, F.lit(","), F.lit(";"))), ",", "")
-
-
 def first_field(line: Column) -> Column:
     """The trimmed first field, without splitting the rest of the line."""
     return F.trim(F.substring_index(line, ",", 1))

@@ -41,6 +41,10 @@ def age_label() -> Column:
     return F.when(years.between(15, 22), "young").when(years.between(23, 55), "active").otherwise("elder").alias("age")
 
 
+def day_label() -> Column:
+    return F.when(is_weekend(), "weekend").otherwise("weekday").alias("day")
+
+
 def group_labels() -> list[Column]:
     """The three labels, in the order of `GROUP` and `GROUP_ANSWERS`."""
     return [working_label(), sex_label(), age_label()]

@@ -55,9 +55,13 @@ def typed_rows(lines: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
     """
     line = F.col("raw_line")
     records = lines.where(~is_blank(line) & (first_field(line) != names[0]))
-    parsed = records.select(*keep, respondent_id(names), record_numbers(names).alias("numbers"))
-    named = [f"get(numbers, {position}) AS {quoted(name)}" for position, name in enumerate(names[1:])]
-    return parsed.selectExpr(*map(quoted, (*keep, names[0])), *named)
+    return name_numbers(records.select(*keep, respondent_id(names), record_numbers(names).alias("numbers")), names[1:])
+
+
+def name_numbers(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the array `numbers` with one column for each of `names`."""
+    others = [quoted(name) for name in parsed.columns if name != "numbers"]
+    return parsed.selectExpr(*others, *[f"get(numbers, {place}) AS {quoted(name)}" for place, name in enumerate(names)])
 
 
 def summarize_lines(lines: DataFrame, names: Sequence[str], *keep: Column | str) -> DataFrame:

@@ -47,6 +47,11 @@ def summarize_respondents(diaries: DataFrame, *keep: Column | str, classes: Sequ
     return summarize(diaries, "tucaseid", *keep, classes=classes).distinct()
 
 
+def labor_force(diaries: DataFrame, *labels: Column) -> DataFrame:
+    """`tucaseid` and `labels` of each respondent in the labor force, once. No activity column is read."""
+    return diaries.where(in_labor_force()).select("tucaseid", *labels).distinct()
+
+
 def by_class(summary: DataFrame) -> DataFrame:
     """A summary in long form: three rows with `activity_class` and `hours` for each of its rows."""
     others = [name for name in summary.columns if name not in CLASSES]

@@ -16,6 +16,7 @@ from daytally.operators.cells import (
     sparse_days,
 )
 from daytally.operators.column_stats import column_stats
+from daytally.operators.summary import labor_force
 from daytally.sources.tables import read_table
 
 TOP_ACTIVITIES = 10
@@ -112,9 +113,8 @@ def top_activities(diaries: DataFrame, code_book: DataFrame, count: int = TOP_AC
 def sex_gaps(diaries: DataFrame) -> DataFrame:
     """Men's and women's mean minutes for every activity, with Welch's t for the difference."""
     codes = activity_columns(diaries.columns)
-    kept = diaries.where(in_labor_force())
-    respondents = kept.select("tucaseid", sex_label()).distinct()
-    stats = column_stats(cells_of(sparse_days(kept, codes, sex_label()), "sex"), respondents, codes, by=["sex"])
+    days = sparse_days(diaries.where(in_labor_force()), codes, sex_label())
+    stats = column_stats(cells_of(days, "sex"), labor_force(diaries, sex_label()), codes, by=["sex"])
     side_by_side = [
         F.max(F.when(F.col("sex") == sex, F.col(statistic))).alias(f"{sex}_{name}")
         for statistic, name in (("known_count", "count"), ("mean_value", "minutes"), ("variance", "variance"))

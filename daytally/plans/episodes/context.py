@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from daytally.functions.activities import class_of_code
 from daytally.functions.clock import MINUTES_PER_DAY, has_plausible_duration, minutes_in_slot, slots_touched, to_minute
 from daytally.functions.means import share_within
-from daytally.functions.respondents import age_label, in_labor_force, working_label
+from daytally.functions.respondents import age_label, working_label
 from daytally.operators.skew import HotKeys
+from daytally.operators.summary import labor_force
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import read_table
 
@@ -18,8 +19,7 @@ ALONE = "alone"
 def labelled_episodes(episodes: DataFrame, diaries: DataFrame, label: Column, *keep: Column | str) -> DataFrame:
     """`tucaseid` and `keep` of each episode once, with its respondent's `label`, for people in the labor force."""
     hot = HotKeys.find(episodes, ["tucaseid"])
-    respondents = diaries.where(in_labor_force()).select("tucaseid", label).distinct()
-    return hot.join(hot.distinct(episodes.select("tucaseid", "episode_id", *keep)), respondents)
+    return hot.join(hot.distinct(episodes.select("tucaseid", "episode_id", *keep)), labor_force(diaries, label))
 
 
 def profile_by_quarter(episodes: DataFrame, diaries: DataFrame) -> DataFrame:

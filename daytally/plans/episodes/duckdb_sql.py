@@ -1,6 +1,14 @@
 """What the episode jobs return, stated in DuckDB SQL."""
 
-from daytally.plans.duckdb_sql import CODES_SQL, EPISODES_SQL, LABELS_SQL, RESPONDENTS_SQL, cells_sql, class_sql, per_class
+from daytally.plans.duckdb_sql import (
+    CODES_SQL,
+    EPISODES_SQL,
+    LABELS_SQL,
+    RESPONDENTS_SQL,
+    cells_sql,
+    class_sql,
+    per_class,
+)
 
 _TIMED = f"""(
     SELECT *, date_diff('minute', TIMESTAMP '0001-01-01', started_at) AS begins, begins + duration_min AS ends,
@@ -9,7 +17,24 @@ _TIMED = f"""(
 )"""
 _IN_ORDER = "PARTITION BY tucaseid ORDER BY started_at, episode_id"
 _COVERED_UNTIL = f"max(ends) OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_LABOR_FORCE = f"(SELECT DISTINCT tucaseid, {LABELS_SQL} FROM diaries WHERE telfs <= 4)"
+_LABOR_FORCE = f"""(
+    SELECT DISTINCT tucaseid, {LABELS_SQL}, trchildnum > 0 AS has_children,
+        CASE WHEN tudiaryday IN (1, 7) THEN 'weekend' ELSE 'weekday' END AS day
+    FROM diaries WHERE telfs <= 4
+)"""
+
+
+def _spells(condition: str) -> str:
+    return f"""
+        SELECT tucaseid, spell_no, min(started_at) AS spell_start, max(ends) - min(begins) AS spell_minutes,
+            count(*) AS episode_count
+        FROM (
+            SELECT *, sum(CASE WHEN begins <= covered THEN 0 ELSE 1 END) OVER ({_IN_ORDER})::INT AS spell_no
+            FROM (SELECT *, {_COVERED_UNTIL} AS covered FROM {_TIMED} WHERE {condition})
+        )
+        GROUP BY tucaseid, spell_no
+    """
+
 
 EPISODES_TO_DIARIES_SQL = f"""
 SELECT tucaseid, count(code) AS placed_episodes, count(*) - count(code) AS unplaced_episodes,
@@ -34,15 +59,7 @@ SELECT episode_id, tucaseid, CASE WHEN begins > covered THEN 'gap' ELSE 'overlap
 FROM (SELECT *, {_COVERED_UNTIL} AS covered FROM {_TIMED}) WHERE begins <> covered
 """
 
-WORK_SPELLS_SQL = f"""
-SELECT tucaseid, spell_no, min(started_at) AS spell_start, max(ends) - min(begins) AS spell_minutes,
-    count(*) AS episode_count
-FROM (
-    SELECT *, sum(CASE WHEN begins <= covered THEN 0 ELSE 1 END) OVER ({_IN_ORDER})::INT AS spell_no
-    FROM (SELECT *, {_COVERED_UNTIL} AS covered FROM {_TIMED} WHERE activity_class = 'work')
-)
-GROUP BY tucaseid, spell_no
-"""
+WORK_SPELLS_SQL = _spells("activity_class = 'work'")
 
 ACTIVITY_TRANSITIONS_SQL = f"""
 SELECT from_code, to_code, count(*) AS transitions, count(DISTINCT tucaseid) AS respondents,
@@ -110,3 +127,34 @@ SELECT episode_id, activity_code, outcome, CASE WHEN outcome = 'resolved' THEN c
     CASE WHEN outcome = 'resolved' THEN steps END AS hops
 FROM {EPISODES_SQL} JOIN ends ON origin = activity_code WHERE outcome <> 'resolved' OR steps > 0
 """
+
+SLEEP_SCHEDULE_SQL = f"""
+SELECT working, age, day, count(waking) AS wakings, avg(waking) AS waking_hour, count(bedtime) AS bedtimes,
+    avg(bedtime) AS bedtime_hour
+FROM (
+    SELECT tucaseid, CASE WHEN spell_start::TIME = '04:00' THEN 4 + spell_minutes / 60 END AS waking,
+        CASE WHEN (spell_start + to_minutes(spell_minutes))::TIME = '04:00' THEN 28 - spell_minutes / 60 END AS bedtime
+    FROM ({_spells("activity_code LIKE 't0101%'")}) WHERE spell_minutes < 1440
+)
+JOIN {_LABOR_FORCE} USING (tucaseid) GROUP BY ALL
+"""
+
+LEISURE_FRAGMENTATION_SQL = f"""
+SELECT working, sex, has_children, count(DISTINCT tucaseid) AS respondents, count(*) / respondents AS spells_per_day,
+    avg(spell_minutes) AS spell_minutes, avg(spell_minutes) FILTER (length_rank = 1) AS longest_spell_minutes
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY tucaseid ORDER BY spell_minutes DESC) AS length_rank
+    FROM ({_spells("activity_class = 'other'")})
+)
+JOIN {_LABOR_FORCE} USING (tucaseid) GROUP BY working, sex, has_children
+"""
+
+WORK_BY_PLACE_SQL = f"""
+SELECT *, total_minutes / sum(total_minutes) OVER (PARTITION BY diary_year) AS share FROM (
+    SELECT year(started_at)::INT AS diary_year,
+        CASE lower(trim(coalesce(place, ''), ' ')) WHEN 'home' THEN 'home' WHEN 'workplace' THEN 'workplace'
+            WHEN '' THEN 'unknown' ELSE 'elsewhere' END AS place,
+        count(DISTINCT tucaseid) AS respondents, sum(duration_min)::BIGINT AS total_minutes
+    FROM {_TIMED} WHERE activity_code LIKE 't05%' GROUP BY 1, 2
+)
+"""

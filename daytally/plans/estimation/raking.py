@@ -7,7 +7,7 @@ year's twelve weight totals, and the respondents are touched twice in all, howev
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.respondents import age_label, is_weekend, sex_label
+from daytally.functions.respondents import age_label, day_label, sex_label
 from daytally.functions.wide import array_sum
 from daytally.operators.skew import lookup_join
 from daytally.plans.estimation.weights import WEIGHT
@@ -19,10 +19,9 @@ SWEEPS = 20
 
 def rake(diaries: DataFrame, population_totals: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     """Each respondent's weight after `sweeps` sweeps over the margins. A missing total leaves its category alone."""
-    day = F.when(is_weekend(), "weekend").otherwise("weekday").alias("day")
     respondents = (
         diaries.where((F.col(WEIGHT) > 0) & F.col("tuyear").isNotNull())
-        .select("tucaseid", "tuyear", WEIGHT, sex_label(), age_label(), day)
+        .select("tucaseid", "tuyear", WEIGHT, sex_label(), age_label(), day_label())
         .distinct()
     )
     cells = respondents.groupBy("tuyear", *MARGINS).agg(F.sum(WEIGHT).alias("weight"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.draws import uniform
-from daytally.functions.respondents import GROUP, group_labels, in_labor_force
+from daytally.functions.respondents import GROUP, group_labels
 from daytally.operators.resampling import resampled_means
-from daytally.operators.summary import known_hours_by_class, summarize_respondents
+from daytally.operators.summary import known_hours_by_class, labor_force, summarize_respondents
 from daytally.settings import MAX_GROUP_ROWS
 from daytally.sources.tables import read_table
 
@@ -18,16 +18,12 @@ RESAMPLES = 500
 INTERVAL = (0.025, 0.975)
 
 
-def _labelled_respondents(diaries: DataFrame) -> DataFrame:
-    return diaries.where(in_labor_force()).select("tucaseid", *group_labels()).distinct()
-
-
 def draw_stratified(diaries: DataFrame, one_in: int = ONE_IN, seed: int = SEED) -> DataFrame:
     """Exactly one in `one_in` respondents of every group, rounded up: those who drew the lowest lots.
 
     `expansion` is how many of the group each drawn respondent stands for.
     """
-    lots = _labelled_respondents(diaries).withColumn("lot", uniform(seed, "tucaseid"))
+    lots = labor_force(diaries, *group_labels()).withColumn("lot", uniform(seed, "tucaseid"))
     lots = lots.withColumn("band", F.floor(F.col("lot") * LOT_BANDS))
     group = Window.partitionBy(*GROUP)
     # At most twelve groups times `LOT_BANDS` rows.
@@ -53,7 +49,8 @@ def bootstrap_means(diaries: DataFrame, resamples: int = RESAMPLES, seed: int =
     """
     block_rows = MAX_GROUP_ROWS.of(diaries.sparkSession)
     # One row for each of the twelve groups.
-    blocks = _labelled_respondents(diaries).groupBy(*GROUP).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    sizes = labor_force(diaries, *group_labels()).groupBy(*GROUP).count()
+    blocks = sizes.select(*GROUP, F.ceil(F.col("count") / block_rows).alias("blocks"))
     days = known_hours_by_class(summarize_respondents(diaries).join(F.broadcast(blocks), list(GROUP)))
 
     keys = [*GROUP, "activity_class"]

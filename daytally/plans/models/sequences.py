@@ -11,14 +11,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.activities import CATEGORY_LENGTH, class_of_code
+from daytally.functions.activities import CATEGORY_LENGTH, SLEEP, class_of_code
 from daytally.functions.clock import (
     DAY_START_MINUTE,
-    MINUTES_PER_DAY,
     has_plausible_duration,
+    minute_of_diary_day,
     minutes_in_slot,
     slots_touched,
-    to_minute,
 )
 from daytally.functions.wide import constant_array
 from daytally.operators.kmeans import fit_kmeans
@@ -35,7 +34,6 @@ FIRST_HOUR = DAY_START_MINUTE // 60
 # instead of free days being divided ever more finely.
 STATE_WEIGHTS = {"sleep": 1.0, "needs": 0.5, "work": 2.0, "duties": 0.5, "leisure": 0.5}
 STATES = tuple(STATE_WEIGHTS)
-SLEEP_PREFIX = "t0101"
 # Housework, care of others, education, shopping, services and civic duties.
 DUTY_CATEGORIES = ("t02", "t04", "t06", "t07", "t08", "t09", "t10")
 
@@ -43,7 +41,7 @@ DUTY_CATEGORIES = ("t02", "t04", "t06", "t07", "t08", "t09", "t10")
 def _state_no(code: Column) -> Column:
     activity_class = class_of_code(code)
     tests = {
-        "sleep": code.startswith(SLEEP_PREFIX),
+        "sleep": code.startswith(SLEEP),
         "needs": activity_class == "primary_needs",
         "work": activity_class == "work",
         "duties": F.substring(code, 1, CATEGORY_LENGTH).isin(*DUTY_CATEGORIES),
@@ -55,7 +53,7 @@ def _state_no(code: Column) -> Column:
 def sequence_vectors(episodes: DataFrame) -> DataFrame:
     """`id` and `vector` of every respondent with a timed episode: the weighted share of each hour in each state."""
     timed = episodes.where(F.col("started_at").isNotNull() & has_plausible_duration())
-    since_day_start = F.pmod(to_minute(F.col("started_at")) - DAY_START_MINUTE, F.lit(MINUTES_PER_DAY)).alias("start")
+    since_day_start = minute_of_diary_day(F.col("started_at")).alias("start")
     state_no = _state_no(F.col("activity_code")).alias("state_no")
     rows = HotKeys.find(episodes, ["tucaseid"]).distinct(
         timed.select("tucaseid", "episode_id", state_no, since_day_start, "duration_min")

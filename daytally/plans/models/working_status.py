@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.functions.activities import PAID_WORK
 from daytally.functions.clock import MINUTES_PER_DAY
 from daytally.functions.respondents import in_labor_force, is_employed, is_weekend
 from daytally.functions.wide import array_sum, constant_array
@@ -19,7 +20,6 @@ from daytally.sources.tables import read_table, small_table
 
 logger = logging.getLogger(__name__)
 
-PAID_WORK = "t05"
 # Enough of a penalty to keep coefficients finite when a feature separates the labels perfectly.
 RIDGE = 1e-3
 

@@ -3,15 +3,20 @@
 from daytally.plans.duckdb_sql import (
     AGE_SQL,
     CODES_SQL,
+    EPISODES_SQL,
     HOURS_SQL,
+    LABELS_SQL,
     LAYOUT_SQL,
     RESPONDENT_SUMMARY_SQL,
     RESPONDENTS_SQL,
+    ROUNDED_HOURS_SQL,
     ROW_SUMMARY_SQL,
     SEX_SQL,
     WORKING_SQL,
     cells_sql,
+    class_sql,
     long_sql,
+    per_class,
 )
 
 _ALL_CELLS = """(
@@ -77,3 +82,31 @@ JOIN (SELECT tucaseid, greatest(1440 - coalesce(sum(minutes), 0), 0) AS unfilled
     USING (tucaseid)
 WHERE minutes IS NULL WINDOW gaps AS (PARTITION BY tucaseid)
 """
+
+REPAIRED_REPORT_SQL = f"""
+WITH days AS (
+    SELECT row_no, working, sex, age,
+        {per_class("sum(coalesce(minutes, filled_minutes)) FILTER (activity_class = '{c}') AS {c}_min")}
+    FROM (
+        SELECT *, code AS activity_code, {class_sql("code")} AS activity_class
+        FROM {cells_sql(f"(SELECT row_number() OVER () AS row_no, {LABELS_SQL}, * FROM diaries WHERE telfs <= 4)")}
+    )
+    LEFT JOIN ({FILL_MISSING_MINUTES_SQL}) USING (tucaseid, activity_code) GROUP BY ALL
+)
+SELECT working, sex, age, {ROUNDED_HOURS_SQL} FROM days GROUP BY ALL
+"""
+
+RECALL_QUALITY_SQL = f"""
+SELECT diary_year, count(*) AS respondents, avg(len(codes)) AS episodes_per_day,
+    avg((len(codes) < 5)::INT) AS thin_day_share,
+    avg(([code FOR code IN codes IF code LIKE 't0101%'] = [])::INT) AS no_sleep_share,
+    avg(([code FOR code IN codes IF code LIKE 't11%'] = [])::INT) AS no_meal_share,
+    1 - sum(coded) / sum(len(codes)) AS uncoded_episode_share, sum(heaped) / sum(len(codes)) AS heaped_episode_share
+FROM (
+    SELECT year(min(started_at))::INT AS diary_year, list(activity_code) AS codes,
+        count(*) FILTER (regexp_full_match(activity_code, 't[0-9]{{6}}')) AS coded,
+        count(*) FILTER (duration_min IN range(30, 1441, 30)) AS heaped
+    FROM {EPISODES_SQL} GROUP BY tucaseid
+)
+GROUP BY diary_year
+"""

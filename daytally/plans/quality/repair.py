@@ -13,7 +13,10 @@ from daytally.functions.activities import activity_columns
 from daytally.functions.clock import MINUTES_PER_DAY
 from daytally.functions.wide import array_of, array_sum, constant_array, may_hold_null, quoted
 from daytally.operators.cells import cells_of, name_at, positive_cells, sparse_days
-from daytally.sources.scratch import materialize
+from daytally.operators.summary import summarize
+from daytally.plans.report.group_means import group_report
+from daytally.sources.scratch import materialize, new_folder
+from daytally.sources.sinks import write_and_read
 from daytally.sources.tables import read_table
 
 
@@ -71,3 +74,9 @@ def _share_open_minutes(days: DataFrame, weights: Sequence[float]) -> DataFrame:
 def fill_missing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that repair each null activity cell."""
     return filled_cells(read_table(spark, data_dir, "diaries"))
+
+
+def repaired_diaries_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Write the repaired wide table, and run the main report over it, in which no hours are lost to null cells."""
+    repaired = repaired_diaries(read_table(spark, data_dir, "diaries"))
+    return group_report(summarize(write_and_read(repaired, store or new_folder(spark, "repaired-diaries"))))

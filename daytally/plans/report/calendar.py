@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.means import without_noise
+from daytally.functions.means import share_within, without_noise
 from daytally.functions.respondents import GROUP, is_weekend
 from daytally.operators.summary import by_class, known_hours_by_class, summarize
 from daytally.sources.tables import read_table
@@ -22,6 +22,33 @@ def hours_by_year(diaries: DataFrame) -> DataFrame:
     return means.withColumn("change_hours", without_noise(F.col("mean_hours") - year_before))
 
 
+def decompose_changes(diaries: DataFrame) -> DataFrame:
+    """Each class's change in mean hours since the year before, split in two by Kitagawa's rule.
+
+    `composition_hours` comes from the groups' shares of the diaries shifting, and `behavior_hours` from the groups
+    spending their days differently. A group that is missing in one of the two years counts as composition.
+    """
+    weight = share_within("diary_rows", "tuyear", "activity_class").alias("weight")
+    groups = hours_by_year(diaries).withColumn("part", F.struct(weight, F.col("mean_hours").alias("hours")))
+    # A year's figures serve twice: for its own change and for that of the year after.
+    offset = F.col("offset")
+    pairs = (
+        groups.withColumn("offset", F.explode(F.lit([0, 1])))
+        .groupBy((F.col("tuyear") + offset).alias("tuyear"), "activity_class", *GROUP)
+        .agg(*[F.max(F.when(offset == years, F.col("part"))).alias(side) for years, side in enumerate(["new", "old"])])
+    )
+    new_weight, old_weight = (F.coalesce(f"{side}.weight", F.lit(0.0)) for side in ("new", "old"))
+    new_hours, old_hours = F.coalesce("new.hours", "old.hours"), F.coalesce("old.hours", "new.hours")
+    changes = pairs.groupBy("tuyear", "activity_class").agg(
+        F.sum(new_weight * new_hours).alias("mean_hours"),
+        F.sum(new_weight * new_hours - old_weight * old_hours).alias("change_hours"),
+        F.sum((new_weight - old_weight) * (new_hours + old_hours) / 2).alias("composition_hours"),
+        F.sum((new_weight + old_weight) / 2 * (new_hours - old_hours)).alias("behavior_hours"),
+        ((F.count("new") > 0) & (F.count("old") > 0)).alias("has_both_years"),
+    )
+    return changes.where("has_both_years").drop("has_both_years")
+
+
 def hours_by_kind_of_day(diaries: DataFrame) -> DataFrame:
     """Each group's mean hours per class on weekdays, weekends and holidays.
 
@@ -44,6 +71,11 @@ def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours_by_year(read_table(spark, data_dir, "diaries"))
 
 
+def trend_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's change in hours is due to who was asked, and how much to what they did."""
+    return decompose_changes(read_table(spark, data_dir, "diaries"))
+
+
 def typical_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's hours on weekdays, weekends and holidays, and in a whole week."""
     return hours_by_kind_of_day(read_table(spark, data_dir, "diaries"))

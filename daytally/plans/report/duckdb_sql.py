@@ -101,6 +101,24 @@ FROM means a LEFT JOIN (SELECT * REPLACE (tuyear + 1 AS tuyear) FROM means) b
     USING (tuyear, working, sex, age, activity_class)
 """
 
+TREND_DECOMPOSITION_SQL = f"""
+WITH days AS (FROM {long_sql(ROW_SUMMARY_SQL)} WHERE tuyear IS NOT NULL AND minutes IS NOT NULL), years AS (
+    SELECT tuyear, activity_class, count(*) AS n, avg(minutes) / 60 AS hours FROM days GROUP BY ALL
+), parts AS (
+    SELECT tuyear, activity_class, working, sex, age, count(*) / min(n) AS weight, avg(minutes) / 60 AS hours
+    FROM days JOIN years USING (tuyear, activity_class) GROUP BY ALL
+), inside AS (
+    SELECT tuyear, activity_class, sum((a.weight + b.weight) / 2 * (a.hours - b.hours)) AS hours
+    FROM parts a JOIN (SELECT * REPLACE (tuyear + 1 AS tuyear) FROM parts) b
+        USING (tuyear, activity_class, working, sex, age)
+    GROUP BY ALL
+)
+SELECT tuyear, activity_class, a.hours AS mean_hours, a.hours - b.hours AS change_hours,
+    change_hours - coalesce(inside.hours, 0) AS composition_hours, coalesce(inside.hours, 0) AS behavior_hours
+FROM years a JOIN (SELECT * REPLACE (tuyear + 1 AS tuyear) FROM years) b USING (tuyear, activity_class)
+LEFT JOIN inside USING (tuyear, activity_class)
+"""
+
 TYPICAL_WEEK_SQL = f"""
 SELECT working, sex, age, activity_class, avg(minutes) FILTER (kind = 'weekday') / 60 AS weekday_hours,
     avg(minutes) FILTER (kind = 'weekend') / 60 AS weekend_hours,

@@ -11,7 +11,7 @@ from daytally.functions.respondents import GROUP, GROUP_ANSWERS
 from daytally.operators.csv_rows import summarize_lines
 from daytally.operators.summary import summarize
 from daytally.plans.report.group_means import group_report, print_report
-from daytally.sources.csv_files import diary_schema, read_header, read_inferred, read_text
+from daytally.sources.csv_files import diary_schema, read_declared, read_header, read_inferred, read_lines
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import diary_columns, read_table, spread
 
@@ -42,7 +42,9 @@ def summarize_csv(
     else:
         schema = schema or diary_schema(read_header(spark, path, has_quotes))
         _log_unclassified(schema.names)
-    return summarize_lines(read_text(spark, path, schema.names, has_quotes), schema.names)
+    if has_quotes:
+        return summarize(read_declared(spark, path, schema.names, has_quotes))
+    return summarize_lines(read_lines(spark, path), schema.names)
 
 
 def run_csv_report(

@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Projections over hundreds of columns are costly to compile, and most jobs share them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
 }
 

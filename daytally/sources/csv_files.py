@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from daytally.functions.csv_text import join_fields
-from daytally.functions.wide import quoted
-from daytally.operators.csv_rows import typed_rows
-from daytally.operators.rows import computed_once
+from daytally.functions.csv_text import to_numbers
+from daytally.functions.wide import array_of, quoted
+from daytally.operators.csv_rows import name_numbers, typed_rows
 from daytally.sources.tables import spread
 
 
@@ -27,10 +26,14 @@ def read_header(spark: SparkSession, path: str, has_quotes: bool = False) -> lis
     return _csv_reader(spark, has_quotes).csv(path).columns
 
 
-def read_declared(spark: SparkSession, path: str, has_quotes: bool = False) -> DataFrame:
-    """The records of the files under the `diary_schema` of their header. A bad field costs only its own value."""
-    names = read_header(spark, path, has_quotes)
-    return typed_rows(read_text(spark, path, names, has_quotes), names)
+def read_declared(spark: SparkSession, path: str, names: Sequence[str] = (), has_quotes: bool = False) -> DataFrame:
+    """The records under the `diary_schema` of `names`, by default the header's. A bad field costs only its own value."""
+    names = names or read_header(spark, path, has_quotes)
+    if not has_quotes:
+        return typed_rows(read_lines(spark, path), names)
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    fields = _csv_reader(spark, has_quotes).schema(as_text).csv(path)
+    return name_numbers(fields.select(quoted(names[0]), to_numbers(array_of(names[1:])).alias("numbers")), names[1:])
 
 
 def read_inferred(spark: SparkSession, path: str, has_quotes: bool = False) -> DataFrame:
@@ -41,19 +44,11 @@ def read_inferred(spark: SparkSession, path: str, has_quotes: bool = False) -> D
     return _csv_reader(spark, has_quotes).option("inferSchema", True).csv(path)
 
 
-def read_text(spark: SparkSession, path: str, names: Sequence[str], has_quotes: bool = False) -> DataFrame:
-    """The files as unquoted text, `raw_line`, for jobs that convert only the fields that they need."""
-    if has_quotes:
-        as_text = StructType([StructField(name, StringType()) for name in names])
-        return _as_lines(_csv_reader(spark, has_quotes).schema(as_text).csv(path))
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Unquoted files as text, `raw_line`, for jobs that convert only the fields that they need."""
     return spread(spark.read.text(path).toDF("raw_line"))
 
 
-def _as_lines(rows: DataFrame) -> DataFrame:
-    fields = ", ".join(f"cast({quoted(name)} AS string)" for name in rows.columns)
-    return rows.select(computed_once(join_fields(F.expr(f"array({fields})")).alias("raw_line")))
-
-
 def _csv_reader(spark: SparkSession, has_quotes: bool) -> DataFrameReader:
     return spark.read.options(
         header=True, quote='"' if has_quotes else "", ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True

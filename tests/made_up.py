@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 CLOCK = pa.timestamp("us")
 ANSWERS = {
@@ -65,7 +66,8 @@ def as_table(name: str, rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """`rows` under the schema of the table `name`. Columns that a row leaves out are null."""
-    return spark.createDataFrame(as_table(name, rows))
+    table = as_table(name, rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def write_tables(tables: dict[str, list[dict]], folder: Path) -> str:

@@ -4,11 +4,11 @@ from daytally.plans.activities import associations, minutes
 from daytally.plans.activities import duckdb_sql as activities_sql
 from daytally.plans.deliveries import conflicts, layouts, load, parsing, quarantine
 from daytally.plans.deliveries import duckdb_sql as deliveries_sql
-from daytally.plans.episodes import context, lengths, retired_codes, timeline, wide_table
+from daytally.plans.episodes import context, lengths, retired_codes, routines, timeline, wide_table
 from daytally.plans.episodes import duckdb_sql as episodes_sql
 from daytally.plans.estimation import duckdb_sql as estimation_sql
 from daytally.plans.estimation import leisure, raking, weights
-from daytally.plans.quality import columns, days, repair
+from daytally.plans.quality import columns, days, recall, repair
 from daytally.plans.quality import duckdb_sql as quality_sql
 from daytally.plans.report import calendar, distributions, from_csv, group_means, partials, questions, schemes
 from daytally.plans.report import duckdb_sql as report_sql
@@ -39,6 +39,7 @@ STATEMENTS = {
     questions.leisure_elder_versus_active: report_sql.LEISURE_ELDER_VERSUS_ACTIVE_SQL,
     questions.work_of_active_employed: report_sql.WORK_OF_ACTIVE_EMPLOYED_SQL,
     calendar.yearly_trend: report_sql.YEARLY_TREND_SQL,
+    calendar.trend_decomposition: report_sql.TREND_DECOMPOSITION_SQL,
     calendar.typical_week: report_sql.TYPICAL_WEEK_SQL,
     distributions.hours_percentiles: report_sql.HOURS_PERCENTILES_SQL,
     distributions.time_use_by_earnings: report_sql.TIME_USE_BY_EARNINGS_SQL,
@@ -56,6 +57,8 @@ STATEMENTS = {
     columns.codebook_violations: quality_sql.CODEBOOK_VIOLATIONS_SQL,
     columns.bucket_audit: quality_sql.BUCKET_AUDIT_SQL,
     repair.fill_missing_minutes: quality_sql.FILL_MISSING_MINUTES_SQL,
+    repair.repaired_diaries_report: quality_sql.REPAIRED_REPORT_SQL,
+    recall.recall_quality_by_year: quality_sql.RECALL_QUALITY_SQL,
     minutes.activity_long_form: activities_sql.ACTIVITY_LONG_FORM_SQL,
     minutes.class_minutes: activities_sql.CLASS_MINUTES_SQL,
     minutes.activity_participation: activities_sql.ACTIVITY_PARTICIPATION_SQL,
@@ -77,6 +80,9 @@ STATEMENTS = {
     timeline.work_spells: episodes_sql.WORK_SPELLS_SQL,
     context.time_of_day_profile: episodes_sql.TIME_OF_DAY_PROFILE_SQL,
     context.time_with_companions: episodes_sql.TIME_WITH_COMPANIONS_SQL,
+    routines.sleep_schedule: episodes_sql.SLEEP_SCHEDULE_SQL,
+    routines.leisure_fragmentation: episodes_sql.LEISURE_FRAGMENTATION_SQL,
+    routines.work_by_place: episodes_sql.WORK_BY_PLACE_SQL,
     lengths.episode_length_outliers: episodes_sql.EPISODE_LENGTH_OUTLIERS_SQL,
     retired_codes.retired_code_resolution: episodes_sql.RETIRED_CODE_RESOLUTION_SQL,
     diary_streams.stream_time_use_report: streaming_sql.LIVE_REPORT_SQL,

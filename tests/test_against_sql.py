@@ -10,8 +10,9 @@ from tests.statements import STATEMENTS
 ADAPTIVE = """
     activity_transitions codebook_violations conflicting_deliveries csv_load_by_year custom_scheme_report
     episode_gaps_overlaps episode_length_outliers episode_reconciliation episodes_to_diaries hours_percentiles
-    matched_leisure_gap mixed_layout_report rake_weights report_incremental_refresh retired_code_resolution
-    stream_completed_days summary_history time_of_day_profile time_with_companions work_spells
+    leisure_fragmentation matched_leisure_gap mixed_layout_report rake_weights report_incremental_refresh
+    retired_code_resolution sleep_schedule stream_completed_days summary_history time_of_day_profile
+    time_with_companions work_spells
 """.split()
 
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
