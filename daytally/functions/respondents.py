@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 GROUP = ("working", "sex", "age")
 GROUP_ANSWERS = ("telfs", "tesex", "teage")
-LIFE_PERIODS = ("young", "active", "elder")
 
 
 def in_labor_force() -> Column:

@@ -70,7 +70,8 @@ def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarr
     spread = array_sum(F.zip_with("vector", constant_array(means, "double"), lambda x, mean: (x - mean) * (x - mean)))
     remoteness = F.coalesce(F.try_divide(spread, F.lit(sum(variances))), F.lit(1.0))
     chances = points.withColumn("chance", F.least(SAMPLE_ROWS * (1 + remoteness) / (2 * count), F.lit(1.0)))
-    drawn = chances.where(uniform(seed, "id") < F.col("chance")).select("id", "vector", "chance").toArrow().sort_by("id")
+    is_drawn = uniform(seed, "id") < F.col("chance")
+    drawn = chances.where(is_drawn).select("id", "vector", "chance").toArrow().sort_by("id")
     return to_matrix(drawn["vector"]), 1 / drawn["chance"].to_numpy()
 
 
@@ -129,7 +130,9 @@ def _nearest(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.argmin([_squared_distances(vectors, center) for center in centers], axis=0)
 
 
-def _sum_clusters(batches: Iterator[pa.RecordBatch], centers: np.ndarray, earlier: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _sum_clusters(
+    batches: Iterator[pa.RecordBatch], centers: np.ndarray, earlier: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Per cluster: its points, those of them that moved in, and the sum of their vectors."""
     sums = np.zeros((len(centers), centers.shape[1] + 2))
     for batch in batches:
@@ -140,7 +143,9 @@ def _sum_clusters(batches: Iterator[pa.RecordBatch], centers: np.ndarray, earlie
     yield pa.record_batch({"cluster_no": np.arange(len(centers)), "sums": sums.tolist()})
 
 
-def _label_points(batches: Iterator[pa.RecordBatch], centers: np.ndarray, means: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _label_points(
+    batches: Iterator[pa.RecordBatch], centers: np.ndarray, means: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = to_matrix(batch["vector"])
         labels = _nearest(vectors, centers)

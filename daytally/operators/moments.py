@@ -71,4 +71,5 @@ def _sum_cross_products(batches: Iterator[pa.RecordBatch], width: int) -> Iterat
             np.add.at(together, entries, 1)
             np.add.at(products, entries, values[left] * values[right])
     seen = np.flatnonzero(together).astype(np.int32)
-    yield pa.record_batch({"a": seen // width, "b": seen % width, "together": together[seen], "products": products[seen]})
+    a, b = np.divmod(seen, width)
+    yield pa.record_batch({"a": a, "b": b, "together": together[seen], "products": products[seen]})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.draws import uniform
 from daytally.operators.matrices import to_matrix
-from daytally.operators.skew import lookup_join
+from daytally.operators.skew import Lookup, lookup_join
 from daytally.operators.space_cuts import fit_cuts, home_leaves, leaves_in_reach, squared_gaps
 from daytally.sources.scratch import materialize
 
@@ -28,6 +28,7 @@ BLOCK_ROWS = 256
 _POINTS = "id bigint, vector array<double>, cell string"
 _VISITORS = "id bigint, vector array<double>, radius double, home string, cell string"
 _FOUND = "id bigint, neighbor_ids array<bigint>, distances array<double>"
+_FOUND_AT_HOME = f"{_FOUND}, vector array<double>, home string"
 
 
 def nearest_neighbors(points: DataFrame, count: int, slack: float = 1.0, cell_rows: int | None = None) -> DataFrame:
@@ -69,7 +70,7 @@ def _search_all(points: DataFrame, wanted: int, slack: float, cell_rows: int) ->
         found = _search_cell(cell.append_column("radius", [np.full(len(cell), np.inf)]), cell, wanted, slack)
         return found.append_column("vector", cell["vector"]).append_column("home", cell["cell"])
 
-    at_home = materialize(points.groupBy("cell").applyInArrow(search_home, f"{_FOUND}, vector array<double>, home string"))
+    at_home = materialize(points.groupBy("cell").applyInArrow(search_home, _FOUND_AT_HOME))
     found = at_home.drop("vector", "home")
     if not cuttings:
         return found
@@ -79,21 +80,23 @@ def _search_all(points: DataFrame, wanted: int, slack: float, cell_rows: int) ->
     for cutting in cuttings:
         moved = _per_cell(visitors, cutting, partial(_move_in_reach, slack=slack), _VISITORS, cell_rows)
         visitors = materialize(moved.where(F.col("cell") != F.col("home")))
-    return found.union(_per_cell(visitors, points, partial(_search_cell, wanted=wanted, slack=slack), _FOUND, cell_rows))
+    search_away = partial(_search_cell, wanted=wanted, slack=slack)
+    return found.union(_per_cell(visitors, points, search_away, _FOUND, cell_rows))
 
 
 def _cut_crowded_cells(points: DataFrame, cell_rows: int, seed: int) -> DataFrame | None:
     """The box and the cuts of every cell with more than `cell_rows` points, fitted on a bounded sample of it."""
-    sizes = materialize(points.groupBy("cell").count().where(F.col("count") > cell_rows))
-    if sizes.isEmpty():
+    sizes = Lookup.of(points.groupBy("cell").count().where(F.col("count") > cell_rows))
+    if not sizes:
         return None
-    crowded = lookup_join(points, sizes, ["cell"])
+    crowded = sizes.join(points, ["cell"])
     axes = range(len(points.first().vector))
     boxes = crowded.groupBy("cell").agg(
         *[F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in axes)})").alias(end) for end in ("min", "max")]
     )
     parts = F.least(2 * F.col("count") / cell_rows, F.lit(FANOUT))
-    sample = crowded.withColumn("parts", parts).where(uniform(seed, "id") * F.col("count") < parts * SAMPLE_ROWS_PER_CELL)
+    is_drawn = uniform(seed, "id") * F.col("count") < parts * SAMPLE_ROWS_PER_CELL
+    sample = crowded.withColumn("parts", parts).where(is_drawn)
     cuts = sample.groupBy("cell").applyInArrow(_fit_cell, "cell string, cuts array<array<double>>")
     return materialize(cuts.join(boxes, "cell"))
 
@@ -102,10 +105,10 @@ def _per_cell(
     rows: DataFrame, cell_data: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str, task_rows: int
 ) -> DataFrame:
     """Apply `work` to the rows and the data of each cell. A cell with many rows is shared out over several tasks."""
-    shards = materialize(rows.groupBy("cell").agg(F.ceil(F.count("*") / task_rows).alias("shards")))
-    rows = lookup_join(rows, shards, ["cell"]).withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")))
+    shards = Lookup.of(rows.groupBy("cell").agg(F.ceil(F.count("*") / task_rows).alias("shards")))
+    rows = shards.join(rows, ["cell"]).withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    cell_data = lookup_join(cell_data, shards, ["cell"]).withColumn("shard", every_shard)
+    cell_data = shards.join(cell_data, ["cell"]).withColumn("shard", every_shard)
     both = rows.groupBy("cell", "shard").cogroup(cell_data.toDF(*cell_data.columns).groupBy("cell", "shard"))
     return both.applyInArrow(lambda left, right: work(left.drop_columns(["shards", "shard"]), right), schema)
 

@@ -34,11 +34,33 @@ class OrderedGroups:
         if not hot:
             return cls(rows, hot.keys, tuple(order), sliced=False)
         rows = materialize(rows)
-        ranges = rows.where(hot.is_hot()).repartitionByRange(hot.pieces(sum(hot.sizes.values())), *hot.keys, *order)
+        return cls._sliced(rows.where(hot.is_hot()), rows.where(~hot.is_hot()), hot, order)
+
+    @classmethod
+    def of_distinct(cls, scan: DataFrame, hot: HotKeys, order: Sequence[str]) -> "OrderedGroups":
+        """Like `of`, for rows that are cheap to read and may have copies. The last of `order` is a row's non-null id.
+
+        Copies lie next to each other in the sort that follows anyway. Only those of hot keys collapse before it.
+        """
+        if hot:
+            groups = cls._sliced(scan.where(hot.is_hot()).distinct(), scan.where(~hot.is_hot()), hot, order)
+        else:
+            groups = cls.of(scan, hot, order)
+        row_id = F.col(order[-1])
+        is_copy = row_id.eqNullSafe(F.lag(row_id).over(Window.partitionBy(*groups._partition).orderBy(*order)))
+        return replace(groups, _rows=groups._rows.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy"))
+
+    @classmethod
+    def _sliced(cls, hot_rows: DataFrame, others: DataFrame, hot: HotKeys, order: Sequence[str]) -> "OrderedGroups":
+        ranges = hot_rows.repartitionByRange(hot.pieces(sum(hot.sizes.values())), *hot.keys, *order)
         # Range bounds are sampled, so the slice numbers are written down before anything relies on them twice.
         slices = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        others = rows.where(~hot.is_hot()).withColumn("_slice", F.lit(_UNSLICED))
-        return cls(others.unionByName(slices), hot.keys, tuple(order), sliced=True)
+        rows = others.withColumn("_slice", F.lit(_UNSLICED)).unionByName(slices)
+        return cls(rows, hot.keys, tuple(order), sliced=True)
+
+    @property
+    def _partition(self) -> tuple[str, ...]:
+        return (*self.keys, "_slice") if self.sliced else self.keys
 
     @property
     def rows(self) -> DataFrame:
@@ -87,8 +109,7 @@ class OrderedGroups:
         combine: Callable[[Column, Column], Column],
         backward: bool,
     ) -> "OrderedGroups":
-        direction = F.desc if backward else F.asc
-        partition = (*self.keys, "_slice") if self.sliced else self.keys
+        direction, partition = F.desc if backward else F.asc, self._partition
         in_order = Window.partitionBy(*partition).orderBy(*map(direction, self.order))
         rows = self._rows.withColumn(name, running(value, in_order))
         if not self.sliced:

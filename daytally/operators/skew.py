@@ -63,30 +63,46 @@ class HotKeys:
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", also: Column | None = None) -> DataFrame:
         """An inner, left, semi or anti join on the keys, with the rows of each hot key salted over many tasks.
 
-        `table` has few rows per key. The salt is a hash of the row, which a rerun task reproduces, so exact copies
-        should be collapsed first. `also` is a further condition that a match must meet.
+        `table` has few rows per key, and `also` is a further condition that a match must meet. The salt is a hash of
+        the row and its partition, which spreads exact copies too and which a rerun task reproduces.
         """
         if not self:
             return _join(rows, table, self.keys, how, also)
         salts = F.when(self.is_hot(), self.pieces(max(self.sizes.values()))).otherwise(1).cast("bigint")
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return _join(salted, repeated, [*self.keys, "_salt"], how, also).drop("_salt")
 
 
-def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
-) -> DataFrame:
-    """Join `rows` to a table that is usually small but may grow with the data, on `keys` and the condition `also`.
+@dataclass(frozen=True)
+class Lookup:
+    """A table that is usually small but may grow with the data, computed once and measured."""
 
-    The table is computed once and measured. Within the limit it is broadcast and `rows` stay where they are; beyond
-    it the join is shuffled and salted.
-    """
-    table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
-        return _join(rows, F.broadcast(table), keys, how, also)
-    return HotKeys.find(rows, keys).join(rows, table, how, also)
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        table = materialize(table)
+        return cls(table, table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0)
+
+    def __bool__(self) -> bool:
+        return self.size > 0
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None) -> DataFrame:
+        """Join `rows` to the table on `keys` and the condition `also`.
+
+        Within the size limit the table is broadcast and `rows` stay where they are. Beyond it the join is shuffled and
+        salted.
+        """
+        if self.size <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
+            return _join(rows, F.broadcast(self.table), keys, how, also)
+        return HotKeys.find(rows, keys).join(rows, self.table, how, also)
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`Lookup.join` for a table that is joined only once."""
+    return Lookup.of(table).join(rows, keys, how)
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, also: Column | None) -> DataFrame:

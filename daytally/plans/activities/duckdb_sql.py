@@ -63,7 +63,8 @@ WITH {_DONE}, varying AS (
         {_EVERYONE} * sum(minutes::HUGEINT * minutes) - sum(minutes) * sum(minutes) AS scatter
     FROM done GROUP BY code
 ), shared AS (
-    SELECT a.code AS first_code, b.code AS second_code, count(*) AS days, sum(a.minutes::HUGEINT * b.minutes) AS products
+    SELECT a.code AS first_code, b.code AS second_code, count(*) AS days,
+        sum(a.minutes::HUGEINT * b.minutes) AS products
     FROM done a JOIN done b ON a.tucaseid = b.tucaseid AND a.code < b.code GROUP BY ALL
 )
 SELECT * REPLACE (CASE WHEN abs(correlation) <= 1e-9 THEN 0 ELSE correlation END AS correlation) FROM (

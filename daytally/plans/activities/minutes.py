@@ -40,7 +40,9 @@ def minutes_per_class(diaries: DataFrame) -> DataFrame:
     per_column = (
         nonzero_cells(diaries, codes)
         .groupBy("position")
-        .agg(F.max("value").alias("most"), F.count_if(F.isnull("value")).alias("nulls"), F.sum("value").alias("minutes"))
+        .agg(
+            F.max("value").alias("most"), F.count_if(F.isnull("value")).alias("nulls"), F.sum("value").alias("minutes")
+        )
     )
     per_class = (
         column_list(diaries.sparkSession, codes, "code")
@@ -79,16 +81,18 @@ def participation(diaries: DataFrame, code_book: DataFrame) -> DataFrame:
 def _totals_per_prefix(diaries: DataFrame, codes: list[str]) -> DataFrame:
     """A day's codes ascend, so a respondent is counted under a prefix by the code whose predecessor lacks it."""
     days = sparse_days(diaries, codes).select(positive_cells().alias("done"))
+    before = F.get("done", F.col("place") - 1)["position"].alias("before")
     steps = (
         days.select("done", F.posexplode_outer("done").alias("place", "cell"))
-        .groupBy(F.col("cell.position").alias("position"), F.get("done", F.col("place") - 1)["position"].alias("before"))
+        .groupBy(F.col("cell.position").alias("position"), before)
         .agg(F.count("*").alias("days"), F.sum("cell.value").alias("minutes"))
     )
     is_counted = name_at(codes, F.col("before")).startswith(F.col("code_prefix"))
+    newcomers = F.when(is_counted, 0).otherwise(F.col("days"))
     return (
         steps.select("*", code_tiers(name_at(codes, F.col("position"))))
         .groupBy("code_prefix")
-        .agg(F.sum(F.when(is_counted, 0).otherwise(F.col("days"))).alias("participants"), F.sum("minutes").alias("minutes"))
+        .agg(F.sum(newcomers).alias("participants"), F.sum("minutes").alias("minutes"))
     )
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from daytally.operators.ordered import rank_histogram
 from daytally.operators.skew import lookup_join
-from daytally.sources.folders import Folder
 from daytally.sources.scratch import materialize
-from daytally.sources.tables import read_table, table_path
+from daytally.sources.tables import has_table, read_table, table_path
 
 
 def land_files(spark: SparkSession, csv_path: str, data_dir: str, table: str = "diary_lines") -> int:
@@ -17,7 +16,7 @@ def land_files(spark: SparkSession, csv_path: str, data_dir: str, table: str = "
     modification time, in the session's time zone, becomes its `received_at`.
     """
     lines, last_id = _read_splits(spark, csv_path), 0
-    if Folder(spark, table_path(data_dir, table)).exists():
+    if has_table(spark, data_dir, table):
         landed = read_table(spark, data_dir, table)
         lines = lookup_join(lines, landed.select("file_name").distinct(), ["file_name"], "left_anti")
         last_id = landed.agg(F.max("line_id")).first()[0] or 0

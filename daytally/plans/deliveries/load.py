@@ -28,7 +28,7 @@ class DiaryArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self._records = YearlyTable(spark, f"{path}/records", "survey_year")
-        self._invalid = KeyedTable(spark, f"{path}/invalid", INVALID_SCHEMA, ["line_id"], ["received_at"])
+        self._invalid = KeyedTable(spark, f"{path}/invalid", INVALID_SCHEMA, "line_id", ["received_at"])
 
     def records(self) -> DataFrame:
         """All typed fields of every respondent, with `survey_year` and the line that they came from."""

@@ -90,7 +90,8 @@ def line_summary_sql(lines: str, columns: str) -> str:
 
 
 DELIVERED_SUMMARY_SQL = line_summary_sql(
-    "diary_lines", f"(SELECT line_id, unnest((SELECT list(layout) FROM {LAYOUT_SQL} layout), recursive := true) FROM diary_lines)"
+    "diary_lines",
+    f"(SELECT line_id, unnest((SELECT list(layout) FROM {LAYOUT_SQL} layout), recursive := true) FROM diary_lines)",
 )
 
 # Every diary and revision as an entry of its respondent's timeline.

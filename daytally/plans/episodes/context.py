@@ -25,14 +25,11 @@ def labelled_episodes(episodes: DataFrame, diaries: DataFrame, label: Column, *k
 def profile_by_quarter(episodes: DataFrame, diaries: DataFrame) -> DataFrame:
     """Minutes per class in each quarter hour of the clock, for employed and unemployed people, all dates pooled."""
     timed = episodes.where(F.col("started_at").isNotNull() & has_plausible_duration())
-    rows = labelled_episodes(timed, diaries, working_label(), "activity_code", "started_at", "duration_min")
+    activity_class = class_of_code(F.col("activity_code")).alias("activity_class")
+    since_midnight = F.pmod(to_minute(F.col("started_at")), F.lit(MINUTES_PER_DAY)).alias("start")
+    rows = labelled_episodes(timed, diaries, working_label(), activity_class, since_midnight, "duration_min")
     # Episodes that differ only in date and respondent are cut into quarters once, together.
-    shapes = rows.groupBy(
-        "working",
-        class_of_code(F.col("activity_code")).alias("activity_class"),
-        F.pmod(to_minute(F.col("started_at")), F.lit(MINUTES_PER_DAY)).alias("start"),
-        "duration_min",
-    ).count()
+    shapes = rows.groupBy("working", "activity_class", "start", "duration_min").count()
     start, end, quarter = F.col("start"), F.col("start") + F.col("duration_min"), F.col("quarter")
     quarter_no = (quarter % (MINUTES_PER_DAY // QUARTER_MINUTES)).cast("int").alias("quarter_no")
     totals = (

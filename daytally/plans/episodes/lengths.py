@@ -1,18 +1,20 @@
 """How long activities last at a stretch. Codes are compared as written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.clock import has_plausible_duration
 from daytally.operators.ordered import rank_histogram
 from daytally.operators.skew import lookup_join
-from daytally.sources.scratch import materialize
 from daytally.sources.tables import read_table
 
 OUTLIER_PERCENTILE = 99
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# The rank of an approximate quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+
+
+def _count_durations(episodes: DataFrame) -> DataFrame:
+    once = episodes.select("episode_id", "activity_code", "duration_min").distinct()
+    return once.groupBy("activity_code", "duration_min").count()
 
 
 def find_long_episodes(episodes: DataFrame, percentile: int = OUTLIER_PERCENTILE) -> DataFrame:
@@ -22,29 +24,32 @@ def find_long_episodes(episodes: DataFrame, percentile: int = OUTLIER_PERCENTILE
     """
     keys = ["activity_code", "duration_min"]
     used = episodes.where(F.col("activity_code").isNotNull() & (F.col("duration_min") > 0))
-    used = materialize(used.select("episode_id", "tucaseid", *keys).distinct())
-    ranked = rank_histogram(used.groupBy(keys).count(), ["activity_code"], "duration_min")
+    ranked = rank_histogram(_count_durations(used), ["activity_code"], "duration_min")
     within_limit = 100 * F.col("below") < percentile * F.col("total")
     limits = ranked.where(within_limit).groupBy("activity_code").agg(F.max("duration_min").alias("limit_min"))
     tail = ranked.where(~within_limit).select(*keys, F.col("above").alias("longer_episodes"))
-    outliers = lookup_join(used, lookup_join(tail, limits, ["activity_code"]), keys)
-    return outliers.select("episode_id", "tucaseid", *keys, "limit_min", "longer_episodes")
+    tail = lookup_join(tail, limits, ["activity_code"])
+    outliers = lookup_join(used.select("episode_id", "tucaseid", *keys), tail, keys)
+    return outliers.select("episode_id", "tucaseid", *keys, "limit_min", "longer_episodes").distinct()
 
 
 def duration_quantiles(episodes: DataFrame) -> DataFrame:
-    """Approximate `QUANTILES` of each code's plausible durations, from sketches that tasks build and Spark merges."""
-    used = episodes.where(F.col("activity_code").isNotNull() & has_plausible_duration())
-    sketched = (
-        used.select("episode_id", "activity_code", "duration_min")
-        .distinct()
+    """The `QUANTILES` of each code's plausible durations, each being a duration that occurs.
+
+    Such durations take 1440 values at most. Their histogram is as small as a quantile sketch, quicker to build, and
+    has no error.
+    """
+    histogram = _count_durations(episodes.where(F.col("activity_code").isNotNull() & has_plausible_duration()))
+    code = Window.partitionBy("activity_code")
+    reached = F.sum("count").over(code.orderBy("duration_min")) / F.sum("count").over(code)
+    quantiles = [
+        F.min(F.when(F.col("reached") >= share, F.col("duration_min"))).alias(name) for name, share in QUANTILES.items()
+    ]
+    return (
+        histogram.withColumn("reached", reached)
         .groupBy("activity_code")
-        .agg(
-            F.count("*").alias("episode_count"),
-            F.percentile_approx("duration_min", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
-        )
+        .agg(F.sum("count").alias("episode_count"), *quantiles)
     )
-    quantiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(QUANTILES)]
-    return sketched.select("activity_code", "episode_count", *quantiles)
 
 
 def episode_length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +58,5 @@ def episode_length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_episode_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of how long each activity lasts at a stretch."""
+    """Quick percentiles of how long each activity lasts at a stretch."""
     return duration_quantiles(read_table(spark, data_dir, "episodes"))

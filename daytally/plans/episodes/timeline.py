@@ -13,10 +13,8 @@ from daytally.sources.tables import read_table
 
 def in_time_order(episodes: DataFrame, *keep: Column | str) -> OrderedGroups:
     """Each respondent's episodes that have a start, once each, ordered by start and then id."""
-    started = episodes.where(F.col("started_at").isNotNull())
-    hot = HotKeys.find(started, ["tucaseid"])
-    rows = hot.distinct(started.select("tucaseid", "episode_id", "started_at", *keep))
-    return OrderedGroups.of(rows, hot, ["started_at", "episode_id"])
+    started = episodes.where(F.col("started_at").isNotNull()).select("tucaseid", "episode_id", "started_at", *keep)
+    return OrderedGroups.of_distinct(started, HotKeys.find(started, ["tucaseid"]), ["started_at", "episode_id"])
 
 
 def _start() -> Column:
@@ -38,9 +36,8 @@ def find_gaps_and_overlaps(episodes: DataFrame) -> DataFrame:
     is_gap = _start() > covered_until
     minutes = F.when(is_gap, _start() - covered_until).otherwise(F.least(_end(), covered_until) - _start())
     faulty = _with_covered_until(episodes).rows.where(_start() != covered_until)
-    return faulty.select(
-        "episode_id", "tucaseid", F.when(is_gap, "gap").otherwise("overlap").alias("fault"), minutes.alias("fault_minutes")
-    )
+    fault = F.when(is_gap, "gap").otherwise("overlap")
+    return faulty.select("episode_id", "tucaseid", fault.alias("fault"), minutes.alias("fault_minutes"))
 
 
 def merge_into_spells(episodes: DataFrame) -> DataFrame:

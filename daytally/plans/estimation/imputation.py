@@ -85,7 +85,8 @@ def _observed_days(diaries: DataFrame) -> DataFrame:
     def total(part: str, amount: str) -> Column:
         return array_sum(F.filter("cells", lambda cell: cell["part"] == part)[amount])
 
-    totals = {part: total(part, "known") for part in PARTS} | {f"missing_{part}": total(part, "missing") for part in PARTS}
+    totals = {part: total(part, "known") for part in PARTS}
+    totals |= {f"missing_{part}": total(part, "missing") for part in PARTS}
     days = days.withColumn("cells", F.transform("cells", described)).withColumns(totals).drop("cells")
     return days.withColumn("has_gaps", F.greatest(*[f"missing_{part}" for part in PARTS]) > 0)
 
@@ -124,7 +125,8 @@ def _draw_answers(copies: DataFrame, donors: DataFrame, groups: DataFrame, seed:
         evidence = evidence.where(F.col(label).isNull() | (F.col(label) == F.col("candidate")[label]))
 
     # The common first clue stands in for the prior. Adding Gumbel noise and taking the best is a draw by posterior.
-    log_posterior = F.sum(F.log1p(F.col("weight") / PRIOR_COUNT)) - F.max(F.col("known_clues") * F.log1p("group_weight"))
+    log_counts = F.sum(F.log1p(F.col("weight") / PRIOR_COUNT))
+    log_posterior = log_counts - F.max(F.col("known_clues") * F.log1p("group_weight"))
     noise = -F.log(-F.log(uniform(f"{seed}/answers", "tucaseid", "imputation", "candidate")))
     drawn = (
         evidence.groupBy("tucaseid", "imputation", "candidate")

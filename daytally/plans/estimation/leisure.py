@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.means import minutes_sql, without_noise
-from daytally.functions.respondents import is_employed, is_male, is_weekend
+from daytally.functions.respondents import GROUP, is_employed, is_male, is_weekend
 from daytally.operators.moments import Moments, moments_of
 from daytally.operators.rows import where_computed
 from daytally.operators.skew import lookup_join
@@ -29,7 +29,7 @@ def match_unemployed(diaries: DataFrame) -> DataFrame:
 
     The matches are averaged first, so people are never paired up.
     """
-    respondents = materialize(_known_leisure(diaries, MATCHED_ON, "telfs").select("tucaseid", "telfs", "other", *MATCHED_ON))
+    respondents = materialize(_known_leisure(diaries, MATCHED_ON, "telfs").drop(*GROUP))
     matches = (
         respondents.where(is_employed())
         .groupBy(*MATCHED_ON)
@@ -68,7 +68,8 @@ def regress_leisure(diaries: DataFrame) -> DataFrame:
         (term, minutes / 60, error / 60, moments.count)
         for term, (minutes, error) in zip(["intercept", *terms], least_squares(moments))
     ]
-    return small_table(diaries.sparkSession, rows, "term string, coefficient double, standard_error double, respondents bigint")
+    schema = "term string, coefficient double, standard_error double, respondents bigint"
+    return small_table(diaries.sparkSession, rows, schema)
 
 
 def least_squares(moments: Moments) -> list[tuple[float, float]]:

@@ -35,9 +35,8 @@ def _fit_factors(cells: DataFrame, population_totals: DataFrame, sweeps: int) ->
             "tuyear", F.col("category").alias(margin), F.col("person_days").alias(f"{margin}_target")
         )
         cells = cells.join(targets, ["tuyear", margin], "left")
-    cell = F.struct(
-        F.array(*MARGINS).alias("categories"), F.array(*[f"{margin}_target" for margin in MARGINS]).alias("targets"), "weight"
-    )
+    all_targets = F.array(*[f"{margin}_target" for margin in MARGINS])
+    cell = F.struct(F.array(*MARGINS).alias("categories"), all_targets.alias("targets"), "weight")
     years = cells.groupBy("tuyear").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
 
     steps = F.flatten(F.array_repeat(F.sequence(F.lit(0), F.lit(len(MARGINS) - 1)), sweeps))
@@ -53,7 +52,10 @@ def _scale_to_margin(weights: Column, margin: Column) -> Column:
     """The weights of a year's `cells` after each category of one margin has been scaled to its target."""
 
     def scaled(cell: Column, weight: Column) -> Column:
-        alike = F.filter(weights, lambda _, other: F.col("cells")[other]["categories"][margin] == cell["categories"][margin])
+        def is_alike(_: Column, other: Column) -> Column:
+            return F.col("cells")[other]["categories"][margin] == cell["categories"][margin]
+
+        alike = F.filter(weights, is_alike)
         return weight * F.coalesce(cell["targets"][margin] / array_sum(alike), F.lit(1.0))
 
     return F.zip_with("cells", weights, scaled)

@@ -29,7 +29,8 @@ WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 def _with_clues(texts: DataFrame, *keep: str) -> DataFrame:
     """`keep`, `kind` and a hashed `clue` for each different clue in the whole of `text`."""
     words = F.col("words")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.concat(word, F.lit(" "), following))
+    next_words = F.slice(words, 2, F.size(words))
+    pairs = F.zip_with(words, next_words, lambda word, next_word: F.concat(word, F.lit(" "), next_word))
     by_kind = {
         "word": F.array_distinct(words),
         "pair": F.array_distinct(F.array_compact(pairs)),
@@ -53,11 +54,13 @@ def _best(score: Column, code: str) -> Column:
 def learn_rules(examples: DataFrame) -> DataFrame:
     """The `code` and `reliability` of every `clue` in examples with `text` and `activity_code`."""
     texts = examples.groupBy("text", "activity_code").count()
-    counts = _with_clues(texts, "activity_code", "count").groupBy("kind", "clue", "activity_code").agg(F.sum("count").alias("n"))
+    clues = _with_clues(texts, "activity_code", "count")
+    counts = clues.groupBy("kind", "clue", "activity_code").agg(F.sum("count").alias("n"))
     doubt = F.create_map(*[F.lit(entry) for pair in DOUBT.items() for entry in pair])[F.col("kind")]
     speaks_for_itself = (F.col("kind") == "text") & (F.sum("n") >= WELL_KNOWN_TEXT)
     reliability = F.when(speaks_for_itself, 2.0).otherwise(F.max("n") / (F.sum("n") + doubt))
-    rules = counts.groupBy("kind", "clue").agg(_best(F.col("n"), "activity_code").alias("code"), reliability.alias("reliability"))
+    commonest = _best(F.col("n"), "activity_code")
+    rules = counts.groupBy("kind", "clue").agg(commonest.alias("code"), reliability.alias("reliability"))
     return rules.drop("kind")
 
 

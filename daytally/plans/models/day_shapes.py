@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daytally.functions.activities import CATEGORY_LENGTH, activity_columns
 from daytally.functions.wide import quoted, row_sum
@@ -82,7 +81,8 @@ def principal_components(diaries: DataFrame, count: int = COMPONENTS) -> DataFra
         for number, (variance, direction) in enumerate(zip(variances[::-1][:count].clip(0), directions.T[::-1]), 1):
             leading = direction[np.isclose(np.abs(direction), np.abs(direction).max(), rtol=0, atol=1e-12).argmax()]
             share = variance / covariance.trace()
-            rows += [(number, name, x, variance, share) for name, x in zip(categories, direction * np.sign(leading) + 0.0)]
+            loadings = direction * np.sign(leading) + 0.0
+            rows += [(number, category, loading, variance, share) for category, loading in zip(categories, loadings)]
     schema = "component_no int, category string, loading double, component_variance double, variance_share double"
     return small_table(diaries.sparkSession, rows, schema)
 

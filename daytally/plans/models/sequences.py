@@ -68,7 +68,8 @@ def sequence_vectors(episodes: DataFrame) -> DataFrame:
     days = entries.groupBy("tucaseid").agg(F.map_from_entries(F.collect_list(classified)).alias("shares"))
     weights = constant_array(np.repeat(list(STATE_WEIGHTS.values()), HOURS), "double")
     vector = F.transform(weights, lambda weight, axis: weight * F.coalesce(F.col("shares")[axis], F.lit(0.0)))
-    return days.select(computed_once(F.col("tucaseid").alias("id"), F.col("shares"))).select("id", vector.alias("vector"))
+    days = days.select(F.col("tucaseid").alias("id"), computed_once(F.col("shares")))
+    return days.select("id", vector.alias("vector"))
 
 
 def typical_states(mean_vector: np.ndarray) -> list[str]:
@@ -115,7 +116,7 @@ def classify_sequences(episodes: DataFrame, type_count: int = TYPE_COUNT, seed:
     # One row per type.
     types = small_table(episodes.sparkSession, rows, schema).join(closest, "cluster_no")
     return members.join(F.broadcast(types), "cluster_no").select(
-        F.col("id").alias("tucaseid"), "type_no", "type_name", "type_size", "typical_day", "typical_tucaseid", "distance"
+        F.col("id").alias("tucaseid"), *types.drop("cluster_no").columns, "distance"
     )
 
 

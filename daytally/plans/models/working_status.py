@@ -51,7 +51,8 @@ def _features(categories: list[str]) -> Column:
     work = minutes.get(PAID_WORK, F.lit(0))
     work_forms = [(work > 0).cast("double"), F.log1p(work)]
     weekend = F.col("weekend")
-    return F.array(*[total / 60 for total in minutes.values()], weekend, *work_forms, *[weekend * x for x in work_forms])
+    hours = [total / 60 for total in minutes.values()]
+    return F.array(*hours, weekend, *work_forms, *[weekend * form for form in work_forms])
 
 
 def _fit(train: DataFrame) -> Column:
@@ -70,11 +71,13 @@ def measure_quality(scored: DataFrame) -> Quality:
     test, label = scored.where(F.col("split") == TEST), F.col("label")
     train_share = scored.where(F.col("split") == TRAIN).agg(F.avg(label)).scalar()
     count, error, baseline = (
-        test.select(F.pow(label - F.col("probability"), 2).alias("own"), F.pow(label - train_share, 2).alias("constant"))
+        test.withColumns({"own": F.pow(label - F.col("probability"), 2), "constant": F.pow(label - train_share, 2)})
         .agg(F.count("*"), F.avg("own"), F.avg("constant"))
         .first()
     )
-    histogram = test.groupBy("probability").agg(F.sum(label).alias("positives"), F.count_if(label == 0).alias("negatives"))
+    histogram = test.groupBy("probability").agg(
+        F.sum(label).alias("positives"), F.count_if(label == 0).alias("negatives")
+    )
     wins = F.col("positives") * (F.col("below") + F.col("negatives") / 2)
     ranked = rank_histogram(histogram, [], "probability", count="negatives")
     (area,) = ranked.agg(F.try_divide(F.sum(wins), F.sum("positives") * F.sum("negatives"))).first()

@@ -11,7 +11,7 @@ from daytally.functions.respondents import GROUP_ANSWERS, group_labels, in_labor
 from daytally.functions.wide import array_of, constant_array
 from daytally.operators.cells import name_at, nonzero_cells
 from daytally.operators.column_stats import column_stats
-from daytally.operators.skew import lookup_join
+from daytally.operators.skew import Lookup
 from daytally.sources.tables import read_table
 
 
@@ -37,15 +37,15 @@ def find_violations(diaries: DataFrame, ranges: DataFrame) -> DataFrame:
     integers = [column.name for column in diaries.schema if column.dataType == IntegerType()]
     checked = sorted(set(integers) - {"tucaseid", *activity_columns(diaries.columns)})
     position = (F.array_position(constant_array(checked, "string"), F.col("column_name")) - 1).cast("int")
-    allowed = ranges.select(position.alias("position"), "low_value", "high_value")
-    ruled = allowed.agg(F.collect_set("position")).scalar()
+    allowed = Lookup.of(ranges.select(position.alias("position"), "low_value", "high_value"))
+    ruled = allowed.table.agg(F.collect_set("position")).scalar()
 
     value = F.col("bad_value")
     answers = diaries.select("tucaseid", F.posexplode(array_of(checked)).alias("position", "bad_value"))
     answers = answers.where(value.isNotNull() & F.array_contains(ruled, F.col("position")))
     in_range = value.between(F.col("low_value"), F.col("high_value"))
     return (
-        lookup_join(answers, allowed, ["position"], "left_anti", in_range)
+        allowed.join(answers, ["position"], "left_anti", in_range)
         .groupBy(name_at(checked, F.col("position")).alias("column_name"), "bad_value")
         .agg(F.count_distinct("tucaseid").alias("respondents"), F.min("tucaseid").alias("first_tucaseid"))
     )

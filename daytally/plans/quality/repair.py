@@ -15,8 +15,7 @@ from daytally.functions.wide import array_of, array_sum, constant_array, may_hol
 from daytally.operators.cells import cells_of, name_at, positive_cells, sparse_days
 from daytally.operators.summary import summarize
 from daytally.plans.report.group_means import group_report
-from daytally.sources.scratch import materialize, new_folder
-from daytally.sources.sinks import write_and_read
+from daytally.sources.scratch import materialize
 from daytally.sources.tables import read_table
 
 
@@ -71,12 +70,14 @@ def _share_open_minutes(days: DataFrame, weights: Sequence[float]) -> DataFrame:
     return days.withColumn("filled", F.map_from_arrays("gaps", minutes))
 
 
-def fill_missing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minutes that repair each null activity cell."""
-    return filled_cells(read_table(spark, data_dir, "diaries"))
+def fill_missing_minutes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The minutes that repair each null activity cell. Given a `store`, the repaired wide table is written there."""
+    diaries = read_table(spark, data_dir, "diaries")
+    if store:
+        repaired_diaries(diaries).write.parquet(store)
+    return filled_cells(diaries)
 
 
-def repaired_diaries_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Write the repaired wide table, and run the main report over it, in which no hours are lost to null cells."""
-    repaired = repaired_diaries(read_table(spark, data_dir, "diaries"))
-    return group_report(summarize(write_and_read(repaired, store or new_folder(spark, "repaired-diaries"))))
+def repaired_diaries_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main report over the repaired wide table, in which no hours are lost to null cells."""
+    return group_report(summarize(repaired_diaries(read_table(spark, data_dir, "diaries"))))

@@ -96,7 +96,8 @@ WITH means AS (
     SELECT tuyear, working, sex, age, activity_class, count(*) AS diary_rows, avg(minutes) / 60 AS mean_hours
     FROM {long_sql(ROW_SUMMARY_SQL)} WHERE tuyear IS NOT NULL AND minutes IS NOT NULL GROUP BY ALL
 )
-SELECT a.*, CASE WHEN abs(a.mean_hours - b.mean_hours) <= 1e-9 THEN 0 ELSE a.mean_hours - b.mean_hours END AS change_hours
+SELECT a.*,
+    CASE WHEN abs(a.mean_hours - b.mean_hours) <= 1e-9 THEN 0 ELSE a.mean_hours - b.mean_hours END AS change_hours
 FROM means a LEFT JOIN (SELECT * REPLACE (tuyear + 1 AS tuyear) FROM means) b
     USING (tuyear, working, sex, age, activity_class)
 """

@@ -48,6 +48,7 @@ def signed_changes(pairs: DataFrame, *keep: str) -> DataFrame:
     Gives `keep`, the values and a `sign` of -1 or 1.
     """
     replaced = pairs.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-    sides = [F.struct(F.lit(sign).alias("sign"), F.col(side).alias("entry")) for sign, side in ((-1, "old"), (1, "new"))]
+    signs = {"old": -1, "new": 1}
+    sides = [F.struct(F.lit(sign).alias("sign"), F.col(side).alias("entry")) for side, sign in signs.items()]
     changes = replaced.select(*keep, F.inline(F.array(*sides))).where(F.col("entry.counted"))
     return changes.select(*keep, "sign", *[F.col("entry")[name].alias(name) for name in VALUES])

@@ -16,7 +16,7 @@ class RevisedSummary:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.entries = KeyedTable(spark, path, ENTRY_SCHEMA, ["tucaseid"], PRECEDENCE)
+        self.entries = KeyedTable(spark, path, ENTRY_SCHEMA, "tucaseid", PRECEDENCE)
 
     def add_diaries(self, diaries: DataFrame) -> None:
         self.entries.merge(original_entries(diaries))

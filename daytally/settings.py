@@ -19,3 +19,6 @@ MAX_GROUP_ROWS = Limit("spark.daytally.maxGroupRows", 500_000)
 
 # A lookup table that measures more than this is joined through a shuffle instead of a broadcast.
 MAX_BROADCAST_BYTES = Limit("spark.daytally.maxBroadcastBytes", 64 * 1024 * 1024)
+
+# A stream reads files of about this size per batch, which bounds the work that a stop can undo.
+MAX_BATCH_BYTES = Limit("spark.daytally.maxBatchBytes", 256 * 1024**3)

@@ -7,7 +7,6 @@ double quotes.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from daytally.functions.csv_text import to_numbers
@@ -27,7 +26,7 @@ def read_header(spark: SparkSession, path: str, has_quotes: bool = False) -> lis
 
 
 def read_declared(spark: SparkSession, path: str, names: Sequence[str] = (), has_quotes: bool = False) -> DataFrame:
-    """The records under the `diary_schema` of `names`, by default the header's. A bad field costs only its own value."""
+    """The records under the `diary_schema` of `names`, by default the header's. A bad field becomes null."""
     names = names or read_header(spark, path, has_quotes)
     if not has_quotes:
         return typed_rows(read_lines(spark, path), names)

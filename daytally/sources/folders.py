@@ -13,14 +13,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._hadoop_path(self.path))
-
-    def count(self, pattern: str) -> int:
-        return len(self._matches(pattern))
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
 
     def names(self, pattern: str) -> list[str]:
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        return [status.getPath().getName() for status in self._files.globStatus(self._at(pattern)) or []]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -42,6 +39,3 @@ class Folder:
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._at(pattern)) or []

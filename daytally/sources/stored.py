@@ -7,6 +7,7 @@ that `live_paths` no longer names is left to the owner's retention policy. A tab
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -39,11 +40,11 @@ class StoredTable:
         self._declared_schema = schema
 
     def version(self) -> Version:
-        number = self._folder.count("versions/*.json")
+        number = self._last_number()
         return Version(**json.loads(self._folder.read_text(f"versions/{number}.json"))) if number else Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return not self._lacks(1)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table, as it may be when the stream repeats it after a stop."""
@@ -60,6 +61,16 @@ class StoredTable:
         before = self.version()
         self._publish(before, [self._write(rows)], rows, batch_id)
 
+    def _lacks(self, number: int) -> bool:
+        return not self._folder.holds(f"versions/{number}.json")
+
+    def _last_number(self) -> int:
+        """Versions are numbered without gaps, so the last is found without listing a long stream's many."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=self._lacks)
+
     def _read(self, version: Version) -> DataFrame:
         if version.schema is None and self._declared_schema is None:
             raise FileNotFoundError(f"no table has been stored at {self._folder.path}")
@@ -134,9 +145,9 @@ class KeyedTable(StoredTable):
 
     MAX_BATCHES = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: Sequence[str]):
         super().__init__(spark, path, schema)
-        self._keys = list(keys)
+        self._key = key
         self._order = list(order)
 
     def read(self) -> DataFrame:
@@ -144,18 +155,18 @@ class KeyedTable(StoredTable):
         return self._current(self._read(version), version)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`."""
-        version = self.version()
-        keys = wanted.select(self._keys).distinct()
-        return self._current(self._read(version).join(keys, self._keys, "left_semi"), version)
+        """The current rows of the keys that occur in `wanted`. Stored row groups outside their range are skipped."""
+        version, key = self.version(), F.col(self._key)
+        in_range = self._read(version).where(key.between(*wanted.agg(F.min(key), F.max(key)).first()))
+        return self._current(in_range.join(wanted.select(key).distinct(), self._key, "left_semi"), version)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         before = self.version()
         kept = before.folders
         if len(kept) >= self.MAX_BATCHES:
             batch, kept = batch.unionByName(self._read(before)), []
-        rows = latest(batch, self._keys, self._order)
+        rows = latest(batch, [self._key], self._order)
         self._publish(before, [*kept, self._write(rows)], rows, batch_id)
 
     def _current(self, rows: DataFrame, version: Version) -> DataFrame:
-        return latest(rows, self._keys, self._order) if len(version.folders) > 1 else rows
+        return latest(rows, [self._key], self._order) if len(version.folders) > 1 else rows

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytally.functions.wide import constant_array
+from daytally.settings import MAX_BATCH_BYTES
+from daytally.sources.folders import Folder
 
 _LINES = "line_id bigint, file_name string, line_no bigint, received_at timestamp_ntz, raw_line string"
 
@@ -30,16 +32,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, data_dir).holds(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream that picks up every file added to it."""
+    """The table as a stream that picks up every file added to it. A large backlog is taken in several batches."""
     schema = DECLARED_SCHEMAS.get(name) or read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES.of(spark))
     # A file stream refuses the path of a single file, but takes a pattern, which serves files and folders alike.
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def diary_columns(spark: SparkSession, data_dir: str) -> list[str]:

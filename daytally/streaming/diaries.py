@@ -49,7 +49,8 @@ class LiveSummary(StreamingJob):
 
 def stream_time_use_report(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The main report, kept current while diaries arrive."""
-    return LiveReport(spark, store or new_folder(spark, "live-report")).catch_up(read_table_stream(spark, data_dir, "diaries"))
+    job = LiveReport(spark, store or new_folder(spark, "live-report"))
+    return job.catch_up(read_table_stream(spark, data_dir, "diaries"))
 
 
 def stream_csv_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -10,7 +10,9 @@ from daytally.plans.duckdb_sql import (
     class_sql,
 )
 
-LIVE_REPORT_SQL = f"SELECT working, sex, age, count(*) AS diary_rows, {ROUNDED_HOURS_SQL} FROM {ROW_SUMMARY_SQL} GROUP BY ALL"
+LIVE_REPORT_SQL = f"""
+SELECT working, sex, age, count(*) AS diary_rows, {ROUNDED_HOURS_SQL} FROM {ROW_SUMMARY_SQL} GROUP BY ALL
+"""
 
 LIVE_SUMMARY_SQL = f"SELECT line_id, tucaseid, working, sex, age, {HOURS_SQL} FROM {DELIVERED_SUMMARY_SQL}"
 

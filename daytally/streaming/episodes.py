@@ -76,7 +76,7 @@ class CompletedDays(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._days = KeyedTable(spark, f"{path}/days", DAYS_SCHEMA, ["tucaseid"], ["batch_id"])
+        self._days = KeyedTable(spark, f"{path}/days", DAYS_SCHEMA, "tucaseid", ["batch_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return _first_sightings(stream, "tucaseid", "received_at", "duration_min").writeStream.foreachBatch(self._store)

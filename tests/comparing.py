@@ -31,7 +31,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles within `TOLERANCE`."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _sorted(actual), _sorted(expected)
     for name in actual.column_names:

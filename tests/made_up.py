@@ -32,7 +32,7 @@ NEVER_DONE = "t160101"
 NAMES = ["tucaseid", *ANSWERS, *CODES]
 # This respondent holds a third of the rows of every table.
 CROWDED_ID = 7
-ODD_FIELDS = ["", " ", " 30 ", "22.5", "+5", "4.8e+02", "-0", "007", ".5", "5.", "1d", "NaN", "1e999", "N/A", "٤٢", '"9"']
+ODD_FIELDS = '| | 30 |22.5|+5|4.8e+02|-0|007|.5|5.|1d|NaN|1e999|N/A|٤٢|"9"'.split("|")
 
 _DIARY = {"tucaseid": pa.int64(), **dict.fromkeys(NAMES[1:], pa.int32()), "tufnwgtp": pa.float64()}
 _LINES = {"line_id": "int64", "file_name": "string", "line_no": "int64", "received_at": CLOCK, "raw_line": "string"}
@@ -40,7 +40,7 @@ SCHEMAS = {
     "diaries": _DIARY,
     "diary_lines": _LINES,
     "partner_lines": _LINES,
-    "diary_revisions": {"revision_id": "int64", "revised_at": CLOCK, "received_at": CLOCK, "withdrawn": "bool"} | _DIARY,
+    "diary_revisions": dict(revision_id="int64", revised_at=CLOCK, received_at=CLOCK, withdrawn="bool", **_DIARY),
     "episodes": {
         "episode_id": "int64",
         "tucaseid": "int64",
@@ -56,7 +56,9 @@ SCHEMAS = {
     "activity_codes": dict.fromkeys(["activity_code", "activity_label", "replaced_by"], "string"),
     "class_rules": dict(rule_id="int64", scheme="string", priority="int32", code_prefix="string", class_name="string"),
     "answer_ranges": dict(range_id="int64", column_name="string", low_value="int32", high_value="int32"),
-    "population_totals": dict(total_id="int64", tuyear="int32", margin="string", category="string", person_days="int64"),
+    "population_totals": dict(
+        total_id="int64", tuyear="int32", margin="string", category="string", person_days="int64"
+    ),
 }
 
 
@@ -139,7 +141,8 @@ def _odd_line(draw: random.Random, names: list[str]) -> str | None:
     if draw.random() < 0.4:
         row[draw.choice(names)] = draw.choice(ODD_FIELDS)
     line = csv_line(row, names)
-    damaged = [None, "", "  ", ",", line[: draw.randrange(len(line))], f"{line},9", line + line, f"0{line}", f" {line} "]
+    cut_short = line[: draw.randrange(len(line))]
+    damaged = [None, "", "  ", ",", cut_short, f"{line},9", line + line, f"0{line}", f" {line} "]
     return draw.choice(damaged) if draw.random() < 0.2 else line
 
 
@@ -220,7 +223,8 @@ def _code_books() -> dict[str, list[dict]]:
         ("trips", 1, "t18", "travel"),
         ("trips", 1, "t1_", "never"),
     ]
-    ranges = [("teage", 15, 60), ("teage", 50, 85), ("telfs", 1, 5), ("TESEX", 1, 2), ("t010101", 1, 1), ("tuyear", 9, 1)]
+    ranges = [("teage", 15, 60), ("teage", 50, 85), ("telfs", 1, 5)]
+    ranges += [("TESEX", 1, 2), ("t010101", 1, 1), ("tuyear", 9, 1)]
     categories = {"sex": ["male", "female"], "age": ["young", "Active", "elder"], "day": ["weekday", "weekend"]}
     totals = [
         (year, margin, category, 10**6 * len(category))

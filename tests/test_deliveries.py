@@ -57,7 +57,7 @@ def test_quarantine_gives_the_first_reason_and_keeps_the_text(spark, tmp_path):
     assert rows_of(screened.accepted, "raw_line") == [(sound,)]
 
 
-@pytest.mark.parametrize("runs", [[EARLY + LATE], [EARLY, LATE], [LATE, EARLY, LATE]], ids=["once", "in order", "mixed"])
+@pytest.mark.parametrize("runs", [[EARLY + LATE], [EARLY, LATE], [LATE, EARLY, LATE]])
 def test_loading_in_any_order_gives_the_same_table(spark, tmp_path, runs):
     archive = DiaryArchive(spark, str(tmp_path))
     for lines in runs:

@@ -25,7 +25,7 @@ def day_vectors(data_dir: str) -> pd.DataFrame:
 
 
 def distances_between(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(vectors[:, None] - others, axis=2)
+    return np.column_stack([np.linalg.norm(vectors - other, axis=1) for other in others])
 
 
 def plain_kmeans_cost(vectors: np.ndarray, seed: int) -> float:
@@ -99,7 +99,8 @@ def assert_neighbors_within(found: pd.DataFrame, vectors: pd.DataFrame, count: i
 @both_table_sets
 def test_similar_days_are_nearly_the_nearest(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_neighbors_within(most_similar(read_table(spark, data_dir, "diaries")).toPandas(), day_vectors(data_dir), 5, 1.2)
+    found = most_similar(read_table(spark, data_dir, "diaries")).toPandas()
+    assert_neighbors_within(found, day_vectors(data_dir), count=5, slack=1.2)
 
 
 @pytest.mark.parametrize("slack", [1.0, 1.2])
@@ -145,8 +146,8 @@ def test_one_status_alone_still_gives_probabilities(spark):
 
 
 def test_the_autocoder_beats_looking_up_whole_texts(spark, medium_dir):
-    episodes = run_sql(medium_dir, "SELECT DISTINCT *, lower(trim(verbatim, ' ')) AS text FROM episodes WHERE text <> ''")
-    episodes = episodes.to_pandas().set_index("episode_id")
+    described = "SELECT DISTINCT *, lower(trim(verbatim, ' ')) AS text FROM episodes WHERE text <> ''"
+    episodes = run_sql(medium_dir, described).to_pandas().set_index("episode_id")
     coded = episodes[episodes.activity_code.fillna("").str.fullmatch("t[0-9]{6}")]
     train, test = coded[coded.tucaseid % 5 != 0], coded[coded.tucaseid % 5 == 0]
     counts = train.groupby(["text", "activity_code"], as_index=False).size()

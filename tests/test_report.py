@@ -48,7 +48,8 @@ def test_hand_computed_report_in_order(summary, route):
 
 def test_all_routes_agree_on_complete_days(summary):
     complete = summary.dropna()
-    assert group_report(complete).collect() == report_through_sql(complete).collect() == typed_report(complete).collect()
+    for route in (report_through_sql, typed_report):
+        assert route(complete).collect() == group_report(complete).collect()
 
 
 def test_every_exact_tie_rounds_up(spark):
@@ -92,7 +93,7 @@ def test_the_grand_total_is_a_mean_over_rows(summary):
 
 
 def test_longest_days_break_ties_by_id(spark):
-    days = [diary(3, t050101=60), diary(3, t050101=60), diary(2, t050101=60), diary(9, t050101=61), diary(1, t050101=None)]
+    days = [diary(number, t050101=work) for number, work in [(3, 60), (3, 60), (2, 60), (9, 61), (1, None)]]
     top = days_with_most_work(frame(spark, "diaries", days)).collect()
     assert [(row.row_no, row.tucaseid) for row in top] == [(1, 9), (2, 2), (3, 3)]
 

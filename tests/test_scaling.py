@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daytally.jobs import all_jobs
 from daytally.operators.itemsets import frequent_itemsets
 from daytally.operators.ordered import OrderedGroups
-from daytally.operators.skew import HotKeys, lookup_join
+from daytally.operators.skew import HotKeys, Lookup
 from tests.comparing import rows_of
 
 
@@ -60,12 +60,12 @@ def test_a_line_is_split_once_and_never_leaves_the_jvm(spark, odd_dir, plan_of):
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, request, skewed, plan_of):
     table = spark.range(-1, 30).selectExpr("id AS key", "id AS floor")
     above_floor = F.col("value") > F.col("floor")
-    small = lookup_join(skewed, table, ["key"], "left", above_floor)
+    small = Lookup.of(table).join(skewed, ["key"], "left", above_floor)
     assert "BroadcastHashJoin" in plan_of(small)
     expected = rows_of(small)
 
     request.getfixturevalue("tight_limits")
-    large = lookup_join(skewed, table, ["key"], "left", above_floor)
+    large = Lookup.of(table).join(skewed, ["key"], "left", above_floor)
     assert "Broadcast" not in plan_of(large)
     assert re.search(r"hashpartitioning\(key#\w+, _salt", plan_of(large))
     assert rows_of(large) == expected and len(expected) == 900

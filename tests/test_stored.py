@@ -27,6 +27,12 @@ def test_readers_keep_their_version_through_later_and_stopped_writes(spark, tmp_
     assert (opened.count(), table.read().count()) == (1, 2)
 
 
+def test_the_last_of_many_versions_is_read(spark, tmp_path):
+    for number in range(1, 6):
+        StoredTable(spark, str(tmp_path)).replace(spark.range(1), batch_id=number)
+        assert StoredTable(spark, str(tmp_path)).version().batch_id == number
+
+
 def test_a_table_that_was_never_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
@@ -52,7 +58,7 @@ def test_years_are_replaced_and_cleared_one_by_one(spark, tmp_path):
 def test_batches_are_folded_without_changing_the_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MAX_BATCHES", 2)
     schema = "key int, stamp int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["stamp"])
+    table = KeyedTable(spark, str(tmp_path), schema, "key", ["stamp"])
     for batch in ([(1, 5), (2, None)], [(1, 3)], [(2, 1), (2, 1), (3, 0)]):
         table.merge(spark.createDataFrame(batch, schema))
 

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from daytally.settings import MAX_BATCH_BYTES
 from daytally.streaming.diaries import stream_csv_summary, stream_time_use_report
 from daytally.streaming.episodes import stream_completed_days, stream_rolling_class_minutes
 from daytally.streaming.revisions import stream_revised_report
@@ -48,6 +49,18 @@ def test_the_result_is_right_after_every_restart(spark, tmp_path, job):
     feed.catch_up_and_compare()
 
 
+@pytest.mark.parametrize("job", [stream_time_use_report, stream_completed_days], ids=lambda job: job.__name__)
+def test_a_backlog_is_taken_in_several_batches(spark, tmp_path, job):
+    session = spark.newSession()
+    session.conf.set(MAX_BATCH_BYTES.key, "1")
+    feed = Feed(session, job, tmp_path)
+    for _ in range(3):
+        feed.deliver()
+
+    feed.catch_up_and_compare()
+    assert len(list(tmp_path.glob("store/checkpoint/commits/[0-9]"))) == 3
+
+
 @pytest.mark.parametrize(
     "job, write, published",
     [
