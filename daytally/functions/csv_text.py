@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"[+-]?+[0-9]++"
 NUMBER_PATTERN = INTEGER_PATTERN + r"(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+# A number with too few digits to leave a double's range.
+MODEST_NUMBER_PATTERN = r"[+-]?+[0-9]{1,200}+(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
 
 # Column types from the narrowest to the widest; each holds all values of those before it.
 FIELD_TYPES = ("int", "bigint", "double", "string")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from daytally.functions.activities import CLASSES, activity_columns, classify_columns
 from daytally.functions.clock import MINUTES_PER_DAY
 from daytally.functions.csv_text import (
+    MODEST_NUMBER_PATTERN,
     field_at,
     first_field,
     is_blank,
@@ -30,7 +31,7 @@ from daytally.operators.summary import require_answers
 HEADER = "header"
 NOT_NUMERIC = "not_numeric"
 MINUTES_RANGE = "minutes_range"
-ID_PATTERN = r"\A[0-9]{1,18}\z"
+ID_PATTERN = "[0-9]{1,18}+"
 
 
 def respondent_id(names: Sequence[str]) -> Column:
@@ -38,6 +39,10 @@ def respondent_id(names: Sequence[str]) -> Column:
     return F.nullif(first_field(F.col("raw_line")), F.lit("")).alias(names[0])
 
 
+def is_valid_id(text: Column) -> Column:
+    return text.rlike(rf"\A{ID_PATTERN}\z")
+
+
 def named_number(names: Sequence[str], name: str) -> Column:
     """The field called `name` as a double."""
     return to_number(field_at(F.col("raw_line"), list(names).index(name)))
@@ -105,7 +110,7 @@ def judge_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         F.when(F.col("field_count") == 0, "blank")
         .when(first_field(line) == names[0], HEADER)
         .when(F.col("field_count") != len(names), "field_count")
-        .when(~first_field(line).rlike(ID_PATTERN), "bad_id")
+        .when(~is_valid_id(first_field(line)), "bad_id")
         .when(F.exists("values", is_garbled), NOT_NUMERIC)
         .when(F.exists("minutes", is_out_of_range), MINUTES_RANGE)
     )
@@ -123,6 +128,12 @@ def is_well_formed() -> Column:
     return F.col("reason").isNull() | (F.col("reason") == MINUTES_RANGE)
 
 
+def is_plainly_well_formed(names: Sequence[str]) -> Column:
+    """A quick test that splits nothing. It passes nearly all well-formed lines and no others."""
+    field = rf",0(?![^,])|, *+(?:{MODEST_NUMBER_PATTERN})?+ *+"
+    return F.col("raw_line").rlike(rf"\A *+{ID_PATTERN} *+(?:{field}){{{len(names) - 1}}}+\z").eqNullSafe(True)
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", split_fields(F.col("raw_line")))
 

@@ -1,7 +1,7 @@
 """K-means over all rows, started from the best of many tries on a small weighted sample.
 
 The start decides whether k-means ends in a good optimum, and each try on the whole table would cost dozens of passes.
-From centres that have already converged on the sample, two or three passes over all rows are usually enough.
+From centres that have already converged on the sample, a few passes over all rows are enough.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ SAMPLE_ROWS = 4000
 TRIES = 20
 MAX_PASSES = 100
 # Stop once no more than this share of the points is nearer to another cluster's mean than to its own.
-SETTLED_SHARE = 0.02
+SETTLED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -43,14 +43,12 @@ def fit_kmeans(points: DataFrame, cluster_count: int, seed: int) -> Clusters:
 
     No cluster is empty, and there are fewer than `cluster_count` only if there are fewer different vectors.
     """
-    sample, weights = _weighted_sample(points, seed)
-    if not len(sample):
-        return Clusters(sample, np.zeros(0, np.int64), sample)
-    generator = np.random.default_rng(seed)
-    tries = (_try_on_sample(sample, weights, cluster_count, generator) for _ in range(TRIES))
-    centers = min(tries, key=lambda outcome: outcome[0])[1]
-
-    clusters, _ = _lloyd_pass(points, centers, centers)
+    start = _best_start(_weighted_sample(points, seed), cluster_count, seed)
+    if not len(start):
+        return Clusters(start, np.zeros(0, np.int64), start)
+
+    around_start, _ = _lloyd_pass(points, start, start)
+    clusters, _ = _lloyd_pass(points, around_start.means, around_start.centers)
     for _ in range(MAX_PASSES):
         clusters = _topped_up(points, clusters, cluster_count)
         following, moved = _lloyd_pass(points, clusters.means, clusters.centers)
@@ -60,19 +58,33 @@ def fit_kmeans(points: DataFrame, cluster_count: int, seed: int) -> Clusters:
     return _topped_up(points, clusters, cluster_count)
 
 
-def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_sample(points: DataFrame, seed: int) -> DataFrame:
     """A lightweight coreset (Bachem, Lucic and Krause, 2018): far-out points are drawn more often and weigh less."""
     coordinates = points.select(F.posexplode("vector").alias("axis", "x"))
     axes = sorted(coordinates.groupBy("axis").agg(F.avg("x"), F.var_pop("x"), F.count("*")).collect())
     if not axes:
-        return np.zeros((0, 0)), np.zeros(0)
+        return points.select("id", "vector", F.lit(1.0).alias("weight"))
     _, means, variances, (count, *_) = zip(*axes)
     spread = array_sum(F.zip_with("vector", constant_array(means, "double"), lambda x, mean: (x - mean) * (x - mean)))
     remoteness = F.coalesce(F.try_divide(spread, F.lit(sum(variances))), F.lit(1.0))
-    chances = points.withColumn("chance", F.least(SAMPLE_ROWS * (1 + remoteness) / (2 * count), F.lit(1.0)))
-    is_drawn = uniform(seed, "id") < F.col("chance")
-    drawn = chances.where(is_drawn).select("id", "vector", "chance").toArrow().sort_by("id")
-    return to_matrix(drawn["vector"]), 1 / drawn["chance"].to_numpy()
+    chance = F.least(SAMPLE_ROWS * (1 + remoteness) / (2 * count), F.lit(1.0))
+    return points.where(uniform(seed, "id") < chance).select("id", "vector", (1 / chance).alias("weight"))
+
+
+def _best_start(sample: DataFrame, cluster_count: int, seed: int) -> np.ndarray:
+    """The centres of the cheapest of `TRIES` runs on the sample, which are tasks of their own; none without points."""
+
+    def run(copy: pa.Table) -> pa.Table:
+        copy, try_no = copy.sort_by("id"), copy["try_no"][0].as_py()
+        generator = np.random.default_rng([seed, try_no])
+        cost, centers = _try_on_sample(to_matrix(copy["vector"]), copy["weight"].to_numpy(), cluster_count, generator)
+        return pa.table({"cost": [cost], "try_no": [try_no], "centers": [centers.tolist()]})
+
+    copies = sample.withColumn("try_no", F.explode(F.sequence(F.lit(1), F.lit(TRIES))))
+    tasks = min(TRIES, sample.sparkSession.sparkContext.defaultParallelism)
+    tries = copies.repartition(tasks, "try_no").groupBy("try_no")
+    outcomes = tries.applyInArrow(run, "cost double, try_no bigint, centers array<array<double>>").collect()
+    return np.array(min(outcomes).centers) if outcomes else np.zeros((0, 0))
 
 
 def _try_on_sample(

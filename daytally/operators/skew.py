@@ -1,9 +1,11 @@
 """Joins and deduplication that hold up when one key owns a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +76,20 @@ class HotKeys:
         return _join(salted, repeated, [*self.keys, "_salt"], how, also).drop("_salt")
 
 
+def distinct_stream(stream: DataFrame, row_id: str) -> DataFrame:
+    """Each row of a stream once, however late its copies come. Rows with one non-null `row_id` are copies.
+
+    Spark's streaming deduplication sends all copies of a row to one task, without combining them first. So the copies
+    within each Arrow batch are dropped before that, which thins a flood of them about ten-thousandfold.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([row_id])
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table that is usually small but may grow with the data, computed once and measured."""

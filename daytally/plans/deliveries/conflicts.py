@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators.cells import name_at, unpack_cells
-from daytally.operators.csv_rows import ID_PATTERN, is_well_formed, judge_lines, record_numbers, respondent_id
+from daytally.operators.csv_rows import is_valid_id, is_well_formed, judge_lines, record_numbers, respondent_id
 from daytally.operators.rows import where_computed
 from daytally.operators.skew import lookup_join
 from daytally.sources.scratch import materialize
@@ -45,7 +45,7 @@ def find_conflicts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def _repeated_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The parsed, well-formed lines of ids that start more than one line. The others are not even split."""
     identified = lines.select("line_id", "file_name", "raw_line", respondent_id(names))
-    counts = identified.where(F.col(names[0]).rlike(ID_PATTERN)).groupBy(names[0]).count()
+    counts = identified.where(is_valid_id(F.col(names[0]))).groupBy(names[0]).count()
     repeated = lookup_join(identified, counts.where(F.col("count") > 1).drop("count"), names[:1], "left_semi")
     valid = where_computed(judge_lines(repeated, names), is_well_formed())
     return valid.select(names[0], "file_name", record_numbers(names).alias("numbers"))

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from daytally.functions.activities import activity_columns
 from daytally.functions.wide import known_sum
-from daytally.operators.csv_rows import HEADER, is_well_formed, judge_lines, named_number, respondent_id, typed_rows
-from daytally.operators.rows import latest, where_computed
+from daytally.operators.csv_rows import (
+    HEADER,
+    is_plainly_well_formed,
+    is_well_formed,
+    judge_lines,
+    named_number,
+    respondent_id,
+    typed_rows,
+)
+from daytally.operators.rows import latest
 from daytally.operators.skew import lookup_join
 from daytally.sources.scratch import materialize, new_folder
 from daytally.sources.stored import KeyedTable, YearlyTable
-from daytally.sources.tables import DECLARED_SCHEMAS, diary_columns, read_table, spread
+from daytally.sources.tables import DECLARED_SCHEMAS, diary_columns, read_table
 
 FIRST_YEAR, LAST_YEAR, UNKNOWN_YEAR = 1900, 2100, -1
 NEWEST = ("received_at", "line_id")
@@ -39,11 +47,12 @@ class DiaryArchive:
 
     def load(self, lines: DataFrame, names: Sequence[str]) -> None:
         """Merge `lines`, whose fields are `names`, into the archive. Only years that change are written again."""
-        unfit = materialize(where_computed(judge_lines(lines, names), ~is_well_formed()))
-        self._invalid.merge(unfit.where(F.col("reason") != HEADER))
+        is_plain = is_plainly_well_formed(names)
+        doubtful = materialize(judge_lines(lines.where(~is_plain), names))
+        self._invalid.merge(doubtful.where(~is_well_formed() & (F.col("reason") != HEADER)))
+        valid = lines.where(is_plain).union(doubtful.where(is_well_formed()).select(lines.columns))
 
         # Lines travel as text, a quarter of the size of their 454 doubles, and are parsed on their way into the files.
-        valid = lookup_join(lines, unfit.select("line_id"), ["line_id"], "left_anti")
         newest = latest(valid.select(respondent_id(names), *NEWEST, "file_name", "raw_line"), names[:1], NEWEST)
         newest = newest.withColumn("survey_year", _year_of_line(names))
         if self._records.exists():
@@ -94,5 +103,5 @@ def _typed_by_year(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def csv_load_by_year(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the deliveries into a typed table divided by year, and count what it holds."""
     archive = DiaryArchive(spark, store or new_folder(spark, "diary-archive"))
-    archive.load(spread(read_table(spark, data_dir, "diary_lines")), diary_columns(spark, data_dir))
+    archive.load(read_table(spark, data_dir, "diary_lines"), diary_columns(spark, data_dir))
     return archive.yearly_counts()

@@ -21,8 +21,9 @@ logger = logging.getLogger(__name__)
 # Imagined counter-examples for each kind of clue. They keep a rule seen once or twice from looking certain. A rare
 # word is usually a telling one, while a rare phrase is usually chance. Every text has the clue "any".
 DOUBT = {"word": 1.0, "pair": 6.0, "text": 6.0, "any": 0.0}
-# A whole text seen this often speaks for itself and overrides the rules of its parts.
-WELL_KNOWN_TEXT = 200
+# A whole text speaks for itself, and overrides the rules of its parts, if it was seen this often, or if its commonest
+# code leads all others together by this many examples.
+WELL_KNOWN_TEXT, CLEAR_LEAD = 200, 2
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -57,7 +58,8 @@ def learn_rules(examples: DataFrame) -> DataFrame:
     clues = _with_clues(texts, "activity_code", "count")
     counts = clues.groupBy("kind", "clue", "activity_code").agg(F.sum("count").alias("n"))
     doubt = F.create_map(*[F.lit(entry) for pair in DOUBT.items() for entry in pair])[F.col("kind")]
-    speaks_for_itself = (F.col("kind") == "text") & (F.sum("n") >= WELL_KNOWN_TEXT)
+    lead = 2 * F.max("n") - F.sum("n")
+    speaks_for_itself = (F.col("kind") == "text") & ((F.sum("n") >= WELL_KNOWN_TEXT) | (lead >= CLEAR_LEAD))
     reliability = F.when(speaks_for_itself, 2.0).otherwise(F.max("n") / (F.sum("n") + doubt))
     commonest = _best(F.col("n"), "activity_code")
     rules = counts.groupBy("kind", "clue").agg(commonest.alias("code"), reliability.alias("reliability"))

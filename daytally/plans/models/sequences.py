@@ -95,7 +95,11 @@ def name_day(states: list[str]) -> str:
         return "split work"
     if worked[0] < 7:
         return "early work"
-    return "late work" if worked[0] >= 12 else "daytime work"
+    if worked[0] >= 12:
+        return "late work"
+    if len(worked) <= 6:
+        return "short work"
+    return "long work" if len(worked) >= 11 else "daytime work"
 
 
 def classify_sequences(episodes: DataFrame, type_count: int = TYPE_COUNT, seed: int = SEED) -> DataFrame:

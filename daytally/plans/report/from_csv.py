@@ -1,17 +1,17 @@
 """The main report straight from CSV files."""
 
 import logging
-from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructType
 
-from daytally.functions.activities import UNCLASSIFIED, class_of_name, classify_columns
+from daytally.functions.activities import UNCLASSIFIED, LayoutError, class_of_name, classify_columns
 from daytally.functions.respondents import GROUP, GROUP_ANSWERS
 from daytally.operators.csv_rows import summarize_lines
 from daytally.operators.summary import summarize
 from daytally.plans.report.group_means import group_report, print_report
-from daytally.sources.csv_files import diary_schema, read_declared, read_header, read_inferred, read_lines
+from daytally.sources.csv_files import read_declared, read_header, read_inferred, read_lines
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import diary_columns, read_table, spread
 
@@ -28,23 +28,26 @@ def summarize_csv(
     """The summary of the CSV files at `path`, which share one header.
 
     The files are read under `schema`, by default the `diary_schema` of their header. With `infer_schema`, Spark works
-    out the types instead. Either way it is the input's own names that are classified; those in no class are logged,
-    and a class without a column raises `LayoutError`.
+    out the types instead. Either way it is the input's own names that are classified, and those in no class are
+    logged. A class without a column, or a header that contradicts `schema`, raises `LayoutError`.
     """
     if infer_schema and schema:
         raise ValueError("give a schema or ask for inference, not both")
+    header = read_header(spark, path, has_quotes)
+    names = schema.names if schema else header
+    if header and header != names:
+        found, declared = next(pair for pair in zip_longest(header, names) if pair[0] != pair[1])
+        raise LayoutError(f"the header has {found or 'nothing'} where the schema has {declared or 'nothing'}")
+    if unclassified := classify_columns(names)[UNCLASSIFIED]:
+        logger.info("%d columns fall in no class: %s", len(unclassified), ", ".join(unclassified))
+
     if infer_schema:
         diaries = read_inferred(spark, path, has_quotes)
-        _log_unclassified(diaries.columns)
         if not _needs_parsing(diaries.schema):
             return summarize(diaries)
-        schema = diaries.schema
-    else:
-        schema = schema or diary_schema(read_header(spark, path, has_quotes))
-        _log_unclassified(schema.names)
     if has_quotes:
-        return summarize(read_declared(spark, path, schema.names, has_quotes))
-    return summarize_lines(read_lines(spark, path), schema.names)
+        return summarize(read_declared(spark, path, names, has_quotes))
+    return summarize_lines(read_lines(spark, path), names)
 
 
 def run_csv_report(
@@ -60,11 +63,6 @@ def run_csv_report(
     return report
 
 
-def _log_unclassified(names: Sequence[str]) -> None:
-    if unclassified := classify_columns(names)[UNCLASSIFIED]:
-        logger.info("%d columns fall in no class: %s", len(unclassified), ", ".join(unclassified))
-
-
 def _needs_parsing(inferred: StructType) -> bool:
     """Whether a bad field has turned a needed column into text. Parsing field by field saves its other values."""
     as_text = [field.name for field in inferred if not isinstance(field.dataType, NumericType)]

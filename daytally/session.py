@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     # Noting the Python line behind every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
+    # Streams checkpoint in every batch. Spark then clears those of its own checkpoints that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -14,7 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="daytally-"))
     return configured or context.getCheckpointDir()

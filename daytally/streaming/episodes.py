@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from daytally.functions.activities import class_of_code
 from daytally.functions.clock import MINUTES_PER_DAY, has_plausible_duration
 from daytally.operators.ordered import OrderedGroups
-from daytally.operators.skew import HotKeys
+from daytally.operators.skew import HotKeys, distinct_stream
 from daytally.sources.scratch import materialize, new_folder
 from daytally.sources.stored import KeyedTable, StoredTable
 from daytally.sources.tables import read_table_stream
@@ -26,7 +26,7 @@ DAYS_SCHEMA = (
 
 
 def _first_sightings(episodes: DataFrame, *keep: Column | str) -> DataFrame:
-    return episodes.where(has_plausible_duration()).select("episode_id", *keep).dropDuplicates(["episode_id"])
+    return distinct_stream(episodes.where(has_plausible_duration()).select("episode_id", *keep), "episode_id")
 
 
 class RollingClassMinutes(StreamingJob):

@@ -1,13 +1,17 @@
 """Reading CSV text and files. The corrupted fields and lines are made up for the tests."""
 
 import logging
+import math
+import re
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from daytally.functions.activities import LayoutError
 from daytally.functions.csv_text import to_number
-from daytally.operators.csv_rows import typed_rows
+from daytally.operators.csv_rows import is_plainly_well_formed, is_well_formed, judge_lines, typed_rows
 from daytally.plans.report.from_csv import run_csv_report, summarize_csv
 from daytally.sources.csv_files import diary_schema, read_declared, read_inferred
 from daytally.sources.tables import read_table
@@ -29,6 +33,24 @@ def test_only_plain_numbers_are_numbers(spark):
     assert dict(fields.select("field", to_number(F.col("field"))).collect()) == NUMBERS | dict.fromkeys(NOT_NUMBERS)
 
 
+def test_every_short_field_against_the_definition(spark):
+    def value_of(text: str) -> float | None:
+        is_number = re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)?(e[+-]?[0-9]+)? *", text) and math.isfinite(float(text))
+        return float(text) if is_number else None
+
+    texts = ["".join(letters) for length in range(6) for letters in product("09.e+- d", repeat=length)]
+    lines = spark.createDataFrame(pa.table({"field": texts, "raw_line": [f"1,{text},{text}" for text in texts]}))
+    names = ["id", "teage", "t010101"]
+    outcomes = judge_lines(lines, names).select(
+        "field", to_number(F.col("field")), is_well_formed(), is_plainly_well_formed(names)
+    )
+
+    for text, number, well_formed, plainly in outcomes.collect():
+        assert number == value_of(text)
+        assert well_formed == (number is not None or not text.strip())
+        assert plainly == (well_formed and not re.search("e[0-9]{3}", text))
+
+
 def test_a_bad_field_affects_no_other(spark):
     texts = ["id,a,b", " 01 ,x,2", ",1", "3,1,2,surplus", "  ", None]
     lines = spark.createDataFrame([(text,) for text in texts], "raw_line string")
@@ -71,3 +93,9 @@ def test_files_without_a_class_are_refused(spark, tmp_path):
     path = write_files(tmp_path, [HEADER.replace("t050101", "T050101")])
     with pytest.raises(LayoutError, match="no column for class 'work'"):
         run_csv_report(spark, path)
+
+
+def test_files_in_another_order_than_declared_are_refused(spark, tmp_path):
+    path = write_files(tmp_path, [HEADER.replace("tesex,teage", "teage,tesex")])
+    with pytest.raises(LayoutError, match="the header has teage where the schema has tesex"):
+        run_csv_report(spark, path, diary_schema(HEADER.split(",")))

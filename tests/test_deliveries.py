@@ -12,7 +12,9 @@ from tests.made_up import NAMES, csv_line, delivery, diary, frame
 from tests.stopping import stopped_at_write
 
 EARLY = delivery("early.csv", [csv_line(diary(1, tuyear=2019, t010101=1)), csv_line(diary(2)), "cut,short"], 1, day=1)
-LATE = delivery("late.csv", [csv_line(diary(1, tuyear=2021, t010101=2)), csv_line(diary(3, tuyear=20.5))], 10, day=2)
+LATE = delivery(
+    "late.csv", [csv_line(diary(1, tuyear=2021, t010101="2e000")), csv_line(diary(3, tuyear=20.5))], 10, day=2
+)
 LOADED = [("1", 2021, 2.0), ("2", 2020, 0.0), ("3", -1, 0.0)]
 
 

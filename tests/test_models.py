@@ -180,6 +180,9 @@ def test_days_with_equal_totals_are_told_apart_by_their_timing(spark):
         "late work": range(14, 22),
         "night work": range(20, 28),
         "split work": [*range(8, 12), *range(17, 21)],
+        "short work": range(8, 12),
+        "daytime work": range(9, 17),
+        "long work": range(8, 20),
         "free day": [],
     }
     people = dict(enumerate(list(shifts) * 4))
@@ -188,7 +191,7 @@ def test_days_with_equal_totals_are_told_apart_by_their_timing(spark):
             "episode_id": 100 * person + hour,
             "tucaseid": person,
             "activity_code": "t050101" if hour in shifts[shift] else "t010101",
-            "started_at": datetime(2021, 3, 1 + person) + timedelta(hours=hour),
+            "started_at": datetime(2021, 3, 1) + timedelta(days=person, hours=hour),
             "duration_min": 60 - person % 3,
         }
         for person, shift in people.items()

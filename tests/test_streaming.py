@@ -4,7 +4,9 @@ from datetime import datetime
 
 import pytest
 
+from daytally.operators.skew import distinct_stream
 from daytally.settings import MAX_BATCH_BYTES
+from daytally.sources.tables import read_table_stream
 from daytally.streaming.diaries import stream_csv_summary, stream_time_use_report
 from daytally.streaming.episodes import stream_completed_days, stream_rolling_class_minutes
 from daytally.streaming.revisions import stream_revised_report
@@ -83,6 +85,16 @@ def test_a_batch_that_is_stopped_half_way_counts_once(spark, tmp_path, job, writ
     feed.catch_up_and_compare()
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    data_dir = write_tables({"episodes": [{"episode_id": 1}] * 25_000 + [{"episode_id": 2}]}, tmp_path)
+    episodes = distinct_stream(read_table_stream(spark, data_dir, "episodes").select("episode_id"), "episode_id")
+    query = episodes.writeStream.format("memory").queryName("thinned").trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    assert rows_of(spark.table("thinned")) == [(1,), (2,)]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 2
+
+
 def test_an_episode_read_late_moves_the_completion_forward(spark, tmp_path):
     def arrive(*episodes: tuple[int, int, int]) -> list[tuple]:
         rows = [
