@@ -3,6 +3,9 @@
 A number is an optional sign, ASCII digits, an optional fraction and an optional exponent, within a double's range.
 That is stricter than Spark's cast and CSV reader, which also take `.5`, `5.`, `1d` and `NaN`. Spaces around a field
 don't count.
+
+Nine in ten fields of a diary are a plain `0`. `regroup_fields` and `nonzero_fields` step over those in the text, which
+is about twice as fast as making a value of every field.
 """
 
 from collections.abc import Sequence
@@ -19,6 +22,8 @@ MODEST_NUMBER_PATTERN = r"[+-]?+[0-9]{1,200}+(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]{1
 # Column types from the narrowest to the widest; each holds all values of those before it.
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
+_ZERO_BLOCK = 8
+
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, untrimmed."""
@@ -35,15 +40,37 @@ def field_at(line: Column, position: int) -> Column:
     return F.get(F.split(line, ",", position + 2), position)
 
 
-def pick_fields(fields: Column, positions: Sequence[int]) -> Column:
-    """The `fields` at the ascending `positions`, counted from 0; null if the line is too short for any of them."""
-    runs = [[position for _, position in run] for _, run in groupby(enumerate(positions), lambda at: at[1] - at[0])]
-    return F.when(F.size(fields) > positions[-1], F.concat(*[F.slice(fields, run[0] + 1, len(run)) for run in runs]))
+def count_fields(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+
+
+def regroup_fields(line: Column, groups: Sequence[Sequence[int]]) -> Column:
+    """An array of shorter lines, one for each of the disjoint `groups` of positions, made in one pass over the text.
+
+    Each has its group's fields in their order on the line, missing ones being empty, and then a closing 0.
+    """
+    owners = {position: number for number, positions in enumerate(groups) for position in positions}
+    width = max(owners) + 1
+    runs = [(owner, len(list(run))) for owner, run in groupby(range(width), owners.get)]
+    pattern = "".join(f"({_fields_pattern(length)})" for _, length in runs)
+    regrouped = [
+        "".join(f"${run_no}" for run_no, (owner, _) in enumerate(runs, 1) if owner == number) + r"\0"
+        for number in range(len(groups))
+    ]
+    # The bar is about to divide the groups. A field that holds one is no number, with a question mark as before.
+    padded = F.concat(F.replace(line, F.lit("|"), F.lit("?")), F.lit("," * width))
+    return F.split(F.regexp_replace(padded, rf"(?s)\A{pattern}.*+", "|".join(regrouped)), r"\|")
+
+
+def _fields_pattern(count: int) -> str:
+    """That many fields with their commas. Blocks of zeros are matched as one literal."""
+    field, (blocks, rest) = "(?:[^,]*+,)", divmod(count, _ZERO_BLOCK)
+    return f"(?:{'0,' * _ZERO_BLOCK}|{field}{{{_ZERO_BLOCK}}}+){{{blocks}}}+{field}{{{rest}}}+"
 
 
-def without_zeros(fields: Column) -> Column:
-    """`fields` less the plain zeros. Those are nine in ten fields of a diary, and need neither checking nor adding."""
-    return F.array_remove(fields, "0")
+def nonzero_fields(line: Column) -> Column:
+    """The fields of a line, less the plain zeros that stand between two commas."""
+    return F.split(line, f",(?:{'0,' * _ZERO_BLOCK}|0,)*+")
 
 
 def is_blank(text: Column) -> Column:
@@ -54,7 +81,8 @@ def to_number(field: Column) -> Column:
     """The field as a double; null if it is missing, empty or not a number."""
     number = field.try_cast("double")
     is_number = field.rlike(rf"\A *+{NUMBER_PATTERN} *+\z") & (F.abs(number) < float("inf"))
-    return F.when(field == "0", 0.0).when(is_number, number)
+    # Most fields are zeros, which need no pattern.
+    return F.when((field == "0") | (field == "0.0"), 0.0).when(is_number, number)
 
 
 def is_garbled(field: Column) -> Column:

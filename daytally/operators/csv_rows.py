@@ -13,15 +13,16 @@ from daytally.functions.activities import CLASSES, activity_columns, classify_co
 from daytally.functions.clock import MINUTES_PER_DAY
 from daytally.functions.csv_text import (
     MODEST_NUMBER_PATTERN,
+    count_fields,
     field_at,
     first_field,
     is_blank,
     is_garbled,
-    pick_fields,
+    nonzero_fields,
+    regroup_fields,
     split_fields,
     to_number,
     to_numbers,
-    without_zeros,
 )
 from daytally.functions.respondents import GROUP_ANSWERS, group_labels, in_labor_force
 from daytally.functions.wide import array_sum, constant_array, quoted
@@ -76,13 +77,12 @@ def summarize_lines(lines: DataFrame, names: Sequence[str], *keep: Column | str)
     """
     require_answers(names)
     by_class = classify_columns(names)
-    fields = F.col("fields")
-    parts = computed_once(
-        *[to_number(F.get(fields, list(names).index(answer))).alias(answer) for answer in GROUP_ANSWERS],
-        *[without_zeros(_only(fields, by_class[label], names)).alias(label) for label in CLASSES],
-    )
-    hours = [(array_sum(to_numbers(F.col(label))) / 60).alias(label) for label in CLASSES]
-    return _with_fields(lines).select("*", parts).where(in_labor_force()).select(*keep, *group_labels(), *hours)
+    groups = {answer: [answer] for answer in GROUP_ANSWERS} | {label: by_class[label] for label in CLASSES}
+    part = {name: F.col("parts")[number] for number, name in enumerate(groups)}
+    answers = computed_once(*[to_number(first_field(part[answer])).alias(answer) for answer in GROUP_ANSWERS])
+    hours = [(array_sum(to_numbers(nonzero_fields(part[label]))) / 60).alias(label) for label in CLASSES]
+    answered = lines.withColumn("parts", _regrouped(names, *groups.values())).select("*", answers)
+    return answered.where(in_labor_force()).select(*keep, *group_labels(), *hours)
 
 
 def judge_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -91,34 +91,28 @@ def judge_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     `reason` is null for a sound record, else the first that applies of 'blank', 'header', 'field_count', 'bad_id',
     'not_numeric' and 'minutes_range'. For the last two, `bad_column` names the leftmost field at fault.
     """
-    line, fields, reason = F.col("raw_line"), F.col("fields"), F.col("reason")
+    line, reason = F.col("raw_line"), F.col("reason")
     activities = sorted(activity_columns(names), key=list(names).index)
 
     def is_out_of_range(field: Column) -> Column:
         return ~to_number(field).between(0, MINUTES_PER_DAY)
 
     def leftmost(among: Sequence[str], at_fault: Callable[[Column], Column]) -> Column:
-        place = F.array_position(F.transform(_only(split_fields(line), among, names), at_fault), True)
+        place = F.array_position(F.transform(split_fields(_regrouped(names, among)[0]), at_fault), True)
         return F.element_at(constant_array(among, "string"), place.cast("int"))
 
-    parts = computed_once(
-        F.when(is_blank(line), 0).otherwise(F.size(fields)).alias("field_count"),
-        without_zeros(fields).alias("values"),
-        without_zeros(_only(fields, activities, names)).alias("minutes"),
-    )
     verdict = (
         F.when(F.col("field_count") == 0, "blank")
         .when(first_field(line) == names[0], HEADER)
         .when(F.col("field_count") != len(names), "field_count")
         .when(~is_valid_id(first_field(line)), "bad_id")
-        .when(F.exists("values", is_garbled), NOT_NUMERIC)
-        .when(F.exists("minutes", is_out_of_range), MINUTES_RANGE)
+        .when(F.exists(nonzero_fields(line), is_garbled), NOT_NUMERIC)
+        .when(F.exists(nonzero_fields(_regrouped(names, activities)[0]), is_out_of_range), MINUTES_RANGE)
     )
     bad_column = F.when(reason == NOT_NUMERIC, leftmost(names[1:], is_garbled))
     return (
-        _with_fields(lines)
-        .select("*", parts)
-        .select(*lines.columns, "field_count", verdict.alias("reason"))
+        lines.withColumn("field_count", F.when(is_blank(line), 0).otherwise(count_fields(line)))
+        .withColumn("reason", verdict)
         .withColumn("bad_column", bad_column.when(reason == MINUTES_RANGE, leftmost(activities, is_out_of_range)))
     )
 
@@ -134,10 +128,7 @@ def is_plainly_well_formed(names: Sequence[str]) -> Column:
     return F.col("raw_line").rlike(rf"\A *+{ID_PATTERN} *+(?:{field}){{{len(names) - 1}}}+\z").eqNullSafe(True)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields(F.col("raw_line")))
-
-
-def _only(fields: Column, wanted: Sequence[str], names: Sequence[str]) -> Column:
-    members = set(wanted)
-    return pick_fields(fields, [position for position, name in enumerate(names) if name in members])
+def _regrouped(names: Sequence[str], *groups: Sequence[str]) -> Column:
+    """`regroup_fields` of the line, for groups of names."""
+    positions = [[position for position, name in enumerate(names) if name in group] for group in map(set, groups)]
+    return regroup_fields(F.col("raw_line"), positions)

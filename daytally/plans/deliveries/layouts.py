@@ -6,15 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.activities import CLASSES, UNCLASSIFIED, class_of_code
-from daytally.functions.csv_text import (
-    FIELD_TYPES,
-    is_blank,
-    split_fields,
-    to_number,
-    to_numbers,
-    type_rank,
-    without_zeros,
-)
+from daytally.functions.csv_text import FIELD_TYPES, is_blank, split_fields, to_number, to_numbers, type_rank
 from daytally.functions.respondents import GROUP_ANSWERS, group_labels, in_labor_force
 from daytally.functions.wide import array_sum, constant_array
 from daytally.operators.rows import where_computed
@@ -99,7 +91,7 @@ def summarize_by_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     answers = {answer: to_number(F.get("fields", answer)) for answer in GROUP_ANSWERS}
 
     def hours(label: str) -> Column:
-        fields = without_zeros(F.transform(label, lambda position: F.get("fields", position)))
+        fields = F.array_remove(F.transform(label, lambda position: F.get("fields", position)), "0")
         return (array_sum(to_numbers(fields)) / 60).alias(label)
 
     return where_computed(records.withColumns(answers), in_labor_force()).select(*group_labels(), *map(hours, CLASSES))

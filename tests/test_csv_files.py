@@ -2,6 +2,7 @@
 
 import logging
 import math
+import random
 import re
 from itertools import product
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from daytally.functions.activities import LayoutError
 from daytally.functions.csv_text import to_number
-from daytally.operators.csv_rows import is_plainly_well_formed, is_well_formed, judge_lines, typed_rows
+from daytally.operators.csv_rows import is_plainly_well_formed, is_well_formed, judge_lines, summarize_lines, typed_rows
+from daytally.operators.summary import summarize
 from daytally.plans.report.from_csv import run_csv_report, summarize_csv
 from daytally.sources.csv_files import diary_schema, read_declared, read_inferred
 from daytally.sources.tables import read_table
@@ -57,6 +59,18 @@ def test_a_bad_field_affects_no_other(spark):
     assert rows_of(typed_rows(lines, ["id", "a", "b"])) == [(None, 1.0, None), ("01", None, 2.0), ("3", 1.0, 2.0)]
 
 
+def test_the_quick_summary_of_lines_equals_that_of_their_typed_rows(spark):
+    draw = random.Random(1)
+    shuffled = ["telfs", "tesex", "teage", *[f"t{category:02}{n:04}" for category in (1, 2, 5, 50) for n in range(9)]]
+    names = ["id", *draw.sample(shuffled, len(shuffled)), *[f"t12{n:04}" for n in range(30)]]
+    fields = ["0"] * 600 + ["1", "30", "00", "0.5", " 7 "] * 20 + ["", "|", "1|2", "$1", "\\", "0\n", "é"]
+    texts = [",".join(draw.choices(fields, k=len(names) + draw.choice([0, 0, 0, -1, -40, 3]))) for _ in range(2000)]
+    lines = spark.createDataFrame(pa.table({"line_id": range(len(texts)), "raw_line": texts}))
+
+    expected = summarize(typed_rows(lines, names, "line_id"), "line_id")
+    assert_same_table(summarize_lines(lines, names, "line_id").toArrow(), expected.toArrow())
+
+
 def test_full_width_diaries_survive_a_trip_through_csv(spark, small_dir, tmp_path):
     diaries, path = read_table(spark, small_dir, "diaries"), str(tmp_path / "csv")
     diaries.write.csv(path, header=True)

@@ -3,7 +3,7 @@
 from daytally.operators.summary import summarize
 from daytally.plans.quality.days import check_days
 from daytally.plans.quality.duckdb_sql import FILL_MISSING_MINUTES_SQL
-from daytally.plans.quality.repair import filled_cells, repaired_diaries
+from daytally.plans.quality.repair import fill_missing_minutes, filled_cells
 from daytally.sources.tables import read_table
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.made_up import CODES, diary, frame
@@ -34,7 +34,7 @@ def test_open_minutes_go_by_the_columns_means_or_else_equally(spark):
     ]
 
 
-def test_the_repaired_table_differs_only_in_its_null_cells(spark, odd_dir):
+def test_the_repaired_table_differs_only_in_its_null_cells(spark, odd_dir, tmp_path):
     diaries = read_table(spark, odd_dir, "diaries")
     fills = run_sql(odd_dir, FILL_MISSING_MINUTES_SQL).to_pylist()
     filled = {(fill["tucaseid"], fill["activity_code"]): fill["filled_minutes"] for fill in fills}
@@ -43,5 +43,6 @@ def test_the_repaired_table_differs_only_in_its_null_cells(spark, odd_dir):
         for row in diaries.toArrow().to_pylist()
     ]
 
-    repaired = repaired_diaries(diaries).toArrow()
+    fill_missing_minutes(spark, odd_dir, store=str(tmp_path / "repaired"))
+    repaired = spark.read.parquet(str(tmp_path / "repaired")).toArrow()
     assert_same_table(repaired, repaired.from_pylist(expected, repaired.schema))

@@ -51,9 +51,9 @@ def test_number_of_shuffles(spark, odd_dir, plan_of, name, shuffles):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(all_jobs()[name](spark, odd_dir)))) == shuffles
 
 
-def test_a_line_is_split_once_and_never_leaves_the_jvm(spark, odd_dir, plan_of):
+def test_a_line_is_taken_apart_once_and_never_leaves_the_jvm(spark, odd_dir, plan_of):
     plan = plan_of(all_jobs()["delivered_lines_report"](spark, odd_dir))
-    assert plan.count("split(raw_line") == 1
+    assert plan.count("(raw_line") == 1
     assert "Python" not in plan
 
 

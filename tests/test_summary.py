@@ -1,5 +1,6 @@
 """Classifying column names and folding diaries into the summary."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,8 +70,8 @@ def test_sums_beyond_the_range_of_an_int(spark):
 
 
 def test_a_class_of_thousands_of_columns(spark):
-    others = [f"id + {number} AS t12{number:04}" for number in range(2000)]
-    diaries = spark.range(1).selectExpr("1 telfs", "1 tesex", "1 teage", "0 t010101", "0 t050101", *others)
+    others = {f"t12{number:04}": number for number in range(2000)}
+    diaries = spark.createDataFrame(pa.Table.from_pylist([diary(1, **others)]))
     assert summarize(diaries).first().other == sum(range(2000)) / 60
 
 
