@@ -11,6 +11,8 @@ import sys
 import numpy as np
 from tokenizers import Regex, normalizers
 
+from daytally.llm.batches import code_points
+
 OTHER, LETTER, NUMBER, WHITE = range(4)
 CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _SURROGATES = range(0xD800, 0xE000)
@@ -29,10 +31,6 @@ def character_kinds() -> np.ndarray:
     return kinds
 
 
-def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
 def piece_offsets(data: np.ndarray, text_offsets: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """The byte offsets that separate the pieces of UTF-8 texts laid end to end. They include the `text_offsets`."""
     byte_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))

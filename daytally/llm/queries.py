@@ -4,17 +4,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from daytally.llm.columns import or_empty
+from daytally.llm.html_text import extract_main_text
+from daytally.llm.license_model import train_license_model
+from daytally.llm.licenses import scan_licenses
 from daytally.llm.line_dedup import dedup_lines
 from daytally.llm.mixing import damped_weights, mix_sources
+from daytally.llm.nearest_neighbors import nearest_neighbors
+from daytally.llm.quality_model import score_quality, train_quality
 from daytally.llm.quality_rules import apply_quality_rules
 from daytally.llm.simhash import simhash_groups
 from daytally.llm.tables import read_corpus_table
+from daytally.llm.toxicity import score_toxicity, train_toxicity
+from daytally.llm.training import is_held_out
 
+NEIGHBORS = 10
+QUERY_ID_STEP = 100
+TOXIC_FROM_SCORE = 0.3
+GOOD_FROM_SCORE = 0.7
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 MIX_BLOCK_DOCUMENTS = 4
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license families, with the paragraphs that state them."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    scanned = scan_licenses(documents, train_license_model(documents))
+    return scanned.select("doc_id", "license", "confidence", "licenses", "findings")
+
+
+def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is a multiple of a hundred."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbors(embeddings, embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0), NEIGHBORS)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned without the held-out labels."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = train_toxicity(documents, _training_labels(spark, data_dir))
+    return _predictions(score_toxicity(documents, model), TOXIC_FROM_SCORE)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned without the held-out labels.
+
+    The metadata are the size class and the character set. Language and source are left out so that none is favored.
+    """
+    size, chars = F.octet_length(or_empty("text")), F.length(or_empty("text"))
+    metadata = {"size_class": F.floor(F.log2(size + 1)), "is_ascii": size == chars}
+    documents = read_corpus_table(spark, data_dir, "documents").withColumns(metadata)
+    model = train_quality(documents, _training_labels(spark, data_dir), list(metadata))
+    return _predictions(score_quality(documents, model), GOOD_FROM_SCORE)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     vocabulary = load_vocabulary()
@@ -48,3 +97,12 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat earlier ones, and how many those were."""
     return dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))

@@ -54,7 +54,7 @@ def simhash_groups(
         raise ValueError(f"shards of under {2**max_distance} fingerprints cannot always be reached by splitting")
     prints = documents.select(F.col(doc_id).alias("id"), fingerprint(or_empty(text), shingle_words).alias("node"))
     prints = staged(prints, "fingerprints")
-    roots = connected_components(_links(prints.select("node").distinct(), max_distance, shard_size))
+    roots = connected_components(close_links(prints.select("node").distinct(), max_distance, shard_size))
     rooted = HotKeys.find(prints, ["node"]).join(prints, roots, "left").withColumn("root", F.coalesce("parent", "node"))
     named = join_group_totals(rooted, "root", "id", F.min("id").alias("component_id"))
     return named.select(F.col("id").alias(doc_id), F.col("node").alias("fingerprint"), "component_id")
@@ -87,7 +87,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
-def _links(nodes: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+def close_links(nodes: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """Links that connect the distinct fingerprints exactly as all pairs within `max_distance` do."""
     bands = [band.tolist() for band in np.array_split(range(BYTES), max_distance + 1)]
 
