@@ -17,7 +17,6 @@ from daytally.llm.groups import join_group_totals
 from daytally.llm.tables import staged
 from daytally.operators.skew import HotKeys
 
-MAX_EDITS = 1
 # Halves are shortened to a multiple of this, so that lines of neighboring lengths mostly use the same two.
 _HALF_STEP = 8
 
@@ -91,7 +90,23 @@ def _near_copies(lines: DataFrame) -> DataFrame:
     pairs = staged(pairs.join(lines, "place"), "line-pairs")
     earlier = lines.select(F.col("place").alias("earliest"), F.col("line").alias("earlier_line"))
     compared = HotKeys.find(pairs, ["earliest"]).join(pairs, earlier)
-    return compared.where(F.levenshtein("line", "earlier_line", MAX_EDITS) >= 0).select("place")
+    return compared.where(within_one_edit(F.col("line"), F.col("earlier_line"))).select("place")
+
+
+def within_one_edit(one: Column, other: Column) -> Column:
+    """Whether the edit distance is at most 1: all that follows the first difference must be equal.
+
+    That place is found by halving. Spark's `levenshtein` takes quadratic time even when it is given a threshold.
+    """
+
+    def widen(known: Column, step: Column) -> Column:
+        agrees = (known + step <= shorter) & (F.left(one, known + step) == F.left(other, known + step))
+        return F.when(agrees, known + step).otherwise(known)
+
+    shorter, longer = (pick(F.length(one), F.length(other)) for pick in (F.least, F.greatest))
+    powers = F.sequence(F.length(F.bin(shorter)) - 1, F.lit(0))
+    common = F.aggregate(F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int")), F.lit(0), widen)
+    return (longer - shorter <= 1) & let(longer - common - 1, lambda rest: F.right(one, rest) == F.right(other, rest))
 
 
 def _windows(lines: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
 import os
 import random
 import re
+from itertools import product
 
-from daytally.llm.line_dedup import dedup_lines
+from pyspark.sql import functions as F
+
+from daytally.llm.line_dedup import dedup_lines, within_one_edit
+from daytally.sources.tables import small_table
 from tests.llm.corpora import by_id, plan_of, sentence, texts_table, with_clashing_columns
 
 
-def within_one_edit(one: str, other: str) -> bool:
+def is_near(one: str, other: str) -> bool:
     same = len(os.path.commonprefix([one, other]))
     return any(one[same + left :] == other[same + right :] for left, right in ((1, 1), (1, 0), (0, 1)))
 
@@ -20,7 +24,7 @@ def brute_force(texts: list[str], min_fuzzy_chars: int) -> list[str]:
             if not line.strip(" "):
                 kept.append(line)
                 continue
-            if line not in seen and not any(within_one_edit(line, earlier) for earlier in comparable):
+            if line not in seen and not any(is_near(line, earlier) for earlier in comparable):
                 kept.append(line)
             seen.append(line)
         cleaned.append("\n".join(kept))
@@ -48,6 +52,13 @@ def test_the_result_equals_comparing_all_pairs(spark, tight_limits):
     assert [cleaned[number].text for number in range(len(texts))] == brute_force(texts, 3)
 
 
+def test_the_verification_agrees_with_levenshtein_on_all_short_pairs(spark):
+    texts = ["".join(letters) for length in range(6) for letters in product("a😀", repeat=length)]
+    pairs = small_table(spark, product(texts, texts), "one string, other string")
+
+    assert pairs.where(within_one_edit(F.col("one"), F.col("other")) != (F.levenshtein("one", "other") <= 1)).isEmpty()
+
+
 def test_odd_rows(spark):
     long = sentence(random.Random(2), 40_000)
     rows = [
