@@ -52,9 +52,12 @@ def test_the_mixture_equals_scheduling_slot_by_slot(spark):
 
 def test_damped_weights_thin_only_the_large_source(spark):
     rows = sources_table(spark, {"web": 400, "books": 50, "code": 39, "rare": 1, None: 10})
-    chosen = mix_sources(rows, damped_weights(rows)).where("selected").collect()
+    weights = damped_weights(rows)
+    chosen = mix_sources(rows, weights).where("selected").collect()
 
-    assert Counter(row.source for row in chosen) == {"web": 200, "books": 50, "code": 39, "rare": 1, None: 10}
+    assert weights == {"web": 200, "books": 50, "code": 39, "rare": 1, None: 10}
+    # After a whole period, two more slots pass before a source that has run out is due.
+    assert Counter(row.source for row in chosen) == weights | {"web": 202}
 
 
 def test_odd_rows(spark):

@@ -29,7 +29,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     results = by_id(corpus_pipeline.run(spark, str(tmp_path)))
 
     assert {number: row.text for number, row in results.items() if number < 100} == {0: first, 2: second, 3: third}
-    assert Counter(row.source for row in results.values()) == {"books": 3, "web": 40, "blog0": 4, "blog1": 4, "blog2": 4}
+    # Of the 20 blocks of "web", a period takes 10. Three more follow before a source that has run out is due.
+    assert Counter(row.source for row in results.values()) == {"books": 3, "web": 52, "blog0": 4, "blog1": 4, "blog2": 4}
     assert all(row.round_trip and row.n_tokens > 0 and row.n_chars == len(row.text) for row in results.values())
 
 
