@@ -14,32 +14,24 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 def resampled_means(histogram: DataFrame, keys: Sequence[str], resamples: int, seed: int) -> DataFrame:
     """For each key: its `count`, its `mean`, and one row per resample with the `resampled_mean`.
 
-    `histogram` has the `count` of each `value` per key and `block`, where blocks are random parts of a key's rows of
-    bounded size. Drawing n rows with replacement is a multinomial draw over the distinct values, so a resample costs
-    the same however many rows there are.
+    `histogram` has the `count` of each `value` per key. Values must come from a small range, as a day's minutes do.
+    Drawing n rows with replacement is a multinomial draw over the distinct values, so a resample costs the same however
+    many rows there are.
     """
 
-    def resample(block: pa.Table) -> pa.Table:
-        block = block.sort_by("value")
-        values, counts = block["value"].to_numpy(), block["count"].to_numpy()
-        identity = json.dumps(block.select([*keys, "block"])[:1].to_pylist())
+    def resample(group: pa.Table) -> pa.Table:
+        group = group.sort_by("value")
+        values, counts = group["value"].to_numpy(), group["count"].to_numpy()
+        identity = json.dumps(group.select(keys)[:1].to_pylist())
         generator = np.random.default_rng([seed, zlib.crc32(identity.encode())])
         size = int(counts.sum())
-        totals = [generator.multinomial(size, counts / size) @ values for _ in range(resamples)]
-        labels = {key: block[key][:1] for key in keys}
-        return pa.table({**labels, "count": [size], "total": [counts @ values], "totals": [totals]})
+        means = [generator.multinomial(size, counts / size) @ values / size for _ in range(resamples)]
+        labels = {key: group[key][:1] for key in keys}
+        return pa.table({**labels, "count": [size], "mean": [counts @ values / size], "means": [means]})
 
     schema = StructType([histogram.schema[key] for key in keys])
-    schema.add("count", LongType()).add("total", DoubleType()).add("totals", ArrayType(DoubleType()))
+    schema.add("count", LongType()).add("mean", DoubleType()).add("means", ArrayType(DoubleType()))
     # Histograms are small but slow to resample. Left to itself, Spark would pack them all into one task.
     tasks = histogram.sparkSession.sparkContext.defaultParallelism
-    blocks = histogram.repartition(tasks, *keys, "block").groupBy(*keys, "block").applyInArrow(resample, schema)
-    return (
-        blocks.select(*keys, "count", "total", F.posexplode("totals").alias("resample", "resampled_total"))
-        .groupBy(*keys, "resample")
-        .agg(
-            F.sum("count").alias("count"),
-            (F.sum("total") / F.sum("count")).alias("mean"),
-            (F.sum("resampled_total") / F.sum("count")).alias("resampled_mean"),
-        )
-    )
+    groups = histogram.repartition(tasks, *keys).groupBy(*keys).applyInArrow(resample, schema)
+    return groups.select(*keys, "count", "mean", F.explode("means").alias("resampled_mean"))

@@ -7,7 +7,6 @@ from daytally.functions.draws import uniform
 from daytally.functions.respondents import GROUP, group_labels
 from daytally.operators.resampling import resampled_means
 from daytally.operators.summary import known_hours_by_class, labor_force, summarize_respondents
-from daytally.settings import MAX_GROUP_ROWS
 from daytally.sources.tables import read_table
 
 SEED = 1
@@ -43,19 +42,9 @@ def draw_stratified(diaries: DataFrame, one_in: int = ONE_IN, seed: int = SEED)
 
 
 def bootstrap_means(diaries: DataFrame, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
-    """Each group's mean hours per class, with the percentile interval of `resamples` resampled means.
-
-    A group too large for one task is resampled within random blocks, which leaves the spread of its mean as it is.
-    """
-    block_rows = MAX_GROUP_ROWS.of(diaries.sparkSession)
-    # One row for each of the twelve groups.
-    sizes = labor_force(diaries, *group_labels()).groupBy(*GROUP).count()
-    blocks = sizes.select(*GROUP, F.ceil(F.col("count") / block_rows).alias("blocks"))
-    days = known_hours_by_class(summarize_respondents(diaries).join(F.broadcast(blocks), list(GROUP)))
-
-    keys = [*GROUP, "activity_class"]
-    block = F.floor(uniform(seed, "tucaseid") * F.col("blocks")).alias("block")
-    means = resampled_means(days.groupBy(*keys, block, F.col("hours").alias("value")).count(), keys, resamples, seed)
+    """Each group's mean hours per class, with the percentile interval of `resamples` resampled means."""
+    days, keys = known_hours_by_class(summarize_respondents(diaries)), [*GROUP, "activity_class"]
+    means = resampled_means(days.groupBy(*keys, F.col("hours").alias("value")).count(), keys, resamples, seed)
     low, high = (F.percentile("resampled_mean", share) for share in INTERVAL)
     return means.groupBy(*keys).agg(
         F.max("count").alias("respondents"),

@@ -47,14 +47,14 @@ def test_draws_depend_on_the_seed_and_not_on_the_row_order(spark, odd_dir, draw)
     assert rows_of(draw(diaries, seed=2)) != rows_of(first)
 
 
-@pytest.mark.parametrize("block_rows", ["500000", "300"])
-def test_bootstrap_intervals_agree_with_normal_theory(spark, medium_dir, block_rows):
+def test_bootstrap_intervals_agree_with_normal_theory_under_any_limit(spark, medium_dir):
     session = spark.newSession()
-    session.conf.set("spark.daytally.maxGroupRows", block_rows)
+    session.conf.set("spark.daytally.maxGroupRows", "300")
     groups = respondents_of(medium_dir).groupby(list(GROUP))
 
     rows = bootstrap_means(read_table(session, medium_dir, "diaries")).collect()
 
+    assert sorted(rows) == sorted(bootstrap_means(read_table(spark, medium_dir, "diaries").repartition(2)).collect())
     assert len(rows) == len(groups) * len(CLASSES)
     for row in rows:
         hours = groups.get_group(row[:3])[f"{row.activity_class}_min"].dropna() / 60
