@@ -1,12 +1,13 @@
-"""K-means over all rows, started from the best of many tries on a small weighted sample.
+"""K-means in which every step sees all rows.
 
-The start decides whether k-means ends in a good optimum, and each try on the whole table would cost dozens of passes.
-From centres that have already converged on the sample, a few passes over all rows are enough.
+Candidate centres are drawn by k-means|| (Bahmani et al., 2012) and weighed by the points nearest to them. Several
+starts are made from the candidates, and each pass over the points advances all of them. The tightest result wins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.draws import uniform
-from daytally.functions.wide import array_sum, constant_array
 from daytally.operators.matrices import to_matrix
 
-SAMPLE_ROWS = 4000
-TRIES = 20
+SEEDING_PASSES = 3
+CANDIDATES_PER_PASS = 150
+TRIES = 10
 MAX_PASSES = 100
 # Stop once no more than this share of the points is nearer to another cluster's mean than to its own.
 SETTLED_SHARE = 0.01
 
 
+class NotSettledError(RuntimeError):
+    """K-means was still moving points when its passes ran out."""
+
+
 @dataclass(frozen=True)
 class Clusters:
     """Points belong to the nearest of `centers`. `sizes` and `means` describe the clusters that this makes."""
@@ -37,100 +42,94 @@ class Clusters:
         label = partial(_label_points, centers=self.centers, means=self.means)
         return points.select("id", "vector").mapInArrow(label, "id bigint, cluster_no int, distance double")
 
+    def explained(self) -> float:
+        """The points' sum of squares, less that of their distances to the means."""
+        return float(self.sizes @ np.square(self.means).sum(1))
+
 
-def fit_kmeans(points: DataFrame, cluster_count: int, seed: int) -> Clusters:
+def fit_kmeans(points: DataFrame, cluster_count: int, seed: int, max_passes: int = MAX_PASSES) -> Clusters:
     """Cluster materialized points with a unique `id` and a `vector`.
 
-    No cluster is empty, and there are fewer than `cluster_count` only if there are fewer different vectors.
+    No cluster is empty, and there are fewer than `cluster_count` only if there are fewer different vectors. Raises
+    `NotSettledError` if a try hasn't settled within `max_passes`.
     """
-    start = _best_start(_weighted_sample(points, seed), cluster_count, seed)
-    if not len(start):
-        return Clusters(start, np.zeros(0, np.int64), start)
-
-    around_start, _ = _lloyd_pass(points, start, start)
-    clusters, _ = _lloyd_pass(points, around_start.means, around_start.centers)
-    for _ in range(MAX_PASSES):
-        clusters = _topped_up(points, clusters, cluster_count)
-        following, moved = _lloyd_pass(points, clusters.means, clusters.centers)
-        if moved <= SETTLED_SHARE * clusters.sizes.sum():
-            return clusters
-        clusters = following
-    return _topped_up(points, clusters, cluster_count)
-
-
-def _weighted_sample(points: DataFrame, seed: int) -> DataFrame:
-    """A lightweight coreset (Bachem, Lucic and Krause, 2018): far-out points are drawn more often and weigh less."""
-    coordinates = points.select(F.posexplode("vector").alias("axis", "x"))
-    axes = sorted(coordinates.groupBy("axis").agg(F.avg("x"), F.var_pop("x"), F.count("*")).collect())
-    if not axes:
-        return points.select("id", "vector", F.lit(1.0).alias("weight"))
-    _, means, variances, (count, *_) = zip(*axes)
-    spread = array_sum(F.zip_with("vector", constant_array(means, "double"), lambda x, mean: (x - mean) * (x - mean)))
-    remoteness = F.coalesce(F.try_divide(spread, F.lit(sum(variances))), F.lit(1.0))
-    chance = F.least(SAMPLE_ROWS * (1 + remoteness) / (2 * count), F.lit(1.0))
-    return points.where(uniform(seed, "id") < chance).select("id", "vector", (1 / chance).alias("weight"))
-
-
-def _best_start(sample: DataFrame, cluster_count: int, seed: int) -> np.ndarray:
-    """The centres of the cheapest of `TRIES` runs on the sample, which are tasks of their own; none without points."""
-
-    def run(copy: pa.Table) -> pa.Table:
-        copy, try_no = copy.sort_by("id"), copy["try_no"][0].as_py()
-        generator = np.random.default_rng([seed, try_no])
-        cost, centers = _try_on_sample(to_matrix(copy["vector"]), copy["weight"].to_numpy(), cluster_count, generator)
-        return pa.table({"cost": [cost], "try_no": [try_no], "centers": [centers.tolist()]})
-
-    copies = sample.withColumn("try_no", F.explode(F.sequence(F.lit(1), F.lit(TRIES))))
-    tasks = min(TRIES, sample.sparkSession.sparkContext.defaultParallelism)
-    tries = copies.repartition(tasks, "try_no").groupBy("try_no")
-    outcomes = tries.applyInArrow(run, "cost double, try_no bigint, centers array<array<double>>").collect()
-    return np.array(min(outcomes).centers) if outcomes else np.zeros((0, 0))
-
-
-def _try_on_sample(
-    sample: np.ndarray, weights: np.ndarray, cluster_count: int, generator: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One weighted k-means run from a k-means++ start: its cost and its centres."""
+    drawn = _draw_candidates(points, cluster_count, seed)
+    if not len(drawn):
+        return Clusters(drawn, np.zeros(0, np.int64), drawn)
+    ((candidates, _),) = _lloyd_pass(points, [(drawn, None)])
+    starts = [_start(candidates, cluster_count, np.random.default_rng([seed, try_no])) for try_no in range(TRIES)]
+
+    moving, settled = [clusters for clusters, _ in _lloyd_pass(points, [(start, None) for start in starts])], []
+    for _ in range(max_passes):
+        moving = [_topped_up(points, clusters, min(cluster_count, len(drawn))) for clusters in moving]
+        steps = zip(moving, _lloyd_pass(points, [(clusters.means, clusters.centers) for clusters in moving]))
+        moving = []
+        for clusters, (following, moved) in steps:
+            if moved <= SETTLED_SHARE * clusters.sizes.sum():
+                settled.append(clusters)
+            else:
+                moving.append(following)
+        if not moving:
+            return max(settled, key=Clusters.explained)
+    raise NotSettledError(f"{len(moving)} of {TRIES} tries of k-means had not settled after {max_passes} passes")
+
+
+def _draw_candidates(points: DataFrame, at_least: int, seed: int) -> np.ndarray:
+    """Different vectors, each pass drawing points in proportion to their squared distance from those drawn before."""
+    drawn = np.zeros((0, 0))
+    for pass_no in count(1):
+        lots = points.select("id", "vector", (-F.log(uniform(seed, "id", F.lit(pass_no)))).alias("lot"))
+        if len(drawn):
+            lots = lots.mapInArrow(partial(_weigh_lots, drawn=drawn), "id bigint, vector array<double>, lot double")
+        winners = [row.vector for row in lots.orderBy("lot", "id").take(CANDIDATES_PER_PASS)]
+        if not winners:
+            return drawn
+        drawn = np.unique([*drawn, *winners], axis=0)
+        if pass_no >= SEEDING_PASSES and len(drawn) >= at_least:
+            return drawn
+
+
+def _start(candidates: Clusters, cluster_count: int, generator: np.random.Generator) -> np.ndarray:
+    """The centres of a weighted k-means run over the candidates, from a k-means++ start."""
+    vectors, weights = candidates.means, candidates.sizes
     starts, odds = [], weights
-    gaps = np.full(len(sample), np.inf)
+    gaps = np.full(len(vectors), np.inf)
     while len(starts) < cluster_count and odds.any():
-        starts.append(sample[generator.choice(len(sample), p=odds / odds.sum())])
-        gaps = np.minimum(gaps, _squared_distances(sample, starts[-1]))
+        starts.append(vectors[generator.choice(len(vectors), p=odds / odds.sum())])
+        gaps = np.minimum(gaps, _squared_distances(vectors, starts[-1]))
         odds = weights * gaps
 
     centers, labels = np.array(starts), None
     for _ in range(MAX_PASSES):
-        before, labels = labels, ((centers**2).sum(1) - 2 * sample @ centers.T).argmin(1)
+        before, labels = labels, _nearest(vectors, centers)
         if np.array_equal(before, labels):
             break
         members = weights * (labels == np.unique(labels)[:, None])
-        centers = members @ sample / members.sum(1, keepdims=True)
-    return float(weights @ _squared_distances(sample, centers[_nearest(sample, centers)])), centers
+        centers = np.einsum("ij,jk->ik", members, vectors) / members.sum(1, keepdims=True)
+    return centers
 
 
-def _lloyd_pass(points: DataFrame, centers: np.ndarray, earlier: np.ndarray) -> tuple[Clusters, int]:
-    """The non-empty clusters around `centers`, and how many points had another number around the `earlier` ones."""
-    partials = points.select("vector").mapInArrow(
-        partial(_sum_clusters, centers=centers, earlier=earlier), "cluster_no bigint, sums array<double>"
-    )
-    terms = partials.select("cluster_no", F.posexplode("sums").alias("place", "term"))
-    totals = np.zeros((len(centers), centers.shape[1] + 2))
-    for cluster_no, place, total in terms.groupBy("cluster_no", "place").sum("term").collect():
-        totals[cluster_no, place] = total
-    filled = totals[:, 0] > 0
-    sizes, moved, sums = totals[filled, 0], totals[:, 1], totals[filled, 2:]
-    return Clusters(centers[filled], sizes.astype(np.int64), sums / sizes[:, None]), int(moved.sum())
+def _lloyd_pass(points: DataFrame, tries: Sequence[tuple[np.ndarray, np.ndarray | None]]) -> list[tuple[Clusters, int]]:
+    """For each try's centres: their non-empty clusters, and how many points moved since its earlier centres, if any."""
+    partials = points.select("vector").mapInArrow(partial(_sum_clusters, tries=tries), "sums array<double>")
+    terms = partials.select(F.posexplode("sums").alias("place", "term")).groupBy("place").sum("term")
+    totals = np.array([total for _, total in sorted(terms.collect())]).reshape(-1, tries[0][0].shape[1] + 2)
+    outcomes = []
+    for centers, _ in tries:
+        own, totals = totals[: len(centers)], totals[len(centers) :]
+        filled = own[:, 0] > 0
+        sizes, moved, sums = own[filled, 0], own[:, 1], own[filled, 2:]
+        outcomes.append((Clusters(centers[filled], sizes.astype(np.int64), sums / sizes[:, None]), int(moved.sum())))
+    return outcomes
 
 
 def _topped_up(points: DataFrame, clusters: Clusters, cluster_count: int) -> Clusters:
     """While clusters are missing, make the point that is farthest from every centre a centre of its own."""
-    while len(clusters.centers) < cluster_count:
+    for _ in range(cluster_count - len(clusters.centers)):
         gaps = Clusters(clusters.centers, clusters.sizes, clusters.centers).assign(points)
         farthest = gaps.orderBy(F.desc("distance"), "id").first()
-        if farthest.distance == 0:
-            break
         centers = np.vstack([clusters.centers, points.where(F.col("id") == farthest.id).first().vector])
-        clusters, _ = _lloyd_pass(points, centers, centers)
+        ((clusters, _),) = _lloyd_pass(points, [(centers, None)])
     return clusters
 
 
@@ -139,20 +138,33 @@ def _squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _nearest(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return np.argmin([_squared_distances(vectors, center) for center in centers], axis=0)
+    # Unlike a matrix product, `einsum` adds up every row in the same order, so equal vectors always agree.
+    return (np.square(centers).sum(1) - 2 * np.einsum("ij,kj->ik", vectors, centers)).argmin(1)
+
+
+def _weigh_lots(batches: Iterator[pa.RecordBatch], drawn: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The points of each batch whose exponential lots are lowest once divided by their weight."""
+    for batch in batches:
+        vectors = to_matrix(batch["vector"])
+        gaps = _squared_distances(vectors, drawn[_nearest(vectors, drawn)])
+        weighed = batch.filter(gaps > 0).set_column(2, "lot", pa.array(batch["lot"].to_numpy()[gaps > 0] / gaps[gaps > 0]))
+        yield weighed.sort_by("lot")[:CANDIDATES_PER_PASS]
 
 
 def _sum_clusters(
-    batches: Iterator[pa.RecordBatch], centers: np.ndarray, earlier: np.ndarray
+    batches: Iterator[pa.RecordBatch], tries: Sequence[tuple[np.ndarray, np.ndarray | None]]
 ) -> Iterator[pa.RecordBatch]:
-    """Per cluster: its points, those of them that moved in, and the sum of their vectors."""
-    sums = np.zeros((len(centers), centers.shape[1] + 2))
+    """Per try and cluster: its points, those of them that moved in, and the sum of their vectors."""
+    sums = [np.zeros((len(centers), centers.shape[1] + 2)) for centers, _ in tries]
     for batch in batches:
         vectors = to_matrix(batch["vector"])
-        labels = _nearest(vectors, centers)
-        terms = np.column_stack([np.ones(len(vectors)), labels != _nearest(vectors, earlier), vectors])
-        sums += (labels == np.arange(len(centers))[:, None]) @ terms
-    yield pa.record_batch({"cluster_no": np.arange(len(centers)), "sums": sums.tolist()})
+        for own, (centers, earlier) in zip(sums, tries):
+            labels = _nearest(vectors, centers)
+            moved = labels != (labels if earlier is None else _nearest(vectors, earlier))
+            for label in np.unique(labels):
+                members = labels == label
+                own[label] += np.append([members.sum(), moved[members].sum()], vectors[members].sum(0))
+    yield pa.record_batch({"sums": [np.vstack(sums).ravel()]})
 
 
 def _label_points(

@@ -1,8 +1,9 @@
 """The nearest neighbours of every point, with a guaranteed bound on the error.
 
 Spark cuts the space into cells of bounded size, recutting crowded cells until none is left. A point first searches its
-own cell, and then visits every other cell that could hold something clearly nearer than what it has. Nothing limits
-the number of cells visited, so the bound holds for every point.
+own cell, and then visits every other cell whose bounding box could hold something clearly nearer than what it has.
+Nothing limits the number of cells visited, so the bound holds for every point. The result depends on the points alone,
+not on the cluster or the partitioning.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,7 @@ from daytally.operators.skew import Lookup, lookup_join
 from daytally.operators.space_cuts import fit_cuts, home_leaves, leaves_in_reach, squared_gaps
 from daytally.sources.scratch import materialize
 
-MIN_CELL_ROWS, MAX_CELL_ROWS = 8_000, 200_000
+CELL_ROWS = 20_000
 # One cutting divides a cell into about this many at most, judging each from this many sampled points.
 FANOUT, SAMPLE_ROWS_PER_CELL = 256, 128
 # The points that a query is compared with at a time inside a cell.
@@ -31,21 +32,23 @@ _FOUND = "id bigint, neighbor_ids array<bigint>, distances array<double>"
 _FOUND_AT_HOME = f"{_FOUND}, vector array<double>, home string"
 
 
-def nearest_neighbors(points: DataFrame, count: int, slack: float = 1.0, cell_rows: int | None = None) -> DataFrame:
+def nearest_neighbors(
+    points: DataFrame, count: int, slack: float = 1.0, border_slack: float | None = None, cell_rows: int = CELL_ROWS
+) -> DataFrame:
     """`id`, `rank_no`, `neighbor_id` and Euclidean `distance` of `count` other points for every `id` and `vector`.
 
-    The last listed distance is at most `slack` times the true one, so 1 gives the exact neighbours.
+    The last listed distance is at most `slack` times the true one, so 1 gives the exact neighbours. A larger
+    `border_slack` takes its place for neighbours in other cells. In many dimensions a neighbour lies only a little
+    way off along any one axis, so that saves most visits and misses very few.
     """
     points = materialize(points.select("id", "vector"))
-    if cell_rows is None:
-        per_core = points.count() // points.sparkSession.sparkContext.defaultParallelism
-        cell_rows = min(max(2 * per_core, MIN_CELL_ROWS), MAX_CELL_ROWS)
     # A search returns the point itself too. Beyond that many equal vectors, further ones add nothing to any result.
     wanted = count + 1
     numbered = points.withColumn("twin_no", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
     searched = materialize(numbered.where(F.col("twin_no") <= wanted))
 
-    found = _search_all(searched.drop("twin_no"), wanted, slack, cell_rows).union(_twins(points, searched, wanted))
+    found = _search_all(searched.drop("twin_no"), wanted, slack, border_slack or slack, cell_rows)
+    found = found.union(_twins(points, searched, wanted))
     pairs = found.select("id", F.inline(F.arrays_zip("neighbor_ids", "distances")).alias("neighbor_id", "distance"))
     rank_no = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id")).alias("rank_no")
     others = pairs.where(F.col("id") != F.col("neighbor_id"))
@@ -60,11 +63,11 @@ def _twins(points: DataFrame, searched: DataFrame, wanted: int) -> DataFrame:
     return left_out.select("id", "neighbor_ids", F.array_repeat(F.lit(0.0), wanted).alias("distances"))
 
 
-def _search_all(points: DataFrame, wanted: int, slack: float, cell_rows: int) -> DataFrame:
+def _search_all(points: DataFrame, wanted: int, slack: float, border_slack: float, cell_rows: int) -> DataFrame:
     points, cuttings = points.withColumn("cell", F.lit("")), []
     while (cutting := _cut_crowded_cells(points, max(cell_rows, 4 * wanted), len(cuttings))) is not None:
         points = materialize(_per_cell(points, cutting, _move_home, _POINTS, cell_rows))
-        cuttings.append(cutting)
+        cuttings.append(cutting.join(_boxes_of_parts(points), "cell"))
 
     def search_home(cell: pa.Table) -> pa.Table:
         found = _search_cell(cell.append_column("radius", [np.full(len(cell), np.inf)]), cell, wanted, slack)
@@ -78,27 +81,33 @@ def _search_all(points: DataFrame, wanted: int, slack: float, cell_rows: int) ->
     radius = F.when(F.size("distances") == wanted, F.array_max("distances")).otherwise(float("inf"))
     visitors = at_home.select("id", "vector", radius.alias("radius"), "home", F.lit("").alias("cell"))
     for cutting in cuttings:
-        moved = _per_cell(visitors, cutting, partial(_move_in_reach, slack=slack), _VISITORS, cell_rows)
+        moved = _per_cell(visitors, cutting, partial(_move_in_reach, slack=border_slack), _VISITORS, cell_rows)
         visitors = materialize(moved.where(F.col("cell") != F.col("home")))
     search_away = partial(_search_cell, wanted=wanted, slack=slack)
     return found.union(_per_cell(visitors, points, search_away, _FOUND, cell_rows))
 
 
 def _cut_crowded_cells(points: DataFrame, cell_rows: int, seed: int) -> DataFrame | None:
-    """The box and the cuts of every cell with more than `cell_rows` points, fitted on a bounded sample of it."""
+    """The cuts of every cell with more than `cell_rows` points, fitted on a bounded sample of it."""
     sizes = Lookup.of(points.groupBy("cell").count().where(F.col("count") > cell_rows))
     if not sizes:
         return None
     crowded = sizes.join(points, ["cell"])
-    axes = range(len(points.first().vector))
-    boxes = crowded.groupBy("cell").agg(
-        *[F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in axes)})").alias(end) for end in ("min", "max")]
-    )
     parts = F.least(2 * F.col("count") / cell_rows, F.lit(FANOUT))
     is_drawn = uniform(seed, "id") * F.col("count") < parts * SAMPLE_ROWS_PER_CELL
     sample = crowded.withColumn("parts", parts).where(is_drawn)
     cuts = sample.groupBy("cell").applyInArrow(_fit_cell, "cell string, cuts array<array<double>>")
-    return materialize(cuts.join(boxes, "cell"))
+    return materialize(cuts)
+
+
+def _boxes_of_parts(points: DataFrame) -> DataFrame:
+    """For each cell that was cut, the smallest box around the points of each of its parts."""
+    axes = range(len(points.first().vector))
+    boxes = points.groupBy("cell").agg(
+        *[F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in axes)})").alias(end) for end in ("min", "max")]
+    )
+    box = F.struct(F.substring_index("cell", "/", -1).cast("int").alias("leaf"), "min", "max")
+    return boxes.groupBy(F.regexp_replace("cell", "/[0-9]+$", "").alias("cell")).agg(F.collect_list(box).alias("boxes"))
 
 
 def _per_cell(
@@ -126,12 +135,15 @@ def _move_home(points: pa.Table, cutting: pa.Table) -> pa.Table:
 
 
 def _move_in_reach(visitors: pa.Table, cutting: pa.Table, slack: float) -> pa.Table:
-    """Send each visitor on to every part of its cell that lies within its radius, less the slack."""
+    """Send each visitor on to every part of its cell whose box lies within its radius, less the slack."""
     if not len(visitors) or not len(cutting):
         return visitors
-    cuts, low, high = (np.array(cutting[name][0].as_py()) for name in ("cuts", "min", "max"))
-    reach = np.square(visitors["radius"].to_numpy() / slack)
-    return _into_parts(visitors, leaves_in_reach(cuts, (low, high), to_matrix(visitors["vector"]), reach))
+    boxes = {box["leaf"]: np.array([box["min"], box["max"]]) for box in cutting["boxes"][0].as_py()}
+    corners, cuts = np.vstack(list(boxes.values())), np.array(cutting["cuts"][0].as_py())
+    vectors, reach = to_matrix(visitors["vector"]), np.square(visitors["radius"].to_numpy() / slack)
+    near = leaves_in_reach(cuts, (corners.min(0), corners.max(0)), vectors, reach)
+    members = ((leaf, rows[squared_gaps(vectors[rows], *boxes[leaf]) < reach[rows]]) for leaf, rows in near)
+    return _into_parts(visitors, members)
 
 
 def _into_parts(rows: pa.Table, members) -> pa.Table:

@@ -17,8 +17,9 @@ DAY_TYPES = 6
 SEED = 1
 COMPONENTS = 3
 NEIGHBORS = 5
-# Everyone's fifth listed neighbour is at most this many times as far away as their true fifth nearest.
-NEIGHBOR_SLACK = 1.2
+# The fifth listed neighbour is at most the first of these times as far away as the true fifth nearest for nearly
+# everyone, and at most the second for everyone.
+NEIGHBOR_SLACKS = (1.2, 3.0)
 
 
 def category_columns(names: Iterable[str]) -> dict[str, list[str]]:
@@ -87,9 +88,9 @@ def principal_components(diaries: DataFrame, count: int = COMPONENTS) -> DataFra
     return small_table(diaries.sparkSession, rows, schema)
 
 
-def most_similar(diaries: DataFrame, count: int = NEIGHBORS, slack: float = NEIGHBOR_SLACK) -> DataFrame:
-    """For every respondent, `count` others with the nearest day vectors. A `slack` of 1 gives the exact ones."""
-    return nearest_neighbors(day_vectors(diaries), count, slack).withColumnRenamed("id", "tucaseid")
+def most_similar(diaries: DataFrame, count: int = NEIGHBORS, slacks: tuple[float, float] = NEIGHBOR_SLACKS) -> DataFrame:
+    """For every respondent, `count` others with the nearest day vectors. `slacks` of 1 give the exact ones."""
+    return nearest_neighbors(day_vectors(diaries), count, *slacks).withColumnRenamed("id", "tucaseid")
 
 
 def day_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Types of day by the order and timing of activities, such as early, late, split and night work.
 
 A day becomes a vector that says, for each hour from 04:00 on, how much of it went to each of five states. Two days with
-the same totals but different timing are far apart in that space, and k-means finds the types.
+the same totals but different timing are far apart in that space. Three more axes tell the order of its work: when that
+starts, when it ends, and whether a long break splits it. K-means finds the types.
 """
 
-import re
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -36,6 +37,12 @@ STATE_WEIGHTS = {"sleep": 1.0, "needs": 0.5, "work": 2.0, "duties": 0.5, "leisur
 STATES = tuple(STATE_WEIGHTS)
 # Housework, care of others, education, shopping, services and civic duties.
 DUTY_CATEGORIES = ("t02", "t04", "t06", "t07", "t08", "t09", "t10")
+# The start and the end of work enter as hours away from an ordinary working day, each hour weighing this much.
+ORDINARY_WORK_HOURS = (8, 17)
+SHIFT_WEIGHT = 0.5
+# A break of this many hours splits a working day, which sets it further apart than any difference of timing.
+SPLIT_BREAK_HOURS = 2
+SPLIT_WEIGHT = 8.0
 
 
 def _state_no(code: Column) -> Column:
@@ -69,12 +76,27 @@ def sequence_vectors(episodes: DataFrame) -> DataFrame:
     weights = constant_array(np.repeat(list(STATE_WEIGHTS.values()), HOURS), "double")
     vector = F.transform(weights, lambda weight, axis: weight * F.coalesce(F.col("shares")[axis], F.lit(0.0)))
     days = days.select(F.col("tucaseid").alias("id"), computed_once(F.col("shares")))
-    return days.select("id", vector.alias("vector"))
+    work_axis = STATES.index("work") * HOURS
+    worked = F.filter(F.sequence(F.lit(0), F.lit(HOURS - 1)), lambda hour: F.col("shares")[work_axis + hour] >= 0.5)
+    return days.withColumn("worked", worked).select("id", F.concat(vector, _order_of_work()).alias("vector"))
+
+
+def _order_of_work() -> Column:
+    """The three axes for the hours in `worked`, all zero on a free day.
+
+    The clock is read as a circle, on which the longest gap between worked hours is the time off and the next is a break.
+    """
+    worked = F.col("worked")
+    first, end = F.array_min(worked) + FIRST_HOUR, F.array_max(worked) + FIRST_HOUR + 1
+    gaps = F.transform(worked, lambda hour, at: F.coalesce(F.get(worked, at + 1), worked[0] + HOURS) - hour - 1)
+    is_split = F.get(F.sort_array(gaps, asc=False), 1) >= SPLIT_BREAK_HOURS
+    shifts = [(hour - ordinary) * SHIFT_WEIGHT for hour, ordinary in zip((first, end), ORDINARY_WORK_HOURS)]
+    return F.array(*(F.coalesce(axis, F.lit(0.0)) for axis in (*shifts, F.when(is_split, SPLIT_WEIGHT))))
 
 
 def typical_states(mean_vector: np.ndarray) -> list[str]:
     """The state that takes most of each hour in a type's mean day."""
-    shares = mean_vector.reshape(len(STATES), HOURS) / np.array(list(STATE_WEIGHTS.values()))[:, None]
+    shares = mean_vector[: len(STATES) * HOURS].reshape(-1, HOURS) / np.array(list(STATE_WEIGHTS.values()))[:, None]
     return [STATES[hour.argmax()] if hour.any() else "unknown" for hour in shares.T]
 
 
@@ -84,15 +106,30 @@ def describe_day(states: list[str]) -> str:
     return ", ".join(f"{next(run)[0] % HOURS:02}:00 {state}" for state, run in runs)
 
 
+def name_types(mean_vectors: np.ndarray) -> list[str]:
+    """A different name for each type. Types of one kind are told apart by their hours, and failing that by a number."""
+    days = [typical_states(mean) for mean in mean_vectors]
+    kinds = ["split work" if mean[-1] > SPLIT_WEIGHT / 2 else name_day(day) for mean, day in zip(mean_vectors, days)]
+    names = [f"{kind}, {_particulars(day)}" if kinds.count(kind) > 1 else kind for kind, day in zip(kinds, days)]
+    return [f"{name} ({names[:at].count(name) + 1})" if names.count(name) > 1 else name for at, name in enumerate(names)]
+
+
+def _particulars(states: list[str]) -> str:
+    counted = ["work"] if "work" in states else STATES[1:]
+    hours = {hour % HOURS: state for hour, state in enumerate(states, FIRST_HOUR) if state in counted}
+    if not hours:
+        return "never up"
+    span = f"{next(iter(hours)):02}:00 to {next(reversed(hours)) + 1:02}:00"
+    return span if "work" in states else f"mostly {Counter(hours.values()).most_common(1)[0][0]}, {span}"
+
+
 def name_day(states: list[str]) -> str:
-    """A plain name for a day, after when its work takes place."""
+    """A plain name for an unsplit day, after when its work takes place."""
     worked = [hour for hour, state in enumerate(states, FIRST_HOUR) if state == "work"]
     if not worked:
         return "free day"
     if 2 * sum(not 5 <= hour < 22 for hour in worked) >= len(worked):
         return "night work"
-    if re.search(r"w-{2,}w", "".join("w" if state == "work" else "-" for state in states)):
-        return "split work"
     if worked[0] < 7:
         return "early work"
     if worked[0] >= 12:
@@ -111,10 +148,10 @@ def classify_sequences(episodes: DataFrame, type_count: int = TYPE_COUNT, seed:
     clusters = fit_kmeans(days, type_count, seed)
     members = materialize(clusters.assign(days))
 
-    rows = []
-    for type_no, cluster_no in enumerate(np.argsort(-clusters.sizes, kind="stable").tolist(), 1):
-        states = typical_states(clusters.means[cluster_no])
-        rows.append((cluster_no, type_no, name_day(states), int(clusters.sizes[cluster_no]), describe_day(states)))
+    rows, by_size = [], np.argsort(-clusters.sizes, kind="stable").tolist()
+    for type_no, (cluster_no, name) in enumerate(zip(by_size, name_types(clusters.means[by_size])), 1):
+        typical_day = describe_day(typical_states(clusters.means[cluster_no]))
+        rows.append((cluster_no, type_no, name, int(clusters.sizes[cluster_no]), typical_day))
     schema = "cluster_no int, type_no int, type_name string, type_size bigint, typical_day string"
     closest = members.groupBy("cluster_no").agg(F.min(F.struct("distance", "id"))["id"].alias("typical_tucaseid"))
     # One row per type.

@@ -4,12 +4,20 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from daytally.operators.kmeans import NotSettledError, fit_kmeans
 from daytally.operators.neighbors import nearest_neighbors
 from daytally.plans.models.autocoder import activity_autocoder, autocoder_accuracy, propose_codes
-from daytally.plans.models.day_shapes import DayTypes, most_similar, principal_components, time_use_components
+from daytally.plans.models.day_shapes import (
+    NEIGHBOR_SLACKS,
+    DayTypes,
+    most_similar,
+    principal_components,
+    time_use_components,
+)
 from daytally.plans.models.sequences import classify_sequences, day_sequence_typology
 from daytally.plans.models.working_status import measure_quality, score_respondents
 from daytally.sources.tables import read_table
@@ -64,6 +72,15 @@ def test_rare_days_get_types_of_their_own(spark, different, expected):
     assert (members.cluster_no.nunique(), members.distance.max()) == (expected, pytest.approx(0))
 
 
+def test_kmeans_finds_a_few_far_points_among_many_and_refuses_to_stop_early(spark):
+    position = "if(id < 3, 1000D * (id + 1), (id % 997) / 997)"
+    points = spark.range(60_000).selectExpr("id", f"array({position}, (id % 991) / 991) AS vector")
+
+    assert sorted(fit_kmeans(points, 4, seed=1).sizes) == [1, 1, 1, 59_997]
+    with pytest.raises(NotSettledError):
+        fit_kmeans(points, 20, seed=1, max_passes=1)
+
+
 @both_table_sets
 def test_components_agree_with_a_singular_value_decomposition(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -113,6 +130,19 @@ def test_neighbors_are_found_across_many_cells_and_among_equal_points(spark, sla
     assert_neighbors_within(nearest_neighbors(points, 3, slack, cell_rows=60).toPandas(), vectors, 3, slack)
 
 
+def test_neighbors_across_borders_are_rarely_missed_in_any_partitioning(spark, medium_dir):
+    vectors = day_vectors(medium_dir)
+    points = spark.createDataFrame(pa.table({"id": vectors.index, "vector": vectors.to_numpy().tolist()}))
+    one, other = (
+        nearest_neighbors(points.repartition(tasks), 5, *NEIGHBOR_SLACKS, cell_rows=200).toArrow() for tasks in (1, 5)
+    )
+    nearest = np.sort(distances_between(vectors.to_numpy(), vectors.to_numpy()), axis=1)[:, 5]
+
+    assert_same_table(one, other)
+    assert_neighbors_within(one.to_pandas(), vectors, count=5, slack=NEIGHBOR_SLACKS[1])
+    assert (one.to_pandas().groupby("id").distance.max() <= 1.2 * nearest + 1e-9).mean() >= 0.97
+
+
 def test_fewer_neighbors_only_if_there_are_fewer_others(spark):
     similar = most_similar(frame(spark, "diaries", [diary(1), diary(1), diary(2, t010101=60)]))
     assert rows_of(similar) == [(1, 1, 2, 1.0), (2, 1, 1, 1.0)]
@@ -210,3 +240,10 @@ def test_every_respondent_with_a_timed_episode_gets_a_type(spark, odd_dir, tight
 
     assert sorted(types.tucaseid) == sorted(timed["tucaseid"].unique().to_pylist())
     assert (types.groupby("type_no").tucaseid.transform("size") == types.type_size).all()
+
+
+def test_real_days_yield_a_split_type_and_distinct_names(spark, large_dir):
+    names = [name for _, name in rows_of(day_sequence_typology(spark, large_dir).select("type_no", "type_name").distinct())]
+
+    assert len(set(names)) == len(names) == 10
+    assert any(name.startswith("split work") for name in names)
