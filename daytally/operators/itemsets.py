@@ -1,70 +1,83 @@
 """Exact frequent itemsets, counted level by level.
 
-Baskets stay where they are. In each pass a task turns its baskets into one bitmap per item, counts how often each
-frequent set is joined by one more item, and sends only those counts on. FP-growth would instead gather all baskets
-with a common item, such as sleep, in one task.
+Baskets are packed once into a bitmap per frequent item, in blocks of bounded size. The sets of a level stay in a table
+and meet the blocks in chunks. Each task counts how often its sets are joined by one more item, and sends only those
+counts on. FP-growth would instead gather all baskets with a common item, such as sleep, in one task.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.operators.matrices import flat_values, owning_rows
+from daytally.operators.matrices import flat_values, owning_rows, to_matrix
 from daytally.sources.scratch import materialize
 
-# The most sets that one pass sends to the tasks. A level with more takes several passes.
-SETS_PER_PASS = 20_000
+SETS_PER_TASK = 20_000
+BASKETS_PER_TASK = 1_000_000
 
 
-def frequent_itemsets(baskets: DataFrame, width: int, min_count: int, sets_per_pass: int = SETS_PER_PASS) -> DataFrame:
+def frequent_itemsets(
+    baskets: DataFrame,
+    width: int,
+    min_count: int,
+    sets_per_task: int = SETS_PER_TASK,
+    baskets_per_task: int = BASKETS_PER_TASK,
+) -> DataFrame:
     """Every ascending set of `items` that at least `min_count` baskets hold in full, with its `count`.
 
-    A basket's `items` are distinct integers from 0 up to, but without, `width`. The baskets are read once per pass, so
+    A basket's `items` are distinct integers from 0 up to, but without, `width`. The baskets are read three times, so
     they should be materialized.
     """
     singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
     level = materialize(singles.where(F.col("count") >= min_count).select(F.array("item").alias("items"), "count"))
+    # At most `width` rows.
     items = np.array(sorted(row.items[0] for row in level.collect()), np.int32)
 
+    blocks = max(1, math.ceil(baskets.count() / baskets_per_task))
+    bitmaps = baskets.mapInArrow(partial(_pack, items=items, width=width), "bitmaps binary")
+    bitmaps = materialize(bitmaps.withColumn("block", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(blocks))))
+
+    def extend(sets: pa.Table, block: pa.Table) -> pa.Table:
+        return _count_extensions(sets, block, items) if len(sets) else sets.select(["items", "count"])
+
     levels = [level]
-    while passes := [_extend(baskets, sets, items, width, min_count) for sets in _in_chunks(level, sets_per_pass)]:
-        level = reduce(DataFrame.union, passes)
+    while chunks := math.ceil(level.count() / sets_per_task):
+        sets = level.select("*", F.pmod(F.hash("items"), F.lit(chunks)).alias("chunk"), _each(blocks).alias("block"))
+        copies = bitmaps.withColumn("chunk", _each(chunks))
+        met = sets.groupBy("block", "chunk").cogroup(copies.groupBy("block", "chunk"))
+        counts = met.applyInArrow(extend, "items array<int>, count bigint").groupBy("items")
+        level = materialize(counts.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
         levels.append(level)
     return reduce(DataFrame.union, levels)
 
 
-def _in_chunks(level: DataFrame, size: int) -> Iterator[np.ndarray]:
-    rows = level.select("items").toLocalIterator()
-    while chunk := [items for (items,) in islice(rows, size)]:
-        yield np.array(chunk, np.int32)
-
-
-def _extend(baskets: DataFrame, sets: np.ndarray, items: np.ndarray, width: int, min_count: int) -> DataFrame:
-    partials = baskets.mapInArrow(
-        partial(_count_extensions, sets=sets, items=items, width=width), "items array<int>, count bigint"
-    )
-    return materialize(partials.groupBy("items").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
+def _each(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _count_extensions(
-    batches: Iterator[pa.RecordBatch], sets: np.ndarray, items: np.ndarray, width: int
-) -> Iterator[pa.RecordBatch]:
-    """How many baskets hold each of `sets` together with each of the `items` that come after its last."""
-    counts = np.zeros((len(sets), len(items)), np.int64)
+def _pack(batches: Iterator[pa.RecordBatch], items: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         holds = np.zeros((width, -(-batch.num_rows // 64) * 64), bool)
         holds[flat_values(batch["items"]), owning_rows(batch["items"])] = True
-        bitmaps = np.packbits(holds, axis=1).view(np.uint64)
-        holds_set = reduce(np.bitwise_and, (bitmaps[members] for members in sets.T))
+        yield pa.record_batch({"bitmaps": [np.packbits(holds[items], axis=1).tobytes()]})
+
+
+def _count_extensions(chunk: pa.Table, block: pa.Table, items: np.ndarray) -> pa.Table:
+    """How many baskets of the block hold each set of the chunk together with each of the `items` after its last."""
+    sets = to_matrix(chunk["items"])
+    counts = np.zeros((len(sets), len(items)), np.int64)
+    for packed in block["bitmaps"]:
+        bitmaps = np.frombuffer(packed.as_py(), np.uint64).reshape(len(items), -1)
+        holds_set = reduce(np.bitwise_and, (bitmaps[members] for members in np.searchsorted(items, sets).T))
         for column, item in enumerate(items):
             extendable = sets[:, -1] < item
-            counts[extendable, column] += np.bitwise_count(holds_set[extendable] & bitmaps[item]).sum(1, np.int64)
+            counts[extendable, column] += np.bitwise_count(holds_set[extendable] & bitmaps[column]).sum(1, np.int64)
     rows, columns = np.nonzero(counts)
     longer = np.column_stack([sets[rows], items[columns]])
     as_lists = pa.FixedSizeListArray.from_arrays(pa.array(longer.ravel()), longer.shape[1]).cast(pa.list_(pa.int32()))
-    yield pa.record_batch({"items": as_lists, "count": counts[rows, columns]})
+    return pa.table({"items": as_lists, "count": counts[rows, columns]})

@@ -91,8 +91,8 @@ def test_sliced_groups_give_what_one_window_gives(skewed, tight_limits):
     assert rows_of(scanned.previous("d", value).following("e", value).rows) == rows_of(expected)
 
 
-def test_a_level_of_itemsets_may_take_several_passes(spark):
+def test_itemsets_and_baskets_may_be_shared_out_over_many_tasks(spark):
     baskets = spark.createDataFrame([([0, 1, 2],), ([0, 1, 2, 3],), ([1, 3],), ([],)], "items array<int>")
-    found = frequent_itemsets(baskets, width=4, min_count=2, sets_per_pass=3)
+    found = frequent_itemsets(baskets, width=4, min_count=2, sets_per_task=3, baskets_per_task=1)
     twice = [[0], [2], [3], [0, 1], [0, 2], [1, 2], [1, 3], [0, 1, 2]]
     assert rows_of(found) == sorted([([1], 3), *[(items, 2) for items in twice]])
