@@ -43,8 +43,8 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="print the main report over CSV files")
     report.add_argument("path", help="a file, folder or pattern of files that share one header")
-    report.add_argument("--infer-schema", action="store_true", help="let Spark infer the column types")
-    report.add_argument("--quoted", action="store_true", help="fields may stand in double quotes")
+    report.add_argument("--infer-schema", action="store_true", help="infer the column types from all records")
+    report.add_argument("--unquoted", action="store_true", help="every comma separates fields, also within quotes")
     report.set_defaults(command=_report)
 
     land = commands.add_parser("land", help="append new CSV files to a table of lines")
@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _report(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    run_csv_report(spark, arguments.path, infer_schema=arguments.infer_schema, has_quotes=arguments.quoted)
+    run_csv_report(spark, arguments.path, infer_schema=arguments.infer_schema, has_quotes=not arguments.unquoted)
 
 
 def _land(arguments: argparse.Namespace) -> None:

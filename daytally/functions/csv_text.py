@@ -1,4 +1,4 @@
-"""Fields and numbers in lines of unquoted CSV text.
+"""Fields and numbers in lines of CSV text, which is unquoted unless a function says otherwise.
 
 A number is an optional sign, ASCII digits, an optional fraction and an optional exponent, within a double's range.
 That is stricter than Spark's cast and CSV reader, which also take `.5`, `5.`, `1d` and `NaN`. Spaces around a field
@@ -23,6 +23,10 @@ MODEST_NUMBER_PATTERN = r"[+-]?+[0-9]{1,200}+(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]{1
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
 _ZERO_BLOCK = 8
+# Within double quotes, a backslash or a second quote escapes a quote.
+_QUOTED = r'"(?:[^"\\]++|\\.|"")*+"'
+# A field with its comma: quoted without escapes, quoted with them, or bare.
+_ANY_FIELD = rf'(?s) *+(?:"([^"\\]*+)" *+|({_QUOTED}) *+|([^,]*+)),'
 
 
 def split_fields(line: Column) -> Column:
@@ -30,6 +34,32 @@ def split_fields(line: Column) -> Column:
     return F.split(line, ",")
 
 
+def quoted_fields(line: Column) -> Column:
+    """The fields of a line in which commas between double quotes don't separate.
+
+    A field loses its enclosing quotes unless it holds an escape, which is left to `field_text_sql`.
+    """
+    return F.when(line.contains('"'), F.split(_one_field_per_line(line), "\n")).otherwise(split_fields(line))
+
+
+def without_quotes(line: Column) -> Column:
+    """An unquoted line with the same numbers in the same places. Commas within a field become semicolons."""
+    plain = F.replace(F.replace(_one_field_per_line(line), F.lit(","), F.lit(";")), F.lit("\n"), F.lit(","))
+    return F.when(line.contains('"'), plain).otherwise(line)
+
+
+def _one_field_per_line(line: Column) -> Column:
+    return F.substr(F.regexp_replace(F.concat(line, F.lit(",")), _ANY_FIELD, "\n$1$2$3"), F.lit(2))
+
+
+def field_text_sql(field: str, has_quotes: bool) -> str:
+    """SQL for the trimmed text of a field, with the escapes of one of the `quoted_fields` resolved."""
+    if not has_quotes:
+        return f"trim({field})"
+    unescaped = rf"""regexp_replace(substr({field}, 2, length({field}) - 2), r'\\(["\\])|"(")', '$1$2')"""
+    return rf"trim(if({field} RLIKE r'(?s)\A{_QUOTED}\z', {unescaped}, {field}))"
+
+
 def first_field(line: Column) -> Column:
     """The trimmed first field, without splitting the rest of the line."""
     return F.trim(F.substring_index(line, ",", 1))

@@ -1,53 +1,69 @@
 """The main report straight from CSV files."""
 
-import logging
-from itertools import zip_longest
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
-from daytally.functions.activities import UNCLASSIFIED, LayoutError, class_of_name, classify_columns
+from daytally.functions.activities import CLASSES, UNCLASSIFIED, LayoutError, classify_columns
+from daytally.functions.csv_text import to_numbers, without_quotes
 from daytally.functions.respondents import GROUP, GROUP_ANSWERS
-from daytally.operators.csv_rows import summarize_lines
-from daytally.operators.summary import summarize
+from daytally.functions.wide import array_of
+from daytally.notices import notify
+from daytally.operators.csv_rows import name_numbers, summarize_lines
+from daytally.operators.rows import computed_once
+from daytally.operators.summary import require_answers, summarize
 from daytally.plans.report.group_means import group_report, print_report
 from daytally.sources.csv_files import read_declared, read_header, read_inferred, read_lines
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import diary_columns, read_table, spread
 
-logger = logging.getLogger(__name__)
-
 
 def summarize_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     infer_schema: bool = False,
-    has_quotes: bool = False,
+    has_quotes: bool = True,
 ) -> DataFrame:
     """The summary of the CSV files at `path`, which share one header.
 
-    The files are read under `schema`, by default the `diary_schema` of their header. With `infer_schema`, Spark works
-    out the types instead. Either way it is the input's own names that are classified, and those in no class are
-    logged. A class without a column, or a header that contradicts `schema`, raises `LayoutError`.
+    The files are read under `schema`, by default the `diary_schema` of their header. With `infer_schema`, the types
+    are worked out from all records instead. Either way it is the input's own names that are classified, and those in
+    no class are reported. `LayoutError` is raised for a class without a column, for a file with another header, and
+    for a schema that declares minutes or answers as text.
     """
     if infer_schema and schema:
         raise ValueError("give a schema or ask for inference, not both")
-    header = read_header(spark, path, has_quotes)
-    names = schema.names if schema else header
-    if header and header != names:
-        found, declared = next(pair for pair in zip_longest(header, names) if pair[0] != pair[1])
-        raise LayoutError(f"the header has {found or 'nothing'} where the schema has {declared or 'nothing'}")
-    if unclassified := classify_columns(names)[UNCLASSIFIED]:
-        logger.info("%d columns fall in no class: %s", len(unclassified), ", ".join(unclassified))
-
     if infer_schema:
-        diaries = read_inferred(spark, path, has_quotes)
-        if not _needs_parsing(diaries.schema):
-            return summarize(diaries)
-    if has_quotes:
-        return summarize(read_declared(spark, path, names, has_quotes))
-    return summarize_lines(read_lines(spark, path), names)
+        return summarize_inferred(read_inferred(spark, path, has_quotes))
+
+    names = schema.names if schema else read_header(spark, path, has_quotes=has_quotes)
+    needed = _needed_columns(names)
+    if schema:
+        if as_text := [name for name in needed if schema[name].dataType == StringType()]:
+            raise LayoutError(f"minutes and answers must be declared as numbers: {', '.join(as_text)}")
+        if any(schema[name].dataType != DoubleType() for name in needed):
+            return summarize(read_declared(spark, path, schema, has_quotes))
+        read_header(spark, path, names, has_quotes)
+    # Doubles can be added up straight from the text, without building the wide row.
+    lines = read_lines(spark, path)
+    return summarize_lines(lines.withColumn("raw_line", without_quotes(F.col("raw_line"))) if has_quotes else lines, names)
+
+
+def summarize_inferred(diaries: DataFrame, *keep: str) -> DataFrame:
+    """`summarize` for an inferred table. Where a bad field has made a column text, the column's numbers still count."""
+    needed = set(_needed_columns(diaries.columns))
+    if as_text := [name for name, kind in diaries.dtypes if name in needed and kind == "string"]:
+        parsed = diaries.select("*", computed_once(to_numbers(array_of(as_text)).alias("numbers")))
+        diaries = name_numbers(parsed.drop(*as_text), as_text)
+    return summarize(diaries, *keep)
+
+
+def exported_hours(spark: SparkSession, path: str, *keep: str) -> DataFrame:
+    """`keep` and the class hours of each labor-force record in CSV files that come without a schema."""
+    return summarize_inferred(read_inferred(spark, path), *keep).drop(*GROUP)
 
 
 def run_csv_report(
@@ -55,7 +71,7 @@ def run_csv_report(
     path: str,
     schema: StructType | None = None,
     infer_schema: bool = False,
-    has_quotes: bool = False,
+    has_quotes: bool = True,
 ) -> DataFrame:
     """Print and return the sorted report over the CSV files at `path`. See `summarize_csv` for how they are read."""
     report = materialize(group_report(summarize_csv(spark, path, schema, infer_schema, has_quotes))).orderBy(*GROUP)
@@ -63,10 +79,11 @@ def run_csv_report(
     return report
 
 
-def _needs_parsing(inferred: StructType) -> bool:
-    """Whether a bad field has turned a needed column into text. Parsing field by field saves its other values."""
-    as_text = [field.name for field in inferred if not isinstance(field.dataType, NumericType)]
-    return any(name in GROUP_ANSWERS or class_of_name(name) != UNCLASSIFIED for name in as_text)
+def _needed_columns(names: Sequence[str]) -> list[str]:
+    by_class = classify_columns(names)
+    require_answers(names)
+    notify("%d columns fall in no class: %s", len(by_class[UNCLASSIFIED]), ", ".join(by_class[UNCLASSIFIED]))
+    return [*GROUP_ANSWERS, *(name for label in CLASSES for name in by_class[label])]
 
 
 def delivered_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,54 +1,112 @@
 """Diary CSV files: a header line, then a line per respondent.
 
-Deliveries are unquoted, so every comma separates two fields. Pass `has_quotes=True` for files that put fields in
-double quotes.
+Fields may stand in double quotes, which never change a value or its type. Pass `has_quotes=False` for deliveries in
+which every comma separates two fields. All files that are read together must have the same header.
 """
 
 from collections.abc import Sequence
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from daytally.functions.csv_text import to_numbers
-from daytally.functions.wide import array_of, quoted
-from daytally.operators.csv_rows import name_numbers, typed_rows
+from daytally.functions.activities import LayoutError
+from daytally.functions.csv_text import FIELD_TYPES, field_text_sql, is_blank, quoted_fields, split_fields, to_number, type_rank
+from daytally.functions.wide import constant_array, quoted
+from daytally.operators.rows import computed_once
 from daytally.sources.tables import spread
 
+_SPARK_TYPES = dict(zip(FIELD_TYPES, (IntegerType(), LongType(), DoubleType(), StringType())))
+
 
 def diary_schema(names: Sequence[str]) -> StructType:
     """The declared schema of a diary file: the respondent id as text, then a double for every other name."""
     return StructType([StructField(names[0], StringType()), *[StructField(name, DoubleType()) for name in names[1:]]])
 
 
-def read_header(spark: SparkSession, path: str, has_quotes: bool = False) -> list[str]:
-    """The column names of the files at `path`, in file order. Only one line is read."""
-    return _csv_reader(spark, has_quotes).csv(path).columns
-
+def read_header(spark: SparkSession, path: str, names: Sequence[str] = (), has_quotes: bool = True) -> list[str]:
+    """The column names of the files at `path`, in file order.
 
-def read_declared(spark: SparkSession, path: str, names: Sequence[str] = (), has_quotes: bool = False) -> DataFrame:
-    """The records under the `diary_schema` of `names`, by default the header's. A bad field becomes null."""
-    names = names or read_header(spark, path, has_quotes)
-    if not has_quotes:
-        return typed_rows(read_lines(spark, path), names)
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    fields = _csv_reader(spark, has_quotes).schema(as_text).csv(path)
-    return name_numbers(fields.select(quoted(names[0]), to_numbers(array_of(names[1:])).alias("numbers")), names[1:])
+    Raises `LayoutError`, naming the file, if any file's header differs from `names` or else from the first file's.
+    """
+    lines = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
+    header = _texts(_fields(F.col("value"), has_quotes), has_quotes)
+    expected = list(names) or next((row[0] for row in lines.limit(1).select(header).collect()), [])
+    if not expected:
+        return expected
+
+    # Only the rare lines that hold the longest name are taken apart, and only a flag per file is aggregated.
+    could_be = F.col("value").contains(max(filter(str.isalnum, expected), key=len, default=""))
+    agrees = F.first(could_be & (header == constant_array(expected, "string"))).alias("agrees")
+    files = lines.groupBy(F.col("_metadata.file_path")).agg(agrees)
+    for wrong in files.where(~F.col("agrees")).orderBy("file_path").take(1):
+        (own,) = lines.where(F.col("_metadata.file_path") == wrong.file_path).limit(1).select(header).first()
+        found, wanted = next(pair for pair in zip_longest(own, expected) if pair[0] != pair[1])
+        other = "the schema" if names else "the first file"
+        raise LayoutError(f"{wrong.file_path}: the header has {found or 'nothing'} where {other} has {wanted or 'nothing'}")
+    return expected
+
+
+def read_declared(spark: SparkSession, path: str, schema: StructType | None = None, has_quotes: bool = True) -> DataFrame:
+    """The records under `schema`, by default the header's `diary_schema`. A field that doesn't fit its type is null.
+
+    Raises `LayoutError` for a type other than int, bigint, double and string.
+    """
+    if refused := [field.simpleString() for field in schema or () if field.dataType not in _SPARK_TYPES.values()]:
+        raise LayoutError(f"a CSV column must be one of {', '.join(FIELD_TYPES)}, unlike {', '.join(refused)}")
+    names = _required_header(spark, path, schema.names if schema else (), has_quotes)
+    numbers = F.transform("fields", lambda field: F.when(to_number(field).isNotNull(), field))
+    records = _records(spark, path, names, has_quotes).withColumn("numbers", numbers)
+    return _typed(records, schema or diary_schema(names), has_quotes)
 
 
-def read_inferred(spark: SparkSession, path: str, has_quotes: bool = False) -> DataFrame:
-    """The records under the column types that Spark infers, which takes an extra pass over the files.
+def read_inferred(spark: SparkSession, path: str, has_quotes: bool = True) -> DataFrame:
+    """The records, each column under the narrowest type that holds all its values. That takes a pass over the files.
 
-    One bad field makes its whole column text.
+    Numbers are what `read_declared` takes for numbers, and one other value makes its whole column text.
     """
-    return _csv_reader(spark, has_quotes).option("inferSchema", True).csv(path)
+    names = _required_header(spark, path, (), has_quotes)
+    records, value = _records(spark, path, names, has_quotes), F.trim("field")
+    values = records.select(F.posexplode("fields").alias("place", "field")).where(~value.isin("0", ""))
+    # At most one row per column.
+    ranks = dict(values.where(F.col("place") < len(names)).groupBy("place").agg(F.max(type_rank(value))).collect())
+    types = [_SPARK_TYPES[FIELD_TYPES[ranks.get(place, 0)]] for place in range(len(names))]
+    return _typed(records.withColumn("numbers", F.col("fields")), StructType([*map(StructField, names, types)]), has_quotes)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Unquoted files as text, `raw_line`, for jobs that convert only the fields that they need."""
+    """The files as text, `raw_line`, for jobs that convert only the fields that they need."""
     return spread(spark.read.text(path).toDF("raw_line"))
 
 
-def _csv_reader(spark: SparkSession, has_quotes: bool) -> DataFrameReader:
-    return spark.read.options(
-        header=True, quote='"' if has_quotes else "", ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True
-    )
+def _required_header(spark: SparkSession, path: str, names: Sequence[str], has_quotes: bool) -> list[str]:
+    if not (names := read_header(spark, path, names, has_quotes)):
+        raise LayoutError(f"no file at {path} has a header")
+    return names
+
+
+def _fields(line: Column, has_quotes: bool) -> Column:
+    return quoted_fields(line) if has_quotes else split_fields(line)
+
+
+def _texts(fields: Column, has_quotes: bool) -> Column:
+    return F.call_function("transform", fields, F.expr(f"field -> {field_text_sql('field', has_quotes)}"))
+
+
+def _records(spark: SparkSession, path: str, names: Sequence[str], has_quotes: bool) -> DataFrame:
+    """The `fields` of every line that is neither blank nor a header."""
+    line = F.col("raw_line")
+    split = read_lines(spark, path).where(~is_blank(line)).select(computed_once(_fields(line, has_quotes).alias("fields")))
+    return split.where(_texts(F.slice("fields", 1, 2), has_quotes) != constant_array(names[:2], "string"))
+
+
+def _typed(records: DataFrame, schema: StructType, has_quotes: bool) -> DataFrame:
+    """Text columns come from `fields`, and the others from `numbers`, which holds no field that isn't a number."""
+
+    def value(place: int, column: StructField) -> str:
+        if column.dataType == StringType():
+            return f"nullif({field_text_sql(f'get(fields, {place})', has_quotes)}, '')"
+        return f"try_cast(get(numbers, {place}) AS {column.dataType.simpleString()})"
+
+    return records.selectExpr([f"{value(place, column)} AS {quoted(column.name)}" for place, column in enumerate(schema)])

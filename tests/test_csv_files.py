@@ -9,6 +9,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daytally.functions.activities import LayoutError
 from daytally.functions.csv_text import to_number
@@ -97,10 +98,58 @@ def test_report_over_files(spark, tmp_path, capsys, caplog, infer_schema, odd_li
     assert "tucaseid, telfs, tesex, teage, t500101" in caplog.text
 
 
-def test_quoted_fields(spark, tmp_path):
-    path = write_files(tmp_path, [HEADER, '"one, two","1",1,30,"600","1,5",780,0'])
-    assert rows_of(summarize_csv(spark, path, has_quotes=True)) == [("working", "male", "active", 10.0, None, 13.0)]
-    assert rows_of(read_declared(spark, path, has_quotes=True), "tucaseid", "t050101") == [("one, two", None)]
+@pytest.mark.parametrize("infer_schema", [False, True])
+def test_quotes_are_honored_by_default(spark, tmp_path, infer_schema):
+    quoted_header = ",".join(f'"{name}"' for name in HEADER.split(","))
+    path = write_files(tmp_path, [HEADER, '"one, two","1",1,30, "600" ,"1,5",780,0'], [quoted_header, '2,1,1,30,"",60,0,"'])
+
+    assert rows_of(summarize_csv(spark, path, infer_schema=infer_schema)) == [
+        ("working", "male", "active", None, 1.0, 0.0),
+        ("working", "male", "active", 10.0, None, 13.0),
+    ]
+
+
+def test_quotes_change_neither_values_nor_inferred_types(spark, tmp_path):
+    bare = ["id,text,small,large,real", r'1,C:\\a "b",7,1,2', "2,,,3000000000,2.5"]
+    path = write_files(tmp_path, bare, ['"id", text,small,large,real', r'"3","a, \"b\" ""c""","-7","","1e3"'])
+    table = read_inferred(spark, path)
+
+    assert [kind for _, kind in table.dtypes] == ["int", "string", "int", "bigint", "double"]
+    assert rows_of(table) == [(1, r'C:\\a "b"', 7, 1, 2), (2, None, None, 3e9, 2.5), (3, 'a, "b" "c"', -7, None, 1e3)]
+
+
+def test_every_comma_separates_in_an_unquoted_delivery(spark, tmp_path):
+    path = write_files(tmp_path, [HEADER, '"9,1,1,30,600,60,780,0"'])
+    assert rows_of(summarize_csv(spark, path, has_quotes=False)) == [("working", "male", "active", 10.0, 1.0, 13.0)]
+    assert rows_of(read_declared(spark, path, has_quotes=False), "tucaseid", "t500101") == [('"9', None)]
+
+
+@pytest.mark.parametrize("infer_schema", [False, True])
+def test_both_modes_take_the_same_fields_for_numbers(spark, tmp_path, infer_schema):
+    path = write_files(tmp_path, [HEADER, "1,1,1,30,600,60,780,0"], [HEADER, "2,1,1,30,NaN,120.,.5,0", "3,1d,1,30,0,0,0,0"])
+    report = run_csv_report(spark, path, infer_schema=infer_schema)
+    assert rows_of(report) == [("working", "male", "active", 10.0, 1.0, 13.0)]
+
+
+@pytest.mark.parametrize("options", [{}, {"infer_schema": True}, {"schema": diary_schema(HEADER.split(","))}])
+@pytest.mark.parametrize("first_line", [HEADER.replace("t010101,t050101", "t050101,t010101"), "1,1,1,30,0,0,0,0"])
+def test_a_file_with_another_header_is_refused_by_name(spark, tmp_path, options, first_line):
+    sound = [HEADER, *["1,1,1,30,600,60,780,0"] * 50]
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    with pytest.raises(LayoutError, match=r"/1\.csv: the header has"):
+        summarize_csv(small_splits, write_files(tmp_path, sound, [first_line, HEADER], sound, [""]), **options)
+
+
+def test_declared_types_are_honored_or_refused(spark, tmp_path):
+    def declared(sleep_type: str) -> StructType:
+        return StructType.fromDDL(f"{HEADER},".replace(",", " double,")[:-1].replace("t010101 double", f"t010101 {sleep_type}"))
+
+    path = write_files(tmp_path, [HEADER, "1,1,1,30,600,0,0,0"], [HEADER, "2,1,1,30,7.5,7.5,0,0"])
+    assert rows_of(summarize_csv(spark, path, declared("int")), "primary_needs", "work") == [(None, 0.125), (10.0, 0.0)]
+    for refused in ("string", "date"):
+        with pytest.raises(LayoutError, match="t010101"):
+            summarize_csv(spark, path, declared(refused))
 
 
 def test_files_without_a_class_are_refused(spark, tmp_path):
