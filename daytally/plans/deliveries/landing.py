@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daytally.operators.ordered import rank_histogram
 from daytally.operators.skew import lookup_join
+from daytally.sources.intake import arrivals
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import has_table, read_table, table_path
 
@@ -12,23 +13,40 @@ from daytally.sources.tables import has_table, read_table, table_path
 def land_files(spark: SparkSession, csv_path: str, data_dir: str, table: str = "diary_lines") -> int:
     """Append the files at `csv_path` to a table of lines, and return how many lines were added.
 
-    Files whose name is already in the table are skipped, so the same folder can be landed again as it fills. A file's
-    modification time, in the session's time zone, becomes its `received_at`.
+    The same folder can be landed again as it fills. Files of unchanged size and modification time aren't read. Of a
+    file that has grown, the new lines are added; one whose landed lines have changed or gone raises `ValueError`. A
+    file's modification time, in the session's time zone, becomes the `received_at` of the lines added.
     """
-    lines, last_id = _read_splits(spark, csv_path), 0
-    if has_table(spark, data_dir, table):
-        landed = read_table(spark, data_dir, table)
-        lines = lookup_join(lines, landed.select("file_name").distinct(), ["file_name"], "left_anti")
-        last_id = landed.agg(F.max("line_id")).first()[0] or 0
-    lines = materialize(lines)
-    _require_distinct_names(lines)
-    _number_lines(lines, last_id).write.mode("append").parquet(table_path(data_dir, table))
-    return lines.count()
-
-
-def _read_splits(spark: SparkSession, csv_path: str) -> DataFrame:
+    with arrivals(spark, csv_path, f"{data_dir}/_landed/{table}") as files:
+        if not files.new:
+            return 0
+        splits = materialize(_read_splits(spark, [file.pattern for file in files.new]))
+        _require_distinct_names(splits)
+        if has_table(spark, data_dir, table):
+            landed = read_table(spark, data_dir, table)
+            lines = _beyond_landed(_number_lines(splits, landed.agg(F.max("line_id")).first()[0] or 0), landed)
+        else:
+            lines = _number_lines(splits, 0)
+        lines.write.mode("append").parquet(table_path(data_dir, table))
+        return lines.count()
+
+
+def _beyond_landed(lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """The `lines` that come after those already landed from their file, which must still be as they were."""
+    digest = F.bit_xor(F.xxhash64("line_no", "raw_line"))
+    known = lookup_join(landed, lines.select("file_name").distinct(), ["file_name"], "left_semi")
+    known = materialize(known.groupBy("file_name").agg(F.max("line_no").alias("landed"), digest.alias("digest")))
+    lines = lookup_join(lines, known.drop("digest"), ["file_name"], "left")
+    is_new = F.col("line_no") > F.coalesce("landed", F.lit(0))
+    reread = lines.where(~is_new).groupBy("file_name").agg(digest.alias("digest"))
+    if changed := known.join(reread, ["file_name", "digest"], "left_anti").first():
+        raise ValueError(f"{changed.file_name} has changed since it was landed; deliver it under a new name")
+    return lines.where(is_new).select(landed.columns)
+
+
+def _read_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every line with its file, the `split` of the file that it is in, and a `serial` that counts up within it."""
-    return spark.read.text(csv_path).select(
+    return spark.read.text(paths).select(
         "_metadata.file_name",
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split"),

@@ -18,9 +18,10 @@ from daytally.operators.csv_rows import (
 )
 from daytally.operators.rows import latest
 from daytally.operators.skew import lookup_join
+from daytally.sources.intake import new_rows
 from daytally.sources.scratch import materialize, new_folder
 from daytally.sources.stored import KeyedTable, YearlyTable
-from daytally.sources.tables import DECLARED_SCHEMAS, diary_columns, read_table
+from daytally.sources.tables import DECLARED_SCHEMAS, diary_columns
 
 FIRST_YEAR, LAST_YEAR, UNKNOWN_YEAR = 1900, 2100, -1
 NEWEST = ("received_at", "line_id")
@@ -102,6 +103,9 @@ def _typed_by_year(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def csv_load_by_year(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the deliveries into a typed table divided by year, and count what it holds."""
-    archive = DiaryArchive(spark, store or new_folder(spark, "diary-archive"))
-    archive.load(read_table(spark, data_dir, "diary_lines"), diary_columns(spark, data_dir))
+    store = store or new_folder(spark, "diary-archive")
+    archive = DiaryArchive(spark, store)
+    with new_rows(spark, data_dir, "diary_lines", store) as lines:
+        if lines is not None:
+            archive.load(lines, diary_columns(spark, data_dir))
     return archive.yearly_counts()

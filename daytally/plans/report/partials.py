@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.respondents import GROUP
+from daytally.operators.skew import lookup_join
 from daytally.operators.summary import summarize
 from daytally.operators.totals import accumulate_years, mean_hours, total_up
-from daytally.sources.scratch import new_folder
+from daytally.sources.intake import Arrivals, arrivals
+from daytally.sources.scratch import materialize, new_folder
 from daytally.sources.stored import YearlyTable
-from daytally.sources.tables import read_table
+from daytally.sources.tables import small_table, table_path
 
 
 class YearlyTotals:
-    """The stored totals of every year and group."""
+    """The stored totals of every year and group, kept apart by the file that they came from."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = YearlyTable(spark, path, "tuyear")
@@ -22,8 +24,26 @@ class YearlyTotals:
     def store(self, diaries: DataFrame, years: Sequence[int] | None = None) -> None:
         """Replace the totals of `years`, by default of all that `diaries` has rows for. Other years stay."""
         wanted = F.col("tuyear").isNotNull() if years is None else F.col("tuyear").isin(list(years))
-        summary = summarize(diaries.where(wanted), F.col("tuyear").cast("int"))
-        self._table.replace_years(total_up(summary, ["tuyear", *GROUP]), cleared=years or ())
+        self._table.replace_years(_totals(diaries.where(wanted), F.lit("")), cleared=years or ())
+
+    def add_files(self, diaries: DataFrame, files: Arrivals) -> None:
+        """Add the totals of `diaries`, the rows of the new `files`. Doing so twice changes nothing.
+
+        A year that gets new totals keeps those of its unchanged files, so late rows add to it, and drops those of files
+        that are gone, so a rewritten table isn't counted twice. Other years stay, even if their files are gone.
+        """
+        fresh = _totals(diaries.where(F.isnotnull("tuyear")), F.col("_metadata.file_path"))
+        if not self._table.exists():
+            self._table.replace_years(fresh)
+            return
+        fresh = materialize(fresh)
+        states = [(file.uri, True) for file in files.new] + [(file.uri, False) for file in files.unchanged]
+        states = small_table(diaries.sparkSession, states, "file string, is_new boolean")
+        stored = lookup_join(self._table.read(), states, ["file"], "left")
+        touched = fresh.select("tuyear").union(stored.where("is_new").select("tuyear")).distinct()
+        years = [year for (year,) in touched.collect()]
+        staying = stored.where(F.col("tuyear").isin(years) & ~F.col("is_new")).drop("is_new")
+        self._table.replace_years(fresh.unionByName(staying), cleared=years)
 
     def cumulative_report(self) -> DataFrame:
         """For every stored year, each group's unrounded mean hours over all its rows in or before that year."""
@@ -31,8 +51,15 @@ class YearlyTotals:
         return totals.select(F.col("tuyear").alias("through_year"), *GROUP, "diary_rows", *mean_hours())
 
 
+def _totals(diaries: DataFrame, file: Column) -> DataFrame:
+    return total_up(summarize(diaries, F.col("tuyear").cast("int"), file.alias("file")), ["tuyear", "file", *GROUP])
+
+
 def report_from_partials(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The report as it stands after each year, built from stored yearly totals."""
-    totals = YearlyTotals(spark, store or new_folder(spark, "yearly-totals"))
-    totals.store(read_table(spark, data_dir, "diaries"))
+    store = store or new_folder(spark, "yearly-totals")
+    totals = YearlyTotals(spark, store)
+    with arrivals(spark, table_path(data_dir, "diaries"), f"{store}/taken/diaries") as files:
+        if files.new:
+            totals.add_files(files.rows(spark, data_dir, "diaries"), files)
     return totals.cumulative_report()

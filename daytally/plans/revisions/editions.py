@@ -8,9 +8,9 @@ from daytally.operators.rows import latest
 from daytally.operators.skew import lookup_join
 from daytally.operators.totals import accumulate_years, mean_hours, total_up
 from daytally.plans.revisions.entries import PRECEDENCE, as_entry, original_entries, revision_entries, signed_changes
+from daytally.sources.intake import new_rows
 from daytally.sources.scratch import new_folder
 from daytally.sources.stored import YearlyTable
-from daytally.sources.tables import read_table
 
 YEAR = "edition_year"
 # The unrevised diaries are filed as an edition from before any calendar year.
@@ -28,12 +28,15 @@ class ReportEditions:
         self._entries = YearlyTable(spark, f"{path}/entries", YEAR)
         self._totals = YearlyTable(spark, f"{path}/editions", YEAR)
 
-    def start(self, diaries: DataFrame) -> None:
-        """Begin from the unrevised diaries, unless that was done before. They are summarized only this once."""
-        if self._totals.exists():
-            return
-        self._entries.replace(original_entries(diaries).withColumn(YEAR, F.lit(ORIGINAL)))
-        self._totals.replace(total_up(self._entries.read(), [YEAR, *GROUP]))
+    def add_diaries(self, diaries: DataFrame) -> None:
+        """Summarize unrevised diaries, which must come first. Any that come later enter every stored edition."""
+        entries, is_original = original_entries(diaries).withColumn(YEAR, F.lit(ORIGINAL)), F.col(YEAR) == ORIGINAL
+        if self._entries.exists():
+            entries = entries.unionByName(self._entries.read().where(is_original).join(entries, "tucaseid", "left_anti"))
+        self._entries.replace_years(entries)
+        self._totals.replace_years(total_up(self._entries.read().where(is_original), [YEAR, *GROUP]))
+        if editions := set(self._entries.years()) - {ORIGINAL}:
+            self._store_editions_from(min(editions))
 
     def refresh(self, revisions: DataFrame) -> None:
         """Store the editions of the years in which `revisions` were received. Earlier editions stay as they are."""
@@ -67,7 +70,10 @@ class ReportEditions:
 
 def report_incremental_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The report as it stood after each year's batch of revisions."""
-    editions = ReportEditions(spark, store or new_folder(spark, "report-editions"))
-    editions.start(read_table(spark, data_dir, "diaries"))
-    editions.refresh(read_table(spark, data_dir, "diary_revisions"))
+    store = store or new_folder(spark, "report-editions")
+    editions = ReportEditions(spark, store)
+    for name, take in (("diaries", editions.add_diaries), ("diary_revisions", editions.refresh)):
+        with new_rows(spark, data_dir, name, store) as rows:
+            if rows is not None:
+                take(rows)
     return editions.read()

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daytally.plans.revisions.entries import ENTRY_SCHEMA, PRECEDENCE, VALUES, original_entries, revision_entries
+from daytally.sources.intake import new_rows
 from daytally.sources.scratch import new_folder
 from daytally.sources.stored import KeyedTable
-from daytally.sources.tables import read_table
 
 
 class RevisedSummary:
@@ -32,7 +32,10 @@ class RevisedSummary:
 
 def revisions_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored summary after corrections, new respondents and withdrawals have been merged into it."""
-    summary = RevisedSummary(spark, store or new_folder(spark, "revised-summary"))
-    summary.add_diaries(read_table(spark, data_dir, "diaries"))
-    summary.merge_revisions(read_table(spark, data_dir, "diary_revisions"))
+    store = store or new_folder(spark, "revised-summary")
+    summary = RevisedSummary(spark, store)
+    for name, merge in (("diaries", summary.add_diaries), ("diary_revisions", summary.merge_revisions)):
+        with new_rows(spark, data_dir, name, store) as rows:
+            if rows is not None:
+                merge(rows)
     return summary.read()

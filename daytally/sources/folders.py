@@ -19,6 +19,10 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         return [status.getPath().getName() for status in self._files.globStatus(self._at(pattern)) or []]
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

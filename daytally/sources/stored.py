@@ -1,8 +1,8 @@
 """Parquet tables that jobs update, and that stay readable when a job stops half way.
 
 Every change writes new files under `data/` and then publishes a numbered list of the folders that make up the table.
-Until that list appears, readers see the version before. Nothing is overwritten or deleted, so clearing out folders
-that `live_paths` no longer names is left to the owner's retention policy. A table has one writer at a time.
+Until that list appears, readers see the version before. Nothing is overwritten or deleted, so clearing out the
+`superseded_paths` is left to the owner's retention policy. A table has one writer at a time.
 """
 
 import json
@@ -11,9 +11,11 @@ from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +56,11 @@ class StoredTable:
     def live_paths(self) -> list[str]:
         return self._paths(self.version().folders)
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of earlier versions and of stopped writes."""
+        folders = {f"data/{name}" for name in self._folder.names("data/*")}
+        return self._paths(sorted(folders.difference(self.version().folders)))
+
     def read(self) -> DataFrame:
         return self._read(self.version())
 
@@ -137,13 +144,15 @@ class YearlyTable(StoredTable):
 
 
 class KeyedTable(StoredTable):
-    """A table with one current row per key: the one that is greatest in `order`.
+    """A table with one current row per numeric key: the one that is greatest in `order`.
 
     A merge writes only its own batch, and reading picks the current rows. Batches can therefore be merged in any
-    order, or twice. Once `MAX_BATCHES` have piled up, the next merge folds them all into one.
+    order, or twice. Once `MAX_BATCHES` have piled up, the next merge folds the recent ones together. It leaves an older
+    folder alone while that is much larger than all that came after it, so small batches never rewrite a large table.
     """
 
     MAX_BATCHES = 16
+    KEY_RANGES = 64
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: Sequence[str]):
         super().__init__(spark, path, schema)
@@ -155,18 +164,34 @@ class KeyedTable(StoredTable):
         return self._current(self._read(version), version)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`. Stored row groups outside their range are skipped."""
+        """The current rows of the keys that occur in `wanted`. Files are sorted by key, so most of them is skipped."""
         version, key = self.version(), F.col(self._key)
-        in_range = self._read(version).where(key.between(*wanted.agg(F.min(key), F.max(key)).first()))
+        in_range = self._read(version).where(self._near_keys_of(wanted))
         return self._current(in_range.join(wanted.select(key).distinct(), self._key, "left_semi"), version)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         before = self.version()
         kept = before.folders
         if len(kept) >= self.MAX_BATCHES:
-            batch, kept = batch.unionByName(self._read(before)), []
-        rows = latest(batch, [self._key], self._order)
+            sizes, first_folded = list(map(self._folder.size, kept)), len(kept) - 1
+            while first_folded and sizes[first_folded - 1] <= 2 * sum(sizes[first_folded:]):
+                first_folded -= 1
+            batch = batch.unionByName(self._scan(kept[first_folded:], StructType.fromJson(before.schema)))
+            kept = kept[:first_folded]
+        rows = latest(batch, [self._key], self._order).sortWithinPartitions(self._key)
         self._publish(before, [*kept, self._write(rows)], rows, batch_id)
 
+    def _near_keys_of(self, wanted: DataFrame) -> Column:
+        """A filter for the scan: at most `KEY_RANGES` ranges that hold the wanted keys and skip the widest gaps."""
+        key = F.col(self._key)
+        low, high = wanted.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return F.lit(False)
+        band = F.floor((key.cast("double") - low) / float(high - low + 1) * self.KEY_RANGES**2)
+        bands = sorted(wanted.groupBy(band).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect())
+        by_gap = sorted(range(1, len(bands)), key=lambda at: bands[at - 1].high - bands[at].low)
+        edges = sorted([0, *by_gap[: self.KEY_RANGES - 1], len(bands)])
+        return reduce(or_, [key.between(bands[first].low, bands[end - 1].high) for first, end in pairwise(edges)])
+
     def _current(self, rows: DataFrame, version: Version) -> DataFrame:
         return latest(rows, [self._key], self._order) if len(version.folders) > 1 else rows

@@ -45,7 +45,7 @@ def test_a_stopped_withdrawal_is_run_again_and_outlasts_an_older_revision(spark,
 @pytest.mark.parametrize("first_batch", ["year(received_at) < 2022", "year(received_at) >= 2022", "revision_id < 99"])
 def test_editions_from_two_batches_and_a_stop(spark, odd_dir, tmp_path, first_batch):
     revisions, editions = read_table(spark, odd_dir, "diary_revisions"), ReportEditions(spark, str(tmp_path))
-    editions.start(read_table(spark, odd_dir, "diaries"))
+    editions.add_diaries(read_table(spark, odd_dir, "diaries"))
     editions.refresh(revisions.where(first_batch))
     with stopped_at_write(2):
         editions.refresh(revisions.where(f"NOT {first_batch}"))

@@ -66,6 +66,19 @@ def test_batches_are_folded_without_changing_the_rows(spark, tmp_path, monkeypat
     assert rows_of(table.read()) == [(1, 5), (2, 1), (3, 0)]
 
 
+def test_small_batches_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, stamp int", "key", ["stamp"])
+    table.merge(spark.range(200_000).selectExpr("id AS key", "0 AS stamp"))
+    (large,) = table.live_paths()
+    for stamp in range(1, 21):
+        table.merge(spark.range(stamp, stamp + 2, numPartitions=1).selectExpr("id AS key", f"{stamp} AS stamp"))
+    found = table.rows_for(spark.createDataFrame([(5,), (199_999,), (200_000,)], "key bigint"))
+
+    assert large in table.live_paths() and len(table.live_paths()) < KeyedTable.MAX_BATCHES
+    assert rows_of(found) == [(5, 5), (199_999, 0)]
+    assert "LessThanOrEqual(key,5)" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_output_never_overwrites_what_is_there(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
