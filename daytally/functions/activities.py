@@ -19,7 +19,7 @@ CLASSES = tuple(CLASS_PREFIXES)
 UNCLASSIFIED = "unclassified"
 
 # Code prefixes of the activities that jobs single out.
-SLEEP, PAID_WORK, MEALS = "t0101", "t05", "t11"
+SLEEP, PAID_WORK, MEALS = "t010101", "t05", "t11"
 
 CODE_PATTERN = "t[0-9]{6}"
 CATEGORY_LENGTH = 3

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.wide import array_of, constant_array
+from daytally.functions.wide import array_of, constant_array, quoted
 
 
 def nonzero_cells(diaries: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
@@ -37,6 +37,19 @@ def sparse_days(diaries: DataFrame, columns: Sequence[str], *keep: Column | str)
     return days.withColumn("cells", F.arrays_zip("position", "value")).drop("position", "value")
 
 
+def widen(days: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The inverse of `sparse_days`: the array `cells` replaced by `columns`, with the zeros put back."""
+
+    def with_zeros_before(cell: Column, number: Column) -> Column:
+        zeros = cell["position"] - F.coalesce(F.get("cells", number - 1)["position"], F.lit(-1)) - 1
+        return F.concat(F.array_repeat(F.lit(0), zeros), F.array(cell["value"]))
+
+    dense = F.concat(F.flatten(F.transform("cells", with_zeros_before)), F.array_repeat(F.lit(0), len(columns)))
+    others = [quoted(name) for name in days.columns if name != "cells"]
+    values = [f"cells[{position}] AS {quoted(name)}" for position, name in enumerate(columns)]
+    return days.withColumn("cells", dense).selectExpr(*others, *values)
+
+
 def cells_of(days: DataFrame, *keep: str) -> DataFrame:
     """`keep`, `position` and `value` of every cell of `sparse_days`."""
     return days.select(*keep, F.inline_outer("cells")).where(F.col("position").isNotNull())

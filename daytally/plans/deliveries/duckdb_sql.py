@@ -1,6 +1,14 @@
 """What the delivery jobs return, stated in DuckDB SQL."""
 
-from daytally.plans.duckdb_sql import LAYOUT_SQL, ROUNDED_HOURS_SQL, class_sql, fields_sql, line_summary_sql
+from daytally.plans.duckdb_sql import (
+    DELIVERED_SUMMARY_SQL,
+    LAYOUT_SQL,
+    ROUNDED_HOURS_SQL,
+    class_sql,
+    fields_sql,
+    line_summary_sql,
+    long_sql,
+)
 
 _WIDTH = f"(SELECT count(*) FROM {LAYOUT_SQL})"
 _FIELDS = f"""fields AS (
@@ -120,3 +128,25 @@ SELECT tucaseid, deliveries, versions, files, count(*)::INT AS differing_columns
     arg_min(column_name, place) AS first_differing
 FROM respondents JOIN differing USING (tucaseid) GROUP BY ALL
 """
+
+DELIVERY_DRIFT_SQL = f"""
+WITH sums AS MATERIALIZED (
+    SELECT file_name, arrived, activity_class, floor(minutes) AS minutes
+    FROM {long_sql(DELIVERED_SUMMARY_SQL)}
+    JOIN (SELECT line_id, file_name, min(received_at) OVER (PARTITION BY file_name) AS arrived FROM diary_lines)
+        USING (line_id)
+    WHERE minutes IS NOT NULL
+), steps AS (
+    SELECT file.file_name, activity_class, minutes, count(*) FILTER (sums.file_name = file.file_name) AS own,
+        count(*) FILTER (sums.arrived < file.arrived) AS earlier
+    FROM (SELECT DISTINCT file_name, arrived, activity_class FROM sums) file JOIN sums USING (activity_class)
+    GROUP BY ALL
+), shares AS (
+    SELECT file_name, activity_class, sum(own) OVER whole AS n, sum(earlier) OVER whole AS m,
+        abs(sum(own) OVER so_far / n - sum(earlier) OVER so_far / nullif(m, 0)) AS gap
+    FROM steps WINDOW whole AS (PARTITION BY file_name, activity_class), so_far AS (whole ORDER BY minutes)
+)
+SELECT file_name, activity_class, n::BIGINT AS file_rows, m::BIGINT AS earlier_rows, max(gap) AS distance,
+    coalesce(distance > 1.63 * sqrt(1 / n + 1 / nullif(m, 0)), false) AS drifted
+FROM shares GROUP BY file_name, activity_class, n, m
+"""

@@ -1,7 +1,5 @@
 """Files that each bring a header of their own: their names, their types, and one report over all of them."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +7,13 @@ from daytally.functions.activities import CLASSES, UNCLASSIFIED, class_of_code
 from daytally.functions.csv_text import FIELD_TYPES, is_blank, split_fields, to_number, to_numbers, type_rank
 from daytally.functions.respondents import GROUP_ANSWERS, group_labels, in_labor_force
 from daytally.functions.wide import array_sum, constant_array
+from daytally.notices import notify
 from daytally.operators.rows import where_computed
 from daytally.operators.skew import lookup_join
 from daytally.plans.report.group_means import group_report
 from daytally.sources.scratch import materialize, new_folder
 from daytally.sources.tables import read_table, spread
 
-logger = logging.getLogger(__name__)
-
 HEADER_LINE_NO = 1
 COUNT_NAMES = {
     "primary_needs": "primary_columns",
@@ -138,7 +135,7 @@ def mixed_layout_report(spark: SparkSession, data_dir: str, store: str | None =
     layouts = materialize(file_layouts(lines))
     path = store or new_folder(spark, "skipped-files")
     skipped_files(layouts).write.parquet(path)
-    logger.info("the skipped files are listed with their reasons in %s", path)
+    notify("the skipped files are listed with their reasons in %s", path)
     return group_report(summarize_by_layout(spread(lines), layouts))
 
 

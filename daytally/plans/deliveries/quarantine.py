@@ -1,19 +1,17 @@
 """Setting bad lines aside before they reach any table."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.csv_text import first_field
+from daytally.notices import notify
 from daytally.operators.csv_rows import judge_lines
 from daytally.sources.scratch import new_folder
 from daytally.sources.sinks import Screened, write_screened
 from daytally.sources.tables import diary_columns, read_table, spread
 
-logger = logging.getLogger(__name__)
-
 
 def quarantine_lines(lines: DataFrame, names: Sequence[str], path: str) -> Screened:
     """Write the sound lines and, apart from them, the faulty ones with their reason and unchanged text.
@@ -22,7 +20,7 @@ def quarantine_lines(lines: DataFrame, names: Sequence[str], path: str) -> Scree
     """
     checked = judge_lines(lines.where(~first_field(F.col("raw_line")).eqNullSafe(names[0])), names)
     screened = write_screened(checked, F.col("reason").isNull(), path)
-    logger.info("%d lines were quarantined in %s", screened.rejected_count, path)
+    notify("%d lines were quarantined in %s", screened.rejected_count, path)
     return screened._replace(accepted=screened.accepted.select(lines.columns))
 
 

@@ -12,9 +12,10 @@ CLASS_NAMES = ("primary_needs", "work", "other")
 
 
 def class_sql(code: str) -> str:
-    return f"""CASE WHEN regexp_matches({code}, '^t(0[13]|11|180[13])') THEN 'primary_needs'
-        WHEN regexp_matches({code}, '^t(18)?05') THEN 'work'
-        WHEN regexp_matches({code}, '^t(0[246-9]|1[02-68])') THEN 'other' ELSE 'unclassified' END"""
+    return f"""CASE WHEN regexp_matches({code}, '^(t01|t03|t11|t1801|t1803)') THEN 'primary_needs'
+        WHEN regexp_matches({code}, '^(t05|t1805)') THEN 'work'
+        WHEN regexp_matches({code}, '^(t02|t04|t06|t07|t08|t09|t10|t12|t13|t14|t15|t16|t18)') THEN 'other'
+        ELSE 'unclassified' END"""
 
 
 def per_class(template: str) -> str:

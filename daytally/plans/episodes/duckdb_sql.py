@@ -129,14 +129,55 @@ FROM {EPISODES_SQL} JOIN ends ON origin = activity_code WHERE outcome <> 'resolv
 """
 
 SLEEP_SCHEDULE_SQL = f"""
-SELECT working, age, day, count(waking) AS wakings, avg(waking) AS waking_hour, count(bedtime) AS bedtimes,
-    avg(bedtime) AS bedtime_hour
-FROM (
-    SELECT tucaseid, CASE WHEN spell_start::TIME = '04:00' THEN 4 + spell_minutes / 60 END AS waking,
-        CASE WHEN (spell_start + to_minutes(spell_minutes))::TIME = '04:00' THEN 28 - spell_minutes / 60 END AS bedtime
-    FROM ({_spells("activity_code LIKE 't0101%'")}) WHERE spell_minutes < 1440
+WITH asleep AS (
+    SELECT DISTINCT tucaseid, (unnest(range(begins, ends)) - 240) % 1440 AS minute
+    FROM {_TIMED} WHERE activity_code LIKE 't010101%'
+), breaks AS (
+    SELECT tucaseid, minute + 1 AS up,
+        coalesce(lead(minute) OVER in_order, min(minute) OVER in_order + 1440) % 1440 AS down
+    FROM asleep WINDOW in_order AS (PARTITION BY tucaseid ORDER BY minute) QUALIFY (down - up + 1440) % 1440 > 60
+), main AS (
+    SELECT tucaseid, bed.down AS bedtime, min((rise.up - bed.down + 1440) % 1440) AS length
+    FROM breaks bed JOIN breaks rise USING (tucaseid) GROUP BY tucaseid, bed.down
+    QUALIFY row_number() OVER (PARTITION BY tucaseid ORDER BY length DESC, bedtime) = 1
+), directions AS (
+    SELECT working, age, day, kind, count(*) AS people, count(*) - count(angle) AS sleepless,
+        if(abs(avg(sin(angle))) < 1e-9, 0, avg(sin(angle))) AS y,
+        if(abs(avg(cos(angle))) < 1e-9, 0, avg(cos(angle))) AS x,
+        CASE WHEN x <> 0 OR y <> 0 THEN (degrees(atan2(y, x)) / 15 + 24) % 24 END AS clock
+    FROM (
+        SELECT *, unnest(['waking', 'bedtime']) AS kind, radians(unnest([bedtime + length, bedtime]) / 4 + 60) AS angle
+        FROM {_LABOR_FORCE} SEMI JOIN episodes USING (tucaseid) LEFT JOIN main USING (tucaseid)
+    )
+    GROUP BY working, age, day, kind
+)
+SELECT working, age, day, people AS respondents, sleepless AS without_main_sleep,
+    max(clock) FILTER (kind = 'waking') AS waking_hour, max(clock) FILTER (kind = 'bedtime') AS bedtime_hour
+FROM directions GROUP BY ALL
+"""
+
+EDITED_DAY_TIMELINES_SQL = f"""
+WITH minutes AS (
+    SELECT tucaseid, (min(begins) - 240) // 1440 * 1440 + 240 + unnest(range(1440)) AS minute
+    FROM {_TIMED} GROUP BY tucaseid
+), claimed AS (
+    SELECT tucaseid, minute, last(episode_id ORDER BY begins, episode_id) AS claimant
+    FROM minutes LEFT JOIN (SELECT tucaseid, episode_id, begins, unnest(range(begins, ends)) AS minute FROM {_TIMED})
+        USING (tucaseid, minute)
+    GROUP BY tucaseid, minute
+), closed AS (
+    SELECT tucaseid, minute,
+        coalesce(claimant, CASE WHEN count(*) OVER gap <= 16 THEN max(claimant) OVER gap END) AS episode_id
+    FROM (SELECT *, count(claimant) OVER (PARTITION BY tucaseid ORDER BY minute) AS claimed_so_far FROM claimed)
+    WINDOW gap AS (PARTITION BY tucaseid, claimed_so_far)
+), runs AS (
+    SELECT tucaseid, episode_id, min(minute) AS first_minute, count(*)::INT AS segment_minutes
+    FROM (SELECT *, minute - row_number() OVER (PARTITION BY tucaseid, episode_id ORDER BY minute) AS run FROM closed)
+    GROUP BY tucaseid, episode_id, run
 )
-JOIN {_LABOR_FORCE} USING (tucaseid) GROUP BY ALL
+SELECT tucaseid, row_number() OVER (PARTITION BY tucaseid ORDER BY first_minute)::INT AS segment_no,
+    TIMESTAMP '0001-01-01' + to_minutes(first_minute) AS segment_start, segment_minutes, episode_id, activity_code
+FROM runs LEFT JOIN (SELECT DISTINCT episode_id, activity_code FROM episodes) USING (episode_id)
 """
 
 LEISURE_FRAGMENTATION_SQL = f"""

@@ -1,11 +1,13 @@
 """What daily totals hide: when people sleep, where they work, and into how many pieces their leisure falls."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.activities import PAID_WORK, SLEEP, is_in_class
 from daytally.functions.clock import DAY_START_MINUTE, MINUTES_PER_DAY, has_plausible_duration, minute_of_diary_day
-from daytally.functions.means import share_within
+from daytally.functions.means import share_within, without_noise
 from daytally.functions.respondents import age_label, day_label, sex_label, working_label
 from daytally.operators.skew import HotKeys
 from daytally.operators.summary import labor_force
@@ -13,33 +15,56 @@ from daytally.plans.episodes.timeline import merge_into_spells
 from daytally.sources.tables import read_table
 
 WORK_PLACES = ("home", "workplace")
+# Being up, or unaccounted for, for at most this long doesn't end a sleep.
+MAX_WAKE_MINUTES = 60
 
 
-def sleep_times(episodes: DataFrame, diaries: DataFrame) -> DataFrame:
-    """The mean clock hours of waking up and of falling asleep, by employment, age and kind of day.
+def main_sleeps(episodes: DataFrame) -> DataFrame:
+    """Each respondent's longest sleep, from `bedtime` to `waking` in minutes since 04:00; the earlier one in a tie.
 
-    The spell of sleep that opens a diary day ends with a waking, and the one that closes it begins with a bedtime.
-    Hours count on past midnight, so 24.5 is half past twelve at night. A day slept through gives neither.
+    The clock is read as a circle, so the sleep that closes a diary day runs on into the one that opens it, and a night
+    worker's sleep by day counts like any other. Whoever never slept, or never got up, has no row.
     """
-    spells = merge_into_spells(episodes.where(F.col("activity_code").startswith(SLEEP)))
-    respondents = labor_force(diaries, working_label(), age_label(), day_label())
-    nights = HotKeys.find(episodes, ["tucaseid"]).join(spells, respondents)
+    is_used = F.col("activity_code").startswith(SLEEP) & F.isnotnull("started_at") & has_plausible_duration()
+    # At most one row per minute of the day and respondent, which keeps the windows small.
+    starts = episodes.where(is_used).groupBy("tucaseid", minute_of_diary_day(F.col("started_at")).alias("minute"))
+    # The day is laid out three times in a row, so that every sleep that begins in the middle one is seen whole.
+    laid_out = starts.agg(F.max("duration_min").alias("length")).withColumn("lap", F.explode(F.lit([-1, 0, 1])))
+    start = F.col("minute") + F.col("lap") * MINUTES_PER_DAY
+    end, in_order = start + F.col("length"), Window.partitionBy("tucaseid").orderBy(start)
+    was_up = start - F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > MAX_WAKE_MINUTES
+    numbered = laid_out.withColumn("was_up", was_up).withColumn("sleep_no", F.count_if("was_up").over(in_order))
+    sleeps = numbered.groupBy("tucaseid", "sleep_no").agg(F.min(start).alias("bedtime"), F.max(end).alias("waking"))
+    longest = F.min(F.struct(F.col("bedtime") - F.col("waking"), "bedtime", "waking")).alias("main")
+    sleeps = sleeps.where(F.col("bedtime").between(0, MINUTES_PER_DAY - 1))
+    return sleeps.groupBy("tucaseid").agg(longest).select("tucaseid", "main.bedtime", "main.waking")
+
+
+def sleep_times(episodes: DataFrame, diaries: DataFrame) -> DataFrame:
+    """The mean clock hours at which the `main_sleeps` end and begin, by employment, age and kind of day.
 
-    start, length = minute_of_diary_day(F.col("spell_start")), F.col("spell_minutes")
-    waking = F.when(start == 0, DAY_START_MINUTE + length) / 60
-    bedtime = F.when(start + length == MINUTES_PER_DAY, DAY_START_MINUTE + start) / 60
+    `respondents` counts everyone with episodes, and `without_main_sleep` those of them who are in neither mean.
+    """
+    told = episodes.select("tucaseid").distinct().join(main_sleeps(episodes), "tucaseid", "left")
     return (
-        nights.where(length < MINUTES_PER_DAY)
+        told.join(labor_force(diaries, working_label(), age_label(), day_label()), "tucaseid")
         .groupBy("working", "age", "day")
         .agg(
-            F.count(waking).alias("wakings"),
-            F.avg(waking).alias("waking_hour"),
-            F.count(bedtime).alias("bedtimes"),
-            F.avg(bedtime).alias("bedtime_hour"),
+            F.count("*").alias("respondents"),
+            F.count_if(F.isnull("waking")).alias("without_main_sleep"),
+            _mean_clock_hour("waking").alias("waking_hour"),
+            _mean_clock_hour("bedtime").alias("bedtime_hour"),
         )
     )
 
 
+def _mean_clock_hour(minutes: str) -> Column:
+    """The circular mean, from 0 up to 24, by which 23:00 and 01:00 give midnight. Null if the times cancel out."""
+    angle = (F.col(minutes) + DAY_START_MINUTE) * (math.tau / MINUTES_PER_DAY)
+    sine, cosine = (without_noise(F.avg(part(angle))) for part in (F.sin, F.cos))
+    return F.when((sine != 0) | (cosine != 0), F.pmod(F.atan2(sine, cosine) * (24 / math.tau), F.lit(24)))
+
+
 def leisure_spells(episodes: DataFrame, diaries: DataFrame) -> DataFrame:
     """The number and length of unbroken spells of leisure, by employment, sex and parenthood.
 

@@ -1,23 +1,20 @@
 """From episodes to the wide minutes table: building it, and checking an existing one against them."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.functions.activities import activity_columns
+from daytally.functions.activities import CLASSES, activity_columns, class_of_name
 from daytally.functions.clock import has_plausible_duration
-from daytally.functions.wide import is_one_of, quoted
-from daytally.operators.cells import column_list, name_at, nonzero_cells
+from daytally.functions.wide import is_one_of
+from daytally.notices import notify
+from daytally.operators.cells import column_list, name_at, nonzero_cells, widen
 from daytally.operators.skew import HotKeys
-from daytally.operators.summary import class_hours
 from daytally.sources.scratch import new_folder
-from daytally.sources.sinks import Screened, write_and_read
+from daytally.sources.sinks import Screened, write_and_count, write_and_read
 from daytally.sources.tables import diary_columns, read_table
 
-logger = logging.getLogger(__name__)
-
 COUNTS = ("placed_episodes", "unplaced_episodes", "used_columns")
 
 
@@ -34,7 +31,7 @@ def _positioned(episodes: DataFrame, codes: Sequence[str]) -> DataFrame:
 
 
 def to_wide_table(episodes: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """One row per respondent: their `COUNTS`, and the minutes of their placed episodes under each of `codes`.
+    """One row per respondent: their `COUNTS` and class hours, and their placed minutes under each of `codes`.
 
     Only cells that have minutes are aggregated. The zeros are filled in afterwards, row by row.
     """
@@ -42,25 +39,25 @@ def to_wide_table(episodes: DataFrame, codes: Sequence[str]) -> DataFrame:
     cells = (
         _positioned(episodes, codes)
         .groupBy("tucaseid", position)
-        .agg(F.count("*").alias("episodes"), F.sum("duration_min").alias("minutes"))
+        .agg(F.count("*").alias("episodes"), F.sum("duration_min").alias("value"))
     )
     placed = F.col("position").isNotNull()
+    own_class = name_at(list(map(class_of_name, codes)), F.col("position"))
     days = cells.groupBy("tucaseid").agg(
         F.sum(F.when(placed, F.col("episodes")).otherwise(0)).alias("placed_episodes"),
         F.sum(F.when(placed, 0).otherwise(F.col("episodes"))).alias("unplaced_episodes"),
         F.count("position").cast("int").alias("used_columns"),
-        F.map_from_entries(F.collect_list(F.when(placed, F.struct("position", "minutes")))).alias("minutes"),
+        *[(F.sum(F.when(own_class == label, F.col("value")).otherwise(0)) / 60).alias(label) for label in CLASSES],
+        F.sort_array(F.collect_list(F.when(placed, F.struct("position", "value")))).alias("cells"),
     )
-    filled = [f"coalesce(minutes[{position}], 0L) AS {quoted(code)}" for position, code in enumerate(codes)]
-    return days.selectExpr("tucaseid", *COUNTS, *filled)
+    return widen(days, codes)
 
 
 def write_wide_table(episodes: DataFrame, codes: Sequence[str], path: str) -> Screened:
     """Write the wide table to `<path>/diaries` and the episodes that have no place in it to `<path>/unplaced`."""
     wide = write_and_read(to_wide_table(episodes, codes), f"{path}/diaries")
-    unplaced = write_and_read(episodes.where(~is_placed(codes)).distinct(), f"{path}/unplaced")
-    screened = Screened(wide, unplaced, unplaced.count())
-    logger.info("%d episodes could not be placed and were set aside in %s", screened.rejected_count, path)
+    screened = Screened(wide, *write_and_count(episodes.where(~is_placed(codes)).distinct(), f"{path}/unplaced"))
+    notify("%d episodes could not be placed and were set aside in %s", screened.rejected_count, path)
     return screened
 
 
@@ -91,7 +88,7 @@ def episodes_to_diaries(spark: SparkSession, data_dir: str, store: str | None =
     codes = activity_columns(diary_columns(spark, data_dir))
     episodes = read_table(spark, data_dir, "episodes")
     wide = write_wide_table(episodes, codes, store or new_folder(spark, "wide-table")).accepted
-    return wide.select("tucaseid", *COUNTS, *class_hours(wide))
+    return wide.select("tucaseid", *COUNTS, *CLASSES)
 
 
 def episode_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

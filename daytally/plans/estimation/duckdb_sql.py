@@ -53,3 +53,19 @@ WITH RECURSIVE raking AS (
 )
 SELECT tucaseid, tuyear, weight AS raked_weight FROM raking WHERE step = 60
 """
+
+UNPAID_WORK_VALUE_SQL = """
+WITH people AS (
+    SELECT DISTINCT tucaseid, tuyear, if(tesex = 1, 'male', 'female') AS sex, peeduca,
+        tufnwgtp * list_sum([greatest(cell, 0) FOR cell IN [*COLUMNS('^(t02|t03|t04|t07|t15)')]]) / 60 AS hours,
+        CASE WHEN telfs IN (1, 2) AND trernwa > 0 AND tehruslt > 0 THEN trernwa / 100 / tehruslt END AS wage
+    FROM diaries WHERE tufnwgtp > 0 AND tuyear IS NOT NULL
+), priced AS (
+    SELECT *, median(wage) OVER (PARTITION BY tuyear) AS common_wage,
+        CASE WHEN peeduca IS NOT NULL AND count(wage) OVER peers >= 10 THEN median(wage) OVER peers END AS peer_wage
+    FROM people WINDOW peers AS (PARTITION BY tuyear, sex, peeduca)
+)
+SELECT tuyear, sex, count(*) AS respondents, count(wage) AS earners, sum(hours) AS total_hours,
+    sum(hours * coalesce(wage, peer_wage, common_wage)) AS own_wage_value, sum(hours * common_wage) AS common_wage_value
+FROM priced GROUP BY ALL
+"""

@@ -5,19 +5,16 @@ a rule: its commonest code, and how reliably that code goes with it. An episode
 rule that fits. There is one rule per clue, so applying the model is a plain lookup however many codes there are.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.activities import is_activity_code
+from daytally.notices import notify
 from daytally.operators.skew import lookup_join
 from daytally.plans.models.holdout import TEST, TRAIN, split_label
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 # Imagined counter-examples for each kind of clue. They keep a rule seen once or twice from looking certain. A rare
 # word is usually a telling one, while a rare phrase is usually chance. Every text has the clue "any".
 DOUBT = {"word": 1.0, "pair": 6.0, "text": 6.0, "any": 0.0}
@@ -92,7 +89,7 @@ def measure_accuracy(proposals: DataFrame) -> DataFrame:
 def activity_autocoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed code for every episode that lacks a proper one, and for the test episodes."""
     proposals = materialize(propose_codes(read_table(spark, data_dir, "episodes")))
-    logger.info("autocoder on %d test episodes: accuracy %s", *measure_accuracy(proposals).first())
+    notify("autocoder on %d test episodes: accuracy %s", *measure_accuracy(proposals).first())
     return proposals.drop("activity_code")
 
 

@@ -1,6 +1,5 @@
 """Telling employed from unemployed people by their day alone."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,14 +11,13 @@ from daytally.functions.activities import PAID_WORK
 from daytally.functions.clock import MINUTES_PER_DAY
 from daytally.functions.respondents import in_labor_force, is_employed, is_weekend
 from daytally.functions.wide import array_sum, constant_array
+from daytally.notices import notify
 from daytally.operators.ordered import rank_histogram
 from daytally.plans.models.day_shapes import category_columns, category_minutes
 from daytally.plans.models.holdout import TEST, TRAIN, split_label
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import read_table, small_table
 
-logger = logging.getLogger(__name__)
-
 # Enough of a penalty to keep coefficients finite when a feature separates the labels perfectly.
 RIDGE = 1e-3
 
@@ -87,7 +85,7 @@ def measure_quality(scored: DataFrame) -> Quality:
 def predict_working_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's probability of being employed, also for those who gave no status."""
     scored = score_respondents(read_table(spark, data_dir, "diaries"))
-    logger.info("working status model: %s", measure_quality(scored))
+    notify("working status model: %s", measure_quality(scored))
     return scored.drop("label")
 
 

@@ -1,6 +1,5 @@
 """Days that cannot be right, and days that deserve a second look."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +7,12 @@ from pyspark.sql import functions as F
 
 from daytally.functions.means import NOISE, minutes_sql
 from daytally.functions.respondents import GROUP
+from daytally.notices import notify
 from daytally.operators.rows import where_computed
 from daytally.operators.summary import known_hours_by_class, summarize, summarize_respondents
 from daytally.sources.scratch import materialize
 from daytally.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 # 24.1 hours.
 TOO_MANY_MINUTES = 1446
 Z_LIMIT = 3.0
@@ -42,7 +40,7 @@ def check_days(summary: DataFrame) -> DayCheck:
     minutes = F.expr(minutes_sql("total_hours"))
     days = materialize(where_computed(with_day_total(summary), (minutes <= 0) | (minutes >= TOO_MANY_MINUTES)))
     check = DayCheck(days, days.count())
-    logger.info("day check %s: %d implausible days", "passed" if check.passed else "failed", check.count)
+    notify("day check %s: %d implausible days", "passed" if check.passed else "failed", check.count)
     return check
 
 

@@ -99,7 +99,7 @@ SELECT working, sex, age, {ROUNDED_HOURS_SQL} FROM days GROUP BY ALL
 RECALL_QUALITY_SQL = f"""
 SELECT diary_year, count(*) AS respondents, avg(len(codes)) AS episodes_per_day,
     avg((len(codes) < 5)::INT) AS thin_day_share,
-    avg(([code FOR code IN codes IF code LIKE 't0101%'] = [])::INT) AS no_sleep_share,
+    avg(([code FOR code IN codes IF code LIKE 't010101%'] = [])::INT) AS no_sleep_share,
     avg(([code FOR code IN codes IF code LIKE 't11%'] = [])::INT) AS no_meal_share,
     1 - sum(coded) / sum(len(codes)) AS uncoded_episode_share, sum(heaped) / sum(len(codes)) AS heaped_episode_share
 FROM (

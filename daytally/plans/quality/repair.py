@@ -12,20 +12,32 @@ from pyspark.sql import functions as F
 from daytally.functions.activities import activity_columns
 from daytally.functions.clock import MINUTES_PER_DAY
 from daytally.functions.wide import array_of, array_sum, constant_array, may_hold_null, quoted
-from daytally.operators.cells import cells_of, name_at, positive_cells, sparse_days
+from daytally.operators.cells import cells_of, name_at, positive_cells, sparse_days, widen
+from daytally.operators.rows import computed_once
 from daytally.operators.summary import summarize
 from daytally.plans.report.group_means import group_report
-from daytally.sources.scratch import materialize
+from daytally.sources.scratch import materialize, new_folder
 from daytally.sources.tables import read_table
 
 
-def filled_cells(diaries: DataFrame) -> DataFrame:
-    """`tucaseid`, `activity_code` and `filled_minutes` of every null cell, each respondent once."""
+def filled_cells(diaries: DataFrame, repaired_path: str | None = None) -> DataFrame:
+    """`tucaseid`, `activity_code` and `filled_minutes` of every null cell, each respondent once.
+
+    Given `repaired_path`, the `repaired_diaries` are written there, also with each respondent once.
+    """
     codes = activity_columns(diaries.columns)
-    days = materialize(sparse_days(diaries, codes))
+    answers = [quoted(name) for name in diaries.columns if name not in ("tucaseid", *codes)] if repaired_path else []
+    days = materialize(sparse_days(diaries, codes, *answers))
     gaps = F.filter("cells", lambda cell: cell["value"].isNull())["position"]
     open_days = days.withColumns({"gaps": gaps, "reported": array_sum(positive_cells()["value"])})
-    filled = _share_open_minutes(open_days.where(F.size("gaps") > 0), column_means(days, len(codes)))
+    filled = _share_open_minutes(open_days, column_means(days, len(codes)))
+    if repaired_path:
+        cells = F.transform(
+            "cells", lambda cell: cell.withField("value", F.coalesce(cell["value"], F.col("filled")[cell["position"]]))
+        )
+        repaired = widen(filled.select("tucaseid", *answers, computed_once(cells.alias("cells"))), codes)
+        repaired.selectExpr(*map(quoted, diaries.columns)).write.parquet(repaired_path)
+    filled = filled.where(F.size("gaps") > 0)
     return filled.select("tucaseid", F.explode_outer("filled").alias("position", "filled_minutes")).select(
         "tucaseid", name_at(codes, F.col("position")).alias("activity_code"), "filled_minutes"
     )
@@ -71,11 +83,8 @@ def _share_open_minutes(days: DataFrame, weights: Sequence[float]) -> DataFrame:
 
 
 def fill_missing_minutes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The minutes that repair each null activity cell. Given a `store`, the repaired wide table is written there."""
-    diaries = read_table(spark, data_dir, "diaries")
-    if store:
-        repaired_diaries(diaries).write.parquet(store)
-    return filled_cells(diaries)
+    """Write the repaired wide table, and list the minutes that were put into each null activity cell."""
+    return filled_cells(read_table(spark, data_dir, "diaries"), store or new_folder(spark, "repaired-diaries"))
 
 
 def repaired_diaries_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,21 @@
 """The summary and the report as records of one fixed, null-free schema that later jobs can trust."""
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from daytally.functions.activities import CLASSES, LayoutError
 from daytally.functions.respondents import GROUP
+from daytally.notices import notify
 from daytally.operators.summary import summarize
+from daytally.operators.totals import rounded_hours, total_up
 from daytally.plans.report.group_means import group_report
-from daytally.sources.scratch import new_folder
-from daytally.sources.sinks import Screened, write_screened
+from daytally.sources.scratch import materialize, new_folder
+from daytally.sources.sinks import Screened, write_and_count, write_screened
 from daytally.sources.tables import read_table
 
-logger = logging.getLogger(__name__)
-
 RECORD_SCHEMA = StructType(
     [StructField(label, StringType(), nullable=False) for label in GROUP]
     + [StructField(label, DoubleType(), nullable=False) for label in CLASSES]
@@ -62,9 +61,8 @@ def as_records(rows: DataFrame, *keep: str) -> DataFrame:
 def screen_records(summary: DataFrame, path: str, *keep: str) -> Screened:
     """Store a summary at `path` as accepted records and, apart from them, the rows that hold a null."""
     check_record_columns(summary)
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RECORD_SCHEMA.names))
-    screened = write_screened(summary.select(*keep, *RECORD_SCHEMA.names), complete, path)
-    logger.info("%d summary rows with missing hours were set aside in %s", screened.rejected_count, path)
+    screened = write_screened(summary.select(*keep, *RECORD_SCHEMA.names), _is_complete(), path)
+    notify("%d summary rows with missing hours were set aside in %s", screened.rejected_count, path)
     return screened._replace(accepted=as_records(screened.accepted, *keep))
 
 
@@ -73,6 +71,24 @@ def typed_report(records: DataFrame) -> DataFrame:
     return as_records(group_report(as_records(records)))
 
 
+def screened_report(summary: DataFrame, rejected_path: str) -> DataFrame:
+    """`typed_report` of a summary's complete rows, in a single pass that doesn't store them.
+
+    The other rows are written to `rejected_path`, each once with its number of `copies`.
+    """
+    check_record_columns(summary)
+    marked = summary.withColumn("rejected", F.when(~_is_complete(), F.struct(*summary.columns)))
+    totals = materialize(total_up(marked, [*GROUP, "rejected"]))
+    rejected = totals.where(F.isnotnull("rejected")).select("rejected.*", F.col("diary_rows").alias("copies"))
+    _, count = write_and_count(rejected, rejected_path, F.col("copies"))
+    notify("%d summary rows with missing hours were set aside in %s", count, rejected_path)
+    return as_records(totals.where(F.isnull("rejected")).select(*GROUP, *rounded_hours()).orderBy(*GROUP))
+
+
+def _is_complete() -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RECORD_SCHEMA.names))
+
+
 def collect_report(records: DataFrame) -> list[DayRecord]:
     """The at most twelve rows of `typed_report` as Python values."""
     return [DayRecord(**row.asDict()) for row in typed_report(records).collect()]
@@ -86,4 +102,4 @@ def typed_summary(spark: SparkSession, data_dir: str, store: str | None = None)
 
 def time_use_report_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main report over null-free records only."""
-    return typed_report(typed_summary(spark, data_dir))
+    return screened_report(summarize(read_table(spark, data_dir, "diaries"), "tucaseid"), new_folder(spark, "rejected"))

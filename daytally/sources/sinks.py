@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,13 @@ def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_and_count(rows: DataFrame, path: str, copies: Column | int = 1) -> tuple[DataFrame, int]:
+    """`write_and_read`, with the rows counted on their way into the files. Each stands for `copies` rows."""
+    written = Observation()
+    stored = write_and_read(rows.observe(written, F.sum(F.lit(copies)).alias("rows")), path)
+    return stored, written.get.get("rows") or 0
+
+
 def write_screened(rows: DataFrame, passes: Column, path: str) -> Screened:
     """Write `rows` to `<path>/status=accepted` or `<path>/status=rejected`, in a single pass over them."""
     status = F.when(passes, "accepted").otherwise("rejected")

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 CLOCK = pa.timestamp("us")
 ANSWERS = {
     "peeduca": [39, 39, 43, None],
+    "ptdtrace": [1, 1, 1, 2, None],
     "teage": [0, 14, 15, 22, 23, 23, 55, 56, 130, None],
     "telfs": [1, 1, 1, 2, 3, 3, 4, 5, 0, -1, 9, None],
     "teschenr": [-1, 1, 2],

@@ -2,12 +2,14 @@
 
 from daytally.plans.activities import associations, minutes
 from daytally.plans.activities import duckdb_sql as activities_sql
-from daytally.plans.deliveries import conflicts, layouts, load, parsing, quarantine
+from daytally.plans.deliveries import conflicts, drift, layouts, load, parsing, quarantine
 from daytally.plans.deliveries import duckdb_sql as deliveries_sql
-from daytally.plans.episodes import context, lengths, retired_codes, routines, timeline, wide_table
+from daytally.plans.disclosure import duckdb_sql as disclosure_sql
+from daytally.plans.disclosure import erasure
+from daytally.plans.episodes import context, editing, lengths, retired_codes, routines, timeline, wide_table
 from daytally.plans.episodes import duckdb_sql as episodes_sql
 from daytally.plans.estimation import duckdb_sql as estimation_sql
-from daytally.plans.estimation import leisure, raking, weights
+from daytally.plans.estimation import leisure, raking, unpaid_work, weights
 from daytally.plans.quality import columns, days, recall, repair
 from daytally.plans.quality import duckdb_sql as quality_sql
 from daytally.plans.report import calendar, distributions, from_csv, group_means, partials, questions, schemes
@@ -85,6 +87,10 @@ STATEMENTS = {
     routines.work_by_place: episodes_sql.WORK_BY_PLACE_SQL,
     lengths.episode_length_outliers: episodes_sql.EPISODE_LENGTH_OUTLIERS_SQL,
     retired_codes.retired_code_resolution: episodes_sql.RETIRED_CODE_RESOLUTION_SQL,
+    editing.edited_day_timelines: episodes_sql.EDITED_DAY_TIMELINES_SQL,
+    drift.delivery_drift: deliveries_sql.DELIVERY_DRIFT_SQL,
+    unpaid_work.unpaid_work_value: estimation_sql.UNPAID_WORK_VALUE_SQL,
+    erasure.withdrawal_erasure: disclosure_sql.WITHDRAWAL_ERASURE_SQL,
     diary_streams.stream_time_use_report: streaming_sql.LIVE_REPORT_SQL,
     diary_streams.stream_csv_summary: streaming_sql.LIVE_SUMMARY_SQL,
     episode_streams.stream_rolling_class_minutes: streaming_sql.ROLLING_CLASS_MINUTES_SQL,

@@ -9,6 +9,7 @@ from tests.statements import STATEMENTS
 # The jobs that choose another plan for hot keys or for large lookup tables.
 ADAPTIVE = """
     activity_transitions codebook_violations conflicting_deliveries csv_load_by_year custom_scheme_report
+    delivery_drift edited_day_timelines report_from_partials unpaid_work_value withdrawal_erasure
     episode_gaps_overlaps episode_length_outliers episode_reconciliation episodes_to_diaries hours_percentiles
     leisure_fragmentation matched_leisure_gap mixed_layout_report rake_weights report_incremental_refresh
     retired_code_resolution sleep_schedule stream_completed_days summary_history time_of_day_profile

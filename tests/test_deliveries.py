@@ -3,6 +3,7 @@
 import pytest
 
 from daytally.plans.deliveries.conflicts import find_conflicts
+from daytally.plans.deliveries.drift import screen_deliveries
 from daytally.plans.deliveries.landing import land_files
 from daytally.plans.deliveries.load import DiaryArchive
 from daytally.plans.deliveries.quarantine import quarantine_lines
@@ -34,6 +35,35 @@ def test_landing_numbers_lines_across_splits_and_skips_known_files(spark, tmp_pa
     assert rows_of(read_table(spark, data_dir, "diary_lines").drop("received_at")) == expected
 
 
+def test_a_grown_file_is_landed_and_a_changed_one_refused(spark, tmp_path):
+    file, data_dir = tmp_path / "inbox" / "a [1].csv", str(tmp_path / "data")
+    file.parent.mkdir()
+
+    def land(*texts: str) -> int:
+        file.write_text("\n".join(texts))
+        return land_files(spark, str(file.parent), data_dir)
+
+    assert [land("a", "b"), land("a", "b", "c", "d"), land("a", "b", "c", "d")] == [2, 2, 0]
+    with pytest.raises(ValueError, match="has changed since it was landed"):
+        land("a", "x", "c", "d", "e")
+    assert rows_of(read_table(spark, data_dir, "diary_lines"), "line_no", "raw_line") == list(enumerate("abcd", 1))
+
+
+def test_a_delivery_is_held_against_all_strictly_earlier_ones(spark):
+    def file(number: int, day: int, *minutes: float) -> list[dict]:
+        return delivery(f"{number}.csv", [csv_line(diary(1, t050101=value)) for value in minutes], 100 * number, day)
+
+    files = [file(1, 1, *[0, 10] * 5), file(2, 1, *[10.9, 20] * 5), file(3, 2, 10, 10), file(4, 3, *[30] * 9)]
+    screened = screen_deliveries(frame(spark, "diary_lines", sum(files, [])), NAMES).where("activity_class = 'work'")
+
+    assert rows_of(screened.drop("activity_class")) == [
+        ("1.csv", 10, 0, None, False),
+        ("2.csv", 10, 0, None, False),
+        ("3.csv", 2, 20, 0.25, False),
+        ("4.csv", 9, 22, 1.0, True),
+    ]
+
+
 def test_landing_refuses_two_files_of_one_name(spark, tmp_path):
     for office in ("north", "south"):
         (tmp_path / office).mkdir()

@@ -34,13 +34,13 @@ def test_open_minutes_go_by_the_columns_means_or_else_equally(spark):
     ]
 
 
-def test_the_repaired_table_differs_only_in_its_null_cells(spark, odd_dir, tmp_path):
+def test_the_repaired_table_has_each_respondent_once_and_differs_only_in_null_cells(spark, odd_dir, tmp_path):
     diaries = read_table(spark, odd_dir, "diaries")
     fills = run_sql(odd_dir, FILL_MISSING_MINUTES_SQL).to_pylist()
     filled = {(fill["tucaseid"], fill["activity_code"]): fill["filled_minutes"] for fill in fills}
     expected = [
         row | {code: filled[row["tucaseid"], code] for code in CODES if row[code] is None}
-        for row in diaries.toArrow().to_pylist()
+        for row in diaries.distinct().toArrow().to_pylist()
     ]
 
     fill_missing_minutes(spark, odd_dir, store=str(tmp_path / "repaired"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.activities import LayoutError
 from daytally.operators.summary import summarize
+from daytally.plans.report.calendar import decompose_changes
 from daytally.plans.report.group_means import days_with_most_work, group_report, report_with_margins
 from daytally.plans.report.partials import YearlyTotals
 from daytally.plans.report.sql_view import report_statement, report_through_sql
@@ -105,3 +106,12 @@ def test_storing_a_year_again_replaces_only_that_year(spark, tmp_path):
     totals.store(frame(spark, "diaries", [diary(number, tuyear=2021, t050101=240) for number in (1, 3)]))
 
     assert rows_of(totals.cumulative_report(), "through_year", "diary_rows", "work") == [(2020, 1, 1.0), (2021, 3, 3.0)]
+
+
+def test_a_change_is_split_into_composition_and_behavior(spark):
+    # Women go from a half to three quarters of the diaries, and from two hours of work to four. Men stay at eight.
+    before = [diary(1, t050101=480), diary(2, tesex=2, t050101=120)]
+    after = [diary(3, tuyear=2021, t050101=480), *[diary(4 + n, tuyear=2021, tesex=2, t050101=240) for n in range(3)]]
+    changes = decompose_changes(frame(spark, "diaries", before + after)).where("activity_class = 'work'")
+
+    assert rows_of(changes) == [(2021, "work", 5.0, 0.0, -1.25, 1.25)]
