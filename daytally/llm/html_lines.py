@@ -14,9 +14,10 @@ SILENT_TAGS = frozenset(
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
+    cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 # Blocks that lay a page out, and blocks that structure running text.
 CONTAINER_TAGS = FURNITURE_TAGS | frozenset("article body center div html main section td".split())
@@ -31,8 +32,10 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Class names such as "has-sidebar" or "tag-cookies" describe an element without saying what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|tag)-\S*|(?<![a-zA-Z])(?:has|no|with)[-_]\S*")
+# Class names such as "has-sidebar", "tag-cookies" or "entry-header" hold those words without naming furniture.
+_HARMLESS_NAME = re.compile(
+    r"(?<!\S)(?:category|tag)-\S*|(?<![a-zA-Z])(?:has|no|with)[-_]\S*|(?:article|entry|post|section|story)[-_]+header"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -70,10 +73,11 @@ class _Open:
 
 
 class LineParser(HTMLParser):
-    """Collects `lines` and `blocks` in page order. Missing and stray end tags are tolerated."""
+    """Collects the `title`, and `lines` and `blocks` in page order. Missing and stray end tags are tolerated."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.title = ""
         self.lines: list[Line] = []
         self.blocks = [Block("html", "", None, False, 0)]
         self._open = [_Open("", self.blocks[0], False, False)]
@@ -111,7 +115,9 @@ class LineParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         within = self._open[-1]
-        if not within.is_silent:
+        if within.tag == "title":
+            self.title = self.title or " ".join(data.split())
+        elif not within.is_silent:
             self._pieces.append(data)
             self._plain_chars += 0 if within.is_link else len(data.strip(" \t\r\n|·•»›>/,-"))
 
@@ -145,5 +151,5 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
         return True
     if not attributes or tag in HEADING_TAGS or tag in ("html", "body", "main"):
         return False
-    names = _MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    names = _HARMLESS_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
     return not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))

@@ -7,7 +7,7 @@ are moved to the edges of the elements that hold it, which keeps short headings
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Hashable
 
 import numpy as np
@@ -50,13 +50,19 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     parser.close()
     lines, blocks = parser.lines, parser.blocks
-    credit = _credited_chars(lines, blocks)
+    is_headline = _headlines(lines, parser.title)
+    credit = _credited_chars(lines, blocks, is_headline)
     if not credit.any():
         return ""
     # The root keeps one huge paragraph from lifting the threshold above all the others.
     smoothed = gaussian_smooth(np.sqrt(credit / np.maximum(1, [line.tags for line in lines])), sigma)
     dense = np.flatnonzero((smoothed >= content_threshold(smoothed[credit > 0])) & (credit > 0))
-    first, end = _article_span(lines, blocks, dense, credit)
+    headlines = np.flatnonzero(is_headline & (credit > 0))
+    holders = _holders(lines, blocks)
+    first, end = _span(_richest_region(holders, dense, credit, headlines), blocks, holders, credit)
+    for above in headlines[headlines < end][-1:]:
+        if 0 < first - above <= HEADLINE_REACH and credit[above:first].all():
+            first = above
     return "\n".join(lines[number].text for number in range(first, end) if credit[number])
 
 
@@ -72,9 +78,14 @@ def content_threshold(values: np.ndarray) -> float:
     return (totals / sizes)[np.argmax(totals**2 / sizes)] / 2
 
 
-def _credited_chars(lines: list[Line], blocks: list[Block]) -> np.ndarray:
+def _headlines(lines: list[Line], title: str) -> np.ndarray:
+    """Which lines are headings that make up most of the page's title or, if there are none, top-level headings."""
+    titled = [line.block.tag in HEADING_TAGS and 2 * len(line.text) > len(title) and line.text in title for line in lines]
+    return np.array(titled if any(titled) else [line.block.tag == "h1" for line in lines], bool)
+
+
+def _credited_chars(lines: list[Line], blocks: list[Block], is_headline: np.ndarray) -> np.ndarray:
     """The characters of each line that can be article text."""
-    is_headline = np.array([line.block.tag == "h1" for line in lines], bool)
     chars = np.array([len(line.text) for line in lines])
     plain = np.array([len(line.text) if line.block.tag in HEADING_TAGS else line.plain_chars for line in lines])
     credit = np.where(plain >= MIN_PLAIN_SHARE * chars, plain, 0)
@@ -94,30 +105,39 @@ def _credited_chars(lines: list[Line], blocks: list[Block]) -> np.ndarray:
     return credit
 
 
-def _article_span(lines: list[Line], blocks: list[Block], dense: np.ndarray, credit: np.ndarray) -> tuple[int, int]:
-    """The richest region of the `dense` lines, from the start of its first element to the end of its last."""
+def _holders(lines: list[Line], blocks: list[Block]) -> list[Block]:
+    """The outermost article element around each line, or else its nearest container."""
     article_of: dict[Block | None, Block | None] = {None: None}
     for block in blocks:
         article_of[block] = article_of[block.parent] or (block if block.tag == "article" else None)
-    holders = [article_of[line.block] or line.block.container for line in lines]
-    headlines = [number for number, line in enumerate(lines) if line.block.tag == "h1" and credit[number]]
+    return [article_of[line.block] or line.block.container for line in lines]
+
 
-    richness = Counter()
+def _richest_region(holders: list[Block], dense: np.ndarray, credit: np.ndarray, headlines: np.ndarray) -> Hashable:
+    """The region with the most text in `dense` lines. All but its largest part count half, as they may be a list."""
+    parts = defaultdict(Counter)
     for number in dense:
-        richness[_region(holders[number])] += credit[number]
-    if headlines and headlines[-1] < dense[-1]:
-        richness[_region(holders[dense[dense > headlines[-1]][0]])] *= HEADLINE_BONUS
-    richest = max(richness, key=richness.get)
+        parts[_region(holders[number])][holders[number]] += credit[number]
+    richness = {region: max(own.values()) + own.total() for region, own in parts.items()}
+    for headline in headlines[headlines < dense[-1]][-1:]:
+        opening = dense[dense > headline][0]
+        if holders[opening] is holders[headline] or np.count_nonzero(credit[headline:opening] == 0) <= 1:
+            richness[_region(holders[opening])] *= HEADLINE_BONUS
+    return max(richness, key=richness.get)
 
-    # Sections and tables are part of the text around them. Other boxes count only in the midst of the article.
-    members = {block for block in blocks if block.container is block and _region(block) == richest}
+
+def _span(region: Hashable, blocks: list[Block], holders: list[Block], credit: np.ndarray) -> tuple[int, int]:
+    """A region's first line and the one after its last.
+
+    Sections and tables are part of the text around them. Other boxes count only in the midst of the article.
+    """
+    members = {block for block in blocks if block.container is block and _region(block) == region}
     members |= {block.parent.container for block in members if block.tag == "section"}
     for block in blocks:
         if block.tag in ("section", "td") and not block.classes and block.parent.container in members:
             members.add(block)
-    first, last = np.flatnonzero(credit * [holder in members for holder in holders])[[0, -1]]
-    above = [number for number in headlines if number <= last]
-    return (above[-1] if above and 0 < first - above[-1] <= HEADLINE_REACH else first), last + 1
+    held = np.flatnonzero(credit * [holder in members for holder in holders])
+    return held[0], held[-1] + 1
 
 
 def _region(holder: Block) -> Hashable:

@@ -40,6 +40,10 @@ LAYOUTS = {
     "wrapped in a form": '<form><nav>{menu}</nav><div class="post has-comments">{h1}{body}</div></form>',
     "teasers": "<div>{h1}{body}</div><div><article><p>{blurb}</article><article><p>Short.</article></div>",
     "flat": "<body>{menu}<div>{blurb}</div>{h1}{body}<div>{blurb}</div>{menu}<div>Copyright</div></body>",
+    "headline named by the title": "<title>The headline - Site</title><div><h1>Site</h1></div><div>{blurb}</div>"
+    "<div><h2>The headline</h2>{body}</div><div>{talk}</div>",
+    "second-level headline": "<div><h1>Site</h1>{menu}</div><div>{blurb}{blurb}</div><div><h2>The headline</h2>{body}",
+    "headline in its own box": '<div class="entry-header">{h1}</div><div class="entry">{body}</div><div>{talk}</div>',
     "site name as headline": "<div><h1>Site</h1>{menu}</div><div>{blurb}</div><div>{h1}{body}</div>",
 }
 
