@@ -147,8 +147,8 @@ def _weigh_lots(batches: Iterator[pa.RecordBatch], drawn: np.ndarray) -> Iterato
     for batch in batches:
         vectors = to_matrix(batch["vector"])
         gaps = _squared_distances(vectors, drawn[_nearest(vectors, drawn)])
-        weighed = batch.filter(gaps > 0).set_column(2, "lot", pa.array(batch["lot"].to_numpy()[gaps > 0] / gaps[gaps > 0]))
-        yield weighed.sort_by("lot")[:CANDIDATES_PER_PASS]
+        lots = pa.array(batch["lot"].to_numpy()[gaps > 0] / gaps[gaps > 0])
+        yield batch.filter(gaps > 0).set_column(2, "lot", lots).sort_by("lot")[:CANDIDATES_PER_PASS]
 
 
 def _sum_clusters(

@@ -58,7 +58,8 @@ def _with_earlier_counts(values: DataFrame) -> DataFrame:
             "pooled_through": F.sum("pooled_at").over(Window.partitionBy(*keys).orderBy("minutes")),
         }
     ).withColumn("pooled_below", F.col("pooled_through") - F.col("pooled_at"))
-    sums = [F.sum(is_second * F.col(f"pooled_{part}")).alias(f"earlier_{part}") for part in ("rows", "through", "below")]
+    parts = ("rows", "through", "below")
+    sums = [F.sum(is_second * F.col(f"pooled_{part}")).alias(f"earlier_{part}") for part in parts]
     own = [*SAMPLE, "minutes", "below", "count", F.col("total").alias("file_rows")]
     return spans.join(pooled, [*keys, "minutes"]).groupBy(*own).agg(*sums)
 

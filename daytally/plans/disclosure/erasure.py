@@ -56,7 +56,8 @@ class ErasedCopies:
 
 
 def _ids(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, [tables[name].select(F.lit(name).alias("table_name"), "tucaseid") for name in TABLES])
+    ids = [tables[name].select(F.lit(name).alias("table_name"), "tucaseid") for name in TABLES]
+    return reduce(DataFrame.union, ids)
 
 
 def withdrawal_erasure(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

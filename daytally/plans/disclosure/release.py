@@ -45,7 +45,7 @@ def release_diaries(
     """Write the file to hand out to `<path>/released`, and the confidential link to it to `<path>/link`.
 
     Returns the link: `tucaseid`, `detail_level`, `lookalikes` and `release_id`, the last three null for respondents who
-    are withheld. Ids repeat for a `secret`. Without one it is derived from the confidential rows, so that the ids repeat
+    are withheld. Ids repeat for a `secret`. Without one it is derived from the confidential rows, and the ids repeat
     only as long as those stay the same.
     """
     codes = activity_columns(diaries.columns)

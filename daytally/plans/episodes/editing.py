@@ -67,7 +67,8 @@ def _owned_stretches(episodes: DataFrame) -> DataFrame:
     first, last = (F.array_position("cuts", F.col(minute)).cast("int") for minute in ("claim.start", "stop"))
     begins, ends = (F.slice("cuts", first + step, last - first) for step in (0, 1))
     stretches = F.inline(F.arrays_zip(begins.alias("begin"), ends.alias("end")))
-    claimed = hot.join(claims, days, also=F.col("day") <= F.col("first_day")).select("tucaseid", "day", "claim", stretches)
+    claimed = hot.join(claims, days, also=F.col("day") <= F.col("first_day"))
+    claimed = claimed.select("tucaseid", "day", "claim", stretches)
     return claimed.groupBy("tucaseid", "begin", "end", "day").agg(F.max("claim").alias("owner"))
 
 

@@ -1,6 +1,6 @@
 """Days as vectors of hours in each activity category: their types, main directions and nearest neighbours."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,7 +88,7 @@ def principal_components(diaries: DataFrame, count: int = COMPONENTS) -> DataFra
     return small_table(diaries.sparkSession, rows, schema)
 
 
-def most_similar(diaries: DataFrame, count: int = NEIGHBORS, slacks: tuple[float, float] = NEIGHBOR_SLACKS) -> DataFrame:
+def most_similar(diaries: DataFrame, count: int = NEIGHBORS, slacks: Sequence[float] = NEIGHBOR_SLACKS) -> DataFrame:
     """For every respondent, `count` others with the nearest day vectors. `slacks` of 1 give the exact ones."""
     return nearest_neighbors(day_vectors(diaries), count, *slacks).withColumnRenamed("id", "tucaseid")
 

@@ -84,7 +84,7 @@ def sequence_vectors(episodes: DataFrame) -> DataFrame:
 def _order_of_work() -> Column:
     """The three axes for the hours in `worked`, all zero on a free day.
 
-    The clock is read as a circle, on which the longest gap between worked hours is the time off and the next is a break.
+    On the circle of the clock, the longest gap between worked hours is the time off and the next is a break.
     """
     worked = F.col("worked")
     first, end = F.array_min(worked) + FIRST_HOUR, F.array_max(worked) + FIRST_HOUR + 1
@@ -111,7 +111,7 @@ def name_types(mean_vectors: np.ndarray) -> list[str]:
     days = [typical_states(mean) for mean in mean_vectors]
     kinds = ["split work" if mean[-1] > SPLIT_WEIGHT / 2 else name_day(day) for mean, day in zip(mean_vectors, days)]
     names = [f"{kind}, {_particulars(day)}" if kinds.count(kind) > 1 else kind for kind, day in zip(kinds, days)]
-    return [f"{name} ({names[:at].count(name) + 1})" if names.count(name) > 1 else name for at, name in enumerate(names)]
+    return [f"{name} ({names[:at].count(name) + 1})" if name in names[:at] else name for at, name in enumerate(names)]
 
 
 def _particulars(states: list[str]) -> str:

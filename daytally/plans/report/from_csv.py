@@ -49,7 +49,9 @@ def summarize_csv(
         read_header(spark, path, names, has_quotes)
     # Doubles can be added up straight from the text, without building the wide row.
     lines = read_lines(spark, path)
-    return summarize_lines(lines.withColumn("raw_line", without_quotes(F.col("raw_line"))) if has_quotes else lines, names)
+    if has_quotes:
+        lines = lines.withColumn("raw_line", without_quotes(F.col("raw_line")))
+    return summarize_lines(lines, names)
 
 
 def summarize_inferred(diaries: DataFrame, *keep: str) -> DataFrame:

@@ -32,7 +32,8 @@ class ReportEditions:
         """Summarize unrevised diaries, which must come first. Any that come later enter every stored edition."""
         entries, is_original = original_entries(diaries).withColumn(YEAR, F.lit(ORIGINAL)), F.col(YEAR) == ORIGINAL
         if self._entries.exists():
-            entries = entries.unionByName(self._entries.read().where(is_original).join(entries, "tucaseid", "left_anti"))
+            earlier = self._entries.read().where(is_original)
+            entries = entries.unionByName(earlier.join(entries, "tucaseid", "left_anti"))
         self._entries.replace_years(entries)
         self._totals.replace_years(total_up(self._entries.read().where(is_original), [YEAR, *GROUP]))
         if editions := set(self._entries.years()) - {ORIGINAL}:

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from daytally.functions.activities import LayoutError
-from daytally.functions.csv_text import FIELD_TYPES, field_text_sql, is_blank, quoted_fields, split_fields, to_number, type_rank
+from daytally.functions.csv_text import (
+    FIELD_TYPES,
+    field_text_sql,
+    is_blank,
+    quoted_fields,
+    split_fields,
+    to_number,
+    type_rank,
+)
 from daytally.functions.wide import constant_array, quoted
 from daytally.operators.rows import computed_once
 from daytally.sources.tables import spread
@@ -42,13 +50,15 @@ def read_header(spark: SparkSession, path: str, names: Sequence[str] = (), has_q
     files = lines.groupBy(F.col("_metadata.file_path")).agg(agrees)
     for wrong in files.where(~F.col("agrees")).orderBy("file_path").take(1):
         (own,) = lines.where(F.col("_metadata.file_path") == wrong.file_path).limit(1).select(header).first()
-        found, wanted = next(pair for pair in zip_longest(own, expected) if pair[0] != pair[1])
+        found, wanted = next(pair for pair in zip_longest(own, expected, fillvalue="nothing") if pair[0] != pair[1])
         other = "the schema" if names else "the first file"
-        raise LayoutError(f"{wrong.file_path}: the header has {found or 'nothing'} where {other} has {wanted or 'nothing'}")
+        raise LayoutError(f"{wrong.file_path}: the header has {found} where {other} has {wanted}")
     return expected
 
 
-def read_declared(spark: SparkSession, path: str, schema: StructType | None = None, has_quotes: bool = True) -> DataFrame:
+def read_declared(
+    spark: SparkSession, path: str, schema: StructType | None = None, has_quotes: bool = True
+) -> DataFrame:
     """The records under `schema`, by default the header's `diary_schema`. A field that doesn't fit its type is null.
 
     Raises `LayoutError` for a type other than int, bigint, double and string.
@@ -72,7 +82,8 @@ def read_inferred(spark: SparkSession, path: str, has_quotes: bool = True) -> Da
     # At most one row per column.
     ranks = dict(values.where(F.col("place") < len(names)).groupBy("place").agg(F.max(type_rank(value))).collect())
     types = [_SPARK_TYPES[FIELD_TYPES[ranks.get(place, 0)]] for place in range(len(names))]
-    return _typed(records.withColumn("numbers", F.col("fields")), StructType([*map(StructField, names, types)]), has_quotes)
+    schema = StructType(list(map(StructField, names, types)))
+    return _typed(records.withColumn("numbers", F.col("fields")), schema, has_quotes)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +108,8 @@ def _texts(fields: Column, has_quotes: bool) -> Column:
 def _records(spark: SparkSession, path: str, names: Sequence[str], has_quotes: bool) -> DataFrame:
     """The `fields` of every line that is neither blank nor a header."""
     line = F.col("raw_line")
-    split = read_lines(spark, path).where(~is_blank(line)).select(computed_once(_fields(line, has_quotes).alias("fields")))
+    lines = read_lines(spark, path).where(~is_blank(line))
+    split = lines.select(computed_once(_fields(line, has_quotes).alias("fields")))
     return split.where(_texts(F.slice("fields", 1, 2), has_quotes) != constant_array(names[:2], "string"))
 
 
@@ -109,4 +121,4 @@ def _typed(records: DataFrame, schema: StructType, has_quotes: bool) -> DataFram
             return f"nullif({field_text_sql(f'get(fields, {place})', has_quotes)}, '')"
         return f"try_cast(get(numbers, {place}) AS {column.dataType.simpleString()})"
 
-    return records.selectExpr([f"{value(place, column)} AS {quoted(column.name)}" for place, column in enumerate(schema)])
+    return records.selectExpr([f"{value(at, column)} AS {quoted(column.name)}" for at, column in enumerate(schema)])

@@ -59,7 +59,8 @@ class StoredTable:
     def superseded_paths(self) -> list[str]:
         """The folders of earlier versions and of stopped writes."""
         folders = {f"data/{name}" for name in self._folder.names("data/*")}
-        return self._paths(sorted(folders.difference(self.version().folders)))
+        live = self.version().folders
+        return self._paths(sorted(folders.difference(live, map(dirname, live))))
 
     def read(self) -> DataFrame:
         return self._read(self.version())

@@ -101,7 +101,8 @@ def test_report_over_files(spark, tmp_path, capsys, caplog, infer_schema, odd_li
 @pytest.mark.parametrize("infer_schema", [False, True])
 def test_quotes_are_honored_by_default(spark, tmp_path, infer_schema):
     quoted_header = ",".join(f'"{name}"' for name in HEADER.split(","))
-    path = write_files(tmp_path, [HEADER, '"one, two","1",1,30, "600" ,"1,5",780,0'], [quoted_header, '2,1,1,30,"",60,0,"'])
+    files = [HEADER, '"one, two","1",1,30, "600" ,"1,5",780,0'], [quoted_header, '2,1,1,30,"",60,0,"']
+    path = write_files(tmp_path, *files)
 
     assert rows_of(summarize_csv(spark, path, infer_schema=infer_schema)) == [
         ("working", "male", "active", None, 1.0, 0.0),
@@ -126,8 +127,8 @@ def test_every_comma_separates_in_an_unquoted_delivery(spark, tmp_path):
 
 @pytest.mark.parametrize("infer_schema", [False, True])
 def test_both_modes_take_the_same_fields_for_numbers(spark, tmp_path, infer_schema):
-    path = write_files(tmp_path, [HEADER, "1,1,1,30,600,60,780,0"], [HEADER, "2,1,1,30,NaN,120.,.5,0", "3,1d,1,30,0,0,0,0"])
-    report = run_csv_report(spark, path, infer_schema=infer_schema)
+    files = [HEADER, "1,1,1,30,600,60,780,0"], [HEADER, "2,1,1,30,NaN,120.,.5,0", "3,1d,1,30,0,0,0,0"]
+    report = run_csv_report(spark, write_files(tmp_path, *files), infer_schema=infer_schema)
     assert rows_of(report) == [("working", "male", "active", 10.0, 1.0, 13.0)]
 
 
@@ -143,7 +144,8 @@ def test_a_file_with_another_header_is_refused_by_name(spark, tmp_path, options,
 
 def test_declared_types_are_honored_or_refused(spark, tmp_path):
     def declared(sleep_type: str) -> StructType:
-        return StructType.fromDDL(f"{HEADER},".replace(",", " double,")[:-1].replace("t010101 double", f"t010101 {sleep_type}"))
+        types = dict.fromkeys(HEADER.split(","), "double") | {"t010101": sleep_type}
+        return StructType.fromDDL(", ".join(map(" ".join, types.items())))
 
     path = write_files(tmp_path, [HEADER, "1,1,1,30,600,0,0,0"], [HEADER, "2,1,1,30,7.5,7.5,0,0"])
     assert rows_of(summarize_csv(spark, path, declared("int")), "primary_needs", "work") == [(None, 0.125), (10.0, 0.0)]

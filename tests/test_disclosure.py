@@ -49,7 +49,8 @@ def test_the_release_equals_blanking_level_by_level(spark, request, tmp_path, ta
         expected |= {who: (level, counts[profile]) for who, profile in profiles.items() if counts[profile] >= 5}
 
     link = release_diaries(read_table(spark, data_dir, "diaries"), str(tmp_path / "out")).collect()
-    released = {row.pop("release_id"): row for row in spark.read.parquet(f"{tmp_path}/out/released").toArrow().to_pylist()}
+    written = spark.read.parquet(f"{tmp_path}/out/released").toArrow().to_pylist()
+    released = {row.pop("release_id"): row for row in written}
 
     assert sorted(row[:3] for row in link) == sorted((who, *place) for who, place in expected.items())
     for row in filter(lambda row: row.detail_level is not None, link):
@@ -91,7 +92,8 @@ def test_erasure_after_a_stop_and_after_a_later_withdrawal(spark, tmp_path):
         withdrawal_erasure(spark, data_dir, store)
     assert_matches_sql(withdrawal_erasure(spark, data_dir, store), data_dir, WITHDRAWAL_ERASURE_SQL)
     assert stored_ids() == {2, 3}
-    assert rows_of(ErasedCopies(spark, store).record.read()) == [("diaries", 1, 2), ("diary_revisions", 1, 2), ("episodes", 1, 1)]
+    record = ErasedCopies(spark, store).record.read()
+    assert rows_of(record) == [("diaries", 1, 2), ("diary_revisions", 1, 2), ("episodes", 1, 1)]
 
     write_tables({"diary_revisions": [revision(5, 3, {"tucaseid": 3}, True)]}, tmp_path / "data")
     with pytest.raises(DisclosureError, match="delete these") as refusal:

@@ -243,7 +243,8 @@ def test_every_respondent_with_a_timed_episode_gets_a_type(spark, odd_dir, tight
 
 
 def test_real_days_yield_a_split_type_and_distinct_names(spark, large_dir):
-    names = [name for _, name in rows_of(day_sequence_typology(spark, large_dir).select("type_no", "type_name").distinct())]
+    types = day_sequence_typology(spark, large_dir).select("type_no", "type_name").distinct()
+    names = [name for _, name in rows_of(types)]
 
     assert len(set(names)) == len(names) == 10
     assert any(name.startswith("split work") for name in names)

@@ -52,7 +52,8 @@ def test_bedtimes_are_averaged_around_midnight(spark):
 
 
 def test_leisure_spells_join_neighboring_pastimes(spark):
-    told = episodes(spark, (1, TELEVISION, 8, 9), (1, SPORT, 9, 11), (1, WORK, 11, 12), (1, SPORT, 12, 13), (2, SPORT, 6, 8))
+    first = [(1, TELEVISION, 8, 9), (1, SPORT, 9, 11), (1, WORK, 11, 12), (1, SPORT, 12, 13)]
+    told = episodes(spark, *first, (2, SPORT, 6, 8))
     spells = leisure_spells(told, frame(spark, "diaries", [diary(1), diary(2), diary(3)]))
 
     assert rows_of(spells) == [("working", "male", True, 2, 1.5, 120.0, 150.0)]
@@ -70,8 +71,9 @@ def test_work_is_shared_out_by_place(spark):
 def test_signs_of_careless_recall(spark):
     careful = [(1, SLEEP, 4, 7.25), (1, MEAL, 7.25, 8), (1, WORK, 8, 16), (1, None, 16, 16.25), (1, SPORT, 16.25, 17)]
     careless = [(2, SLEEPLESS, 4, 8), (2, WORK, 8, 20), (2, "x", 20, 28)]
+    indicators = recall_indicators(episodes(spark, *careful, *careless))
 
-    assert rows_of(recall_indicators(episodes(spark, *careful, *careless))) == [(2021, 2, 4.0, 0.5, 0.5, 0.5, 0.25, 0.5)]
+    assert rows_of(indicators) == [(2021, 2, 4.0, 0.5, 0.5, 0.5, 0.25, 0.5)]
 
 
 def test_an_edited_day_settles_overlaps_and_closes_short_gaps(spark, tmp_path):
