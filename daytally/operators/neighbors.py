@@ -1,12 +1,12 @@
 """The nearest neighbours of every point, with a guaranteed bound on the error.
 
-Spark cuts the space into cells of bounded size, recutting crowded cells until none is left. A point first searches its
-own cell, and then visits every other cell whose bounding box could hold something clearly nearer than what it has.
-Nothing limits the number of cells visited, so the bound holds for every point. The result depends on the points alone,
-not on the cluster or the partitioning.
+Spark cuts the space along its principal axes into cells of bounded size, recutting crowded cells until none is left. A
+point first searches its own cell, and then visits every other cell whose bounding box could hold something clearly
+nearer than what it has. Nothing limits the number of cells visited, so the bound holds for every point. The result
+depends on the points alone, not on the cluster or the partitioning.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.draws import uniform
 from daytally.operators.matrices import to_matrix
+from daytally.operators.moments import moments_of
 from daytally.operators.skew import Lookup, lookup_join
 from daytally.operators.space_cuts import fit_cuts, home_leaves, leaves_in_reach, squared_gaps
 from daytally.sources.scratch import materialize
@@ -47,7 +48,7 @@ def nearest_neighbors(
     numbered = points.withColumn("twin_no", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
     searched = materialize(numbered.where(F.col("twin_no") <= wanted))
 
-    found = _search_all(searched.drop("twin_no"), wanted, slack, border_slack or slack, cell_rows)
+    found = _search_all(_on_principal_axes(searched.drop("twin_no")), wanted, slack, border_slack or slack, cell_rows)
     found = found.union(_twins(points, searched, wanted))
     pairs = found.select("id", F.inline(F.arrays_zip("neighbor_ids", "distances")).alias("neighbor_id", "distance"))
     rank_no = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id")).alias("rank_no")
@@ -55,6 +56,23 @@ def nearest_neighbors(
     return others.select("id", rank_no, "neighbor_id", "distance").where(F.col("rank_no") <= count)
 
 
+def _on_principal_axes(points: DataFrame) -> DataFrame:
+    """The points turned so that cuts follow the directions in which they spread. Distances stay as they are."""
+    if (first := points.first()) is None:
+        return points
+    coordinates = points.selectExpr([f"vector[{axis}] AS x{axis}" for axis in range(len(first.vector))])
+    # In single precision, the order in which the tasks' sums were added makes no difference.
+    scatter = moments_of(coordinates, coordinates.columns).scatter.astype(np.float32)
+    axes = np.linalg.eigh(scatter.astype(float)).eigenvectors
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turned = np.einsum("ij,jk->ik", to_matrix(batch["vector"]), axes)
+            yield pa.record_batch({"id": batch["id"], "vector": list(turned)})
+
+    return materialize(points.mapInArrow(turn, "id bigint, vector array<double>"))
+
+
 def _twins(points: DataFrame, searched: DataFrame, wanted: int) -> DataFrame:
     """The neighbours of the points that were left out of the search: their equals, at distance 0."""
     crowded = searched.join(searched.where(F.col("twin_no") == wanted).select("vector"), "vector", "left_semi")

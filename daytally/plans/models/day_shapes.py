@@ -19,7 +19,7 @@ COMPONENTS = 3
 NEIGHBORS = 5
 # The fifth listed neighbour is at most the first of these times as far away as the true fifth nearest for nearly
 # everyone, and at most the second for everyone.
-NEIGHBOR_SLACKS = (1.2, 3.0)
+NEIGHBOR_SLACKS = (1.2, 4.0)
 
 
 def category_columns(names: Iterable[str]) -> dict[str, list[str]]:
