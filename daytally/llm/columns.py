@@ -17,6 +17,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def decodable(name: str) -> Column:
+    """`or_empty` for Python code, which would fail on bytes that aren't UTF-8. Those become U+FFFD."""
+    return F.make_valid_utf8(or_empty(name))
+
+
 def has_word(text: Column) -> Column:
     """Whether a text holds anything but ASCII white space."""
     return text.rlike(r"\S")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.columns import or_empty, with_fields
+from daytally.llm.columns import decodable, with_fields
 from daytally.llm.html_lines import HEADING_TAGS, Block, Line, LineParser
 
 # A line with less than this share of its characters outside links is a menu entry.
@@ -41,7 +41,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0, html: str = "html")
     def article(sources: pa.Array) -> pa.Array:
         return pa.array([main_text(source.as_py(), sigma) for source in sources], pa.string())
 
-    extracted = with_fields(pages, F.struct(article(or_empty(html)).alias("text")))
+    extracted = with_fields(pages, F.struct(article(decodable(html)).alias("text")))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -80,7 +80,8 @@ def content_threshold(values: np.ndarray) -> float:
 
 def _headlines(lines: list[Line], title: str) -> np.ndarray:
     """Which lines are headings that make up most of the page's title or, if there are none, top-level headings."""
-    titled = [line.block.tag in HEADING_TAGS and 2 * len(line.text) > len(title) and line.text in title for line in lines]
+    headings = [line.text if line.block.tag in HEADING_TAGS else "" for line in lines]
+    titled = [2 * len(heading) > len(title) and heading in title for heading in headings]
     return np.array(titled if any(titled) else [line.block.tag == "h1" for line in lines], bool)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.batches import Words, byte_slices
-from daytally.llm.columns import or_empty, with_fields
+from daytally.llm.columns import decodable, with_fields
 from daytally.llm.text_structure import STATISTICS, structure_statistics
 from daytally.llm.training import MAX_TRAINING_BYTES, MAX_TRAINING_ROWS, Adam, Sample, labelled_sample, sigmoid
 from daytally.operators.matrices import flat_values, owning_rows
@@ -130,7 +130,7 @@ def train_quality(
     Every value of each `metadata` column is a feature, null too. Null ids and labels are ignored. A repeated id counts
     once, with its highest label. Without any label the model scores every text about 0.5.
     """
-    inputs = documents.select(F.col(doc_id).alias("id"), or_empty(text).alias("text"), _tags(metadata).alias("tags"))
+    inputs = documents.select(F.col(doc_id).alias("id"), decodable(text).alias("text"), _tags(metadata).alias("tags"))
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     return QualityModel.fit(labelled_sample(inputs, known, max_rows, max_bytes), metadata)
 
@@ -150,7 +150,7 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text")
             scores[rows] = model.probabilities(Features.of(part, tags[rows]))
         return pa.array(scores)
 
-    return with_fields(documents, F.struct(quality(or_empty(text), _tags(model.metadata)).alias("score")))
+    return with_fields(documents, F.struct(quality(decodable(text), _tags(model.metadata)).alias("score")))
 
 
 def _tags(metadata: Sequence[str]) -> Column:

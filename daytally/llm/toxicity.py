@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.batches import Words, byte_slices, code_points, flat_bytes
-from daytally.llm.columns import or_empty, with_fields
+from daytally.llm.columns import decodable, with_fields
 from daytally.llm.training import MAX_TRAINING_BYTES, MAX_TRAINING_ROWS, Adam, Sample, labelled_sample, sigmoid
 
 NGRAM_LENGTHS = (3, 4, 5, 6)
@@ -32,7 +32,7 @@ SHRINKAGE = 0.05
 # Each step hides up to this share of the n-grams, as misspellings do, so that the others learn to suffice.
 MAX_DROPOUT = 0.6
 # An embedding stays zero unless its n-gram's use differs this clearly between the classes, or is among the clearest.
-MIN_EVIDENCE = 12
+MIN_EVIDENCE = 20
 MIN_TRAINED_BUCKETS = 400
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -49,7 +49,7 @@ class SubwordBags:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "SubwordBags":
-        words = Words.of(texts)
+        words = _without_echoes(Words.of(texts))
         bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary.cast(pa.string())), string.punctuation)
         marked = pc.binary_join_element_wise("<", bare, ">", "")
         points = code_points(flat_bytes(marked)[0].tobytes().decode())
@@ -121,6 +121,15 @@ class ToxicityModel:
         return sigmoid(bags.mean(by_bucket) + self.bias[1] - self.bias[0])
 
 
+def _without_echoes(words: Words) -> Words:
+    """A word counts once for each word that it follows in its text, so mindless repetition can't inflate an n-gram."""
+    size = len(words.vocabulary) + 1
+    follows = np.where(np.diff(words.text, prepend=-1) == 0, np.roll(words.entry, 1), size - 1)
+    _, firsts = np.unique((words.text * size + words.entry) * size + follows, return_index=True)
+    firsts.sort()
+    return words._replace(entry=words.entry[firsts], text=words.text[firsts])
+
+
 def _evidence(batches: list[tuple[SubwordBags, np.ndarray, np.ndarray]]) -> np.ndarray:
     """The G statistic of each bucket being more common in one class, counting each word once per text."""
     counts = np.full((2, 2**BUCKET_BITS), 1e-9)
@@ -147,7 +156,7 @@ def train_toxicity(
     Null ids and labels are ignored. A repeated id counts once, as toxic if any of its labels says so. Without any
     label the model scores every text 0.5.
     """
-    inputs = documents.select(F.col(doc_id).alias("id"), or_empty(text).alias("text"))
+    inputs = documents.select(F.col(doc_id).alias("id"), decodable(text).alias("text"))
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     return ToxicityModel.fit(labelled_sample(inputs, known, max_rows, max_bytes))
 
@@ -163,4 +172,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([model.probabilities(SubwordBags.of(part)) for part in byte_slices(texts)]))
 
-    return with_fields(documents, F.struct(toxicity(or_empty(text)).alias("score")))
+    return with_fields(documents, F.struct(toxicity(decodable(text)).alias("score")))

@@ -44,6 +44,7 @@ def labelled_sample(inputs: DataFrame, labels: DataFrame, max_rows: int, max_byt
 
     `inputs` has `id`, a non-null `text` and whatever else the model reads; `labels` has `id` and `label`. Null ids and
     labels other than 0 and 1 are ignored. An id counts once, with its highest label and its first inputs in order.
+    A text that would take over a quarter of `max_bytes` is passed over.
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
     known = staged(known.join(inputs, "id", "semi").withColumn("draw", uniform("training", "id")), "labelled")
@@ -57,7 +58,8 @@ def labelled_sample(inputs: DataFrame, labels: DataFrame, max_rows: int, max_byt
 
     chosen = F.broadcast(reduce(DataFrame.union, map(of_class, (0, 1))))
     model_inputs = F.min(F.struct(*inputs.drop("id").columns)).alias("inputs")
-    sample = staged(inputs.join(chosen, "id").groupBy("id", "label", "turn").agg(model_inputs), "training-sample")
+    fitting = inputs.where(4 * F.octet_length("text").cast("long") <= max_bytes)
+    sample = staged(fitting.join(chosen, "id").groupBy("id", "label", "turn").agg(model_inputs), "training-sample")
 
     sizes = np.array(sorted(sample.select("turn", F.octet_length("inputs.text")).collect())).reshape(-1, 2)
     last_turn = sizes[np.cumsum(sizes[:, 1]) <= max_bytes, 0].max(initial=0)

@@ -37,6 +37,11 @@ def test_unseen_misspellings_are_caught(insult_model):
     assert clean < 0.1 and min(misspelled) > 0.5
 
 
+def test_repeating_a_line_does_not_change_its_bag(insult_model):
+    twice, often = insult_model.probabilities(SubwordBags.of(pa.array(["a grumble\n" * 2, "a grumble\n" * 500])))
+    assert twice == often
+
+
 def test_toxicity_is_the_softmax_of_the_mean_embedding(insult_model):
     bags = SubwordBags.of(pa.array(["", "?!", "é grumble", prose(random.Random(3))]))
     hidden = np.column_stack([bags.mean(dimension) for dimension in insult_model.embeddings.T])
@@ -76,6 +81,7 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_dir, tm
 
 def test_the_sample_keeps_its_bounds_and_the_class_shares(spark):
     inputs = small_table(spark, [(number, "x" * 10) for number in range(1000)], "id bigint, text string")
+    inputs = inputs.union(small_table(spark, [(0, "a" * 20_000)], "id bigint, text string"))
     labels = small_table(spark, [(number, int(number < 20)) for number in range(1200)], "id bigint, label int")
     sample = labelled_sample(inputs, labels, max_rows=100, max_bytes=10_000)
 
@@ -87,7 +93,8 @@ def test_the_sample_keeps_its_bounds_and_the_class_shares(spark):
 @pytest.mark.parametrize("label", CLASSIFIERS)
 def test_odd_rows(spark, label):
     train, score = CLASSIFIERS[label]
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "same text"), (4, "same text"), (None, "same text"), (5, "😀 " * 500_000)]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "same text"), (4, "same text"), (None, "same text")]
+    rows.append((5, "😀 " * 500_000))
     documents = with_clashing_columns(texts_table(spark, rows))
     labels = [(1, 0), (2, None), (None, 1), (4, 0), (4, 1), (5, 0), (99, 1)]
     model = train(documents, with_clashing_columns(small_table(spark, labels, f"doc_id bigint, {label} int")))
@@ -97,6 +104,7 @@ def test_odd_rows(spark, label):
     assert scored.count() == len(rows) and all(0 <= row.score <= 1 for row in scores.values())
     assert scores[1].score == scores[2].score < scores[4].score == scores[None].score
     assert score(documents.limit(0), model).collect() == []
+    assert 0 < score(spark.sql("SELECT string(x'61ff62') AS text"), model).first().score < 1
 
 
 @pytest.mark.parametrize("label", CLASSIFIERS)
