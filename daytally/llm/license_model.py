@@ -109,9 +109,9 @@ def train_license_model(
     model = LicenseModel(families, vocabulary, templates, weights, classifier.interceptVector.toArray().tolist())
 
     raw = let(vector_to_array(F.col("rawPrediction")), unknown_log_odds)
-    judged = classifier.transform(table(held_out))
-    judged = judged.select(array_to_vector(F.array(raw)).alias("features"), (F.col("label") == 0).cast("int").alias("y"))
-    platt = LogisticRegression(labelCol="y", regParam=1e-3, maxIter=10).fit(judged)
+    is_unknown = (F.col("label") == 0).cast("int").alias("label")
+    judged = classifier.transform(table(held_out)).select(array_to_vector(F.array(raw)).alias("features"), is_unknown)
+    platt = LogisticRegression(regParam=1e-3, maxIter=10).fit(judged)
     return replace(model, slope=float(platt.coefficients[0]), offset=platt.intercept)
 
 

@@ -64,7 +64,7 @@ class ProjectionForest:
         return rows[best], distances[best]
 
     def leaves_for_recall(self, recall: float, k: int, probes: int) -> int:
-        """How many leaves a search must open to reach `recall`, measured against brute force for `probes` own vectors."""
+        """How many leaves a search must open to reach `recall`, measured by brute force for `probes` own vectors."""
         count, needed = len(self.vectors), []
         for row in np.unique(np.linspace(0, count - 1, probes).astype(int)):
             missing = set(self.rerank(self.vectors[row], np.delete(np.arange(count), row), k)[0].tolist())

@@ -112,7 +112,7 @@ def _into_shards(entries: DataFrame) -> DataFrame:
 
 
 def _bounded_shards(entries: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
-    """Split shards until none is over `shard_size`, by dealing the bits that vary in it into `max_distance` + 1 sets."""
+    """Split shards until none is over `shard_size`, dealing the bits that vary in each into `max_distance` + 1 sets."""
 
     def mask(part: int) -> Column:
         dealt = F.filter("varying", lambda _, turn: turn % (max_distance + 1) == part)

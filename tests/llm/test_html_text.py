@@ -69,7 +69,8 @@ def test_smoothing_and_clustering():
 
 def test_text_within_blocks():
     page = (
-        '<title>Not this</title><style>p{}</style><script>var s="</p>no"</script><p> Fish &amp;\n\t chips&#33; <!-- x -->'
+        '<title>Not this</title><style>p{}</style><script>var s="</p>no"</script>'
+        '<p> Fish &amp;\n\t chips&#33; <!-- x -->'
         'Un<b>broken</b> <a href="/">link</a> &lt;b&gt; &eacute;😀<span hidden>secret</span><p>Next<br>line'
     )
     assert main_text(page) == "Fish & chips! Unbroken link <b> é😀\nNext\nline"

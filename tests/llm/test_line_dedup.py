@@ -43,7 +43,8 @@ def test_the_result_equals_comparing_all_pairs(spark, tight_limits):
     originals = ["".join(draws.choices("ab é", k=length)) for length in [*range(70), 143, 144, 145, 255, 256]]
     lines = [edited(draws, line, draws.randint(0, 2)) for line in originals for _ in range(6)]
     # One line with a flood of copies, and one with a flood of single edits.
-    lines += ["the same line in every document"] * 150 + [f"a counter that reads {chr(300 + n)} now" for n in range(150)]
+    lines += ["the same line in every document"] * 150
+    lines += [f"a counter that reads {chr(300 + n)} now" for n in range(150)]
     lines += ["two letters are swapped here", "two letters are swappde here"]
     draws.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]

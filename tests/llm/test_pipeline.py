@@ -24,13 +24,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
         first.upper(),
     ]
     rows = [(number, text, "en", "books", len(text)) for number, text in enumerate(texts)]
-    rows += [(number, prose(draws), None, "web" if number < 180 else f"blog{number % 3}", 0) for number in range(100, 192)]
+    sources = ["web"] * 80 + ["blog0", "blog1", "blog2"] * 4
+    rows += [(number, prose(draws), None, source, 0) for number, source in enumerate(sources, 100)]
     small_table(spark, rows, DOCUMENT_SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     results = by_id(corpus_pipeline.run(spark, str(tmp_path)))
 
     assert {number: row.text for number, row in results.items() if number < 100} == {0: first, 2: second, 3: third}
     # Of the 20 blocks of "web", a period takes 10. Three more follow before a source that has run out is due.
-    assert Counter(row.source for row in results.values()) == {"books": 3, "web": 52, "blog0": 4, "blog1": 4, "blog2": 4}
+    taken = Counter(row.source for row in results.values())
+    assert taken == {"books": 3, "web": 52, "blog0": 4, "blog1": 4, "blog2": 4}
     assert all(row.round_trip and row.n_tokens > 0 and row.n_chars == len(row.text) for row in results.values())
 
 
@@ -52,8 +54,9 @@ def test_the_mixing_stage_interleaves_its_rows(spark):
 def test_odd_rows_and_empty_tables(spark, stage, staying):
     draws = random.Random(2)
     twice = (3, prose(draws), "en", "web", None)
-    rows = [(1, None, None, None, None), (2, "", "en", "web", 0), twice, twice, (4, sentence(draws, 30_000), None, None, 1)]
-    docs = with_clashing_columns(small_table(spark, [*rows, (None, prose(draws), "en", "web", 5)], DOCUMENT_SCHEMA))
+    rows = [(1, None, None, None, None), (2, "", "en", "web", 0), twice, twice]
+    rows += [(4, sentence(draws, 30_000), None, None, 1), (None, prose(draws), "en", "web", 5)]
+    docs = with_clashing_columns(small_table(spark, rows, DOCUMENT_SCHEMA))
     result = STAGES[stage](spark, docs, "")
 
     assert Counter(row.doc_id for row in result.collect()) == Counter(staying)

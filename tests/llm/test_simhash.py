@@ -63,7 +63,8 @@ def test_components_of_a_long_chain_that_no_task_holds_whole(spark):
 def test_odd_rows(spark, tight_limits):
     long = sentence(random.Random(3), 70_000)
     texts = [None, "", " \t\n", "One", "one\x0b", "É\xa0x", "é\xa0x", "a b c d", "A  B\nC D", long, long + " more"]
-    rows = [*enumerate(texts), (7, "a b c d"), (None, "one"), (None, "only me")] + [(n, "flood") for n in range(20, 120)]
+    rows = [*enumerate(texts), (7, "a b c d"), (None, "one"), (None, "only me")]
+    rows += [(n, "flood") for n in range(20, 120)]
     groups = simhash_groups(with_clashing_columns(texts_table(spark, rows)))
     results, found = groups.collect(), by_id(groups)
 
