@@ -1,16 +1,18 @@
 """Arrow batches, cut so that the numpy routines inside tasks work in bounded memory."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from daytally.operators.matrices import owning_rows
 
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 
 
 def byte_slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -21,6 +23,29 @@ def byte_slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa
     return (values[begin:end] for begin, end in pairwise([0, *cuts, len(values)]))
 
 
+def with_streamed_columns(
+    rows: DataFrame, source: str, added: str, compute: Callable[[pa.Array], Sequence[pa.Array]]
+) -> DataFrame:
+    """`rows` with the columns of the schema `added`, which replace any of the same names.
+
+    `compute` makes them from the bytes of the column `source`, null being empty. Each of the `byte_slices` is sent on
+    as soon as it is done, so large results never pile up in the worker, as those of a UDF do.
+    """
+    new_fields, place = StructType.fromDDL(added), rows.columns.index(source)
+    numbered = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
+    schema = StructType([*numbered.schema, *new_fields])
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch[place].cast(pa.large_binary()).fill_null(b"")):
+                yield pa.record_batch([*batch[: len(part)].columns, *compute(part)], schema.names)
+                batch = batch[len(part) :]
+
+    staying = {f"_{number}": name for number, name in enumerate(rows.columns) if name.lower() not in new_fields.names}
+    computed = numbered.mapInArrow(stream, schema).select(*staying, *new_fields.names)
+    return computed.toDF(*staying.values(), *new_fields.names)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of null-free strings or binaries end to end, and the offsets that separate them."""
     values = values.cast(pa.large_binary())

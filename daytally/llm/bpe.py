@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daytally.llm.batches import binaries, byte_slices, flat_bytes
+from daytally.llm.batches import binaries, flat_bytes, with_streamed_columns
 from daytally.llm.bpe_merges import Merges
 from daytally.llm.bpe_pieces import character_kinds, piece_offsets
-from daytally.llm.columns import or_empty, with_fields
 
 TOKEN_ID = np.dtype("<u4")
 # The bytes that vocabulary files write as themselves. The others are written as U+0100 and on, in order.
@@ -52,7 +51,7 @@ class Vocabulary:
         entry[np.searchsorted(cuts, begins)] = len(pieces.dictionary) + np.arange(len(special_ids))
 
         packed, packed_offsets = flat_bytes(entries.take(entry))
-        return binaries(packed, packed_offsets[np.searchsorted(cuts, text_offsets)])
+        return binaries(packed, packed_offsets[np.searchsorted(cuts, text_offsets)]).cast(pa.binary())
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The text of each of the null-free `packed` id sequences."""
@@ -104,13 +103,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     empty texts have no tokens. Each row is encoded alone, however long, repeated or null its other columns are. Input
     columns named like an added one are replaced, and an empty table gives an empty table.
     """
-
-    @F.arrow_udf("binary")
-    def bpe_encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([vocabulary.encode(part).cast(pa.binary()) for part in byte_slices(texts)])
-
-    encoded = with_fields(documents, F.struct(bpe_encode(or_empty(text)).alias("token_ids")))
-    return encoded.withColumn("n_tokens", (F.length("token_ids") / TOKEN_ID.itemsize).cast("long"))
+    return _counted(with_streamed_columns(documents, text, "token_ids binary", lambda part: [vocabulary.encode(part)]))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -119,12 +112,21 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, token_ids: str = "
     Special tokens are spelled out, unknown ids are skipped, and bytes that aren't UTF-8 become U+FFFD. Null ids give
     the empty text. Each row is decoded alone, and an empty table gives an empty table.
     """
+    return with_streamed_columns(encoded, token_ids, "decoded string", lambda part: [vocabulary.decode(part)])
+
 
-    @F.arrow_udf("string")
-    def bpe_decode(packed: pa.Array) -> pa.Array:
-        return pa.concat_arrays([vocabulary.decode(part) for part in byte_slices(packed)])
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`decode_tokens` of `encode_texts`, in one Python worker per task instead of two."""
 
-    return with_fields(encoded, F.struct(bpe_decode(F.coalesce(token_ids, F.lit(b""))).alias("decoded")))
+    def both(texts: pa.Array) -> list[pa.Array]:
+        packed = vocabulary.encode(texts)
+        return [packed, vocabulary.decode(packed)]
+
+    return _counted(with_streamed_columns(documents, text, "token_ids binary, decoded string", both))
+
+
+def _counted(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.length("token_ids") / TOKEN_ID.itemsize).cast("long"))
 
 
 def _is_plain_byte_bpe(file: dict) -> bool:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from daytally.llm.bpe import encode_and_decode, load_vocabulary
 from daytally.llm.columns import or_empty
 from daytally.llm.html_text import extract_main_text
 from daytally.llm.license_model import train_license_model
@@ -66,8 +66,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
-    vocabulary = load_vocabulary()
-    decoded = decode_tokens(encode_texts(read_corpus_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = encode_and_decode(read_corpus_table(spark, data_dir, "documents"), load_vocabulary())
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
