@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daytally.llm.bpe import decode_tokens, encode_texts, load_vocabulary
+from daytally.llm.bpe import encode_and_decode, load_vocabulary
 from daytally.llm.columns import has_word, or_empty
 from daytally.llm.line_dedup import dedup_lines
 from daytally.llm.mixing import damped_weights, mix_sources
@@ -69,8 +69,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty and has no tokens. Every row stays, repeated or not.
     """
-    vocabulary = load_vocabulary()
-    decoded = decode_tokens(encode_texts(docs.select(*DOCUMENT_COLUMNS), vocabulary), vocabulary)
+    decoded = encode_and_decode(docs.select(*DOCUMENT_COLUMNS), load_vocabulary())
     return decoded.withColumn("round_trip", F.col("decoded") == or_empty("text")).drop("decoded")
 
 
