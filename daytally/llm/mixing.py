@@ -13,14 +13,16 @@ import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daytally.functions.wide import constant_array
 from daytally.llm.tables import staged
 from daytally.sources.tables import small_table
 
-# The finest step of a weight is one part in this many. It also bounds the two tables that are broadcast.
+# The finest step of a weight is one part in this many. It also bounds the schedule and the list of sources.
 MAX_PERIOD = 100_000
 # A source is ranked in 2 ** 12 slices of its shuffled order.
 _SLICE_BITS = 12
@@ -40,7 +42,8 @@ def mix_sources(
 
     `weights` need not add up to one. They are met exactly if their ratios fit a period of `MAX_PERIOD` slots, and
     rounded to that otherwise. A block has `block_size` documents, but a source's last may have fewer. The mixture
-    ends at the first slot whose source has run out, so no document is used twice.
+    ends at the first slot whose source has run out, so no document is used twice. A source with less than one slot
+    per period gets one all the same, and leaves it empty once it has run out.
 
     Returns `doc_id`, `source`, the source's `weight` as a share, the document's `block` in its source, that block's
     `release`, `deadline` and `slot`, the document's `position` in the mixture, and whether it is `selected`. Slot and
@@ -61,18 +64,19 @@ def mix_sources(
     names = sorted((name for name in blocks if weights.get(name, 0) > 0), key=lambda name: (name is not None, name))
     parts = whole_parts([weights[name] for name in names])
     period, slots = sum(parts), earliest_deadline_first(parts)
-    exhausted = [blocks[name] // len(own) * period + own[blocks[name] % len(own)] for name, own in zip(names, slots)]
-
-    shares = small_table(spark, zip(names, range(len(names)), parts), "name string, number int, parts bigint")
-    turns = [(number, turn, slot) for number, own in enumerate(slots) for turn, slot in enumerate(own)]
+    least_weight = sum(weights[name] for name in names) / MAX_PERIOD
+    exhausted = [
+        blocks[name] // len(own) * period + own[blocks[name] % len(own)]
+        for name, own in zip(names, slots)
+        if weights[name] >= least_weight
+    ]
+
+    shares = small_table(spark, zip(names, parts, accumulate(parts, initial=0)), "name string, parts bigint, first int")
     block, own_parts = F.col("block"), F.col("parts")
-    placed = (
-        ranked.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("name")), "left")
-        .withColumn("block", _quotient(F.col("rank"), F.lit(block_size)))
-        .withColumn("turn", block % own_parts)
-        .join(F.broadcast(small_table(spark, turns, "number int, turn bigint, at bigint")), ["number", "turn"], "left")
-    )
-    slot = _quotient(block, own_parts) * period + F.col("at")
+    placed = ranked.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("name")), "left")
+    placed = placed.withColumn("block", _quotient(F.col("rank"), F.lit(block_size)))
+    in_period = constant_array(chain(*slots), "int")[(F.col("first") + block % own_parts).cast("int")]
+    slot = _quotient(block, own_parts) * period + in_period
     slot = F.when(slot < min(exhausted, default=0), slot)
     return placed.select(
         F.col("id").alias(doc_id),
@@ -92,22 +96,19 @@ def damped_weights(
 ) -> dict[Source, int]:
     """Target weights that keep large sources from swamping the mixture, at the least cost in documents.
 
-    A source of up to the mean size weighs its size. A larger one weighs mean * (size / mean) ** `exponent`. Weights
-    are rounded down to parts of a period, so that no small source runs out early and ends the mixture.
+    A source of up to the mean size weighs its size. A larger one weighs mean * (size / mean) ** `exponent`.
     """
     blocks = _block_counts(_members(documents, doc_id, source), block_size)
     mean = sum(blocks.values()) / max(1, len(blocks))
-    quotas = {name: min(size, math.ceil(mean * (size / mean) ** exponent)) for name, size in blocks.items()}
-    periods = math.ceil(sum(quotas.values()) / MAX_PERIOD)
-    return {name: quota // periods for name, quota in quotas.items()}
+    return {name: min(size, math.ceil(mean * (size / mean) ** exponent)) for name, size in blocks.items()}
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
-    """Positive weights as positive whole numbers in the same ratios, or as near as `MAX_PERIOD` allows."""
+    """Positive weights as positive whole numbers in the same ratios, or rounded down to parts of `MAX_PERIOD`."""
     total = sum(map(Fraction, weights))
     shares = [(Fraction(weight) / total).limit_denominator(MAX_PERIOD**2) for weight in weights]
     period = min(MAX_PERIOD, math.lcm(*(share.denominator for share in shares)))
-    return [max(1, round(share * period)) for share in shares]
+    return [max(1, math.floor(share * period)) for share in shares]
 
 
 def earliest_deadline_first(parts: Sequence[int]) -> list[list[int]]:

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from daytally.llm import mixing
 from daytally.llm.mixing import damped_weights, earliest_deadline_first, mix_sources, whole_parts
 from daytally.sources.tables import small_table
 from tests.llm.corpora import with_clashing_columns
@@ -22,7 +23,8 @@ def test_no_source_is_ever_a_whole_block_from_its_share(parts):
     elapsed = np.arange(period + 1)
 
     assert sorted(slot for own in slots for slot in own) == list(range(period))
-    assert all(np.abs(np.searchsorted(own, elapsed) * period - elapsed * n).max() < period for n, own in zip(parts, slots))
+    for own_parts, own_slots in zip(parts, slots):
+        assert np.abs(np.searchsorted(own_slots, elapsed) * period - elapsed * own_parts).max() < period
 
 
 def test_weights_become_whole_parts():
@@ -60,6 +62,14 @@ def test_damped_weights_thin_only_the_large_source(spark):
     assert Counter(row.source for row in chosen) == weights | {"web": 202}
 
 
+def test_a_source_too_rare_for_the_period_is_neither_lost_nor_ends_the_mixture(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
+    sizes = {"web": 600, "books": 400, "rare": 2}
+    chosen = Counter(row.source for row in mix_sources(sources_table(spark, sizes), sizes).where("selected").collect())
+
+    assert chosen == {"web": 600, "books": pytest.approx(400, abs=20), "rare": 2}
+
+
 def test_odd_rows(spark):
     rows = sources_table(spark, {"a": 1, None: 2, "unweighted": 1}, extra=[(0, "a"), (None, "a")])
     mixture = mix_sources(with_clashing_columns(rows), {"a": 1, None: 1, "absent": 5}).orderBy("slot").collect()
