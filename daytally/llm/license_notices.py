@@ -10,7 +10,12 @@ NAMES = {
     "ISC": ("the ISC License",),
     "MPL": ("the Mozilla Public License, v. 2.0", "MPL 2.0"),
     "GPL": ("the GNU General Public License, version 3", "the GNU GPL version 2", "the GPL", "GPLv2", "GPLv3"),
-    "LGPL": ("the GNU Lesser General Public License, version 3", "the GNU LGPL version 2.1", "the LGPL"),
+    "LGPL": (
+        "the GNU Lesser General Public License, version 3",
+        "the GNU Library General Public License, version 2",
+        "the GNU LGPL version 2.1",
+        "the LGPL",
+    ),
     "AGPL": ("the GNU Affero General Public License, version 3", "the GNU AGPL", "AGPLv3"),
     "GFDL": ("the GNU Free Documentation License", "the GFDL"),
     "CC-BY": ("CC BY 4.0", "a Creative Commons Attribution License", "Attribution 4.0 International"),
@@ -46,7 +51,8 @@ FRAMES = (
     "License: {}",
 )
 
-# Machine-readable identifiers.
+# Machine-readable identifiers, and the tags that carry them.
+TAGS = ("SPDX-License-Identifier: {}", "License: {}")
 SPDX_IDS = {
     "MIT": "MIT", "Apache": "Apache-2.0", "BSD": "BSD-3-Clause", "ISC": "ISC", "MPL": "MPL-2.0", "GPL": "GPL-3.0",
     "LGPL": "LGPL-3.0", "AGPL": "AGPL-3.0", "GFDL": "GFDL-1.3", "CC-BY": "CC-BY-4.0", "CC-BY-SA": "CC-BY-SA-4.0",
@@ -109,5 +115,5 @@ LOOKALIKES = (
 def notices() -> list[tuple[str, str]]:
     """Every wording, with its family."""
     framed = [(family, frame.format(name)) for family, names in NAMES.items() for name in names for frame in FRAMES]
-    tagged = [(family, f"SPDX-License-Identifier: {identifier}") for family, identifier in SPDX_IDS.items()]
+    tagged = [(family, tag.format(identifier)) for family, identifier in SPDX_IDS.items() for tag in TAGS]
     return framed + tagged + [(family, clause) for family, clauses in CLAUSES.items() for clause in clauses]

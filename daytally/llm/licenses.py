@@ -5,15 +5,18 @@ row, nothing is shuffled and no Python runs in tasks.
 """
 
 import zlib
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daytally.functions.wide import constant_array
+from daytally.functions.wide import array_sum, constant_array
 from daytally.llm.columns import let, or_empty, with_fields
 from daytally.llm.license_model import STOP_WORDS, LicenseModel, ngrams_of, softmax_total, unknown_log_odds, words_of
 from daytally.llm.license_notices import UNKNOWN
 
+# A line end closes a paragraph, unless the line is long and stops in mid-sentence, as in hard-wrapped license texts.
+PARAGRAPH_BREAK = r"\n(?<![^\n]{40}[^.!?\r\n]\r?\n)"
 _LOOKUP_BUCKETS = 1024
 
 
@@ -22,7 +25,7 @@ def scan_licenses(
     model: LicenseModel,
     max_unknown: float = 0.5,
     min_similarity: float = 0.7,
-    paragraph_break: str = "\n",
+    paragraph_break: str = PARAGRAPH_BREAK,
     text: str = "text",
 ) -> DataFrame:
     """Classify every paragraph of every text. Paragraphs end at the pattern `paragraph_break`. Adds these columns:
@@ -31,8 +34,8 @@ def scan_licenses(
       `paragraph` number from 0, its likeliest `family` with that family's `probability`, its `similarity`, the largest
       share of one of the family's templates that it holds, and whether that reaches `min_similarity` as `confirmed`;
     * `licenses`: the confirmed families in name order;
-    * `license` and `confidence`: the family and probability of the surest confirmed finding, the first one in a tie.
-      Without any they are "unknown" and null.
+    * `license`: the one of those whose findings' probabilities add up highest, the first in a tie, or "unknown";
+    * `confidence`: the highest of these probabilities, or null.
 
     Null and empty texts have no findings. Texts and paragraphs of any length are read whole. Each row is scanned alone,
     so repeated rows get equal results and nulls in other columns don't matter. Input columns named like an added one
@@ -50,13 +53,15 @@ def scan_licenses(
         return let(let(_features(paragraph, model), judged), located)
 
     def summary(findings: Column) -> Column:
-        confirmed = F.filter(findings, lambda found: found["confirmed"])
-        confidence = F.array_max(confirmed["probability"])
-        surest = F.get(confirmed["family"], F.array_position(confirmed["probability"], confidence).cast("int") - 1)
+        def chances(family: Column) -> Column:
+            return F.filter(findings, lambda found: found["family"] == family)["probability"]
+
+        families = F.sort_array(F.array_distinct(F.filter(findings, lambda found: found["confirmed"])["family"]))
+        main = F.array_min(F.transform(families, lambda name: F.struct(-array_sum(chances(name)), name.alias("name"))))
         return F.struct(
-            F.coalesce(surest, F.lit(UNKNOWN)).alias("license"),
-            confidence.alias("confidence"),
-            F.sort_array(F.array_distinct(confirmed["family"])).alias("licenses"),
+            F.coalesce(main["name"], F.lit(UNKNOWN)).alias("license"),
+            F.array_max(let(main["name"], chances)).alias("confidence"),
+            families.alias("licenses"),
             findings.alias("findings"),
         )
 
@@ -98,12 +103,23 @@ def _finding(features: Column, logits: Column, model: LicenseModel, max_unknown:
     known = F.slice(logits, 2, len(model.families))
     top = F.array_max(known)
     label = F.array_position(known, top).cast("int")
-    templates = constant_array(model.templates, "array<array<int>>")[label]
-    shares = F.transform(templates, lambda template: F.size(F.array_intersect(template, features)) / F.size(template))
+    similarity = _similarity(features, label, model).alias("similarity")
 
     def unless_unknown(unknown: Column) -> Column:
         family = constant_array(model.families, "string")[label].alias("family")
         probability = ((1 - unknown) / softmax_total(known, top)).alias("probability")
-        return F.when(unknown < max_unknown, F.struct(family, probability, F.array_max(shares).alias("similarity")))
+        return F.when(unknown < max_unknown, F.struct(family, probability, similarity))
 
     return let(1 / (1 + F.exp(-model.slope * unknown_log_odds(logits) - model.offset)), unless_unknown)
+
+
+def _similarity(features: Column, label: Column, model: LicenseModel) -> Column:
+    """An n-gram weighs one over the number of classes whose templates use it, so stock phrases confirm nothing."""
+    users = Counter(feature for templates in model.templates for feature in set().union(*templates))
+    rarity = constant_array([1 / users[feature] for feature in range(len(model.vocabulary))], "double")
+
+    def weight(ngrams: Column) -> Column:
+        return array_sum(F.transform(ngrams, lambda feature: rarity[feature]))
+
+    templates = constant_array(model.templates, "array<array<int>>")[label]
+    return F.array_max(F.transform(templates, lambda own: weight(F.array_intersect(own, features)) / weight(own)))

@@ -21,6 +21,9 @@ HELD_OUT = {
     "Photos on this page are licensed under CC BY-SA 3.0.": "CC-BY-SA",
     "This article is licensed under a Creative Commons Attribution 3.0 License.": "CC-BY",
     "TEXT RELEASED UNDER CC BY-NC 4.0": "CC-BY-NC",
+    "# Permission is hereby granted, free of charge, to any person obtaining\r\n# a copy of this software and "
+    "associated documentation files (the\n# 'Software'), to deal in the Software without restriction.": "MIT",
+    "name: example\nlicense: LGPL-2.1\nversion: 1": "LGPL",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
     "(c) 2021 Example Press, all rights reserved": "proprietary",
     "This work has been dedicated to the public domain by its author.": "public-domain",
@@ -62,7 +65,7 @@ def test_odd_rows(spark, model):
     results = scanned.orderBy("doc_id").collect()
 
     assert [row.licenses for row in results] == [["ISC"], [], [], ["MIT", "proprietary"], ["MIT", "proprietary"]]
-    assert [found.paragraph for found in results[-1].findings] == [3, 4, 5]
+    assert [found.paragraph for found in results[-1].findings] == [3, 4, 5] and results[-1].license == "proprietary"
     assert not re.search("Python|Arrow", plan_of(scanned))
 
 
