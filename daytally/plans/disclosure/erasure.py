@@ -1,18 +1,20 @@
 """Stored copies of the survey's tables that hold nothing of the respondents who withdrew."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators.rows import latest
-from daytally.operators.skew import Lookup
+from daytally.operators.skew import Lookup, lookup_join
 from daytally.plans.disclosure.suppression import DisclosureError
 from daytally.plans.revisions.entries import PRECEDENCE
+from daytally.sources.intake import arrivals
 from daytally.sources.scratch import new_folder
 from daytally.sources.stored import StoredTable
-from daytally.sources.tables import read_table
+from daytally.sources.tables import read_table, table_path
 
 TABLES = ("diaries", "episodes", "replicate_factors", "diary_revisions")
 
@@ -26,11 +28,7 @@ class ErasedCopies:
         self.record = StoredTable(spark, f"{path}/erased")
 
     def erase(self, tables: Mapping[str, DataFrame]) -> None:
-        """Store `tables` without everyone whose latest revision is a withdrawal. Safe to run again, also after a stop.
-
-        Copies from earlier runs may hold someone who has withdrawn since. The library deletes nothing, so it then
-        raises `DisclosureError` with the folders to delete, and does so on every run until they are gone.
-        """
+        """Store `tables` without everyone whose latest revision is a withdrawal. Safe to repeat after a stop."""
         decisions = tables["diary_revisions"].select("tucaseid", *PRECEDENCE, "withdrawn")
         withdrawn = Lookup.of(latest(decisions, ["tucaseid"], PRECEDENCE).where("withdrawn").select("tucaseid"))
         for name, copy in self.copies.items():
@@ -38,9 +36,15 @@ class ErasedCopies:
         erased = withdrawn.join(_ids(tables), ["tucaseid"], "left_semi")
         self.record.replace(erased.groupBy("table_name", "tucaseid").count())
 
+    def check_nothing_remains(self) -> None:
+        """Raise `DisclosureError` if a superseded copy holds someone who has withdrawn since.
+
+        The library deletes nothing, so the error names the folders for the store's owner to delete.
+        """
+
         def holds_erased(folder: str) -> bool:
             files = self._spark.read.schema("tucaseid bigint").option("recursiveFileLookup", True).parquet(folder)
-            return not withdrawn.join(files, ["tucaseid"], "left_semi").isEmpty()
+            return not lookup_join(files, self.record.read().select("tucaseid"), ["tucaseid"], "left_semi").isEmpty()
 
         if stale := [path for copy in self.copies.values() for path in copy.superseded_paths() if holds_erased(path)]:
             raise DisclosureError(f"delete these superseded folders to finish the erasure: {' '.join(stale)}")
@@ -62,6 +66,12 @@ def _ids(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def withdrawal_erasure(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the tables without the respondents who withdrew, and account for what was removed."""
-    copies = ErasedCopies(spark, store or new_folder(spark, "erased-copies"))
-    copies.erase({name: read_table(spark, data_dir, name) for name in TABLES})
+    store = store or new_folder(spark, "erased-copies")
+    copies = ErasedCopies(spark, store)
+    with ExitStack() as ledgers:
+        watched = [arrivals(spark, table_path(data_dir, name), f"{store}/taken/{name}") for name in TABLES]
+        found = list(map(ledgers.enter_context, watched))
+        if any(files.new or files.any_gone for files in found):
+            copies.erase({name: read_table(spark, data_dir, name) for name in TABLES})
+    copies.check_nothing_remains()
     return copies.account()

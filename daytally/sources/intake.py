@@ -31,6 +31,7 @@ class InputFile:
 class Arrivals:
     new: list[InputFile]
     unchanged: list[InputFile]
+    any_gone: bool
 
     def rows(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         """The rows in the new files of a table."""
@@ -54,9 +55,9 @@ def arrivals(spark: SparkSession, source: str, ledger_path: str) -> Iterator[Arr
     listing = listing.select("path", "_metadata.file_path", "length", F.unix_micros("modificationTime"))
     files = [InputFile(*row) for row in listing.collect()]
 
-    found = Arrivals([file for file in files if file not in taken], [file for file in files if file in taken])
-    yield found
-    if found.new:
+    new, unchanged = [file for file in files if file not in taken], [file for file in files if file in taken]
+    yield Arrivals(new, unchanged, any_gone=len(unchanged) < len(taken))
+    if set(files) != taken:
         ledger.publish_text(f"{last + 1}.json", json.dumps(list(map(vars, files))))
 
 

@@ -101,3 +101,7 @@ def test_erasure_after_a_stop_and_after_a_later_withdrawal(spark, tmp_path):
     for folder in filter(lambda word: word.startswith(store), str(refusal.value).split()):
         shutil.rmtree(folder)
     assert stored_ids() == {2}
+
+    files = set(tmp_path.glob("store/**/*"))
+    assert_matches_sql(withdrawal_erasure(spark, data_dir, store), data_dir, WITHDRAWAL_ERASURE_SQL)
+    assert set(tmp_path.glob("store/**/*")) == files
