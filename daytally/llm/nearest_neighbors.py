@@ -1,20 +1,29 @@
 """Approximate nearest neighbors through forests of random-projection trees.
 
-Every vector is indexed. A hash of its id deals it into a shard of bounded size, so no cluster of vectors can overload a
-task, and each shard grows its own forest. The queries visit the shards in blocks. Each shard reranks its leaf
-candidates exactly and returns only its best, which Spark merges.
+Every vector is indexed. One tree, grown on a bounded sample, divides the space into regions, and a crowded region is
+dealt into shards by a hash of the id. Each shard grows its own forest. A query visits the regions nearest to it, in
+blocks with other queries. Each shard reranks its leaf candidates exactly and returns only its best, which Spark merges.
+
+How many regions and leaves a query opens is measured against brute force, so the recall holds for any data. Clustered
+vectors need few. Vectors spread evenly over many dimensions need most, and the work then grows with both tables.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from daytally.llm.projection_forest import ProjectionForest
-from daytally.operators.matrices import to_matrix
+from daytally.functions.draws import uniform
+from daytally.functions.wide import constant_array
+from daytally.llm.columns import positions
+from daytally.llm.projection_forest import ProjectionForest, Trees
+from daytally.llm.tables import staged
+from daytally.operators.matrices import flat_values, to_matrix
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -23,10 +32,12 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 class ForestSettings:
     trees: int = 24
     leaf_size: int = 24
-    # Each shard measures with `probes` of its own vectors how many leaves reach this recall, and opens that many.
-    # Clustered vectors need few leaves; evenly spread ones in many dimensions need most of them.
-    recall: float = 0.97
+    # The shares of the true neighbors of `probes` indexed vectors that the opened regions, and leaves, must hold.
+    region_recall: float = 0.99
+    leaf_recall: float = 0.98
     probes: int = 64
+    # The regions are fitted on sampled vectors with at most this many components in all.
+    sample_components: int = 4_000_000
     shard_rows: int = 16_384
     query_block_rows: int = 16_384
     seed: int = 0
@@ -47,33 +58,85 @@ def nearest_neighbors(
     of equal vectors. A query with fewer than `k` candidates gets them all.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite component, take no part.
-    Only vectors of equal length are compared. Among those, a repeated id counts once, with its first vector in
+    Only vectors of equal length are compared. A repeated id counts once, with the first of its usable vectors in
     order. An empty table on either side gives an empty table.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / settings.query_block_rows))
+    indexed = staged(_usable(vectors, vec_id, embedding), "vectors")
+    regions = Regions.fit(indexed, k, settings)
+    indexed = indexed.withColumn("region", regions.home())
+    asked = staged(_usable(queries, vec_id, embedding).withColumn("region", regions.nearest()), "queries")
+    asked = asked.withColumn("region", F.explode("region"))
+    shards, blocks = regions.parts(indexed, settings.shard_rows), regions.parts(asked, settings.query_block_rows)
 
-    def cells(rows: DataFrame, dealt: str, dealt_over: int, copied: str, copied_to: int):
-        usable = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).alias("vector")).where(_usable())
-        placed = usable.distinct().withColumn(dealt, F.pmod(F.hash("id"), F.lit(dealt_over)))
-        placed = placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.lit(copied_to - 1))))
-        return placed.withColumn("length", F.size("vector")).groupBy("shard", "block", "length")
+    def cells(rows: DataFrame, dealt: str, dealt_over: Column, copied: str, copied_to: Column) -> GroupedData:
+        placed = rows.withColumn(dealt, F.pmod(F.hash("id"), dealt_over)).withColumn("length", F.size("vector"))
+        return placed.withColumn(copied, F.explode(positions(copied_to))).groupBy("region", "shard", "block", "length")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, k, settings) if len(shard) and len(block) else _FOUND.empty_table()
 
-    indexed, asked = cells(vectors, "shard", shards, "block", blocks), cells(queries, "block", blocks, "shard", shards)
-    found = indexed.cogroup(asked).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+    met = cells(indexed, "shard", shards, "block", blocks).cogroup(cells(asked, "block", blocks, "shard", shards))
+    found = met.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable() -> Column:
+@dataclass(frozen=True)
+class Regions:
+    """The leaves of one `tree`, and one more region for all vectors that haven't the commonest `length`."""
+
+    tree: Trees
+    length: int
+    visits: int
+
+    @classmethod
+    def fit(cls, indexed: DataFrame, k: int, settings: ForestSettings) -> "Regions":
+        lengths = indexed.groupBy(F.size("vector").alias("length")).count()
+        length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 1)
+        most, draw = max(1, settings.sample_components // length), uniform(settings.seed, "id")
+        drawn = indexed.where((F.size("vector") == length) & (draw < most / count)).orderBy(draw).limit(most)
+        sample = flat_values(drawn.toArrow()["vector"]).reshape(-1, length).astype(np.float64)
+        sample = np.unique(sample, axis=0) if len(sample) else np.zeros((1, length))
+        leaf_size = max(k + 1, math.ceil(len(sample) * settings.shard_rows / (2 * count)))
+        forest = ProjectionForest(sample, 1, leaf_size, settings.seed + 1)
+        return cls(forest.trees, length, forest.leaves_for_recall(settings.region_recall, k, settings.probes))
+
+    def home(self) -> Column:
+        @F.arrow_udf("int")
+        def home_region(vectors: pa.Array) -> pa.Array:
+            fits = pc.list_value_length(vectors).to_numpy() == self.length
+            regions = np.full(len(vectors), self.tree.width, np.int32)
+            regions[fits] = self.tree.home_leaves(flat_values(vectors.filter(fits)).reshape(-1, self.length))
+            return pa.array(regions)
+
+        return home_region("vector")
+
+    def nearest(self) -> Column:
+        def of(query: list[float]) -> list[int]:
+            fits = len(query) == self.length
+            return list(islice(self.tree.leaves_by_priority(query), self.visits)) if fits else [self.tree.width]
+
+        @F.arrow_udf("array<int>")
+        def nearest_regions(vectors: pa.Array) -> pa.Array:
+            return pa.array([of(query.as_py()) for query in vectors], pa.list_(pa.int32()))
+
+        return nearest_regions("vector")
+
+    def parts(self, rows: DataFrame, part_rows: int) -> Column:
+        """Into how many parts of `part_rows` the `rows` of the current row's region fall."""
+        sizes = dict(rows.groupBy("region").count().collect())
+        counts = [math.ceil(sizes.get(region, 0) / part_rows) for region in range(self.tree.width + 1)]
+        return constant_array(counts, "int")[F.col("region")]
+
+
+def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     # Spark orders NaN above infinity, so the comparison rules it out too.
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    return F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)
+    named = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).alias("vector"))
+    usable = named.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
+    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
@@ -83,7 +146,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: ForestSett
     first, entry = np.unique(first[entry.ravel()], return_inverse=True)
     entry_ids = np.split(ids[np.argsort(entry, kind="stable")], np.cumsum(np.bincount(entry))[:-1])
     forest = ProjectionForest(vectors[first], settings.trees, settings.leaf_size, settings.seed)
-    leaves = forest.leaves_for_recall(settings.recall, k, settings.probes)
+    leaves = forest.leaves_for_recall(settings.leaf_recall, k, settings.probes)
 
     found = []
     for query_id, query in zip(*_by_id(block)):
@@ -94,8 +157,5 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: ForestSett
 
 
 def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, each with the first of its vectors."""
-    ids, vectors = rows["id"].to_numpy(), to_matrix(rows["vector"]).astype(np.float64)
-    order = np.lexsort(vectors.T[::-1])
-    ids, first = np.unique(ids[order], return_index=True)
-    return ids, vectors[order[first]]
+    rows = rows.sort_by("id")
+    return rows["id"].to_numpy(), to_matrix(rows["vector"]).astype(np.float64)

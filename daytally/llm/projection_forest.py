@@ -1,40 +1,32 @@
-"""A forest of random-projection trees over one shard of vectors (Dasgupta and Freund, 2008)."""
+"""Random-projection trees over vectors that fit in one task (Dasgupta and Freund, 2008)."""
 
 import heapq
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 
 
-class ProjectionForest:
-    """Each level of a tree has a random direction, and each of its nodes splits its vectors at their median along it.
+@dataclass(frozen=True)
+class Trees:
+    """Each level of a tree has a random direction, and each of its nodes `splits` its vectors at their median along it.
 
     Trees are therefore balanced and lie in arrays: node 1 is the root, and node i has the children 2i and 2i + 1.
+    Leaves are numbered through all trees, `width` to each.
     """
 
-    def __init__(self, vectors: np.ndarray, trees: int, leaf_size: int, seed: int):
-        self.vectors = vectors
-        count, dimensions = vectors.shape
-        depth = max(0, (count // leaf_size).bit_length() - 1)
-        self.width = 2**depth
-        self.directions = np.random.default_rng(seed).normal(size=(trees, depth, dimensions))
-        self.directions /= np.linalg.norm(self.directions, axis=2, keepdims=True)
+    directions: np.ndarray
+    splits: list[list[float]]
+    width: int
 
-        edges = -(-np.arange(self.width + 1) * count // self.width)
-        # A leaf that is one short of the others names its last vector twice.
-        leaf_places = np.minimum(edges[:-1, None] + np.arange(np.diff(edges).max()), edges[1:, None] - 1)
-        self.splits, leaves = [], []
-        for directions in self.directions:
-            order, splits = np.arange(count), [math.nan]
-            for level, along in enumerate(directions @ vectors.T):
-                order = order[np.lexsort((along[order], (np.arange(count) << level) // count))]
-                middles = edges[self.width >> (level + 1) :: self.width >> level]
-                splits += ((along[order[middles - 1]] + along[order[middles]]) / 2).tolist()
-            self.splits.append(splits)
-            leaves.append(order[leaf_places])
-        self.leaves = np.concatenate(leaves)
+    def home_leaves(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of the first tree that each vector lies in."""
+        nodes, splits = np.ones(len(vectors), int), np.array(self.splits[0])
+        for along in self.directions[0] @ vectors.T:
+            nodes = 2 * nodes + (along > splits[nodes])
+        return nodes - self.width
 
     def leaves_by_priority(self, query: np.ndarray) -> Iterator[int]:
         """The leaves of all trees, from one shared queue: first those behind the least squared margins of splits."""
@@ -48,10 +40,34 @@ class ProjectionForest:
                 heapq.heappush(queue, (detour + margin * margin, tree, node ^ 1))
             yield tree * self.width + node - self.width
 
+
+class ProjectionForest:
+    """`Trees` grown on at least one vector, with the rows in each of their `leaves`."""
+
+    def __init__(self, vectors: np.ndarray, trees: int, leaf_size: int, seed: int):
+        count, dimensions = vectors.shape
+        depth = max(0, (count // leaf_size).bit_length() - 1)
+        width = 2**depth
+        directions = np.random.default_rng(seed).normal(size=(trees, depth, dimensions))
+        directions /= np.linalg.norm(directions, axis=2, keepdims=True)
+
+        edges = -(-np.arange(width + 1) * count // width)
+        # A leaf that is one short of the others names its last vector twice.
+        leaf_places = np.minimum(edges[:-1, None] + np.arange(np.diff(edges).max()), edges[1:, None] - 1)
+        splits, leaves = [[math.nan] for _ in range(trees)], []
+        for own_directions, own_splits in zip(directions, splits):
+            order = np.arange(count)
+            for level, along in enumerate(own_directions @ vectors.T):
+                order = order[np.lexsort((along[order], (np.arange(count) << level) // count))]
+                middles = edges[width >> (level + 1) :: width >> level]
+                own_splits += ((along[order[middles - 1]] + along[order[middles]]) / 2).tolist()
+            leaves.append(order[leaf_places])
+        self.vectors, self.trees, self.leaves = vectors, Trees(directions, splits, width), np.concatenate(leaves)
+
     def candidates(self, query: np.ndarray, leaves: int) -> np.ndarray:
         """The distinct rows in the query's first `leaves` leaves, in ascending order."""
         found = np.zeros(len(self.vectors), bool)
-        found[self.leaves[list(islice(self.leaves_by_priority(query), leaves))]] = True
+        found[self.leaves[list(islice(self.trees.leaves_by_priority(query), leaves))]] = True
         return np.flatnonzero(found)
 
     def rerank(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,12 +84,12 @@ class ProjectionForest:
         count, needed = len(self.vectors), []
         for row in np.unique(np.linspace(0, count - 1, probes).astype(int)):
             missing = set(self.rerank(self.vectors[row], np.delete(np.arange(count), row), k)[0].tolist())
-            for opened, leaf in enumerate(self.leaves_by_priority(self.vectors[row]), start=1):
+            for opened, leaf in enumerate(self.trees.leaves_by_priority(self.vectors[row]), start=1):
                 met = missing.intersection(self.leaves[leaf].tolist())
                 needed += [opened] * len(met)
                 missing -= met
                 if not missing:
                     break
         # This many open enough leaves of some one tree to hold k other vectors.
-        least = len(self.splits) * math.ceil((k + 1) / (count // self.width))
+        least = len(self.trees.splits) * math.ceil((k + 1) / (count // self.trees.width))
         return max(least, math.ceil(np.quantile(needed or [0], recall)))

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from daytally.llm.nearest_neighbors import ForestSettings, nearest_neighbors
+from daytally.llm.nearest_neighbors import ForestSettings, Regions, nearest_neighbors
 from daytally.llm.projection_forest import ProjectionForest
 from daytally.llm.queries import embedding_neighbors
 from daytally.llm.tables import read_corpus_table
@@ -48,7 +48,18 @@ def test_clustered_vectors_need_few_candidates():
     leaves = forest.leaves_for_recall(0.97, k=10, probes=32)
 
     assert len(forest.candidates(vectors[77], leaves)) < 0.05 * len(vectors)
-    assert set(forest.leaves[: forest.width].ravel()) == set(range(len(vectors)))
+    assert set(forest.leaves[: forest.trees.width].ravel()) == set(range(len(vectors)))
+
+
+def test_queries_into_clustered_vectors_visit_few_regions(spark):
+    draws = np.random.default_rng(3)
+    vectors = (draws.normal(size=(200, 16)).repeat(40, axis=0) + draws.normal(0, 0.02, (8000, 16))).round(5)
+    table, settings = small_table(spark, enumerate(vectors.tolist()), SCHEMA), ForestSettings(trees=4, shard_rows=250)
+    regions = Regions.fit(table.toDF("id", "vector"), 10, settings)
+    found = nearest_neighbors(table, table.where("vec_id % 50 = 0"), settings=settings).collect()
+
+    assert regions.tree.width == 64 and regions.visits <= 4
+    assert recall_of(found, vectors, range(0, 8000, 50)) >= 0.93
 
 
 def test_odd_rows(spark):
