@@ -104,19 +104,23 @@ class Regions:
         return cls(forest.trees, length, forest.leaves_for_recall(settings.region_recall, k, settings.probes))
 
     def home(self) -> Column:
+        # Tasks get the fields and not `self`, whose methods use parts of the library that executors needn't have.
+        tree, length = self.tree, self.length
+
         @F.arrow_udf("int")
         def home_region(vectors: pa.Array) -> pa.Array:
-            fits = pc.list_value_length(vectors).to_numpy() == self.length
-            regions = np.full(len(vectors), self.tree.width, np.int32)
-            regions[fits] = self.tree.home_leaves(flat_values(vectors.filter(fits)).reshape(-1, self.length))
+            fits = pc.list_value_length(vectors).to_numpy() == length
+            regions = np.full(len(vectors), tree.width, np.int32)
+            regions[fits] = tree.home_leaves(flat_values(vectors.filter(fits)).reshape(-1, length))
             return pa.array(regions)
 
         return home_region("vector")
 
     def nearest(self) -> Column:
+        tree, length, visits = self.tree, self.length, self.visits
+
         def of(query: list[float]) -> list[int]:
-            fits = len(query) == self.length
-            return list(islice(self.tree.leaves_by_priority(query), self.visits)) if fits else [self.tree.width]
+            return list(islice(tree.leaves_by_priority(query), visits)) if len(query) == length else [tree.width]
 
         @F.arrow_udf("array<int>")
         def nearest_regions(vectors: pa.Array) -> pa.Array:
