@@ -103,7 +103,7 @@ class ToxicityModel:
             by_bucket, by_class = bags.spread(errors).astype(np.float32) * shown, np.float32([-1, 1])
             gradients = (
                 np.outer(by_bucket, model.output @ by_class),
-                np.outer(by_bucket @ model.embeddings, by_class),
+                np.outer(np.einsum("i,ij->j", by_bucket, model.embeddings), by_class),
                 errors.sum() * by_class,
             )
             for optimizer, gradient in zip(optimizers, gradients):
@@ -117,7 +117,7 @@ class ToxicityModel:
         Over two classes it depends only on the difference of the logits. Averaging is linear, so the embeddings are
         projected on that difference first, and one number per n-gram is averaged instead of a vector.
         """
-        by_bucket = self.embeddings @ (self.output[:, 1] - self.output[:, 0]) * shown
+        by_bucket = np.einsum("ij,j->i", self.embeddings, self.output[:, 1] - self.output[:, 0]) * shown
         return sigmoid(bags.mean(by_bucket) + self.bias[1] - self.bias[0])
 
 
