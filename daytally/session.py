@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line behind every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loading ICU's case tables stalls the first `lower` in every JVM for ten seconds or more.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.checkpoint.compress": "true",
     # Streams checkpoint in every batch. Spark then clears those of its own checkpoints that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
