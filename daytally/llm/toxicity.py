@@ -6,7 +6,7 @@ the word that it stands for.
 """
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +19,21 @@ from daytally.llm.columns import decodable, with_fields
 from daytally.llm.training import MAX_TRAINING_BYTES, MAX_TRAINING_ROWS, Adam, Sample, labelled_sample, sigmoid
 
 NGRAM_LENGTHS = (3, 4, 5, 6)
-BUCKET_BITS = 17
+BUCKET_BITS = 21
 DIMENSIONS = 8
 # A smaller bag is filled up with zero vectors, so that one chance n-gram can't decide a text of a few words.
-MIN_BAG_SIZE = 400
+MIN_BAG_SIZE = 1000
 BATCHES = 8
-STEPS = 120
+STEPS = 400
 EMBEDDING_RATE = 0.5
 OUTPUT_RATE = 0.05
 # After each step embeddings shrink toward zero by this much. Only n-grams that batch after batch agrees on survive.
-SHRINKAGE = 0.05
+SHRINKAGE = 0.1
 # Each step hides up to this share of the n-grams, as misspellings do, so that the others learn to suffice.
 MAX_DROPOUT = 0.6
-# An embedding stays zero unless its n-gram's use differs this clearly between the classes, or is among the clearest.
+# An n-gram gets an embedding if one class uses it this many times as often, which a mere topic or language rarely does,
+MIN_RATIO = 4
+# and if the G statistic of that is this high. Few labels prove nothing, so the clearest toxic n-grams always get one.
 MIN_EVIDENCE = 20
 MIN_TRAINED_BUCKETS = 400
 _MIXER = np.uint32(0x9E3779B1)
@@ -66,20 +68,32 @@ class SubwordBags:
         bag_sizes = np.maximum(MIN_BAG_SIZE, np.bincount(words.text, sizes[words.entry], len(texts)))
         return cls(buckets, sizes, words.entry, words.text.astype(np.int32), bag_sizes)
 
+    def narrowed(self, rows: np.ndarray) -> "SubwordBags":
+        """The bags with each bucket renamed to its entry in `rows`. Negative ones only add to their bag's size."""
+        renamed = rows[self.buckets]
+        stays = renamed >= 0
+        sizes = np.diff(np.searchsorted(np.flatnonzero(stays), np.append(0, np.cumsum(self.sizes))))
+        counts = sizes[self.word_entry] > 0
+        words = {"word_entry": self.word_entry[counts], "word_text": self.word_text[counts]}
+        return replace(self, buckets=renamed[stays], sizes=sizes, **words)
+
     def mean(self, by_bucket: np.ndarray) -> np.ndarray:
         """Each text's mean of a value per bucket; zero for an empty bag."""
         by_entry, starts = np.zeros(len(self.sizes)), np.cumsum(self.sizes) - self.sizes
         by_entry[self.sizes > 0] = np.add.reduceat(by_bucket[self.buckets], starts[self.sizes > 0])
         return np.bincount(self.word_text, by_entry[self.word_entry], len(self.bag_sizes)) / self.bag_sizes
 
-    def spread(self, by_text: np.ndarray) -> np.ndarray:
+    def spread(self, by_text: np.ndarray, buckets: int) -> np.ndarray:
         """The transpose of `mean`, which carries gradients back from the texts to the buckets."""
         by_entry = np.bincount(self.word_entry, (by_text / self.bag_sizes)[self.word_text], len(self.sizes))
-        return np.bincount(self.buckets, np.repeat(by_entry, self.sizes), 2**BUCKET_BITS)
+        return np.bincount(self.buckets, np.repeat(by_entry, self.sizes), buckets)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """`embeddings` has a row for each of the `buckets`. All other n-grams have the zero vector."""
+
+    buckets: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
@@ -87,20 +101,20 @@ class ToxicityModel:
     @classmethod
     def fit(cls, sample: Sample, seed: int = 0) -> "ToxicityModel":
         draws = np.random.default_rng(seed)
-        output = draws.normal(size=(DIMENSIONS, 2)).astype(np.float32)
-        model = cls(np.zeros((2**BUCKET_BITS, DIMENSIONS), np.float32), output, np.array([0, sample.prior_log_odds()]))
         batches = [(SubwordBags.of(part.inputs["text"]), part.labels, part.weights) for part in sample.batches(BATCHES)]
+        buckets = _telling_buckets(batches)
+        embeddings, output = np.zeros((len(buckets), DIMENSIONS)), draws.normal(size=(DIMENSIONS, 2))
+        model = cls(buckets, embeddings, output, np.array([0, sample.prior_log_odds()]))
+        batches = [(bags.narrowed(model.rows()), labels, weights) for bags, labels, weights in batches]
         optimizers = (
             Adam(model.embeddings, EMBEDDING_RATE, damping=1e-6),
             Adam(model.output, OUTPUT_RATE),
             Adam(model.bias, OUTPUT_RATE),
         )
-        evidence = _evidence(batches)
-        is_telling = evidence >= min(MIN_EVIDENCE, np.sort(evidence)[-MIN_TRAINED_BUCKETS])
         for bags, labels, weights in batches * (STEPS // max(1, len(batches))):
-            shown = is_telling & (draws.random(2**BUCKET_BITS) >= draws.uniform(0, MAX_DROPOUT))
-            errors = weights * (model.probabilities(bags, shown) - labels)
-            by_bucket, by_class = bags.spread(errors).astype(np.float32) * shown, np.float32([-1, 1])
+            shown = draws.random(len(buckets)) >= draws.uniform(0, MAX_DROPOUT)
+            errors = weights * (model._softmax(bags, shown) - labels)
+            by_bucket, by_class = bags.spread(errors, len(buckets)) * shown, np.array([-1, 1])
             gradients = (
                 np.outer(by_bucket, model.output @ by_class),
                 np.outer(np.einsum("i,ij->j", by_bucket, model.embeddings), by_class),
@@ -111,14 +125,24 @@ class ToxicityModel:
             model.embeddings[:] -= np.clip(model.embeddings, -SHRINKAGE, SHRINKAGE)
         return model
 
-    def probabilities(self, bags: SubwordBags, shown: np.ndarray | bool = True) -> np.ndarray:
-        """The softmax's share for the toxic class, from the buckets that are `shown`.
+    def rows(self) -> np.ndarray:
+        """The row of `embeddings` for every bucket, or -1."""
+        rows = np.full(2**BUCKET_BITS, -1, np.int32)
+        rows[self.buckets] = np.arange(len(self.buckets))
+        return rows
+
+    def probabilities(self, bags: SubwordBags) -> np.ndarray:
+        """The probability that each text is toxic."""
+        return self._softmax(bags.narrowed(self.rows()))
+
+    def _softmax(self, narrowed: SubwordBags, shown: np.ndarray | bool = True) -> np.ndarray:
+        """The softmax's share for the toxic class, from the embeddings that are `shown`.
 
         Over two classes it depends only on the difference of the logits. Averaging is linear, so the embeddings are
         projected on that difference first, and one number per n-gram is averaged instead of a vector.
         """
         by_bucket = np.einsum("ij,j->i", self.embeddings, self.output[:, 1] - self.output[:, 0]) * shown
-        return sigmoid(bags.mean(by_bucket) + self.bias[1] - self.bias[0])
+        return sigmoid(narrowed.mean(by_bucket) + self.bias[1] - self.bias[0])
 
 
 def _without_echoes(words: Words) -> Words:
@@ -130,16 +154,22 @@ def _without_echoes(words: Words) -> Words:
     return words._replace(entry=words.entry[firsts], text=words.text[firsts])
 
 
-def _evidence(batches: list[tuple[SubwordBags, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The G statistic of each bucket being more common in one class, counting each word once per text."""
-    counts = np.full((2, 2**BUCKET_BITS), 1e-9)
+def _telling_buckets(batches: list[tuple[SubwordBags, np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The buckets that are much more common in one class, by a G test that counts each word once per text."""
+    counts = np.zeros((2, 2**BUCKET_BITS))
     for bags, labels, _ in batches:
         text, entry = np.divmod(np.unique(bags.word_text.astype(np.int64) << 32 | bags.word_entry), 2**32)
         for label in (0, 1):
             texts_with_word = np.bincount(entry[labels[text] == label], minlength=len(bags.sizes))
             counts[label] += np.bincount(bags.buckets, np.repeat(texts_with_word, bags.sizes), 2**BUCKET_BITS)
+    seen = np.flatnonzero(counts.any(axis=0))
+    counts = counts[:, seen] + 1e-9
     expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / counts.sum()
-    return 2 * (counts * np.log(counts / expected)).sum(axis=0)
+    excess = np.log(counts / expected)
+    evidence, leaning = 2 * (counts * excess).sum(axis=0), (excess[1] - excess[0]) / np.log(MIN_RATIO)
+    toxic = np.flatnonzero(leaning >= 1)
+    clearest = toxic[np.argsort(-evidence[toxic], kind="stable")[:MIN_TRAINED_BUCKETS]]
+    return np.union1d(seen[clearest], seen[(evidence >= MIN_EVIDENCE) & (np.abs(leaning) >= 1)])
 
 
 def train_toxicity(

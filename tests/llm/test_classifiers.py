@@ -13,7 +13,7 @@ from daytally.llm.quality_model import HASHED, RANK, Features, QualityModel, sco
 from daytally.llm.queries import quality_scores, toxicity_scores
 from daytally.llm.tables import read_corpus_table
 from daytally.llm.text_structure import STATISTICS
-from daytally.llm.toxicity import SubwordBags, ToxicityModel, score_toxicity, train_toxicity
+from daytally.llm.toxicity import BUCKET_BITS, DIMENSIONS, SubwordBags, ToxicityModel, score_toxicity, train_toxicity
 from daytally.llm.training import Sample, is_held_out, labelled_sample, sigmoid
 from daytally.sources.tables import small_table
 from tests.llm.corpora import by_id, prose, texts_table, with_clashing_columns
@@ -44,7 +44,9 @@ def test_repeating_a_line_does_not_change_its_bag(insult_model):
 
 def test_toxicity_is_the_softmax_of_the_mean_embedding(insult_model):
     bags = SubwordBags.of(pa.array(["", "?!", "é grumble", prose(random.Random(3))]))
-    hidden = np.column_stack([bags.mean(dimension) for dimension in insult_model.embeddings.T])
+    embeddings = np.zeros((DIMENSIONS, 2**BUCKET_BITS))
+    embeddings[:, insult_model.buckets] = insult_model.embeddings.T
+    hidden = np.column_stack([bags.mean(dimension) for dimension in embeddings])
     odds = np.exp(hidden @ insult_model.output + insult_model.bias)
 
     assert insult_model.probabilities(bags) == pytest.approx(odds[:, 1] / odds.sum(axis=1), rel=1e-3)
@@ -79,6 +81,16 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_dir, tm
     assert by_id(query(spark, str(tmp_path))) == scores
 
 
+def test_a_few_hundred_labels_catch_the_toxic_documents_of_another_corpus(spark, medium_dir, large_dir):
+    documents, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    unseen = read_corpus_table(spark, large_dir, "documents").join(documents, "text", "anti")
+    unseen = unseen.join(read_corpus_table(spark, large_dir, "labels").where(is_held_out()), "doc_id")
+    scored = score_toxicity(unseen, train_toxicity(documents, labels.where(~is_held_out())))
+    flagged = dict(scored.groupBy("toxic").agg(F.avg((F.col("score") >= 0.3).cast("int"))).collect())
+
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.03
+
+
 def test_the_sample_keeps_its_bounds_and_the_class_shares(spark):
     inputs = small_table(spark, [(number, "x" * 10) for number in range(1000)], "id bigint, text string")
     inputs = inputs.union(small_table(spark, [(0, "a" * 20_000)], "id bigint, text string"))
