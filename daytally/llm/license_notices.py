@@ -30,11 +30,17 @@ NAMES = {
         "a Creative Commons Attribution-NonCommercial-NoDerivatives License",
     ),
     "public-domain": ("CC0 1.0 Universal", "the Creative Commons Zero waiver", "the Unlicense"),
+    "Artistic": ("the Artistic License 2.0", "the Perl Artistic License"),
+    "Boost": ("the Boost Software License, Version 1.0",),
+    "CDDL": ("the Common Development and Distribution License", "the CDDL"),
+    "EPL": ("the Eclipse Public License, version 2.0", "EPL 2.0"),
+    "EUPL": ("the European Union Public Licence", "the EUPL"),
+    "Zlib": ("the zlib License", "the zlib/libpng license"),
     # Licenses of no family above, so that a notice isn't forced into the nearest one.
     UNKNOWN: (
-        "the Artistic License 2.0",
-        "the Boost Software License, Version 1.0",
-        "the Eclipse Public License, version 2.0",
+        "the Academic Free License 3.0",
+        "the Open Software License, Version 3.0",
+        "the Microsoft Public License, version 1.0",
         "the Open Government Licence",
         "a commercial license",
     ),
@@ -56,7 +62,24 @@ TAGS = ("SPDX-License-Identifier: {}", "License: {}")
 SPDX_IDS = {
     "MIT": "MIT", "Apache": "Apache-2.0", "BSD": "BSD-3-Clause", "ISC": "ISC", "MPL": "MPL-2.0", "GPL": "GPL-3.0",
     "LGPL": "LGPL-3.0", "AGPL": "AGPL-3.0", "GFDL": "GFDL-1.3", "CC-BY": "CC-BY-4.0", "CC-BY-SA": "CC-BY-SA-4.0",
-    "CC-BY-ND": "CC-BY-ND-4.0", "CC-BY-NC": "CC-BY-NC-4.0", "public-domain": "CC0-1.0", UNKNOWN: "Zlib",
+    "CC-BY-ND": "CC-BY-ND-4.0", "CC-BY-NC": "CC-BY-NC-4.0", "public-domain": "CC0-1.0", "Artistic": "Artistic-2.0",
+    "Boost": "BSL-1.0", "CDDL": "CDDL-1.0", "EPL": "EPL-2.0", "EUPL": "EUPL-1.2", "Zlib": "Zlib", UNKNOWN: "NCSA",
+}
+
+# The addresses of license texts. Web pages often give nothing else.
+ADDRESSES = {
+    "MIT": "opensource.org/licenses/MIT",
+    "Apache": "apache.org/licenses/LICENSE-2.0",
+    "BSD": "opensource.org/licenses/BSD-3-Clause",
+    "MPL": "mozilla.org/MPL/2.0",
+    "GPL": "gnu.org/licenses/gpl-3.0",
+    "LGPL": "gnu.org/licenses/lgpl-3.0",
+    "AGPL": "gnu.org/licenses/agpl-3.0",
+    "CC-BY": "creativecommons.org/licenses/by/4.0",
+    "CC-BY-SA": "creativecommons.org/licenses/by-sa/4.0",
+    "CC-BY-ND": "creativecommons.org/licenses/by-nd/4.0",
+    "CC-BY-NC": "creativecommons.org/licenses/by-nc/4.0",
+    "public-domain": "creativecommons.org/publicdomain/zero/1.0",
 }
 
 # Telling sentences of the license texts themselves.
@@ -78,6 +101,8 @@ CLAUSES = {
     "GPL": ("you can redistribute it and/or modify it under the terms of the GNU General Public License",),
     "LGPL": ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",),
     "AGPL": ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",),
+    "Artistic": ("you can redistribute it and/or modify it under the same terms as Perl itself",),
+    "Zlib": ("The origin of this software must not be misrepresented",),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
@@ -116,4 +141,11 @@ def notices() -> list[tuple[str, str]]:
     """Every wording, with its family."""
     framed = [(family, frame.format(name)) for family, names in NAMES.items() for name in names for frame in FRAMES]
     tagged = [(family, tag.format(identifier)) for family, identifier in SPDX_IDS.items() for tag in TAGS]
-    return framed + tagged + [(family, clause) for family, clauses in CLAUSES.items() for clause in clauses]
+    quoted = [(family, clause) for family, clauses in CLAUSES.items() for clause in clauses]
+    return framed + tagged + quoted + list(ADDRESSES.items()) + _titles()
+
+
+def _titles() -> list[tuple[str, str]]:
+    """The names as they head a license text. An abbreviation alone is no title."""
+    spelled_out = [(family, name) for family, names in NAMES.items() for name in names if " Licen" in name]
+    return [(family, name.split(maxsplit=1)[1]) for family, name in spelled_out]

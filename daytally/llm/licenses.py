@@ -34,7 +34,7 @@ def scan_licenses(
       `paragraph` number from 0, its likeliest `family` with that family's `probability`, its `similarity`, the largest
       share of one of the family's templates that it holds, and whether that reaches `min_similarity` as `confirmed`;
     * `licenses`: the confirmed families in name order;
-    * `license`: the one of those whose findings' probabilities add up highest, the first in a tie, or "unknown";
+    * `license`: the one whose confirmed findings' probabilities add up highest, the first in a tie, or "unknown";
     * `confidence`: the highest of these probabilities, or null.
 
     Null and empty texts have no findings. Texts and paragraphs of any length are read whole. Each row is scanned alone,
@@ -54,9 +54,10 @@ def scan_licenses(
 
     def summary(findings: Column) -> Column:
         def chances(family: Column) -> Column:
-            return F.filter(findings, lambda found: found["family"] == family)["probability"]
+            return F.filter(confirmed, lambda found: found["family"] == family)["probability"]
 
-        families = F.sort_array(F.array_distinct(F.filter(findings, lambda found: found["confirmed"])["family"]))
+        confirmed = F.filter(findings, lambda found: found["confirmed"])
+        families = F.sort_array(F.array_distinct(confirmed["family"]))
         main = F.array_min(F.transform(families, lambda name: F.struct(-array_sum(chances(name)), name.alias("name"))))
         return F.struct(
             F.coalesce(main["name"], F.lit(UNKNOWN)).alias("license"),

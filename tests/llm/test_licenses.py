@@ -27,6 +27,15 @@ HELD_OUT = {
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
     "(c) 2021 Example Press, all rights reserved": "proprietary",
     "This work has been dedicated to the public domain by its author.": "public-domain",
+    "This plugin is made available under the terms of the Eclipse Public License v1.0.": "EPL",
+    "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)": "Boost",
+    "This module is free; you can redistribute it or modify it under the same terms as Perl itself.": "Artistic",
+    "/* SPDX-License-Identifier: EUPL-1.2 */": "EUPL",
+    "Photo: A. Example, https://creativecommons.org/licenses/by-sa/2.5/deed.en": "CC-BY-SA",
+    "Reuse: http://creativecommons.org/licenses/by/3.0/": "CC-BY",
+    "MIT License": "MIT",
+    "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007": "AGPL",
+    "The eclipse gave a boost to public interest in the European Union.": "unknown",
     "Licensed under the Example Community License.": "unknown",
     "He left MIT in May and got his fishing license.": "unknown",
     "The Apache people reserved their rights in public.": "unknown",
@@ -56,6 +65,13 @@ def test_a_prediction_needs_its_template(spark, model):
     assert (row.license, row.confidence, row.licenses) == ("unknown", None, [])
 
 
+def test_unconfirmed_findings_have_no_say_in_the_main_license(spark, model):
+    text = "Released under MPL 2.0.\n" + "Mozilla MPL\n" * 9 + "Released under the ISC License.\n" * 2
+    row = scan_licenses(texts_table(spark, [(1, text)]), model).first()
+
+    assert (row.license, row.licenses, len(row.findings)) == ("ISC", ["ISC", "MPL"], 12)
+
+
 def test_odd_rows(spark, model):
     draws = random.Random(2)
     several = f"{prose(draws, 3)}\nReleased under the MIT License.\nAll rights reserved.\nAll rights reserved."
