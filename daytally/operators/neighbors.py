@@ -26,6 +26,8 @@ CELL_ROWS = 20_000
 FANOUT, SAMPLE_ROWS_PER_CELL = 256, 128
 # The points that a query is compared with at a time inside a cell.
 BLOCK_ROWS = 256
+# So many random points are searched again exactly, and no more than this share of them may prove beyond the slack.
+PROBES, MAX_MISSED_SHARE = 1000, 0.05
 
 _POINTS = "id bigint, vector array<double>, cell string"
 _VISITORS = "id bigint, vector array<double>, radius double, home string, cell string"
@@ -40,7 +42,8 @@ def nearest_neighbors(
 
     The last listed distance is at most `slack` times the true one, so 1 gives the exact neighbours. A larger
     `border_slack` takes its place for neighbours in other cells. In many dimensions a neighbour lies only a little
-    way off along any one axis, so that saves most visits and misses very few.
+    way off along any one axis, so that saves most visits and misses very few. That is checked, not trusted: it is
+    halved until `slack` holds for 95% of `PROBES` random points.
     """
     points = materialize(points.select("id", "vector"))
     # A search returns the point itself too. Beyond that many equal vectors, further ones add nothing to any result.
@@ -96,13 +99,32 @@ def _search_all(points: DataFrame, wanted: int, slack: float, border_slack: floa
     if not cuttings:
         return found
 
+    def visit(visitors: DataFrame, slack: float = 1.0, border_slack: float = 1.0) -> DataFrame:
+        visitors = visitors.select("id", "vector", "radius", "home", F.lit("").alias("cell"))
+        for cutting in cuttings:
+            moved = _per_cell(visitors, cutting, partial(_move_in_reach, slack=border_slack), _VISITORS, cell_rows)
+            visitors = materialize(moved.where(F.col("cell") != F.col("home")))
+        return _per_cell(visitors, points, partial(_search_cell, wanted=wanted, slack=slack), _FOUND, cell_rows)
+
     radius = F.when(F.size("distances") == wanted, F.array_max("distances")).otherwise(float("inf"))
-    visitors = at_home.select("id", "vector", radius.alias("radius"), "home", F.lit("").alias("cell"))
-    for cutting in cuttings:
-        moved = _per_cell(visitors, cutting, partial(_move_in_reach, slack=border_slack), _VISITORS, cell_rows)
-        visitors = materialize(moved.where(F.col("cell") != F.col("home")))
-    search_away = partial(_search_cell, wanted=wanted, slack=slack)
-    return found.union(_per_cell(visitors, points, search_away, _FOUND, cell_rows))
+    while True:
+        everywhere = found.union(materialize(visit(at_home.withColumn("radius", radius), slack, border_slack)))
+        if border_slack <= slack or _missed_share(points, everywhere, visit, wanted, slack) <= MAX_MISSED_SHARE:
+            return everywhere
+        border_slack = max(slack, border_slack / 2)
+
+
+def _missed_share(
+    points: DataFrame, found: DataFrame, search_exactly: Callable[[DataFrame], DataFrame], wanted: int, slack: float
+) -> float:
+    """The share of the probes that have `wanted` points over `slack` times nearer than the last one `found`."""
+    probes = materialize(points.select("id", "vector").orderBy(uniform("probes", "id"), "id").limit(PROBES))
+    listed = found.join(F.broadcast(probes), "id").select("id", "vector", F.explode("distances").alias("distance"))
+    rank_no = F.row_number().over(Window.partitionBy("id").orderBy("distance"))
+    last = listed.withColumn("rank_no", rank_no).where(F.col("rank_no") == wanted)
+    nearer = search_exactly(materialize(last.withColumns({"radius": F.col("distance") / slack, "home": F.lit("")})))
+    missed = nearer.groupBy("id").agg(F.sum(F.size("distances")).alias("count")).where(F.col("count") >= wanted)
+    return missed.count() / probes.count()
 
 
 def _cut_crowded_cells(points: DataFrame, cell_rows: int, seed: int) -> DataFrame | None:

@@ -17,8 +17,8 @@ DAY_TYPES = 6
 SEED = 1
 COMPONENTS = 3
 NEIGHBORS = 5
-# The fifth listed neighbour is at most the first of these times as far away as the true fifth nearest for nearly
-# everyone, and at most the second for everyone.
+# The fifth listed neighbour is at most the first of these times as far away as the true fifth nearest for a measured
+# 95% of the respondents or more, and at most the second for everyone.
 NEIGHBOR_SLACKS = (1.2, 4.0)
 
 

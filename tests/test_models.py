@@ -143,6 +143,20 @@ def test_neighbors_across_borders_are_rarely_missed_in_any_partitioning(spark, m
     assert (one.to_pandas().groupby("id").distance.max() <= 1.2 * nearest + 1e-9).mean() >= 0.97
 
 
+def test_a_border_slack_that_misses_too_many_is_tightened(spark, monkeypatch):
+    vectors = np.random.default_rng(6).uniform(size=(900, 2))
+    points = spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "vector": list(vectors)}))
+    nearest = np.sort(distances_between(vectors, vectors), axis=1)[:, 3]
+
+    def close_share() -> float:
+        found = nearest_neighbors(points, 3, slack=1.05, border_slack=6, cell_rows=40).toPandas()
+        return (found.groupby("id").distance.max() <= 1.05 * nearest + 1e-9).mean()
+
+    assert close_share() >= 0.95
+    monkeypatch.setattr("daytally.operators.neighbors.MAX_MISSED_SHARE", 1.0)
+    assert close_share() < 0.9
+
+
 def test_fewer_neighbors_only_if_there_are_fewer_others(spark):
     similar = most_similar(frame(spark, "diaries", [diary(1), diary(1), diary(2, t010101=60)]))
     assert rows_of(similar) == [(1, 1, 2, 1.0), (2, 1, 1, 1.0)]
