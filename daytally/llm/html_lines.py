@@ -13,11 +13,17 @@ SILENT_TAGS = frozenset(
 # Page furniture, as tags, as ARIA roles, and as words in class names and ids.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies copyright footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright footer gdpr header masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
+# The captions by which furniture announces itself to readers.
+FURNITURE_LABEL = re.compile(
+    r"(?:(?:\d+ |reader )?comments(?: \(\d+\))?|1 comment|\d+ (?:replies|responses)|leave a (?:comment|reply)"
+    r"|advertisement|sponsored(?: content| links)?|related (?:articles|posts|stories)|you (?:may|might) also like):?",
+    re.IGNORECASE,
 )
 # Blocks that lay a page out, and blocks that structure running text.
 CONTAINER_TAGS = FURNITURE_TAGS | frozenset("article body center div html main section td".split())
@@ -41,7 +47,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False)
 class Block:
-    """A block element, which holds the lines from `first` up to `end`."""
+    """A block element, which holds the lines from `first` up to `end`. Its `role` is "main", "article" or empty."""
 
     tag: str
     classes: str
@@ -49,8 +55,11 @@ class Block:
     is_marked: bool
     first: int
     end: int = 0
+    role: str = ""
 
     def __post_init__(self):
+        self.is_page = self.tag in ("html", "body")
+        self.article = (self.parent and self.parent.article) or (self if self.role == "article" else None)
         self.container = self if self.parent is None or self.tag in CONTAINER_TAGS else self.parent.container
 
 
@@ -75,6 +84,8 @@ class _Open:
 class LineParser(HTMLParser):
     """Collects the `title`, and `lines` and `blocks` in page order. Missing and stray end tags are tolerated."""
 
+    CDATA_CONTENT_ELEMENTS = (*HTMLParser.CDATA_CONTENT_ELEMENTS, "textarea")
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.title = ""
@@ -96,13 +107,19 @@ class LineParser(HTMLParser):
             return
 
         attributes = {name: value or "" for name, value in attrs}
-        outer, is_marked = self._open[-1], _is_furniture(tag, attributes)
+        # In program text, class names such as "comment" are a highlighter's.
+        words = set() if self._open_tags["pre"] or self._open_tags["code"] else _name_words(tag, attributes)
+        outer, is_marked = self._open[-1], _is_furniture(tag, attributes, words)
         block, is_link = outer.block, outer.is_link
+        is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
         if tag in BLOCK_TAGS:
-            self.blocks.append(block := Block(tag, attributes.get("class", ""), block, is_marked, len(self.lines)))
+            # An article that follows the text of an enclosing one is, by the HTML standard, a comment on it.
+            is_marked |= tag == "article" and block.article is not None and len(self.lines) > block.article.first + 1
+            classes, role = attributes.get("class", ""), _role(tag, attributes)
+            self.blocks.append(block := Block(tag, classes, block, is_marked, len(self.lines), role=role))
         else:
             is_link |= is_marked or (tag == "a" and "href" in attributes)
-        is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+            is_hidden |= not ADVERT_WORDS.isdisjoint(words)
         self._open.append(_Open(tag, block, outer.is_silent or is_hidden or tag in SILENT_TAGS, is_link))
         self._open_tags[tag] += 1
 
@@ -146,10 +163,20 @@ class LineParser(HTMLParser):
         self._pieces, self._plain_chars = [], 0
 
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], name_words: set[str]) -> bool:
     if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
         return True
+    return bool(FURNITURE_WORDS & name_words or FURNITURE_LABEL.fullmatch(attributes.get("aria-label", "")))
+
+
+def _role(tag: str, attributes: dict[str, str]) -> str:
+    role = "article" if attributes.get("itemprop") == "articleBody" else attributes.get("role")
+    return tag if tag in ("main", "article") else role if role in ("main", "article") else ""
+
+
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words in the names of an element. Those of headings and of the whole page describe something else."""
     if not attributes or tag in HEADING_TAGS or tag in ("html", "body", "main"):
-        return False
-    names = _HARMLESS_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+        return set()
+    names = " ".join(attributes[name] for name in ("class", "id", "itemprop") if name in attributes)
+    return set(map(str.lower, _NAME_WORD.findall(_HARMLESS_NAME.sub("", names))))

@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.columns import decodable, with_fields
+from daytally.llm.html_furniture import credited_chars
 from daytally.llm.html_lines import HEADING_TAGS, Block, Line, LineParser
 
-# A line with less than this share of its characters outside links is a menu entry.
-MIN_PLAIN_SHARE = 0.1
 # The region that follows the page's headline counts this many times, so that a long discussion can't outweigh it.
 HEADLINE_BONUS = 8
 # A headline up to this many lines above the article belongs to it.
@@ -51,15 +50,17 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     parser.close()
     lines, blocks = parser.lines, parser.blocks
     is_headline = _headlines(lines, parser.title)
-    credit = _credited_chars(lines, blocks, is_headline)
+    credit = credited_chars(lines, blocks, is_headline)
     if not credit.any():
         return ""
     # The root keeps one huge paragraph from lifting the threshold above all the others.
     smoothed = gaussian_smooth(np.sqrt(credit / np.maximum(1, [line.tags for line in lines])), sigma)
     dense = np.flatnonzero((smoothed >= content_threshold(smoothed[credit > 0])) & (credit > 0))
     headlines = np.flatnonzero(is_headline & (credit > 0))
-    holders = _holders(lines, blocks)
-    first, end = _span(_richest_region(holders, dense, credit, headlines), blocks, holders, credit)
+    holders = [line.block.article or line.block.container for line in lines]
+    region = _richest_region(holders, dense, credit, headlines)
+    members = {holder for holder in set(holders) if _region(holder) == region}
+    first, end = _span(members | _continuations(members, lines, dense, headlines), blocks, holders, credit)
     for above in headlines[headlines < end][-1:]:
         if 0 < first - above <= HEADLINE_REACH and credit[above:first].all():
             first = above
@@ -85,35 +86,6 @@ def _headlines(lines: list[Line], title: str) -> np.ndarray:
     return np.array(titled if any(titled) else [line.block.tag == "h1" for line in lines], bool)
 
 
-def _credited_chars(lines: list[Line], blocks: list[Block], is_headline: np.ndarray) -> np.ndarray:
-    """The characters of each line that can be article text."""
-    chars = np.array([len(line.text) for line in lines])
-    plain = np.array([len(line.text) if line.block.tag in HEADING_TAGS else line.plain_chars for line in lines])
-    credit = np.where(plain >= MIN_PLAIN_SHARE * chars, plain, 0)
-
-    # A form or a "sidebar-layout" around the headline and most of the text wraps the page, and is no furniture.
-    marked = [block for block in blocks if block.is_marked]
-    wraps_page = (_sums(is_headline, marked) > 0) & (2 * _sums(credit, marked) > credit.sum())
-    furniture = [block for block, wraps in zip(marked, wraps_page) if not wraps or block.tag == "header"]
-    articles = [block for block in blocks if block.tag == "article" and not block.is_marked]
-    credit[_covered(furniture, len(lines)) & ~(is_headline & _covered(articles, len(lines)))] = 0
-
-    # If the page says where its article is, and that is no mere teaser, all else is furniture.
-    for declared in ([block for block in blocks if block.tag == "main"], articles):
-        held = _sums(credit, declared)
-        if np.any((held > 0) & ((_sums(is_headline, declared) > 0) | (3 * held > credit.sum()))):
-            credit[~_covered(declared, len(lines)) & ~is_headline] = 0
-    return credit
-
-
-def _holders(lines: list[Line], blocks: list[Block]) -> list[Block]:
-    """The outermost article element around each line, or else its nearest container."""
-    article_of: dict[Block | None, Block | None] = {None: None}
-    for block in blocks:
-        article_of[block] = article_of[block.parent] or (block if block.tag == "article" else None)
-    return [article_of[line.block] or line.block.container for line in lines]
-
-
 def _richest_region(holders: list[Block], dense: np.ndarray, credit: np.ndarray, headlines: np.ndarray) -> Hashable:
     """The region with the most text in `dense` lines. All but its largest part count half, as they may be a list."""
     parts = defaultdict(Counter)
@@ -127,34 +99,29 @@ def _richest_region(holders: list[Block], dense: np.ndarray, credit: np.ndarray,
     return max(richness, key=richness.get)
 
 
-def _span(region: Hashable, blocks: list[Block], holders: list[Block], credit: np.ndarray) -> tuple[int, int]:
-    """A region's first line and the one after its last.
+def _continuations(members: set[Block], lines: list[Line], dense: np.ndarray, headlines: np.ndarray) -> set[Block]:
+    """The other parts of a divided article: boxes of several dense paragraphs that lie right in the headline's box."""
+    near = members | {member.parent.container for member in members if member.parent}
+    headed = {box for number in headlines if (box := lines[number].block.container) in near and not box.is_page}
+    paragraphs = Counter(lines[number].block.container for number in dense if lines[number].block.tag == "p")
+    return {box for box, count in paragraphs.items() if count > 1 and box.parent and box.parent.container in headed}
+
+
+def _span(members: set[Block], blocks: list[Block], holders: list[Block], credit: np.ndarray) -> tuple[int, int]:
+    """The first line of a region's boxes and the one after their last.
 
     Sections and tables are part of the text around them. Other boxes count only in the midst of the article.
     """
-    members = {block for block in blocks if block.container is block and _region(block) == region}
-    members |= {block.parent.container for block in members if block.tag == "section"}
+    members = members | {block.parent.container for block in members if block.tag == "section"}
     for block in blocks:
         if block.tag in ("section", "td") and not block.classes and block.parent.container in members:
             members.add(block)
     held = np.flatnonzero(credit * [holder in members for holder in holders])
-    return held[0], held[-1] + 1
+    begun = [block.end for block in blocks if block.tag == "table" and held[0] < block.first <= held[-1]]
+    return held[0], max([held[-1] + 1, *begun])
 
 
 def _region(holder: Block) -> Hashable:
     """Siblings that look alike are parts of one region: sections, boxes of one class, or boxes of one line each."""
     is_part = holder.tag == "section" or holder.classes or holder.end - holder.first == 1
-    return (holder.parent, holder.tag, holder.classes) if is_part and holder.tag != "article" else holder
-
-
-def _sums(by_line: np.ndarray, blocks: list[Block]) -> np.ndarray:
-    running = np.append(0, np.cumsum(by_line))
-    return np.array([running[block.end] - running[block.first] for block in blocks])
-
-
-def _covered(blocks: list[Block], line_count: int) -> np.ndarray:
-    depth = np.zeros(line_count + 1, int)
-    for block in blocks:
-        depth[block.first] += 1
-        depth[block.end] -= 1
-    return np.cumsum(depth[:-1]) > 0
+    return (holder.parent, holder.tag, holder.classes) if is_part and holder.role != "article" else holder

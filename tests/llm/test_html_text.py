@@ -28,6 +28,7 @@ PARTS = {
     "menu": "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>",
     "talk": "".join(f'<div class="c7"><a href="/u">Ann</a><p>{sentence(DRAWS, 50)}</p></div>' for _ in range(12)),
     "blurb": sentence(DRAWS, 25),
+    "remarks": "".join(f"<article><footer>Ann</footer><p>{sentence(DRAWS, 60)}</p></article>" for _ in range(8)),
 }
 LAYOUTS = {
     "declared": "<header><h1>Site</h1>{menu}</header><main><article><header>{h1}By us</header>{start}"
@@ -45,6 +46,22 @@ LAYOUTS = {
     "second-level headline": "<div><h1>Site</h1>{menu}</div><div>{blurb}{blurb}</div><div><h2>The headline</h2>{body}",
     "headline in its own box": '<div class="entry-header">{h1}</div><div class="entry">{body}</div><div>{talk}</div>',
     "site name as headline": "<div><h1>Site</h1>{menu}</div><div>{blurb}</div><div>{h1}{body}</div>",
+    "captioned comments": "<article>{h1}{body}<section><h2>12 Comments</h2><p>{blurb}</section></article>",
+    "comments in the article's box": "<div>{h1}{body}<h3>Comments (2)</h3><ol><li>{blurb}<li>{blurb}</ol></div>",
+    "comments as inner articles": "<article>{h1}{body}<section>{remarks}</section></article>",
+    "nameless thread in the article": "<article>{h1}{body}<div>{talk}</div></article>",
+    "related links": "<div>{h1}{start}<div><h3>More</h3>{menu}</div>{rest}<h3>Related stories</h3>{menu}</div>",
+    "captioned advert": "<article>{h1}{start}<div><span>Advertisement</span><p>{blurb}</div>{rest}</article>",
+    "inline advert": '<article>{h1}{start}<span class="ad">Buy</span>{rest}<ins class="adsbygoogle">Buy</ins>',
+    "other attributes": '<article>{h1}{start}<div aria-label="Advertisement">Buy</div>{rest}<div itemprop="comment">Hi',
+    "main by its role": '<div>{talk}</div><div role="main"><h2>The headline</h2>{body}</div>',
+    "header of the main part": "<header>{menu}</header><main><header>{h1}</header>{body}</main>",
+    "header of a box": "<header><h1>Site</h1>{menu}</header><div><header>{h1}</header>{body}</div>",
+    "unclosed header": "<header>{menu}<main>{h1}{body}</main><footer>{blurb}",
+    "two unlike boxes": '{menu}<div>{h1}<div class="a">{start}</div><div class="b">{rest}</div></div><div>{blurb}',
+    "lead above the box": '{menu}<div>{h1}{start}<div class="text">{rest}</div></div><div>{talk}</div>',
+    "wrapper and long discussion": '<div class="sidebar-wrap">{h1}{body}</div><div id="comments">{talk}</div>',
+    "markup in a text area": "<article>{h1}{start}<textarea></article><p>x</textarea>{rest}</article>",
 }
 
 
@@ -53,6 +70,26 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout].format(**PARTS)) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<pre><span class="comment"># add them</span></pre>', "# add them"),
+        (f'<p><a href="/source">{PARTS["blurb"]}</a></p>', PARTS["blurb"]),
+        ('<ul><li>a<li>b</ul><table><tr><th>x<td class="number">1</table>', "a\nb\nx\n1"),
+        ("<h2>Comments on the plan</h2><p>None.", "Comments on the plan\nNone."),
+        ("<h2>Sponsored</h2><p>Buy.<h2>Outlook</h2><p>Fine.", "Outlook\nFine."),
+    ],
+)
+def test_parts_of_the_article_that_resemble_furniture_stay(markup, text):
+    page = "{menu}<div>{h1}{body}{markup}</div><div>{blurb}</div>".format(markup=markup, **PARTS)
+    assert main_text(page) == f"{ARTICLE}\n{text}"
+
+
+def test_a_thread_is_content_only_on_a_page_without_an_article():
+    assert main_text("<div>{h1}<p>Short.</div><div>{talk}</div>".format(**PARTS)) == "The headline\nShort."
+    assert main_text("{menu}<div>{h1}{talk}</div>".format(**PARTS)).count(".") == 12
+
+
 def test_the_ratio_decides_where_no_markup_does():
     cluttered = "".join(f"<p>{'<span><i>word</i></span> ' * 12}</p>" for _ in range(40))
     page = f"<div>{cluttered}</div><div>{PARTS['body']}</div>"
@@ -79,7 +116,8 @@ def test_text_within_blocks():
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from(
     "<p> </p> <div> </div> <article> <main> <section> <h1> </h1> <nav> </nav> <td> <tr> <li> <a> </a> <br> </br> "
-    "<div/> </html> <html> <![ <!-- <script> < > &# &#x110000; ; 9 word".split() + [PARTS["blurb"], "9" * 5000]
+    "<div/> </html> <html> <header> </header> <table> <textarea> <h2> Comments <![ <!-- <script> < > &# &#x110000; ; 9 "
+    "word".split() + [PARTS["blurb"], "9" * 5000]
 )).map("".join))
 def test_any_tag_soup_gives_trimmed_lines(page):
     assert all(line and line == line.strip() for line in main_text(page).splitlines())
