@@ -5,25 +5,28 @@ with weight w is released at slot floor(j / w) and due before slot ceil((j + 1)
 with the earliest deadline. No deadline is missed, so after any t slots every source is less than one block away from
 its share w * t (Baruah et al., 1996).
 
-Weights are whole parts of a period, after which every source has exactly its share and the schedule starts over. One
-period is therefore all that is worked out in sequence. Each document finds its slot from it by arithmetic.
+Weights are never rounded. Tasks work the schedule out in ranges of slots, each starting from the blocks that the slots
+before it have taken, so the result is the same as that of scheduling all slots in sequence.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate, chain
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daytally.functions.wide import constant_array
 from daytally.llm.tables import staged
 from daytally.sources.tables import small_table
 
-# The finest step of a weight is one part in this many. It also bounds the schedule and the list of sources.
-MAX_PERIOD = 100_000
+# So many slots are scheduled at a time. This bounds a task's memory and has no effect on the result.
+RANGE_SLOTS = 100_000
+# Every task holds the weights of all sources.
+MAX_SOURCES = 100_000
 # A source is ranked in 2 ** 12 slices of its shuffled order.
 _SLICE_BITS = 12
 
@@ -40,15 +43,14 @@ def mix_sources(
 ) -> DataFrame:
     """The place of every document in a mixture that gives each source its target share of the blocks.
 
-    `weights` need not add up to one. They are met exactly if their ratios fit a period of `MAX_PERIOD` slots, and
-    rounded to that otherwise. A block has `block_size` documents, but a source's last may have fewer. The mixture
-    ends at the first slot whose source has run out, so no document is used twice. A source with less than one slot
-    per period gets one all the same, and leaves it empty once it has run out.
+    `weights` need not add up to one, and are met exactly however small a share is. A block has `block_size` documents,
+    but a source's last may have fewer. The mixture ends at the first slot whose source has run out, so no document is
+    used twice.
 
     Returns `doc_id`, `source`, the source's `weight` as a share, the document's `block` in its source, that block's
     `release`, `deadline` and `slot`, the document's `position` in the mixture, and whether it is `selected`. Slot and
     position are null for the documents left over. A source without a positive weight has none selected, and one
-    without documents gives its share to the others.
+    without documents gives its share to the others. A release or deadline too far off for a bigint is null.
 
     A null source is a source of its own, under the key None, and a null id is an id like any other. Rows equal in id
     and source are one document. Equal deadlines go to the source first in name order. No other column is read, and
@@ -63,28 +65,38 @@ def mix_sources(
     blocks = _block_counts(ranked, block_size)
     names = sorted((name for name in blocks if weights.get(name, 0) > 0), key=lambda name: (name is not None, name))
     parts = whole_parts([weights[name] for name in names])
-    period, slots = sum(parts), earliest_deadline_first(parts)
-    least_weight = sum(weights[name] for name in names) / MAX_PERIOD
-    exhausted = [
-        blocks[name] // len(own) * period + own[blocks[name] % len(own)]
-        for name, own in zip(names, slots)
-        if weights[name] >= least_weight
-    ]
-
-    shares = small_table(spark, zip(names, parts, accumulate(parts, initial=0)), "name string, parts bigint, first int")
-    block, own_parts = F.col("block"), F.col("parts")
-    placed = ranked.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("name")), "left")
+    period, sizes = sum(parts), [blocks[name] for name in names]
+
+    @F.arrow_udf("release bigint, deadline bigint")
+    def window_of(numbers: pa.Array, own_blocks: pa.Array) -> pa.Array:
+        pairs = list(zip(numbers.to_pylist(), own_blocks.to_pylist()))
+
+        def slots_by(bound) -> pa.Array:
+            slots = (math.inf if number is None else bound(block, parts[number], period) for number, block in pairs)
+            return pa.array([slot if slot < 2**63 else None for slot in slots], pa.int64())
+
+        return pa.StructArray.from_arrays([slots_by(_release), slots_by(_deadline)], ["release", "deadline"])
+
+    facts = [(name, number, parts[number] / period, sizes[number]) for number, name in enumerate(names)]
+    shares = F.broadcast(small_table(spark, facts, "name string, number bigint, share double, blocks bigint"))
+    # Some source has run out by the time that the block after its last is due.
+    length = min([sum(sizes), *(_deadline(size, part, period) for size, part in zip(sizes, parts))])
+    schedule = staged(_schedule(spark, parts, length), "source-schedule")
+    block = F.col("block")
+    lacking = schedule.join(shares, "number").where(block >= F.col("blocks"))
+    (end,) = lacking.agg(F.coalesce(F.min("slot"), F.lit(length))).first()
+
+    placed = ranked.join(shares, F.col("source").eqNullSafe(F.col("name")), "left")
     placed = placed.withColumn("block", _quotient(F.col("rank"), F.lit(block_size)))
-    in_period = constant_array(chain(*slots), "int")[(F.col("first") + block % own_parts).cast("int")]
-    slot = _quotient(block, own_parts) * period + in_period
-    slot = F.when(slot < min(exhausted, default=0), slot)
-    return placed.select(
+    slot = F.col("slot")
+    placed = placed.join(schedule.where(slot < end), ["number", "block"], "left")
+    return placed.withColumn("window", window_of("number", block)).select(
         F.col("id").alias(doc_id),
         F.col("source").alias(source),
-        F.coalesce(F.try_divide(own_parts, F.lit(period)), F.lit(0.0)).alias("weight"),
+        F.coalesce("share", F.lit(0.0)).alias("weight"),
         block,
-        _quotient(block * period, own_parts).alias("release"),
-        _quotient((block + 1) * period + own_parts - 1, own_parts).alias("deadline"),
+        "window.release",
+        "window.deadline",
         slot.alias("slot"),
         (slot * block_size + F.col("rank") % block_size).alias("position"),
         slot.isNotNull().alias("selected"),
@@ -104,37 +116,117 @@ def damped_weights(
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
-    """Positive weights as positive whole numbers in the same ratios, or rounded down to parts of `MAX_PERIOD`."""
-    total = sum(map(Fraction, weights))
-    shares = [(Fraction(weight) / total).limit_denominator(MAX_PERIOD**2) for weight in weights]
-    period = min(MAX_PERIOD, math.lcm(*(share.denominator for share in shares)))
-    return [max(1, math.floor(share * period)) for share in shares]
+    """Positive weights as the smallest whole numbers in the same ratios. A float such as 1 / 3 means its fraction."""
 
+    def meant(weight: float) -> Fraction:
+        simple = Fraction(weight).limit_denominator()
+        return simple if float(simple) == weight else Fraction(weight)
 
-def earliest_deadline_first(parts: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period of `sum(parts)` slots."""
-    period = sum(parts)
-    slots = [[] for _ in parts]
-    unreleased, released = [(0, source) for source in range(len(parts))], []
-    for slot in range(period):
+    def scaled(fractions: list[Fraction]) -> list[int]:
+        scale = math.lcm(*(fraction.denominator for fraction in fractions))
+        whole = [int(fraction.numerator) * scale // int(fraction.denominator) for fraction in fractions]
+        common = math.gcd(*whole)
+        return [number // common for number in whole]
+
+    return min(scaled(list(map(Fraction, weights))), scaled(list(map(meant, weights))), key=sum)
+
+
+def earliest_deadline_first(
+    parts: Sequence[int], taken: Sequence[int] | None = None, end: int | None = None
+) -> list[list[int]]:
+    """The slots that each source gets after its `taken` blocks and before slot `end`; by default, in one period."""
+    period, taken = sum(parts), taken or [0] * len(parts)
+    slots, released = [[] for _ in parts], []
+    unreleased = sorted((_release(taken[source], part, period), source) for source, part in enumerate(parts))
+    for slot in range(sum(taken), period if end is None else end):
         while unreleased and unreleased[0][0] <= slot:
             _, source = heapq.heappop(unreleased)
-            deadline = math.ceil((len(slots[source]) + 1) * period / parts[source])
-            heapq.heappush(released, (deadline, source))
+            heapq.heappush(released, (_deadline(taken[source] + len(slots[source]), parts[source], period), source))
         _, source = heapq.heappop(released)
         slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // parts[source], source))
+        heapq.heappush(unreleased, (_release(taken[source] + len(slots[source]), parts[source], period), source))
     return slots
 
 
+def last_lulls(parts: Sequence[int], start: int, end: int) -> np.ndarray:
+    """For each n, the last slot after `start` and up to `end` that inherits at most n waiting blocks, or else 0.
+
+    Every slot takes one block, so how many wait follows from the releases alone, whichever blocks were taken.
+    """
+    period = sum(parts)
+    spans = [range(_released_before(start, part, period), _released_before(end, part, period)) for part in parts]
+    releases = [_release(block, part, period) - start for part, span in zip(parts, spans) for block in span]
+    arrivals = np.bincount(np.array(releases, np.int64), minlength=end - start)
+    waiting = sum(span.start for span in spans) - start + np.cumsum(arrivals - 1)
+    lulls = np.zeros(len(parts), np.int64)
+    np.maximum.at(lulls, waiting, np.arange(start + 1, end + 1))
+    return np.maximum.accumulate(lulls)
+
+
+def blocks_taken(parts: Sequence[int], slot: int, lulls: Sequence[int]) -> list[int]:
+    """How many blocks of each source are scheduled before `slot`, given the `last_lulls` from slot 0 up to it.
+
+    Only a source's last released block can still wait. The least urgent of those do, as far as the lulls allow: at
+    most n of the waiting blocks were released before lull n.
+    """
+    period = sum(parts)
+    taken = [_released_before(slot, part, period) for part in parts]
+    free = list(lulls[: sum(taken) - slot])
+    by_urgency = sorted((_deadline(taken[source] - 1, part, period), source) for source, part in enumerate(parts))
+    for _, source in reversed(by_urgency):
+        if fitting := bisect_right(free, _release(taken[source] - 1, parts[source], period)):
+            del free[fitting - 1]
+            taken[source] -= 1
+    return taken
+
+
+def _schedule(spark: SparkSession, parts: Sequence[int], length: int) -> DataFrame:
+    """Each `slot` before `length`, with the `number` of the source that gets it and that source's `block`."""
+    step = RANGE_SLOTS
+
+    def lulls_of_range_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (start for batch in batches for start in batch["id"].to_pylist()):
+            lulls = last_lulls(parts, max(0, start - step), start)
+            yield pa.record_batch({"start": np.full_like(lulls, start), "n": np.arange(len(lulls)), "lull": lulls})
+
+    def scheduled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            taken = blocks_taken(parts, row["start"], row["lulls"])
+            slots = earliest_deadline_first(parts, taken, min(length, row["start"] + step))
+            yield pa.RecordBatch.from_pylist([
+                {"number": number, "block": block, "slot": slot}
+                for number, own in enumerate(slots)
+                for block, slot in enumerate(own, taken[number])
+            ])
+
+    tasks = max(1, math.ceil(length / step))
+    recent = spark.range(0, length, step, tasks).mapInArrow(lulls_of_range_before, "start long, n long, lull long")
+    carried = recent.withColumn("lull", F.max("lull").over(Window.partitionBy("n").orderBy("start")))
+    starts = carried.repartition(tasks, "start").groupBy("start")
+    ranges = starts.agg(F.sort_array(F.collect_list("lull")).alias("lulls"))
+    return ranges.mapInArrow(scheduled, "number long, block long, slot long")
+
+
+def _release(block: int, part: int, period: int) -> int:
+    return block * period // part
+
+
+def _deadline(block: int, part: int, period: int) -> int:
+    return -(-(block + 1) * period // part)
+
+
+def _released_before(slot: int, part: int, period: int) -> int:
+    return -(-slot * part // period)
+
+
 def _members(documents: DataFrame, doc_id: str, source: str) -> DataFrame:
     return documents.select(F.col(doc_id).alias("id"), F.col(source).cast("string").alias("source")).distinct()
 
 
 def _block_counts(members: DataFrame, block_size: int) -> dict[Source, int]:
-    sizes = members.groupBy("source").count().orderBy("source").take(MAX_PERIOD + 1)
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"more than {MAX_PERIOD} sources cannot each have a weight; group them first")
+    sizes = members.groupBy("source").count().orderBy("source").take(MAX_SOURCES + 1)
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources cannot each have a weight; group them first")
     return {name: math.ceil(size / block_size) for name, size in sizes}
 
 

@@ -27,7 +27,18 @@ def test_no_source_is_ever_a_whole_block_from_its_share(parts):
         assert np.abs(np.searchsorted(own_slots, elapsed) * period - elapsed * own_parts).max() < period
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.integers(1, 3) | st.integers(1, 90), min_size=1, max_size=12), st.integers(1, 40))
+def test_every_range_starts_where_the_one_before_ended(parts, step):
+    slots = earliest_deadline_first(parts, end=2 * sum(parts))
+    lulls = np.zeros(len(parts), int)
+    for start in range(0, 2 * sum(parts), step):
+        lulls = np.maximum(lulls, mixing.last_lulls(parts, max(0, start - step), start))
+        assert mixing.blocks_taken(parts, start, lulls) == [np.searchsorted(own, start) for own in slots]
+
+
 def test_weights_become_whole_parts():
+    assert whole_parts([2_000_000, 376_000, 47]) == [2_000_000, 376_000, 47]
     assert whole_parts([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert whole_parts([1 / 3, 2 / 3]) == whole_parts([7, 14]) == [1, 2]
 
@@ -62,12 +73,33 @@ def test_damped_weights_thin_only_the_large_source(spark):
     assert Counter(row.source for row in chosen) == weights | {"web": 202}
 
 
-def test_a_source_too_rare_for_the_period_is_neither_lost_nor_ends_the_mixture(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 20)
-    sizes = {"web": 600, "books": 400, "rare": 2}
-    chosen = Counter(row.source for row in mix_sources(sources_table(spark, sizes), sizes).where("selected").collect())
+def test_a_source_too_rare_for_a_range_is_neither_lost_nor_ends_the_mixture(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_SLOTS", 20)
+    sizes = {"books": 400, "rare": 2, "web": 600}
+    chosen = mix_sources(sources_table(spark, sizes), sizes).where("selected").orderBy("slot").collect()
+    slots = [[row.slot for row in chosen if row.source == name] for name in sizes]
+
+    assert Counter(row.source for row in chosen) == sizes
+    assert slots == earliest_deadline_first(list(sizes.values()))
+
+
+def test_a_long_mixture_takes_undamped_sources_whole_and_on_time(spark):
+    name = "CASE WHEN id < 3 THEN 'rare' WHEN id < 50 THEN 'small' WHEN id < 60001 THEN 'books' ELSE 'web' END"
+    rows = spark.range(260_000).selectExpr("id AS doc_id", f"{name} AS source")
+    weights = damped_weights(rows)
+    slots = dict(mix_sources(rows, weights).groupBy("source").agg({"slot": "collect_list"}).collect())
+    period, elapsed = sum(weights.values()), np.arange(sum(map(len, slots.values())) + 1)
+
+    assert [len(slots[name]) for name in ("rare", "small", "books")] == [3, 47, 59_951]
+    for name, own in slots.items():
+        assert np.abs(np.searchsorted(sorted(own), elapsed) * period - elapsed * weights[name]).max() < period
+
+
+def test_weights_may_be_far_apart(spark):
+    mixture = mix_sources(sources_table(spark, {"a": 3, "b": 2}), {"a": 2**0.5, "b": 1e-30}).orderBy("source", "block")
+    windows = [(row.release, row.slot, row.deadline) for row in mixture.collect()]
 
-    assert chosen == {"web": 600, "books": pytest.approx(400, abs=20), "rare": 2}
+    assert windows == [(0, 0, 2), (1, 1, 3), (2, 2, 4), (0, None, None), (None, None, None)]
 
 
 def test_odd_rows(spark):
