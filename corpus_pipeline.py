@@ -17,7 +17,7 @@ from daytally.llm.columns import has_word, or_empty
 from daytally.llm.line_dedup import dedup_lines
 from daytally.llm.mixing import damped_weights, mix_sources
 from daytally.llm.quality_rules import apply_quality_rules
-from daytally.llm.queries import MAX_BIT_DISTANCE, MIX_BLOCK_DOCUMENTS, SHINGLE_WORDS
+from daytally.llm.queries import MAX_BIT_DISTANCE, MAX_WORD_EDITS, MIX_BLOCK_DOCUMENTS, SHINGLE_WORDS
 from daytally.llm.simhash import simhash_groups
 from daytally.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, staged
 from daytally.session import build_session
@@ -36,7 +36,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Repeated rows are one document and all stay. Rows without an id count as the latest.
     """
-    return _with_text(dedup_lines(docs.select(*DOCUMENT_COLUMNS)).where(has_word(F.col("text"))), F.col("text"))
+    deduplicated = dedup_lines(docs.select(*DOCUMENT_COLUMNS), max_word_edits=MAX_WORD_EDITS)
+    return _with_text(deduplicated.where(has_word(F.col("text"))), F.col("text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line of the corpus exactly or with one edit, by a deletion-neighborhood join.
+"""Removing lines that repeat an earlier line of the corpus exactly or nearly, by a deletion-neighborhood join.
 
 Two lines are one edit apart exactly if deleting at most one character from each, at the same position, makes them
 equal. Every such variant becomes a hashed key. The key includes the position, so all lines that share it are within
@@ -7,8 +7,15 @@ one edit of each other: each is compared with the earliest of them only, and no
 A line has twice as many variants as characters. To shuffle far less than that, two exact screens first rule out the
 variants that can't meet any other. Lines one edit apart share their first or their last half, and they are equal
 outside one short window. Every variant of every window that passes is emitted.
+
+The same holds with words in the place of characters. For a bound of k edits, k - 1 places of each line are masked in
+every possible way. Two lines are within the bound exactly if two of their masked forms are within one edit.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +24,59 @@ from daytally.llm.groups import join_group_totals
 from daytally.llm.tables import staged
 from daytally.operators.skew import HotKeys
 
-# Halves are shortened to a multiple of this, so that lines of neighboring lengths mostly use the same two.
-_HALF_STEP = 8
+
+@dataclass(frozen=True)
+class _Unit:
+    """What an edit inserts, deletes or replaces, with the operations on a sequence of such units."""
+
+    split: Callable[[Column], Column]
+    size: Callable[[Column], Column]
+    slice: Callable[[Column, Column, Column], Column]
+    single: Callable[[Column], Column]
+    # Pieces are shortened to a multiple of this, so that lines of neighboring lengths mostly use the same ones.
+    piece_step: int
+
+    def cut(self, units: Column, start: Column, count: Column | None = None) -> Column:
+        count = self.size(units) if count is None else F.greatest(count, F.lit(0))
+        return self.slice(units, F.greatest(start, F.lit(0)) + 1, count)
+
+    def left(self, units: Column, count: Column) -> Column:
+        return self.slice(units, F.lit(1), count)
+
+    def right(self, units: Column, count: Column) -> Column:
+        return self.cut(units, self.size(units) - count, count)
+
+
+_CHAR = _Unit(lambda line: line, F.length, F.substr, lambda char: char, 8)
+_WORD = _Unit(lambda line: F.regexp_extract_all(line, F.lit(r"\S+"), 0), F.size, F.slice, F.array, 2)
+
+
+@dataclass(frozen=True)
+class _Bound:
+    """Lines of at least `min_size` units match if they are at most `edits` apart."""
+
+    unit: _Unit
+    edits: int
+    min_size: int
 
 
 def dedup_lines(
-    documents: DataFrame, min_fuzzy_chars: int = 16, doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    min_fuzzy_chars: int = 16,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    max_char_edits: int = 1,
+    max_word_edits: int = 0,
+    min_fuzzy_words: int = 8,
 ) -> DataFrame:
-    """Remove from `text` every line that has an earlier line within one edit anywhere in the corpus.
+    """Remove from `text` every line that has an earlier line within either edit bound anywhere in the corpus.
 
     Lines end at "\\n" and are ordered by `doc_id`, then by their place in the document. An edit inserts, deletes or
-    replaces one code point. Lines under `min_fuzzy_chars`, which one edit may give another meaning, match only their
-    exact copies. An earlier line counts even if it is removed itself. Blank lines always stay.
+    replaces one code point, or one word: a run of anything but ASCII white space. As an edit may give a short line
+    another meaning, `max_char_edits` holds between lines of at least `min_fuzzy_chars`, and `max_word_edits` between
+    lines of at least `min_fuzzy_words`. A bound of 0 is off; exact copies always match. Each edit beyond the first
+    multiplies the work on similar lines by up to twice their length. An earlier line counts even if it is removed
+    itself. Blank lines always stay.
 
     Every row is returned, with `n_lines` (before), `n_exact_lines` and `n_near_lines` (removed) added; input columns
     of these names are replaced, and the others pass through. A null text stays null and has no lines, like an empty
@@ -36,13 +84,18 @@ def dedup_lines(
     document and get the same result. Different texts with one id are ordered by their hash, and null ids come last.
     An empty table gives an empty table.
     """
+    if min(max_char_edits, max_word_edits) < 0:
+        raise ValueError("an edit bound must not be negative")
+    bounds = [_Bound(_CHAR, max_char_edits, min_fuzzy_chars), _Bound(_WORD, max_word_edits, min_fuzzy_words)]
     whole = or_empty(text)
     identity = F.struct(F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(whole).alias("hash"))
     texts = documents.select(identity.alias("document"), whole.alias("text"))
 
-    firsts = staged(_first_occurrences(texts, min_fuzzy_chars), "first-lines")
-    suspects = staged(_lines_sharing_a_half(firsts, texts), "suspect-lines")
-    verdicts = _by_document(firsts, "firsts").join(_by_document(_near_copies(suspects), "near"), "document", "left")
+    firsts = staged(_first_occurrences(texts, bounds), "first-lines")
+    suspects = staged(_lines_sharing_a_piece(firsts, texts), "suspect-lines")
+    found = [_near_copies(suspects.where(F.col("bound") == n), bound) for n, bound in enumerate(bounds) if bound.edits]
+    near = reduce(DataFrame.union, found, firsts.select("place").limit(0))
+    verdicts = _by_document(firsts, "firsts").join(_by_document(near, "near"), "document", "left")
 
     held = unused_name(documents)
     verdict = F.col(held)
@@ -51,91 +104,129 @@ def dedup_lines(
     return with_fields(judged, _rebuilt(text, first_numbers, near_numbers)).drop(held)
 
 
-def _first_occurrences(texts: DataFrame, min_fuzzy_chars: int) -> DataFrame:
-    """The earliest `place` of every distinct line, with the hashes of its `halves`. No text is shuffled."""
-
-    def halves(chars: Column) -> Column:
-        sizes = F.array_distinct(F.array(*(F.floor(n / (2 * _HALF_STEP)) * _HALF_STEP for n in (chars, chars + 1))))
-        ends = F.transform(sizes, lambda n: F.array(F.xxhash64(F.left(line, n)), F.xxhash64(n, F.right(line, n))))
-        return F.when(chars >= min_fuzzy_chars, F.flatten(ends))
-
+def _first_occurrences(texts: DataFrame, bounds: list[_Bound]) -> DataFrame:
+    """The earliest `place` of every distinct line, with the hashes of its `pieces`. No text is shuffled."""
     line = F.col("line")
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(has_word(line))
+    pieces = F.concat(*(_pieces(line, bound, number) for number, bound in enumerate(bounds)))
     # Two hashes with different seeds name a line: 64 bits would collide among billions of lines.
     hashed = lines.select(
         F.xxhash64(line).alias("high"),
         F.xxhash64(F.lit(1), line).alias("low"),
-        F.struct(_place(), let(F.length(line), halves).alias("halves")).alias("occurrence"),
+        F.struct(_place(), pieces.alias("pieces")).alias("occurrence"),
     )
     return hashed.groupBy("high", "low").agg(F.min("occurrence").alias("first")).select("first.*")
 
 
-def _lines_sharing_a_half(firsts: DataFrame, texts: DataFrame) -> DataFrame:
-    halves = firsts.select("place", F.explode("halves").alias("key"))
-    wanted = _by_document(join_group_totals(halves, "key", "place", min_rows=2), "numbers")
+def _pieces(line: Column, bound: _Bound, bound_number: int) -> Column:
+    """Hashes of which any two lines within the bound share one. Their lowest bit is the `bound_number`.
+
+    k edits leave one of k + 1 pieces whole: piece i from the start, moved by at most i units, or the one at the end.
+    """
+    unit, edits = bound.unit, bound.edits
+
+    def of_units(units: Column) -> Column:
+        def of_size(size: Column) -> Column:
+            def of_width(width: Column) -> Column:
+                starts = [(at, at * width + shift) for at in range(edits) for shift in range(-at, at + 1)]
+                starts.append((edits, size - width))
+                hashes = (F.xxhash64(F.lit(at), unit.cut(units, start, width)) for at, start in starts)
+                return F.array(*(F.shiftleft(one, 1) + bound_number for one in hashes))
+
+            steps = (F.floor((size + more) / ((edits + 1) * unit.piece_step)) for more in range(edits + 1))
+            widths = F.array_distinct(F.array(*(count.cast("int") * unit.piece_step for count in steps)))
+            return F.when(size >= bound.min_size, F.flatten(F.transform(widths, of_width))).otherwise(none)
+
+        return let(unit.size(units), of_size)
+
+    none = F.array().cast("array<bigint>")
+    return let(unit.split(line), of_units) if edits else none
+
+
+def _lines_sharing_a_piece(firsts: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `place` and `line` of each, once for every `bound` under which it shares one."""
+    pieces = firsts.select("place", F.explode("pieces").alias("key"))
+    shared = join_group_totals(pieces, "key", "place", min_rows=2).select("place.*", F.pmod("key", 2).alias("bound"))
+    wanted = shared.groupBy("document").agg(F.collect_set(F.struct("number", "bound")).alias("wanted"))
 
     def picked(lines: Column) -> Column:
-        return F.transform("numbers", lambda number: F.struct(number.alias("number"), lines[number].alias("line")))
+        return F.transform("wanted", lambda one: one.withField("line", lines[one["number"]]))
 
     lines = texts.join(wanted, "document").select("document", F.inline(let(F.split("text", "\n"), picked)))
-    return lines.select(_place(), "line").distinct()
+    return lines.select(_place(), "bound", "line").distinct()
 
 
-def _near_copies(lines: DataFrame) -> DataFrame:
-    """The places of the distinct `lines` that are one edit from an earlier one."""
-    windows = join_group_totals(staged(_windows(lines), "line-windows"), "outside", "place", min_rows=2)
-    variants = staged(_variants(windows), "line-variants")
+def _near_copies(lines: DataFrame, bound: _Bound) -> DataFrame:
+    """The places of the distinct `lines` that are within the bound of an earlier one."""
+    unit = bound.unit
+    lines = _masked(lines.select("place", unit.split(F.col("line")).alias("line")), unit, bound.edits - 1)
+    place, earliest = (F.col(name).dropFields("form") for name in ("place", "earliest"))
+    windows = join_group_totals(staged(_windows(lines, unit), "line-windows"), "outside", "place", min_rows=2)
+    variants = staged(_variants(windows, unit), "line-variants")
     met = join_group_totals(variants, "variant", "place", F.min("place").alias("earliest"), min_rows=2)
-    pairs = met.where(F.col("earliest") < F.col("place")).select("place", "earliest").distinct()
+    pairs = met.where(earliest < place).select("place", "earliest").distinct()
     pairs = staged(pairs.join(lines, "place"), "line-pairs")
     earlier = lines.select(F.col("place").alias("earliest"), F.col("line").alias("earlier_line"))
     compared = HotKeys.find(pairs, ["earliest"]).join(pairs, earlier)
-    return compared.where(within_one_edit(F.col("line"), F.col("earlier_line"))).select("place")
+    return compared.where(within_one_edit(F.col("line"), F.col("earlier_line"), unit)).select(place.alias("place"))
+
+
+def _masked(lines: DataFrame, unit: _Unit, masks: int) -> DataFrame:
+    """Every form of each line with `masks` line ends, which no line holds, put over or between its units."""
+    line, at = F.col("line"), F.col("at")
+    form = F.concat(unit.left(line, at), unit.single(F.lit("\n")), unit.cut(line, at + F.col("covered")))
+    for _ in range(masks):
+        spots = lines.withColumn("at", F.explode(positions(unit.size(line) + 1)))
+        spots = spots.withColumn("covered", F.explode(F.lit([0, 1])))
+        forms = spots.select(F.col("place").withField("form", F.xxhash64(form)).alias("place"), form.alias("line"))
+        lines = staged(forms.distinct(), "masked-lines")
+    return lines
 
 
-def within_one_edit(one: Column, other: Column) -> Column:
+def within_one_edit(one: Column, other: Column, unit: _Unit = _CHAR) -> Column:
     """Whether the edit distance is at most 1: all that follows the first difference must be equal.
 
     That place is found by halving. Spark's `levenshtein` takes quadratic time even when it is given a threshold.
     """
 
     def widen(known: Column, step: Column) -> Column:
-        agrees = (known + step <= shorter) & (F.left(one, known + step) == F.left(other, known + step))
+        agrees = (known + step <= shorter) & (unit.left(one, known + step) == unit.left(other, known + step))
         return F.when(agrees, known + step).otherwise(known)
 
-    shorter, longer = (pick(F.length(one), F.length(other)) for pick in (F.least, F.greatest))
+    shorter, longer = (pick(unit.size(one), unit.size(other)) for pick in (F.least, F.greatest))
     powers = F.sequence(F.length(F.bin(shorter)) - 1, F.lit(0))
     common = F.aggregate(F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int")), F.lit(0), widen)
-    return (longer - shorter <= 1) & let(longer - common - 1, lambda rest: F.right(one, rest) == F.right(other, rest))
+    ends_alike = let(longer - common - 1, lambda rest: unit.right(one, rest) == unit.right(other, rest))
+    return (longer - shorter <= 1) & ends_alike
 
 
-def _windows(lines: DataFrame) -> DataFrame:
+def _windows(lines: DataFrame, unit: _Unit) -> DataFrame:
     """Each line cut into windows of about the root of its length, with a hash of all that lies `outside` each.
 
     Two lines must be cut alike, so the cuts are laid on a frame as long as the longer of them. A line is therefore
-    cut twice: on its own length, and on one character more, when each window is a character short of its `width`.
+    cut twice: on its own length, and on one unit more, when each window is a unit short of its `width`.
     """
-    line, chars, frame, start, step, width = map(F.col, ("line", "chars", "frame", "start", "step", "width"))
+    line, size, frame, start, step, width = map(F.col, ("line", "size", "frame", "start", "step", "width"))
     cut = (
-        lines.withColumn("chars", F.length(line))
-        .withColumn("frame", F.explode(F.array(chars, chars + 1)))
+        lines.withColumn("size", unit.size(line))
+        .withColumn("frame", F.explode(F.array(size, size + 1)))
         .withColumn("step", F.ceil(F.sqrt(frame)).cast("int"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), frame - 1, step)))
         .withColumn("width", F.least(step, frame - start))
     )
-    inside = width - (frame - chars)
-    outside = F.xxhash64(frame, start, F.left(line, start), F.substr(line, start + inside + 1))
-    return cut.select("place", outside.alias("outside"), width, F.substr(line, start + 1, inside).alias("window"))
+    inside = width - (frame - size)
+    outside = F.xxhash64(frame, start, unit.left(line, start), unit.cut(line, start + inside, size))
+    return cut.select("place", outside.alias("outside"), width, unit.cut(line, start, inside).alias("window"))
 
 
-def _variants(windows: DataFrame) -> DataFrame:
-    """A key for each position of each window: the line with that character deleted.
+def _variants(windows: DataFrame, unit: _Unit) -> DataFrame:
+    """A key for each position of each window: the line with that unit deleted.
 
     A line that is shorter than its frame deletes nothing. It stands for itself at every position.
     """
     window, width, at = F.col("window"), F.col("width"), F.col("at")
-    deleted = F.length(window) - width + 1
-    variant = F.xxhash64("outside", at, F.concat(F.left(window, at), F.substr(window, at + deleted + 1)))
+    deleted = unit.size(window) - width + 1
+    variant = F.xxhash64("outside", at, F.concat(unit.left(window, at), unit.cut(window, at + deleted, width)))
     return windows.withColumn("at", F.explode(positions(width))).select("place", variant.alias("variant"))
 
 

@@ -24,6 +24,7 @@ TOXIC_FROM_SCORE = 0.3
 GOOD_FROM_SCORE = 0.7
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
+MAX_WORD_EDITS = 1
 MIX_BLOCK_DOCUMENTS = 4
 
 
@@ -95,7 +96,8 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat earlier ones, and how many those were."""
-    return dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return dedup_lines(documents, max_word_edits=MAX_WORD_EDITS)
 
 
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

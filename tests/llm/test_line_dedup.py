@@ -3,9 +3,11 @@ import random
 import re
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from daytally.llm.line_dedup import dedup_lines, within_one_edit
+from daytally.llm.queries import deduplicated_lines
 from daytally.sources.tables import small_table
 from tests.llm.corpora import by_id, plan_of, sentence, texts_table, with_clashing_columns
 
@@ -53,6 +55,47 @@ def test_the_result_equals_comparing_all_pairs(spark, tight_limits):
     assert [cleaned[number].text for number in range(len(texts))] == brute_force(texts, 3)
 
 
+def distance(one, other) -> int:
+    row = list(range(len(other) + 1))
+    for number, unit in enumerate(one, 1):
+        above, row = row, [number]
+        for at, other_unit in enumerate(other):
+            row.append(min(row[at] + 1, above[at + 1] + 1, above[at] + (unit != other_unit)))
+    return row[-1]
+
+
+@pytest.mark.parametrize(("chars", "words"), [(0, 0), (1, 1), (3, 0), (0, 2)])
+def test_other_bounds_equal_comparing_all_pairs(spark, chars, words):
+    def within(one, other, edits: int, least: int) -> bool:
+        return edits > 0 and min(len(one), len(other)) >= least and distance(one, other) <= edits
+
+    def matches(one: str, other: str) -> bool:
+        return one == other or within(one, other, chars, 16) or within(one.split(), other.split(), words, 8)
+
+    draws, lines = random.Random(3), []
+    units, glue = (["a", "bé", "😀cd", "efgh", "ij"], " ") if words else ("abé😀", "")
+    for length in [7, 8, 11, 12, 15, 16, 31, 32] * 8:
+        line = random.Random(length).choices(units, k=length)
+        for _ in range(draws.randint(0, max(chars, words) + 2)):
+            at = draws.choice([0, len(line) - 1, draws.randint(0, len(line))])
+            line[at : at + draws.randint(0, 1)] = draws.choices(units, k=draws.randint(0, 1))
+        lines.append(glue.join(line))
+    cleaned = dedup_lines(texts_table(spark, enumerate(lines)), max_char_edits=chars, max_word_edits=words)
+    expected = ["" if any(matches(line, earlier) for earlier in lines[:at]) else line for at, line in enumerate(lines)]
+
+    assert [row.text for row in sorted(cleaned.collect())] == expected
+
+
+def test_the_query_removes_lines_one_word_or_one_character_away(spark, tmp_path):
+    line = "the ferry leaves the old harbor at noon on every working day"
+    changes = [("noon", "midnight"), ("old ", ""), ("old harbor", "oldharbor"), ("at noon", "before dawn")]
+    lines = [line, *(line.replace(*change) for change in changes)]
+    texts_table(spark, enumerate(lines)).write.parquet(str(tmp_path / "documents.parquet"))
+    cleaned = sorted(deduplicated_lines(spark, str(tmp_path)).collect())
+
+    assert [row.text for row in cleaned] == [line, "", "", "", lines[4]]
+
+
 def test_the_verification_agrees_with_levenshtein_on_all_short_pairs(spark):
     texts = ["".join(letters) for length in range(6) for letters in product("a😀", repeat=length)]
     pairs = small_table(spark, product(texts, texts), "one string, other string")
