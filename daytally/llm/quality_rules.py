@@ -5,6 +5,8 @@ Everything is a column expression within the document's own row, so nothing is s
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +24,20 @@ NAVIGATION_PHRASES = (
     "back to top", "contact us", "home", "load more", "log in", "menu", "next page", "previous page", "read more",
     "search", "share this", "sign in", "sign up", "skip to content", "skip to main content",
 )
-# Short lines that hold one of these are site notices or filler.
+# Sentences that hold one of these are site notices or filler.
 BOILERPLATE_PHRASES = (
     "all rights reserved", "cookie policy", "enable javascript", "lorem ipsum", "privacy policy",
     "subscribe to our newsletter", "terms of service", "terms of use", "uses cookies", "we use cookies",
 )
+# Placeholder text gives itself away in its first sentence only, however long it goes on.
+FILLER_OPENING = "lorem ipsum dolor"
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits of the rules. Lengths are in code points."""
 
-    # Longer lines are taken for prose, whatever phrases they hold and however they end.
+    # One boilerplate phrase fails a line up to this length. Longer lines are judged by `max_boilerplate_share`.
     short_line_chars: int = 200
     # A line whose separators leave parts of at most this mean length is a menu.
     menu_entry_chars: int = 25
@@ -42,6 +46,8 @@ class QualityRules:
     max_lost_share: float = 0.4
     min_words: int = 10
     max_repeat_percent: int = 20
+    # A line fails if more than this share of it lies in sentences with a boilerplate phrase.
+    max_boilerplate_share: float = 0.3
 
 
 def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
@@ -83,19 +89,29 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
 def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first of "navigation", "boilerplate" and "punctuation" that a line fails, or null."""
 
-    def by_length(chars: Column) -> Column:
-        is_short = chars <= rules.short_line_chars
+    def is_boilerplate(lowered: Column, chars: Column) -> Column:
+        def has_phrase(text: Column) -> Column:
+            return reduce(or_, map(text.contains, BOILERPLATE_PHRASES))
+
+        def is_notice(sentences: Column) -> Column:
+            notices = F.filter(sentences, has_phrase)
+            return _total_length(notices) > rules.max_boilerplate_share * _total_length(sentences)
+
+        is_short, is_filler = chars <= rules.short_line_chars, lowered.contains(FILLER_OPENING)
+        return has_phrase(lowered) & (is_short | is_filler | let(F.split(lowered, SENTENCE_END), is_notice))
+
+    def judged(lowered: Column, chars: Column) -> Column:
         is_menu = let(_count(line, MENU_SEPARATOR), lambda n: (n > 0) & (chars <= (n + 1) * rules.menu_entry_chars))
         is_loud = let(_count(line, LOUD_MARK), lambda n: (n >= 3) & (n > chars * rules.max_mark_share))
-        is_button = is_short & F.lower(line).rlike(rf"^\P{{L}}*{_any_of(NAVIGATION_PHRASES)}\P{{L}}*$")
+        is_button = lowered.rlike(rf"^\P{{L}}*{_any_of(NAVIGATION_PHRASES)}\P{{L}}*$")
         return (
             F.when(~has_word(line), None)
             .when(is_button | is_menu, "navigation")
-            .when(is_short & F.lower(line).rlike(_any_of(BOILERPLATE_PHRASES)), "boilerplate")
-            .when(is_loud | (is_short & ~line.rlike(SENTENCE_END)), "punctuation")
+            .when(is_boilerplate(lowered, chars), "boilerplate")
+            .when(is_loud | ~line.rlike(SENTENCE_END), "punctuation")
         )
 
-    return let(F.length(line), by_length)
+    return let(F.lower(line), lambda lowered: let(F.length(line), lambda chars: judged(lowered, chars)))
 
 
 def _cleaning(lines: Column) -> list[Column]:

@@ -49,6 +49,25 @@ def test_failing_lines_are_removed_and_heavy_losses_reject(spark):
     assert judged[0].lost_share == 0 and judged[2].lost_share > 0.8 and not judged[2].base_failed
 
 
+def test_long_lines_are_judged_too(spark):
+    good = prose(random.Random(2), 12).replace("\n", " ")
+    # A made-up site notice, placeholder paragraph, keyword run and button.
+    junk = [
+        "We use cookies to remember your settings and to count the visits to these pages. By going on you agree to our "
+        "privacy policy. You can change your mind at any time in the settings of your account or your browser.",
+        "Lorem ipsum dolor sit amet. " + "Ut enim ad minim veniam, quis nostrud exercitation. " * 8,
+        " ".join(f"keyword{number}" for number in range(50)),
+        "-" * 100 + " Read more... " + "-" * 100,
+    ]
+    mention = f"{good} The court also read the privacy policy."
+    judged = apply_quality_rules(texts_table(spark, [(1, "\n".join([mention, *junk]))])).first()
+
+    assert min(map(len, [mention, *junk])) > QualityRules().short_line_chars
+    assert judged.clean_text == mention
+    assert (judged.n_navigation_lines, judged.n_boilerplate_lines, judged.n_punctuation_lines) == (1, 2, 1)
+    assert judged.lost_share == pytest.approx(len("".join(junk)) / len("".join([mention, *junk])))
+
+
 @pytest.mark.parametrize(("lost_chars", "kept"), [(20, True), (21, False)])
 def test_values_at_a_limit_pass(spark, lost_chars, kept):
     rows = texts_table(spark, [(1, "a b c d e f g h iii.\n" + "x" * lost_chars)])
