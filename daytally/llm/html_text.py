@@ -3,12 +3,14 @@
 Each line gets the ratio of its text to its tags; link lists and declared furniture have no text to their credit. The
 ratios are smoothed with a Gaussian, so that a line is judged with its neighbors, and clustering finds the threshold
 between content and the rest. The richest region above it is the article. Smoothing blurs that region's edges, so they
-are moved to the edges of the elements that hold it, which keeps short headings and closing lines.
+are moved to the edges of the elements that hold it, which keeps short headings and closing lines. Regions of
+running text above the threshold that adjoin it are further parts of the article.
 """
 
 import re
 from collections import Counter, defaultdict
 from collections.abc import Hashable
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ HEADLINE_BONUS = 8
 HEADLINE_REACH = 3
 # Python refuses to read a number of thousands of digits. Any of over eight is beyond Unicode anyway.
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
+# Less text than this in a box of its own is a label, a date or a byline.
+_MIN_PART_CHARS = 60
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0, html: str = "html") -> DataFrame:
@@ -61,6 +65,10 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     region = _richest_region(holders, dense, credit, headlines)
     members = {holder for holder in set(holders) if _region(holder) == region}
     first, end = _span(members | _continuations(members, lines, dense, headlines), blocks, holders, credit)
+    is_dense = np.bincount(dense, minlength=len(lines)) > 0
+    if not is_headline[first:end].any():
+        first = _outer_edge(first, -1, lines, holders, credit, is_dense, is_headline)
+    end = _outer_edge(end - 1, 1, lines, holders, credit, is_dense, is_headline) + 1
     for above in headlines[headlines < end][-1:]:
         if 0 < first - above <= HEADLINE_REACH and credit[above:first].all():
             first = above
@@ -121,6 +129,40 @@ def _span(members: set[Block], blocks: list[Block], holders: list[Block], credit
     return held[0], max([held[-1] + 1, *begun])
 
 
+def _outer_edge(
+    edge: int,
+    step: int,
+    lines: list[Line],
+    holders: list[Block],
+    credit: np.ndarray,
+    is_dense: np.ndarray,
+    is_headline: np.ndarray,
+) -> int:
+    """The article's last line in the direction `step`, once the regions that adjoin line `edge` have joined it.
+
+    A region joins if most of its text is dense and it has several lines in a row, or one paragraph with no furniture in
+    between. A headline is where an article starts, and an article element is complete as it is.
+    """
+    onward = [number for number in range(edge + step, len(lines) if step > 0 else -1, step) if credit[number]]
+    for _, run in groupby(onward, key=lambda number: _region(holders[number])):
+        run = list(run)
+        has_headline = is_headline[run].any()
+        if holders[edge].article or holders[run[0]].article or (has_headline and step > 0):
+            break
+        prose = [number for number in run if lines[number].block.tag not in HEADING_TAGS]
+        if prose:
+            touches = credit[min(edge, run[0]) + 1 : max(edge, run[0])].all()
+            runs_on = any(credit[one:other].all() for one, other in pairwise(sorted(prose)))
+            is_running = runs_on or ((touches or has_headline) and lines[prose[0]].block.tag == "p")
+            dense_chars = credit[prose] @ is_dense[prose]
+            if not is_running or dense_chars < max(_MIN_PART_CHARS, credit[prose].sum() / 2):
+                break
+            edge = run[-1]
+        if has_headline:
+            break
+    return edge
+
+
 def _region(holder: Block) -> Hashable:
     """Siblings that look alike are parts of one region: sections, boxes of one class, or boxes of one line each."""
     is_part = holder.tag == "section" or holder.classes or holder.end - holder.first == 1

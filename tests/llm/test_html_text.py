@@ -59,6 +59,10 @@ LAYOUTS = {
     "header of a box": "<header><h1>Site</h1>{menu}</header><div><header>{h1}</header>{body}</div>",
     "unclosed header": "<header>{menu}<main>{h1}{body}</main><footer>{blurb}",
     "two unlike boxes": '{menu}<div>{h1}<div class="a">{start}</div><div class="b">{rest}</div></div><div>{blurb}',
+    "two nameless siblings": "{menu}<div>{h1}{start}</div><div>{rest}</div><div>{talk}</div><div><p>{blurb}</div>",
+    "two unlike siblings": '<div class="a">{h1}{start}</div><div class="b">{rest}</div><footer><p>{blurb}</footer>',
+    "siblings around an advert": '<div>{h1}{start}</div><div class="ad"><p>{blurb}</div><div>{rest}</div>{menu}',
+    "siblings before another story": "<div>{h1}{start}</div><div>{rest}</div>{menu}<div><h2>Next</h2><p>{blurb}</div>",
     "lead above the box": '{menu}<div>{h1}{start}<div class="text">{rest}</div></div><div>{talk}</div>',
     "wrapper and long discussion": '<div class="sidebar-wrap">{h1}{body}</div><div id="comments">{talk}</div>',
     "markup in a text area": "<article>{h1}{start}<textarea></article><p>x</textarea>{rest}</article>",
@@ -85,6 +89,12 @@ def test_parts_of_the_article_that_resemble_furniture_stay(markup, text):
     assert main_text(page) == f"{ARTICLE}\n{text}"
 
 
+def test_parts_before_and_after_the_richest_box_stay_in_page_order():
+    middle = PARTS["body"] * 6
+    page = "{menu}<div>{h1}{start}</div><div>{middle}</div><div>{rest}</div>".format(middle=middle, **PARTS)
+    assert main_text(page) == "\n".join(["The headline", *PARAGRAPHS[:4], *PARAGRAPHS * 6, *PARAGRAPHS[4:]])
+
+
 def test_a_thread_is_content_only_on_a_page_without_an_article():
     assert main_text("<div>{h1}<p>Short.</div><div>{talk}</div>".format(**PARTS)) == "The headline\nShort."
     assert main_text("{menu}<div>{h1}{talk}</div>".format(**PARTS)).count(".") == 12
