@@ -109,11 +109,12 @@ class Lookup:
         """Join `rows` to the table on `keys` and the condition `also`.
 
         Within the size limit the table is broadcast and `rows` stay where they are. Beyond it the join is shuffled and
-        salted.
+        salted. Neither side is then broadcast, whatever size Spark estimates: it takes a few columns packed from a wide
+        table for a tiny share of its files, and would gather millions of such rows on the driver.
         """
         if self.size <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
             return _join(rows, F.broadcast(self.table), keys, how, also)
-        return HotKeys.find(rows, keys).join(rows, self.table, how, also)
+        return HotKeys.find(rows, keys).join(rows, self.table.hint("merge"), how, also)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

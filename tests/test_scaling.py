@@ -10,6 +10,7 @@ from daytally.jobs import all_jobs
 from daytally.operators.itemsets import frequent_itemsets
 from daytally.operators.ordered import OrderedGroups
 from daytally.operators.skew import HotKeys, Lookup
+from daytally.settings import MAX_BROADCAST_BYTES
 from tests.comparing import rows_of
 
 
@@ -71,6 +72,16 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, request, skewed, pla
     assert rows_of(large) == expected and len(expected) == 900
 
 
+def test_neither_side_of_a_large_lookup_is_broadcast_on_an_estimate(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES.key, "100")
+    rows, table = session.range(90).selectExpr("id % 30 AS key"), session.range(30).selectExpr("id AS key", "id")
+    joined = Lookup.of(table).join(rows, ["key"])
+
+    assert len(joined.collect()) == 90
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_sliced_groups_give_what_one_window_gives(skewed, tight_limits):
     hot, value = HotKeys.find(skewed, ["key"]), F.col("value")
     groups = OrderedGroups.of(skewed, hot, ["id"])
