@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.wide import quoted
-from daytally.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from daytally.settings import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, TASK_ROWS
 from daytally.sources.scratch import materialize
 
 # A key right at the limit shows up about this often in the sample.
@@ -22,7 +22,7 @@ MAX_PIECES = 20_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that have too many rows for one task, with their estimated sizes.
+    """The keys of a table that have too many rows for one task, with their estimated sizes and that of the table.
 
     The estimate only picks the plan. Results are the same whichever keys count as hot.
     """
@@ -31,18 +31,22 @@ class HotKeys:
     fingerprint_sql: str
     sizes: dict[int, float]
     max_rows: int
+    table_rows: float
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count a thin sample of the key columns. Pass rows that are cheap to read, such as a plain scan."""
         max_rows = MAX_GROUP_ROWS.of(rows.sparkSession)
-        fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / max_rows)
+        fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / min(max_rows, TASK_ROWS.of(rows.sparkSession)))
         key_columns = rows.select(*keys)
         typed_keys = [f"try_cast({quoted(key.name)} AS {key.dataType.simpleString()})" for key in key_columns.schema]
         fingerprint_sql = f"xxhash64({', '.join(typed_keys)})"
-        counts = key_columns.sample(fraction, seed=0).groupBy(F.expr(fingerprint_sql)).count()
-        hottest = counts.where(F.col("count") > max_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls(tuple(keys), fingerprint_sql, {key: count / fraction for key, count in hottest}, max_rows)
+        # No fingerprint is null, so the null key of the rollup is the whole sample.
+        counts = key_columns.sample(fraction, seed=0).selectExpr(f"{fingerprint_sql} AS key").rollup("key").count()
+        large = counts.where(F.isnull("key") | (F.col("count") > max_rows * fraction))
+        sizes = {key: count / fraction for key, count in large.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)}
+        table_rows = sizes.pop(None, 0)
+        return cls(tuple(keys), fingerprint_sql, sizes, max_rows, table_rows)
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
@@ -54,13 +58,27 @@ class HotKeys:
         """Into how many pieces to cut that many rows, so that each is well below the limit."""
         return min(MAX_PIECES, math.ceil(4 * row_count / self.max_rows))
 
+    def by_key(self, rows: DataFrame, *also: str) -> DataFrame:
+        """`rows` shuffled by the keys and `also`, into as many tasks as the table needs.
+
+        Left to itself, Spark sizes tasks by compressed bytes. Narrow rows take many times that in a sort or an
+        aggregate, and each further step on the key holds them once more in the same task.
+        """
+        spark = rows.sparkSession
+        tasks = math.ceil(self.table_rows / TASK_ROWS.of(spark))
+        if tasks <= 1:
+            return rows.repartition(*self.keys, *also)
+        return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *self.keys, *also)
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         """`rows` without copies, laid out for further work per key.
 
         Without hot keys, one shuffle by key serves this step and the joins, windows and aggregates on the key that
-        follow. With them, copies collapse before the shuffle and the rest are spread by all their columns.
+        follow. The copies of hot keys collapse before the shuffle, and their other rows are spread by all columns.
         """
-        return rows.distinct() if self else rows.repartition(*self.keys).distinct()
+        if not self:
+            return self.by_key(rows).distinct()
+        return self.by_key(rows.where(~self.is_hot())).distinct().union(rows.where(self.is_hot()).distinct())
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", also: Column | None = None) -> DataFrame:
         """An inner, left, semi or anti join on the keys, with the rows of each hot key salted over many tasks.

@@ -17,6 +17,9 @@ class Limit:
 # A key with more rows than this is split over several tasks in joins and ordered scans.
 MAX_GROUP_ROWS = Limit("spark.daytally.maxGroupRows", 500_000)
 
+# Work per key is shared out so that a task gets about this many rows, however large the table is.
+TASK_ROWS = Limit("spark.daytally.taskRows", 500_000)
+
 # A lookup table that measures more than this is joined through a shuffle instead of a broadcast.
 MAX_BROADCAST_BYTES = Limit("spark.daytally.maxBroadcastBytes", 64 * 1024 * 1024)
 
