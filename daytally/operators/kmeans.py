@@ -81,7 +81,8 @@ def _draw_candidates(points: DataFrame, at_least: int, seed: int) -> np.ndarray:
         lots = points.select("id", "vector", (-F.log(uniform(seed, "id", F.lit(pass_no)))).alias("lot"))
         if len(drawn):
             lots = lots.mapInArrow(partial(_weigh_lots, drawn=drawn), "id bigint, vector array<double>, lot double")
-        winners = [row.vector for row in lots.orderBy("lot", "id").take(CANDIDATES_PER_PASS)]
+        # Unlike `take`, this merges the tasks' winners in the cluster, so more tasks send no more to the driver.
+        winners = lots.orderBy("lot", "id").limit(CANDIDATES_PER_PASS).toArrow()["vector"].to_pylist()
         if not winners:
             return drawn
         drawn = np.unique([*drawn, *winners], axis=0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daytally.operators.skew import HotKeys
 from daytally.plans.episodes.wide_table import to_wide_table
+from daytally.plans.models.sequences import sequence_vectors
 from daytally.settings import MAX_GROUP_ROWS, TASK_ROWS
 from tests.comparing import rows_of
 
@@ -59,3 +60,11 @@ def test_a_hot_key_leaves_the_tasks_of_the_others_small(session):
     sizes = [size for _, size in hot.distinct(rows).groupBy(F.spark_partition_id()).count().collect()]
 
     assert hot and sum(sizes) == 1200 and max(sizes) < 150
+
+
+@two_sizes
+def test_days_become_vectors_in_tasks_of_one_size(session, capsys, people, tasks):
+    days = sequence_vectors(episodes(session, people))
+
+    assert tasks_by_respondent(final_plan(days, capsys)) == {tasks}
+    assert [sum(day.vector) for day in days.collect()] == [0.75] * people
