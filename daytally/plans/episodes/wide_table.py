@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.activities import CLASSES, activity_columns, class_of_name
@@ -16,6 +16,8 @@ from daytally.sources.sinks import Screened, write_and_count, write_and_read
 from daytally.sources.tables import diary_columns, read_table
 
 COUNTS = ("placed_episodes", "unplaced_episodes", "used_columns")
+# About so many cells of a diary are not 0. This only sizes tasks.
+CELLS_PER_DAY = 15
 
 
 def is_placed(codes: Sequence[str]) -> Column:
@@ -24,10 +26,9 @@ def is_placed(codes: Sequence[str]) -> Column:
 
 
 def _positioned(episodes: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Each episode once, with the `position` of its code in `codes`; null if it isn't among them."""
+    """Each episode with the `position` of its code in `codes`; null if it isn't among them."""
     columns = F.broadcast(column_list(episodes.sparkSession, codes, "activity_code"))
-    rows = episodes.join(columns, "activity_code", "left").select("tucaseid", "episode_id", "position", "duration_min")
-    return HotKeys.find(episodes, ["tucaseid"]).distinct(rows)
+    return episodes.join(columns, "activity_code", "left").select("tucaseid", "episode_id", "position", "duration_min")
 
 
 def to_wide_table(episodes: DataFrame, codes: Sequence[str]) -> DataFrame:
@@ -37,7 +38,8 @@ def to_wide_table(episodes: DataFrame, codes: Sequence[str]) -> DataFrame:
     """
     position = F.when(has_plausible_duration(), F.col("position")).alias("position")
     cells = (
-        _positioned(episodes, codes)
+        HotKeys.find(episodes, ["tucaseid"])
+        .distinct(_positioned(episodes, codes))
         .groupBy("tucaseid", position)
         .agg(F.count("*").alias("episodes"), F.sum("duration_min").alias("value"))
     )
@@ -64,21 +66,29 @@ def write_wide_table(episodes: DataFrame, codes: Sequence[str], path: str) -> Sc
 def reconcile(diaries: DataFrame, episodes: DataFrame) -> DataFrame:
     """The cells that differ from the sum of their episodes, for respondents in both tables. A null always differs.
 
-    Cells that are 0 and have no episodes agree without being looked at.
+    Cells that are 0 and have no episodes agree without being looked at. The others meet their episodes in one shuffle
+    by respondent, which also shows who is in both tables.
     """
     codes = activity_columns(diaries.columns)
-    stated = nonzero_cells(diaries, codes, "tucaseid").withColumn("stated", F.lit(True))
-    told = _positioned(episodes, codes).where(F.col("position").isNotNull()).drop("episode_id")
+    # A row without a position stands for the diary itself, whose cells may all be 0.
+    stated = nonzero_cells(diaries, codes, "tucaseid").unionByName(diaries.select("tucaseid"), allowMissingColumns=True)
+    told = _positioned(episodes, codes).withColumn("told", F.lit(True))
+    rows = stated.withColumn("stated", F.lit(True)).unionByName(told, allowMissingColumns=True)
+    ids = episodes.select("tucaseid").union(diaries.select(F.explode(F.array_repeat("tucaseid", CELLS_PER_DAY))))
     cells = (
-        stated.unionByName(told, allowMissingColumns=True)
+        HotKeys.find(ids, ["tucaseid"])
+        .distinct(rows.where(F.isnotnull("tucaseid")))
         .groupBy("tucaseid", "position")
         .agg(
             F.when(F.max("stated"), F.max("value")).otherwise(0).alias("diary_minutes"),
             F.coalesce(F.sum("duration_min"), F.lit(0)).alias("episode_minutes"),
+            *[F.max(side).alias(side) for side in ("stated", "told")],
         )
     )
-    in_both = diaries.select("tucaseid").distinct().join(episodes.select("tucaseid").distinct(), "tucaseid")
-    differing = cells.where(~F.col("diary_minutes").eqNullSafe(F.col("episode_minutes"))).join(in_both, "tucaseid")
+    own_cells = Window.partitionBy("tucaseid")
+    cells = cells.withColumn("in_both", F.max("stated").over(own_cells) & F.max("told").over(own_cells))
+    compared = cells.where(F.col("in_both") & F.isnotnull("position"))
+    differing = compared.where(~F.col("diary_minutes").eqNullSafe(F.col("episode_minutes")))
     code = name_at(codes, F.col("position")).alias("activity_code")
     return differing.select("tucaseid", code, "diary_minutes", "episode_minutes")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators.skew import HotKeys
-from daytally.plans.episodes.wide_table import to_wide_table
+from daytally.plans.episodes.wide_table import reconcile, to_wide_table
 from daytally.plans.models.sequences import sequence_vectors
 from daytally.settings import MAX_GROUP_ROWS, TASK_ROWS
 from tests.comparing import rows_of
@@ -34,6 +34,12 @@ def episodes(session: SparkSession, people: int) -> DataFrame:
     )
 
 
+def diaries(session: SparkSession, people: int) -> DataFrame:
+    """The days of `episodes`, except that the first respondent's is all zeros."""
+    cells = [f"if(id = 0, 0, 15) AS {code}" for code in ("t010101", "t050101")]
+    return session.range(people).selectExpr("id AS tucaseid", "1 AS telfs", "30 AS teage", *cells)
+
+
 def final_plan(result: DataFrame, capsys) -> str:
     result.collect()
     capsys.readouterr()
@@ -68,3 +74,12 @@ def test_days_become_vectors_in_tasks_of_one_size(session, capsys, people, tasks
 
     assert tasks_by_respondent(final_plan(days, capsys)) == {tasks}
     assert [sum(day.vector) for day in days.collect()] == [0.75] * people
+
+
+@pytest.mark.parametrize("people, tasks", [(30, 6), (60, 12)])
+def test_cells_meet_their_episodes_in_one_shuffle_of_even_tasks(session, capsys, people, tasks):
+    differing = reconcile(diaries(session, people + 1), episodes(session, people))
+    plan = final_plan(differing, capsys)
+
+    assert tasks_by_respondent(plan) == {tasks} and plan.count("Exchange hashpartitioning") == 1
+    assert rows_of(differing) == [(0, "t010101", 0, 15), (0, "t050101", 0, 15)]
