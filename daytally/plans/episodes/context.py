@@ -19,7 +19,9 @@ ALONE = "alone"
 def labelled_episodes(episodes: DataFrame, diaries: DataFrame, label: Column, *keep: Column | str) -> DataFrame:
     """`tucaseid` and `keep` of each episode once, with its respondent's `label`, for people in the labor force."""
     hot = HotKeys.find(episodes, ["tucaseid"])
-    return hot.join(hot.distinct(episodes.select("tucaseid", "episode_id", *keep)), labor_force(diaries, label))
+    # Spark takes two columns of the wide table for a tiny share of it, and would hand every respondent to every task.
+    respondents = labor_force(diaries, label).hint("merge")
+    return hot.join(hot.distinct(episodes.select("tucaseid", "episode_id", *keep)), respondents)
 
 
 def profile_by_quarter(episodes: DataFrame, diaries: DataFrame) -> DataFrame:

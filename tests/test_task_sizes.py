@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.functions.respondents import age_label
 from daytally.operators.skew import HotKeys
+from daytally.plans.episodes.context import labelled_episodes
 from daytally.plans.episodes.wide_table import reconcile, to_wide_table
 from daytally.plans.models.sequences import sequence_vectors
 from daytally.settings import MAX_GROUP_ROWS, TASK_ROWS
@@ -83,3 +85,12 @@ def test_cells_meet_their_episodes_in_one_shuffle_of_even_tasks(session, capsys,
 
     assert tasks_by_respondent(plan) == {tasks} and plan.count("Exchange hashpartitioning") == 1
     assert rows_of(differing) == [(0, "t010101", 0, 15), (0, "t050101", 0, 15)]
+
+
+@two_sizes
+def test_a_task_gets_the_labels_of_its_own_respondents_only(session, capsys, people, tasks):
+    labelled = labelled_episodes(episodes(session, people), diaries(session, people), age_label(), "companions")
+    plan = final_plan(labelled, capsys)
+
+    assert tasks_by_respondent(plan) == {tasks} and "Broadcast" not in plan
+    assert rows_of(labelled, "episode_id", "age") == [(number, "active") for number in range(2 * people)]
