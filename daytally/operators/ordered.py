@@ -32,7 +32,7 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> "OrderedGroups":
         """Group `rows` by the keys that `hot` was found for."""
         if not hot:
-            return cls(rows, hot.keys, tuple(order), sliced=False)
+            return cls(hot.by_key(rows), hot.keys, tuple(order), sliced=False)
         rows = materialize(rows)
         return cls._sliced(rows.where(hot.is_hot()), rows.where(~hot.is_hot()), hot, order)
 
@@ -56,7 +56,7 @@ class OrderedGroups:
         # Range bounds are sampled, so the slice numbers are written down before anything relies on them twice.
         slices = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         rows = others.withColumn("_slice", F.lit(_UNSLICED)).unionByName(slices)
-        return cls(rows, hot.keys, tuple(order), sliced=True)
+        return cls(hot.by_key(rows, "_slice"), hot.keys, tuple(order), sliced=True)
 
     @property
     def _partition(self) -> tuple[str, ...]:

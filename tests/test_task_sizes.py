@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from daytally.functions.respondents import age_label
 from daytally.operators.skew import HotKeys
 from daytally.plans.episodes.context import labelled_episodes
+from daytally.plans.episodes.timeline import count_transitions
 from daytally.plans.episodes.wide_table import reconcile, to_wide_table
 from daytally.plans.models.sequences import sequence_vectors
 from daytally.settings import MAX_GROUP_ROWS, TASK_ROWS
@@ -94,3 +95,11 @@ def test_a_task_gets_the_labels_of_its_own_respondents_only(session, capsys, peo
 
     assert tasks_by_respondent(plan) == {tasks} and "Broadcast" not in plan
     assert rows_of(labelled, "episode_id", "age") == [(number, "active") for number in range(2 * people)]
+
+
+@two_sizes
+def test_episodes_are_put_in_order_in_tasks_of_one_size(session, capsys, people, tasks):
+    transitions = count_transitions(episodes(session, people))
+
+    assert tasks_by_respondent(final_plan(transitions, capsys)) == {tasks}
+    assert rows_of(transitions) == [("t010101", "t050101", people, people, 1.0)]
