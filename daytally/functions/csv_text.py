@@ -27,6 +27,10 @@ _ZERO_BLOCK = 8
 _QUOTED = r'"(?:[^"\\]++|\\.|"")*+"'
 # A field with its comma: quoted without escapes, quoted with them, or bare.
 _ANY_FIELD = rf'(?s) *+(?:"([^"\\]*+)" *+|({_QUOTED}) *+|([^,]*+)),'
+_PLAINLY_QUOTED = r'"[^"\\]*+",'
+_BARE_ZEROS, _QUOTED_ZEROS = "0," * _ZERO_BLOCK, '"0",' * _ZERO_BLOCK
+# Fields in a row that all have no quote, or all have nothing but enclosing ones; failing that, a single field.
+_RUN_OF_FIELDS = f'(?:{_BARE_ZEROS}|[^",]*+,)++|(?:{_QUOTED_ZEROS}|{_PLAINLY_QUOTED})++|{_ANY_FIELD}'
 
 
 def split_fields(line: Column) -> Column:
@@ -37,9 +41,20 @@ def split_fields(line: Column) -> Column:
 def quoted_fields(line: Column) -> Column:
     """The fields of a line in which commas between double quotes don't separate.
 
-    A field loses its enclosing quotes unless it holds an escape, which is left to `field_text_sql`.
+    A field loses its enclosing quotes unless it holds an escape, which is left to `field_text_sql`. Fields in a row
+    that are quoted alike are split in one go, which is much cheaper than matching and rewriting each of them.
     """
-    return F.when(line.contains('"'), F.split(_one_field_per_line(line), "\n")).otherwise(split_fields(line))
+
+    def fields_of(run: Column) -> Column:
+        bare, enclosed = F.left(run, F.length(run) - 1), F.substr(run, F.lit(2), F.length(run) - 3)
+        return (
+            F.when(~run.contains('"'), split_fields(bare))
+            .when(run.rlike(rf"\A{_PLAINLY_QUOTED}"), F.split(enclosed, '","'))
+            .otherwise(F.array(F.regexp_replace(run, _ANY_FIELD, "$1$2$3")))
+        )
+
+    runs = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_RUN_OF_FIELDS), 0)
+    return F.when(line.contains('"'), F.flatten(F.transform(runs, fields_of))).otherwise(split_fields(line))
 
 
 def without_quotes(line: Column) -> Column:
@@ -134,3 +149,18 @@ def type_rank(value: Column) -> Column:
         .when(to_number(value).isNotNull(), 2)
         .otherwise(3)
     )
+
+
+def plainly_fits(line: Column, ranks: Sequence[int], has_quotes: bool) -> Column:
+    """A quick test that splits nothing. It passes most lines with no field above its `type_rank`, and no others."""
+    numbers = ("[+-]?+[0-9]{1,9}+", "[+-]?+[0-9]{1,18}+", MODEST_NUMBER_PATTERN)
+    if has_quotes:
+        fields = [f'(?:"(?:{number})?+",|(?:{number})?+,)' for number in numbers] + [f"(?>{_ANY_FIELD})"]
+    else:
+        fields = [f"(?:(?:{number})?+,)" for number in numbers] + ["(?:[^,]*+,)"]
+    zeros = f"{_BARE_ZEROS}|{_QUOTED_ZEROS}" if has_quotes else _BARE_ZEROS
+    pattern = ""
+    for rank, run in groupby(ranks):
+        blocks, rest = divmod(len(list(run)), _ZERO_BLOCK)
+        pattern += f"(?:{zeros}|{fields[rank]}{{{_ZERO_BLOCK}}}+){{{blocks}}}+{fields[rank]}{{{rest}}}+"
+    return F.concat(line, F.lit(",")).rlike(rf"\A{pattern}")

@@ -16,6 +16,7 @@ from daytally.functions.csv_text import (
     FIELD_TYPES,
     field_text_sql,
     is_blank,
+    plainly_fits,
     quoted_fields,
     split_fields,
     to_number,
@@ -26,6 +27,8 @@ from daytally.operators.rows import computed_once
 from daytally.sources.tables import spread
 
 _SPARK_TYPES = dict(zip(FIELD_TYPES, (IntegerType(), LongType(), DoubleType(), StringType())))
+# Types are first inferred from so many lines, and then widened by all those that don't fit them.
+FIRST_LINES = 100
 
 
 def diary_schema(names: Sequence[str]) -> StructType:
@@ -67,7 +70,7 @@ def read_declared(
         raise LayoutError(f"a CSV column must be one of {', '.join(FIELD_TYPES)}, unlike {', '.join(refused)}")
     names = _required_header(spark, path, schema.names if schema else (), has_quotes)
     numbers = F.transform("fields", lambda field: F.when(to_number(field).isNotNull(), field))
-    records = _records(spark, path, names, has_quotes).withColumn("numbers", numbers)
+    records = _records(read_lines(spark, path), names, has_quotes).withColumn("numbers", numbers)
     return _typed(records, schema or diary_schema(names), has_quotes)
 
 
@@ -77,13 +80,13 @@ def read_inferred(spark: SparkSession, path: str, has_quotes: bool = True) -> Da
     Numbers are what `read_declared` takes for numbers, and one other value makes its whole column text.
     """
     names = _required_header(spark, path, (), has_quotes)
-    records, value = _records(spark, path, names, has_quotes), F.trim("field")
-    values = records.select(F.posexplode("fields").alias("place", "field")).where(~value.isin("0", ""))
-    # At most one row per column.
-    ranks = dict(values.where(F.col("place") < len(names)).groupBy("place").agg(F.max(type_rank(value))).collect())
-    types = [_SPARK_TYPES[FIELD_TYPES[ranks.get(place, 0)]] for place in range(len(names))]
-    schema = StructType(list(map(StructField, names, types)))
-    return _typed(records.withColumn("numbers", F.col("fields")), schema, has_quotes)
+    lines = read_lines(spark, path)
+    first_lines = spark.read.text(path).toDF("raw_line").limit(FIRST_LINES)
+    ranks = _widened([0] * len(names), _records(first_lines, names, has_quotes))
+    doubtful = lines.where(~plainly_fits(F.col("raw_line"), ranks, has_quotes))
+    ranks = _widened(ranks, _records(doubtful, names, has_quotes))
+    schema = StructType([StructField(name, _SPARK_TYPES[FIELD_TYPES[rank]]) for name, rank in zip(names, ranks)])
+    return _typed(_records(lines, names, has_quotes).withColumn("numbers", F.col("fields")), schema, has_quotes)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -105,14 +108,22 @@ def _texts(fields: Column, has_quotes: bool) -> Column:
     return F.call_function("transform", fields, F.expr(f"field -> {field_text_sql('field', has_quotes)}"))
 
 
-def _records(spark: SparkSession, path: str, names: Sequence[str], has_quotes: bool) -> DataFrame:
+def _records(lines: DataFrame, names: Sequence[str], has_quotes: bool) -> DataFrame:
     """The `fields` of every line that is neither blank nor a header."""
     line = F.col("raw_line")
-    lines = read_lines(spark, path).where(~is_blank(line))
-    split = lines.select(computed_once(_fields(line, has_quotes).alias("fields")))
+    split = lines.where(~is_blank(line)).select(computed_once(_fields(line, has_quotes).alias("fields")))
     return split.where(_texts(F.slice("fields", 1, 2), has_quotes) != constant_array(names[:2], "string"))
 
 
+def _widened(ranks: Sequence[int], records: DataFrame) -> list[int]:
+    """The `type_rank` of each column, raised to that of its widest value in `records`."""
+    value = F.trim("field")
+    values = records.select(F.posexplode("fields").alias("place", "field")).where(~value.isin("0", ""))
+    # At most one row per column.
+    found = dict(values.where(F.col("place") < len(ranks)).groupBy("place").agg(F.max(type_rank(value))).collect())
+    return [max(rank, found.get(place, 0)) for place, rank in enumerate(ranks)]
+
+
 def _typed(records: DataFrame, schema: StructType, has_quotes: bool) -> DataFrame:
     """Text columns come from `fields`, and the others from `numbers`, which holds no field that isn't a number."""
 

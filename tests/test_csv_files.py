@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daytally.functions.activities import LayoutError
-from daytally.functions.csv_text import to_number
+from daytally.functions.csv_text import plainly_fits, quoted_fields, to_number, without_quotes
 from daytally.operators.csv_rows import is_plainly_well_formed, is_well_formed, judge_lines, summarize_lines, typed_rows
 from daytally.operators.summary import summarize
 from daytally.plans.report.from_csv import run_csv_report, summarize_csv
-from daytally.sources.csv_files import diary_schema, read_declared, read_inferred
+from daytally.sources.csv_files import FIRST_LINES, diary_schema, read_declared, read_inferred
 from daytally.sources.tables import read_table
 from tests.comparing import assert_same_table, rows_of
 
@@ -119,6 +119,34 @@ def test_quotes_change_neither_values_nor_inferred_types(spark, tmp_path):
     assert rows_of(table) == [(1, r'C:\\a "b"', 7, 1, 2), (2, None, None, 3e9, 2.5), (3, 'a, "b" "c"', -7, None, 1e3)]
 
 
+def test_runs_of_fields_split_like_single_fields(spark):
+    texts = ["".join(marks) for length in range(7) for marks in product('0," \\', repeat=length)]
+    texts += ['"0",' * 9 + text + ",0" * 17 for text in texts[:800]]
+    line = F.col("line")
+    lines = spark.createDataFrame(pa.table({"line": texts}))
+
+    for text, fields, plain in lines.select(line, quoted_fields(line), without_quotes(line)).collect():
+        assert [field.strip().replace(",", ";") for field in fields] == list(map(str.strip, plain.split(","))), text
+
+
+def test_only_lines_that_may_widen_a_type_are_taken_apart(spark):
+    fitting = ['1,"a, b",2.5' + ",0" * 9, '"","","3"' + ',"0"' * 8 + ',"-7"']
+    doubtful = ["1.5,a,2" + ",0" * 9, '1,"a,2' + ",0" * 9 + ',",x', "1,a,2" + ",0" * 8 + ",3000000000"]
+    lines = spark.createDataFrame(pa.table({"line": fitting + doubtful}))
+    passed = lines.where(plainly_fits(F.col("line"), [0, 3, 2] + [0] * 9, has_quotes=True))
+
+    assert [row.line for row in passed.collect()] == fitting
+
+
+@pytest.mark.parametrize("has_quotes, last_type", [(True, "int"), (False, "string")])
+def test_one_late_record_widens_the_inferred_types(spark, tmp_path, has_quotes, last_type):
+    path = write_files(tmp_path, ["a,b,c,d", *["1,2,3,4"] * 3 * FIRST_LINES, '2147483648,0.5,5.,"0"'])
+    table = read_inferred(spark, path, has_quotes)
+
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "string", last_type]
+    assert table.count() == 3 * FIRST_LINES + 1
+
+
 def test_every_comma_separates_in_an_unquoted_delivery(spark, tmp_path):
     path = write_files(tmp_path, [HEADER, '"9,1,1,30,600,60,780,0"'])
     assert rows_of(summarize_csv(spark, path, has_quotes=False)) == [("working", "male", "active", 10.0, 1.0, 13.0)]
