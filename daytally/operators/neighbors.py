@@ -4,8 +4,12 @@ Spark cuts the space along its principal axes into cells of bounded size, recutt
 point first searches its own cell, and then visits every other cell whose bounding box could hold something clearly
 nearer than what it has. Nothing limits the number of cells visited, so the bound holds for every point. The result
 depends on the points alone, not on the cluster or the partitioning.
+
+The cuts and boxes are a few numbers per cell, so every task gets them all and finds a point's cells without a shuffle.
+However deep the cuts go, the points are shuffled only for the search at home and for the visits.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -29,8 +33,11 @@ BLOCK_ROWS = 256
 # So many random points are searched again exactly, and no more than this share of them may prove beyond the slack.
 PROBES, MAX_MISSED_SHARE = 1000, 0.05
 
-_POINTS = "id bigint, vector array<double>, cell string"
-_VISITORS = "id bigint, vector array<double>, radius double, home string, cell string"
+# The cuts of every cell that was cut, and the box of every cell. The parts of a cell are named `<cell>/<leaf>`.
+_ByCell = dict[str, np.ndarray]
+_WHOLE_SPACE = ""
+
+_VISITORS = "id bigint, vector array<double>, radius double, cell string"
 _FOUND = "id bigint, neighbor_ids array<bigint>, distances array<double>"
 _FOUND_AT_HOME = f"{_FOUND}, vector array<double>, home string"
 
@@ -48,11 +55,16 @@ def nearest_neighbors(
     points = materialize(points.select("id", "vector"))
     # A search returns the point itself too. Beyond that many equal vectors, further ones add nothing to any result.
     wanted = count + 1
-    numbered = points.withColumn("twin_no", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
-    searched = materialize(numbered.where(F.col("twin_no") <= wanted))
-
-    found = _search_all(_on_principal_axes(searched.drop("twin_no")), wanted, slack, border_slack or slack, cell_rows)
-    found = found.union(_twins(points, searched, wanted))
+    hashed = points.withColumn("digest", F.xxhash64("vector"))
+    frequent = Lookup.of(hashed.groupBy("digest").count().where(F.col("count") > wanted))
+    rare, alike = (frequent.join(hashed, ["digest"], how).drop("digest") for how in ("left_anti", "left_semi"))
+    numbered = alike.withColumn("twin_no", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
+    first_twins = materialize(numbered.where(F.col("twin_no") <= wanted))
+    searched = _on_principal_axes(rare.union(first_twins.drop("twin_no")))
+
+    found = _search_all(searched, wanted, slack, border_slack or slack, cell_rows)
+    # Shuffled as lists, which are far fewer than their pairs.
+    found = found.union(_twins(alike, first_twins, wanted)).repartition("id")
     pairs = found.select("id", F.inline(F.arrays_zip("neighbor_ids", "distances")).alias("neighbor_id", "distance"))
     rank_no = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id")).alias("rank_no")
     others = pairs.where(F.col("id") != F.col("neighbor_id"))
@@ -78,76 +90,112 @@ def _on_principal_axes(points: DataFrame) -> DataFrame:
 
 def _twins(points: DataFrame, searched: DataFrame, wanted: int) -> DataFrame:
     """The neighbours of the points that were left out of the search: their equals, at distance 0."""
-    crowded = searched.join(searched.where(F.col("twin_no") == wanted).select("vector"), "vector", "left_semi")
+    last_twins = searched.where(F.col("twin_no") == wanted).select("vector")
+    crowded = searched.join(last_twins.hint("merge"), "vector", "left_semi")
     equals = crowded.groupBy("vector").agg(F.collect_list("id").alias("neighbor_ids"))
     left_out = lookup_join(points, equals, ["vector"]).where(~F.array_contains("neighbor_ids", F.col("id")))
     return left_out.select("id", "neighbor_ids", F.array_repeat(F.lit(0.0), wanted).alias("distances"))
 
 
 def _search_all(points: DataFrame, wanted: int, slack: float, border_slack: float, cell_rows: int) -> DataFrame:
-    points, cuttings = points.withColumn("cell", F.lit("")), []
-    while (cutting := _cut_crowded_cells(points, max(cell_rows, 4 * wanted), len(cuttings))) is not None:
-        points = materialize(_per_cell(points, cutting, _move_home, _POINTS, cell_rows))
-        cuttings.append(cutting.join(_boxes_of_parts(points), "cell"))
+    cuts = _cut_into_cells(points, max(cell_rows, 4 * wanted))
 
     def search_home(cell: pa.Table) -> pa.Table:
         found = _search_cell(cell.append_column("radius", [np.full(len(cell), np.inf)]), cell, wanted, slack)
         return found.append_column("vector", cell["vector"]).append_column("home", cell["cell"])
 
-    at_home = materialize(points.groupBy("cell").applyInArrow(search_home, _FOUND_AT_HOME))
+    at_home = materialize(_with_cell(points, cuts).groupBy("cell").applyInArrow(search_home, _FOUND_AT_HOME))
     found = at_home.drop("vector", "home")
-    if not cuttings:
+    if not cuts:
         return found
 
-    def visit(visitors: DataFrame, slack: float = 1.0, border_slack: float = 1.0) -> DataFrame:
-        visitors = visitors.select("id", "vector", "radius", "home", F.lit("").alias("cell"))
-        for cutting in cuttings:
-            moved = _per_cell(visitors, cutting, partial(_move_in_reach, slack=border_slack), _VISITORS, cell_rows)
-            visitors = materialize(moved.where(F.col("cell") != F.col("home")))
-        return _per_cell(visitors, points, partial(_search_cell, wanted=wanted, slack=slack), _FOUND, cell_rows)
-
+    residents = at_home.select("id", "vector", F.col("home").alias("cell"))
+    boxes = _boxes_of_cells(residents)
     radius = F.when(F.size("distances") == wanted, F.array_max("distances")).otherwise(float("inf"))
+    askers = at_home.select("id", "vector", radius.alias("radius"), "home")
     while True:
-        everywhere = found.union(materialize(visit(at_home.withColumn("radius", radius), slack, border_slack)))
-        if border_slack <= slack or _missed_share(points, everywhere, visit, wanted, slack) <= MAX_MISSED_SHARE:
+        send_out = partial(_send_out, cuts=cuts, boxes=boxes, slack=border_slack)
+        visitors = materialize(askers.mapInArrow(send_out, _VISITORS))
+        visits = _per_cell(visitors, residents, partial(_search_cell, wanted=wanted, slack=slack), _FOUND, cell_rows)
+        everywhere = found.union(materialize(visits.where(F.size("distances") > 0)))
+        if border_slack <= slack or _missed_share(points, everywhere, wanted, slack) <= MAX_MISSED_SHARE:
             return everywhere
         border_slack = max(slack, border_slack / 2)
 
 
-def _missed_share(
-    points: DataFrame, found: DataFrame, search_exactly: Callable[[DataFrame], DataFrame], wanted: int, slack: float
-) -> float:
+def _missed_share(points: DataFrame, found: DataFrame, wanted: int, slack: float) -> float:
     """The share of the probes that have `wanted` points over `slack` times nearer than the last one `found`."""
-    probes = materialize(points.select("id", "vector").orderBy(uniform("probes", "id"), "id").limit(PROBES))
+    probes = materialize(points.orderBy(uniform("probes", "id"), "id").limit(PROBES))
     listed = found.join(F.broadcast(probes), "id").select("id", "vector", F.explode("distances").alias("distance"))
     rank_no = F.row_number().over(Window.partitionBy("id").orderBy("distance"))
-    last = listed.withColumn("rank_no", rank_no).where(F.col("rank_no") == wanted)
-    nearer = search_exactly(materialize(last.withColumns({"radius": F.col("distance") / slack, "home": F.lit("")})))
-    missed = nearer.groupBy("id").agg(F.sum(F.size("distances")).alias("count")).where(F.col("count") >= wanted)
+    last = listed.withColumn("rank_no", rank_no).where((F.col("rank_no") == wanted) & (F.col("distance") > 0)).toArrow()
+    if not len(last):
+        return 0.0
+    count_nearer = partial(_count_within, origins=to_matrix(last["vector"]), radii=last["distance"].to_numpy() / slack)
+    nearer = points.select("vector").mapInArrow(count_nearer, "probe bigint, count bigint")
+    missed = nearer.groupBy("probe").agg(F.sum("count").alias("count")).where(F.col("count") >= wanted)
     return missed.count() / probes.count()
 
 
-def _cut_crowded_cells(points: DataFrame, cell_rows: int, seed: int) -> DataFrame | None:
-    """The cuts of every cell with more than `cell_rows` points, fitted on a bounded sample of it."""
-    sizes = Lookup.of(points.groupBy("cell").count().where(F.col("count") > cell_rows))
-    if not sizes:
-        return None
-    crowded = sizes.join(points, ["cell"])
-    parts = F.least(2 * F.col("count") / cell_rows, F.lit(FANOUT))
-    is_drawn = uniform(seed, "id") * F.col("count") < parts * SAMPLE_ROWS_PER_CELL
-    sample = crowded.withColumn("parts", parts).where(is_drawn)
-    cuts = sample.groupBy("cell").applyInArrow(_fit_cell, "cell string, cuts array<array<double>>")
-    return materialize(cuts)
-
-
-def _boxes_of_parts(points: DataFrame) -> DataFrame:
-    """For each cell that was cut, the smallest box around the points of each of its parts."""
+def _count_within(
+    batches: Iterator[pa.RecordBatch], origins: np.ndarray, radii: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For each origin, how many of a task's points lie within its radius."""
+    center = np.median(origins, axis=0)
+    here, counts = origins - center, np.zeros(len(origins), np.int64)
+    factors, limits = -2 * here.T, np.square(radii) - np.square(here).sum(1)
+    for batch in batches:
+        vectors = to_matrix(batch["vector"]) - center
+        for there in np.split(vectors, range(BLOCK_ROWS, len(vectors), BLOCK_ROWS)):
+            squares = there @ factors
+            squares += np.square(there).sum(1, keepdims=True)
+            counts += (squares < limits).sum(0)
+    yield pa.record_batch({"probe": np.arange(len(origins)), "count": counts})
+
+
+def _cut_into_cells(points: DataFrame, cell_rows: int) -> _ByCell:
+    """Cut every cell with more than `cell_rows` points, going by a bounded sample of it, until none is left."""
+    cuts = {}
+    for seed in itertools.count():
+        crowded = Lookup.of(_with_cell(points, cuts).groupBy("cell").count().where(F.col("count") > cell_rows))
+        if not crowded:
+            return cuts
+        lot, parts = uniform(seed, "id"), F.least(2 * F.col("count") / cell_rows, F.lit(FANOUT))
+        # No cell draws a higher lot, so the other points need not be located.
+        eligible = _with_cell(points.where(lot * cell_rows <= 2 * SAMPLE_ROWS_PER_CELL), cuts)
+        is_drawn = lot * F.col("count") < parts * SAMPLE_ROWS_PER_CELL
+        sample = crowded.join(eligible, ["cell"]).withColumn("parts", parts).where(is_drawn)
+        fitted = sample.groupBy("cell").applyInArrow(_fit_cell, "cell string, cuts array<array<double>>")
+        cuts = cuts | {row.cell: np.array(row.cuts) for row in fitted.collect()}
+
+
+def _with_cell(points: DataFrame, cuts: _ByCell) -> DataFrame:
+    """Add the uncut `cell` that each point lies in."""
+
+    def descend(cell: str, vectors: np.ndarray) -> np.ndarray:
+        cells = np.empty(len(vectors), object)
+        for leaf, rows in home_leaves(cuts[cell], vectors):
+            part = f"{cell}/{leaf}"
+            cells[rows] = descend(part, vectors[rows]) if len(rows) and part in cuts else part
+        return cells
+
+    @F.arrow_udf("string")
+    def cell_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(descend(_WHOLE_SPACE, to_matrix(vectors)), pa.string())
+
+    return points.withColumn("cell", cell_of("vector") if cuts else F.lit(_WHOLE_SPACE))
+
+
+def _boxes_of_cells(points: DataFrame) -> _ByCell:
+    """The smallest box around the points of each cell, cut or not."""
     axes = range(len(points.first().vector))
-    boxes = points.groupBy("cell").agg(
-        *[F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in axes)})").alias(end) for end in ("min", "max")]
-    )
-    box = F.struct(F.substring_index("cell", "/", -1).cast("int").alias("leaf"), "min", "max")
-    return boxes.groupBy(F.regexp_replace("cell", "/[0-9]+$", "").alias("cell")).agg(F.collect_list(box).alias("boxes"))
+    ends = [F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in axes)})") for end in ("min", "max")]
+    boxes = {}
+    for cell, low, high in points.groupBy("cell").agg(*ends).collect():
+        for around in itertools.accumulate(cell.split("/"), "{}/{}".format):
+            known_low, known_high = boxes.get(around, (low, high))
+            boxes[around] = np.array([np.minimum(known_low, low), np.maximum(known_high, high)])
+    return boxes
 
 
 def _per_cell(
@@ -167,33 +215,22 @@ def _fit_cell(sample: pa.Table) -> pa.Table:
     return pa.table({"cell": sample["cell"][:1], "cuts": [cuts.tolist()]})
 
 
-def _move_home(points: pa.Table, cutting: pa.Table) -> pa.Table:
-    """Move each point into the part of its cell that it lies in. Cells that were not cut keep their points."""
-    if not len(points) or not len(cutting):
-        return points
-    return _into_parts(points, home_leaves(np.array(cutting["cuts"][0].as_py()), to_matrix(points["vector"])))
-
-
-def _move_in_reach(visitors: pa.Table, cutting: pa.Table, slack: float) -> pa.Table:
-    """Send each visitor on to every part of its cell whose box lies within its radius, less the slack."""
-    if not len(visitors) or not len(cutting):
-        return visitors
-    boxes = {box["leaf"]: np.array([box["min"], box["max"]]) for box in cutting["boxes"][0].as_py()}
-    corners, cuts = np.vstack(list(boxes.values())), np.array(cutting["cuts"][0].as_py())
-    vectors, reach = to_matrix(visitors["vector"]), np.square(visitors["radius"].to_numpy() / slack)
-    near = leaves_in_reach(cuts, (corners.min(0), corners.max(0)), vectors, reach)
-    members = ((leaf, rows[squared_gaps(vectors[rows], *boxes[leaf]) < reach[rows]]) for leaf, rows in near)
-    return _into_parts(visitors, members)
-
-
-def _into_parts(rows: pa.Table, members) -> pa.Table:
-    cell, place = rows["cell"][0].as_py(), rows.schema.get_field_index("cell")
-    rows = rows.combine_chunks()
-    parts = [
-        rows.take(numbers).set_column(place, rows.field(place), pa.repeat(f"{cell}/{leaf}", len(numbers)))
-        for leaf, numbers in members
-    ]
-    return pa.concat_tables([rows[:0], *parts])
+def _send_out(
+    batches: Iterator[pa.RecordBatch], cuts: _ByCell, boxes: _ByCell, slack: float
+) -> Iterator[pa.RecordBatch]:
+    """Each point once for every uncut cell but its `home` whose box lies within its `radius`, less the slack."""
+    for batch in batches:
+        vectors, reach = to_matrix(batch["vector"]), np.square(batch["radius"].to_numpy() / slack)
+        homes, askers = batch["home"].to_numpy(zero_copy_only=False), batch.drop_columns("home")
+        pending = [(_WHOLE_SPACE, np.arange(len(batch)))]
+        while pending:
+            cell, rows = pending.pop()
+            rows = rows[(homes[rows] != cell) & (squared_gaps(vectors[rows], *boxes[cell]) < reach[rows])]
+            if len(rows) and cell in cuts:
+                near = leaves_in_reach(cuts[cell], boxes[cell], vectors[rows], reach[rows])
+                pending += [(f"{cell}/{leaf}", rows[members]) for leaf, members in near]
+            elif len(rows):
+                yield askers.take(rows).append_column("cell", pa.repeat(cell, len(rows)))
 
 
 def _search_cell(queries: pa.Table, points: pa.Table, wanted: int, slack: float) -> pa.Table:

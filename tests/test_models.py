@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from daytally.operators.kmeans import NotSettledError, fit_kmeans
@@ -157,6 +158,17 @@ def test_a_border_slack_that_misses_too_many_is_tightened(spark, monkeypatch):
     assert close_share() < 0.9
 
 
+def test_deeper_cuts_regroup_the_points_no_more_often(spark, monkeypatch):
+    vectors = np.random.default_rng(7).normal(size=(700, 3))
+    points = spark.createDataFrame(pa.table({"id": np.arange(len(vectors)), "vector": list(vectors)}))
+    cogroup, regrouped = GroupedData.cogroup, []
+    monkeypatch.setattr(GroupedData, "cogroup", lambda rows, other: regrouped.append(rows) or cogroup(rows, other))
+    monkeypatch.setattr("daytally.operators.neighbors.FANOUT", 3)
+
+    assert_neighbors_within(nearest_neighbors(points, 3, cell_rows=40).toPandas(), pd.DataFrame(vectors), 3, 1.0)
+    assert len(regrouped) == 1
+
+
 def test_fewer_neighbors_only_if_there_are_fewer_others(spark):
     similar = most_similar(frame(spark, "diaries", [diary(1), diary(1), diary(2, t010101=60)]))
     assert rows_of(similar) == [(1, 1, 2, 1.0), (2, 1, 1, 1.0)]
