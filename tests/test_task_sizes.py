@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daytally.functions.respondents import age_label
 from daytally.operators.skew import HotKeys
-from daytally.plans.episodes.context import labelled_episodes
+from daytally.plans.episodes.context import labelled_episodes, profile_by_quarter
 from daytally.plans.episodes.timeline import count_transitions
 from daytally.plans.episodes.wide_table import reconcile, to_wide_table
 from daytally.plans.models.sequences import sequence_vectors
@@ -103,3 +103,12 @@ def test_episodes_are_put_in_order_in_tasks_of_one_size(session, capsys, people,
 
     assert tasks_by_respondent(final_plan(transitions, capsys)) == {tasks}
     assert rows_of(transitions) == [("t010101", "t050101", people, people, 1.0)]
+
+
+@two_sizes
+def test_quarter_hours_are_counted_in_tasks_of_one_size(session, capsys, people, tasks):
+    profile = profile_by_quarter(episodes(session, people), diaries(session, people))
+    plan = final_plan(profile, capsys)
+
+    assert tasks_by_respondent(plan) == {tasks} and "Broadcast" not in plan
+    assert rows_of(profile, "quarter_no", "total_minutes") == [(16, 15 * people), (20, 15 * people)]
