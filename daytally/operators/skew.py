@@ -19,6 +19,8 @@ SAMPLED_ROWS_AT_LIMIT = 200
 MAX_HOT_KEYS = 10_000
 MAX_PIECES = 20_000
 
+_ROW_HASH = "_row_hash"
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -74,11 +76,16 @@ class HotKeys:
         """`rows` without copies, laid out for further work per key.
 
         Without hot keys, one shuffle by key serves this step and the joins, windows and aggregates on the key that
-        follow. The copies of hot keys collapse before the shuffle, and their other rows are spread by all columns.
+        follow. The rows of hot keys are treated the same way once more, keyed by a hash of all columns. What is hot
+        even then is a row with too many copies for one task, and those collapse before the shuffle.
         """
         if not self:
             return self.by_key(rows).distinct()
-        return self.by_key(rows.where(~self.is_hot())).distinct().union(rows.where(self.is_hot()).distinct())
+        others, hot_rows = self.by_key(rows.where(~self.is_hot())).distinct(), rows.where(self.is_hot())
+        if self.keys == (_ROW_HASH,):
+            return others.union(hot_rows.distinct())
+        hashed = hot_rows.withColumn(_ROW_HASH, F.xxhash64("*"))
+        return others.union(HotKeys.find(hashed, [_ROW_HASH]).distinct(hashed).drop(_ROW_HASH))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", also: Column | None = None) -> DataFrame:
         """An inner, left, semi or anti join on the keys, with the rows of each hot key salted over many tasks.
@@ -91,7 +98,8 @@ class HotKeys:
         salts = F.when(self.is_hot(), self.pieces(max(self.sizes.values()))).otherwise(1).cast("bigint")
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return _join(salted, repeated, [*self.keys, "_salt"], how, also).drop("_salt")
+        # A shuffled join takes its number of tasks from the table's side. A broadcast one leaves `rows` in place.
+        return _join(salted, self.by_key(repeated, "_salt"), [*self.keys, "_salt"], how, also).drop("_salt")
 
 
 def distinct_stream(stream: DataFrame, row_id: str) -> DataFrame:

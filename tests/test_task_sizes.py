@@ -112,3 +112,37 @@ def test_quarter_hours_are_counted_in_tasks_of_one_size(session, capsys, people,
 
     assert tasks_by_respondent(plan) == {tasks} and "Broadcast" not in plan
     assert rows_of(profile, "quarter_no", "total_minutes") == [(16, 15 * people), (20, 15 * people)]
+
+
+def task_sizes(rows: DataFrame) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("people", [300, 600])
+def test_a_hot_respondent_leaves_the_tasks_of_the_profile_small(session, people):
+    session.conf.set(MAX_GROUP_ROWS.key, "40")
+    told = episodes(session, people).withColumn("tucaseid", F.greatest("tucaseid", F.lit(20)))
+    sizes = task_sizes(labelled_episodes(told, diaries(session, people), age_label()))
+    profile = profile_by_quarter(told, diaries(session, people))
+
+    assert sum(sizes) == 2 * people and max(sizes) < 150
+    assert rows_of(profile, "quarter_no", "total_minutes") == [(16, 15 * people), (20, 15 * people)]
+
+
+@pytest.mark.parametrize("different, copies", [(600, 0), (1200, 500)])
+def test_the_rows_of_a_hot_key_lose_their_copies_in_small_tasks(session, different, copies):
+    session.conf.set(MAX_GROUP_ROWS.key, "40")
+    # Every row comes twice, and the one that holds a null `copies` times more.
+    values = "array(nullif(greatest(id, 0) DIV 2, 0)) AS values"
+    rows = session.range(-copies, 2 * different).selectExpr("7 AS key", values)
+    sizes = task_sizes(HotKeys.find(rows, ["key"]).distinct(rows))
+
+    assert sum(sizes) == different and max(sizes) < 150
+
+
+def test_hot_rows_stay_where_they_are_for_a_broadcast_table(session):
+    session.conf.set(MAX_GROUP_ROWS.key, "40")
+    rows = session.range(0, 1200, numPartitions=2).selectExpr("greatest(id, 50) AS key", "id")
+    table = F.broadcast(session.range(1200).toDF("key"))
+
+    assert task_sizes(HotKeys.find(rows, ["key"]).join(rows, table)) == [600, 600]
