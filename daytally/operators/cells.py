fill_missing_minutes: do less work for each cell

Symptom: Repairing 500,000 diaries took 3659 JVM CPU and 80 GC seconds per input GB, though few days have a null cell.
Evidence: Writing took 70 CPU s and packing 24. Profiles show each zero going through an interpreted lambda, a cast and a Parquet dictionary lookup, and a day's totals being added up again for each of its null cells.
Fix: Find zeros with compiled tests, put them back already typed, total each day once, and write the repaired table as plain Zstandard pages. Rows and types are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1337 -> 1034 s, shuffle 0.81 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 73 -> 58 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6771 -> 4520 s, shuffle 4.89 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 66 -> 53 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 1487 -> 956 s, shuffle 0.82 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 82 -> 46 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -30,21 +30,26 @@ def sparse_days(diaries: DataFrame, columns: Sequence[str], *keep: Column | str)
 
     A day is packed before it is shuffled, and copies of it collapse within each task, however many there are.
     """
-    positions = F.transform("cells", lambda value, position: F.when(value == 0, -1).otherwise(position))
-    dense = diaries.select("tucaseid", *keep, array_of(columns).alias("cells"))
-    packed = dense.withColumns({"position": F.array_remove(positions, -1), "value": F.array_remove("cells", 0)})
-    days = packed.drop("cells").distinct()
+    # A test per column is compiled, whereas a lambda over the array would be interpreted for every cell.
+    marks = ", ".join(f"if({quoted(name)} = 0, -1, {position})" for position, name in enumerate(columns))
+    positions, values = F.array_remove(F.expr(f"array({marks})"), -1), F.array_remove(array_of(columns), 0)
+    days = diaries.select("tucaseid", *keep, positions.alias("position"), values.alias("value")).distinct()
     return days.withColumn("cells", F.arrays_zip("position", "value")).drop("position", "value")
 
 
 def widen(days: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The inverse of `sparse_days`: the array `cells` replaced by `columns`, with the zeros put back."""
+    # The 0 takes the values' type before it is repeated. Otherwise Spark casts every one of its copies.
+    zero = F.coalesce(F.lit(0), F.get("cells", 0)["value"])
 
-    def with_zeros_before(cell: Column, number: Column) -> Column:
-        zeros = cell["position"] - F.coalesce(F.get("cells", number - 1)["position"], F.lit(-1)) - 1
-        return F.concat(F.array_repeat(F.lit(0), zeros), F.array(cell["value"]))
+    def zeros_before(position: Column, number: Column) -> Column:
+        return F.array_repeat(zero, position - F.coalesce(F.get("cells", number - 1)["position"], F.lit(-1)) - 1)
 
-    dense = F.concat(F.flatten(F.transform("cells", with_zeros_before)), F.array_repeat(F.lit(0), len(columns)))
+    def zeros_and_value(cell: Column, number: Column) -> Column:
+        return F.array(zeros_before(cell["position"], number), F.array(cell["value"]))
+
+    last_zeros = zeros_before(F.lit(len(columns)), F.size("cells"))
+    dense = F.flatten(F.array_append(F.flatten(F.transform("cells", zeros_and_value)), last_zeros))
     others = [quoted(name) for name in days.columns if name != "cells"]
     values = [f"cells[{position}] AS {quoted(name)}" for position, name in enumerate(columns)]
     return days.withColumn("cells", dense).selectExpr(*others, *values)

@@ -6,7 +6,7 @@ those activities, or equally if nobody does. Negative cells count as 0.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.functions.activities import activity_columns
@@ -19,6 +19,10 @@ from daytally.plans.report.group_means import group_report
 from daytally.sources.scratch import materialize, new_folder
 from daytally.sources.tables import read_table
 
+# Parquet options that spare the writer a dictionary lookup for every cell. Zstandard packs the runs of zeros about as
+# tightly, and small pages keep the buffers of hundreds of columns small.
+_PLAIN_PAGES = {"parquet.enable.dictionary": False, "compression": "zstd", "parquet.page.size": 64 * 1024}
+
 
 def filled_cells(diaries: DataFrame, repaired_path: str | None = None) -> DataFrame:
     """`tucaseid`, `activity_code` and `filled_minutes` of every null cell, each respondent once.
@@ -35,8 +39,9 @@ def filled_cells(diaries: DataFrame, repaired_path: str | None = None) -> DataFr
         cells = F.transform(
             "cells", lambda cell: cell.withField("value", F.coalesce(cell["value"], F.col("filled")[cell["position"]]))
         )
-        repaired = widen(filled.select("tucaseid", *answers, computed_once(cells.alias("cells"))), codes)
-        repaired.selectExpr(*map(quoted, diaries.columns)).write.parquet(repaired_path)
+        shared = filled.select("tucaseid", *answers, "cells", computed_once(F.col("filled")))
+        repaired = widen(shared.withColumn("cells", cells).drop("filled"), codes)
+        repaired.selectExpr(*map(quoted, diaries.columns)).write.options(**_PLAIN_PAGES).parquet(repaired_path)
     filled = filled.where(F.size("gaps") > 0)
     return filled.select("tucaseid", F.explode_outer("filled").alias("position", "filled_minutes")).select(
         "tucaseid", name_at(codes, F.col("position")).alias("activity_code"), "filled_minutes"
@@ -71,15 +76,20 @@ def column_means(days: DataFrame, width: int) -> list[float]:
 
 
 def _share_open_minutes(days: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Add the map `filled` from each position in `gaps` to its share of the minutes not `reported`."""
+    """Add the map `filled` from each position in `gaps` to its share of the minutes not `reported`.
+
+    The day's totals reach the lambdas as arguments. Named within one, they would be added up again for every gap.
+    """
     weight_at = constant_array(weights, "double")
     open_minutes = F.greatest(MINUTES_PER_DAY - F.col("reported"), F.lit(0))
-    days = days.withColumn("gap_weight", array_sum(F.transform("gaps", lambda position: weight_at[position])))
-    minutes = F.transform(
-        "gaps",
-        lambda position: open_minutes * F.coalesce(F.try_divide(weight_at[position], "gap_weight"), 1 / F.size("gaps")),
-    )
-    return days.withColumn("filled", F.map_from_arrays("gaps", minutes))
+    gap_weights, gap_count = F.transform("gaps", lambda position: weight_at[position]), F.size("gaps")
+    totals = F.struct(open_minutes.alias("open_minutes"), array_sum(gap_weights).alias("weight"))
+
+    def share(weight: Column, day: Column) -> Column:
+        return day["open_minutes"] * F.coalesce(F.try_divide(weight, day["weight"]), 1 / gap_count)
+
+    minutes = F.zip_with(gap_weights, F.array_repeat(totals, gap_count), share)
+    return days.withColumn("filled", F.when(gap_count > 0, F.map_from_arrays("gaps", minutes)))
 
 
 def fill_missing_minutes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks and repairs of the wide table."""
 
+import pyarrow.parquet as pq
+
 from daytally.operators.summary import summarize
 from daytally.plans.quality.days import check_days
 from daytally.plans.quality.duckdb_sql import FILL_MISSING_MINUTES_SQL
@@ -46,3 +48,34 @@ def test_the_repaired_table_has_each_respondent_once_and_differs_only_in_null_ce
     fill_missing_minutes(spark, odd_dir, store=str(tmp_path / "repaired"))
     repaired = spark.read.parquet(str(tmp_path / "repaired")).toArrow()
     assert_same_table(repaired, repaired.from_pylist(expected, repaired.schema))
+
+
+def test_repaired_minutes_are_written_without_dictionaries(spark, tmp_path):
+    filled_cells(frame(spark, "diaries", [diary(number) for number in range(300)]), str(tmp_path / "repaired"))
+    rows = pq.read_metadata(min(tmp_path.glob("repaired/*.parquet"))).row_group(0)
+    columns = {column.path_in_schema: column for column in map(rows.column, range(rows.num_columns))}
+
+    assert {(columns[code].has_dictionary_page, columns[code].compression) for code in CODES} == {(False, "ZSTD")}
+
+
+def test_a_days_totals_are_not_added_up_again_for_every_gap(spark, capsys):
+    filled = filled_cells(frame(spark, "diaries", [diary(1, **dict.fromkeys(CODES))]))
+    filled.explain()
+
+    assert "/ aggregate(" not in capsys.readouterr().out
+    assert rows_of(filled) == [(1, code, 1440 / len(CODES)) for code in CODES]
+
+
+def test_filling_keeps_null_ids_and_differing_rows_of_one_id(spark, tmp_path):
+    overfull = diary(1, t010101=None, t020101=2000)
+    days = [overfull, overfull, diary(1, t050101=None), diary(None, t010101=None, t020101=-5), diary(2)]
+    filled = filled_cells(frame(spark, "diaries", days), str(tmp_path / "repaired"))
+    repaired = spark.read.parquet(str(tmp_path / "repaired"))
+
+    assert rows_of(filled) == [(None, "t010101", 1440), (1, "t010101", 0), (1, "t050101", 1440)]
+    assert rows_of(repaired, "tucaseid", "t010101", "t020101", "t050101") == [
+        (None, 1440, -5, 0),
+        (1, 0, 0, 1440),
+        (1, 0, 2000, 0),
+        (2, 0, 0, 0),
+    ]
