public_use_file: shuffle only what the next step needs

Symptom: Releasing 500,000 diaries, 27 MB of Parquet, wrote and read 208 MB of shuffle.
Evidence: The layout by new id took 106 MB, carrying a 56-character hash per row and a struct per cell. Dropping copies took 64 MB, and choosing levels 32 MB, sending every profile again for each level.
Fix: Shuffle cells as flat arrays with small positions and work out the new id afterwards. The first four levels share a shuffle, and only profiles still waiting go on. Ids, rows and layout are unchanged; nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1507 -> 1101 s, shuffle 2.89 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 287 -> 187 MB; at 6 GB of input CPU 6363 -> 5325 s, shuffle 16.71 -> 11.09 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.35 GB, longest task 63 -> 78 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1475 -> 1198 s, shuffle 2.90 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 287 -> 187 MB.

@@ -32,9 +32,25 @@ def sparse_days(diaries: DataFrame, columns: Sequence[str], *keep: Column | str)
     """
     # A test per column is compiled, whereas a lambda over the array would be interpreted for every cell.
     marks = ", ".join(f"if({quoted(name)} = 0, -1, {position})" for position, name in enumerate(columns))
-    positions, values = F.array_remove(F.expr(f"array({marks})"), -1), F.array_remove(array_of(columns), 0)
-    days = diaries.select("tucaseid", *keep, positions.alias("position"), values.alias("value")).distinct()
-    return days.withColumn("cells", F.arrays_zip("position", "value")).drop("position", "value")
+    positions = _narrowed(F.array_remove(F.expr(f"array({marks})"), -1), columns).alias("position")
+    values = F.array_remove(array_of(columns), 0).alias("value")
+    return zip_cells(diaries.select("tucaseid", *keep, positions, values).distinct())
+
+
+def unzip_cells(days: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`cells` replaced by the flat arrays `position` and `value`, which take far fewer bytes in a shuffle or a sort."""
+    arrays = {"position": _narrowed(F.col("cells.position"), columns), "value": F.col("cells.value")}
+    return days.withColumns(arrays).drop("cells")
+
+
+def zip_cells(days: DataFrame) -> DataFrame:
+    """The inverse of `unzip_cells`."""
+    cells = F.arrays_zip(F.col("position").cast("array<int>").alias("position"), "value")
+    return days.withColumn("cells", cells).drop("position", "value")
+
+
+def _narrowed(positions: Column, columns: Sequence[str]) -> Column:
+    return positions.cast("array<smallint>") if len(columns) <= 2**15 else positions
 
 
 def widen(days: DataFrame, columns: Sequence[str]) -> DataFrame:

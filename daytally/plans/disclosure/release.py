@@ -1,12 +1,15 @@
 """The diaries for outside researchers: under new ids, with answers blanked until nobody's profile is rare."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.activities import activity_columns
 from daytally.functions.respondents import age_label
 from daytally.notices import notify
-from daytally.operators.cells import sparse_days, widen
+from daytally.operators.cells import sparse_days, unzip_cells, widen, zip_cells
 from daytally.operators.skew import lookup_join
 from daytally.plans.disclosure.suppression import DisclosureError
 from daytally.sources.scratch import materialize, new_folder
@@ -16,7 +19,10 @@ from daytally.sources.tables import read_table
 MIN_LOOKALIKES = 5
 # Each level of less detail blanks one more of these.
 BLANKED_IN_TURN = ("teage", "ptdtrace", "trchildnum", "peeduca", "tuyear")
-PROFILE = ("age", "telfs", "tesex", *BLANKED_IN_TURN)
+NEVER_BLANKED = ("age", "telfs", "tesex")
+PROFILE = (*NEVER_BLANKED, *BLANKED_IN_TURN)
+# Levels 0 to 3 can share a shuffle: all show schooling and year, which spread the profiles over many tasks.
+_LEVELS_PER_SHUFFLE = ((0, 1, 2, 3), (4,), (5,))
 # Spark masks settings with "secret" in their name in its logs.
 SECRET_SETTING = "spark.daytally.releaseSecret"
 
@@ -27,16 +33,35 @@ def choose_levels(profiles: DataFrame, min_lookalikes: int = MIN_LOOKALIKES) ->
     A profile is released at the first level at which enough of those not yet released share it. Level and lookalikes
     are null if there is none. The work is done on the counts of profiles, so a common one is a single row.
     """
-    level, blanked = F.col("detail_level"), F.col("blanked")
-    counts = profiles.groupBy("profile").count()
-    counts = counts.withColumns({"blanked": F.col("profile"), "detail_level": F.lit(None).cast("int")})
-    for number, answer in enumerate([None, *BLANKED_IN_TURN]):
-        if answer:
-            counts = counts.withColumn("blanked", blanked.withField(answer, F.when(level.isNotNull(), blanked[answer])))
-        counts = counts.withColumn("lookalikes", F.sum("count").over(Window.partitionBy(level, blanked)))
-        is_enough = F.col("lookalikes") >= min_lookalikes
-        counts = counts.withColumn("detail_level", F.coalesce(level, F.when(is_enough, number)))
-    return counts.select("profile", level, blanked, F.when(level.isNotNull(), F.col("lookalikes")).alias("lookalikes"))
+    level = F.col("detail_level")
+    counts = profiles.select("profile.*").groupBy(*PROFILE).count()
+    waiting = counts.withColumns({"detail_level": F.lit(None).cast("int"), "lookalikes": F.lit(None).cast("bigint")})
+    released = []
+    for levels in _LEVELS_PER_SHUFFLE:
+        tried = materialize(_try_levels(waiting, levels, min_lookalikes))
+        released.append(tried.where(level.isNotNull()))
+        waiting = tried.where(level.isNull())
+
+    blanks = {name: F.when(level <= turn, F.col(name)).alias(name) for turn, name in enumerate(BLANKED_IN_TURN)}
+    profile, blanked = F.struct(*PROFILE), F.struct(*(blanks.get(name, name) for name in PROFILE))
+    chosen = reduce(DataFrame.unionByName, released, waiting)
+    return chosen.select(profile.alias("profile"), level, blanked.alias("blanked"), "lookalikes")
+
+
+def _try_levels(counts: DataFrame, levels: Sequence[int], min_lookalikes: int) -> DataFrame:
+    """Release the profiles in `counts` that can be released at one of `levels`, in one shuffle and one sort."""
+    level = F.col("detail_level")
+    counts = counts.repartition(*_shown_at(levels[-1]))
+    for number in levels:
+        waiting = F.sum(F.when(level.isNull(), F.col("count"))).over(Window.partitionBy(*_shown_at(number)))
+        counts = counts.withColumn("lookalikes", F.coalesce("lookalikes", F.when(waiting >= min_lookalikes, waiting)))
+        counts = counts.withColumn("detail_level", F.coalesce(level, F.when(F.isnotnull("lookalikes"), number)))
+    return counts
+
+
+def _shown_at(level: int) -> list[str]:
+    """The answers that `level` leaves, the next to go coming last. Rows sorted by them stay sorted for later levels."""
+    return [*NEVER_BLANKED, *reversed(BLANKED_IN_TURN[level:])]
 
 
 def release_diaries(
@@ -51,14 +76,17 @@ def release_diaries(
     codes = activity_columns(diaries.columns)
     days = materialize(sparse_days(diaries, codes, F.struct(age_label(), *PROFILE[1:]).alias("profile")))
     secret = secret or str(days.agg(*(F.bit_xor(F.xxhash64("tucaseid", name)) for name in days.columns)).first()[:])
-    placed = lookup_join(days, choose_levels(days, min_lookalikes), ["profile"])
-    placed = placed.withColumn("release_id", F.when(F.isnotnull("detail_level"), _release_id(secret)))
-
-    # Laid out by the new id, so that neither a row's file nor its place in it hints at the old one.
-    public = placed.where(F.isnotnull("release_id")).select("release_id", "blanked.*", "cells")
-    public = public.repartition("release_id").sortWithinPartitions("release_id")
+    placed = lookup_join(unzip_cells(days, codes), choose_levels(days, min_lookalikes), ["profile"])
+    release_id, is_released = _release_id(secret), F.isnotnull("detail_level")
+
+    # Laid out by the new id, so that neither a row's file nor its place in it hints at the old one. The new id is long
+    # and doesn't compress, so it is worked out again after the shuffle instead of being sent along.
+    public = placed.where(is_released).select("tucaseid", "blanked.*", "position", "value").repartition(release_id)
+    public = public.select(release_id.alias("release_id"), *PROFILE, "position", "value")
+    public = zip_cells(public.sortWithinPartitions("release_id"))
     check_release(write_and_read(widen(public, codes), f"{path}/released"), min_lookalikes)
 
+    placed = placed.withColumn("release_id", F.when(is_released, release_id))
     link = write_and_read(placed.select("tucaseid", "detail_level", "lookalikes", "release_id"), f"{path}/link")
     notify("%d respondents were withheld from %s/released", link.where(F.isnull("release_id")).count(), path)
     return link

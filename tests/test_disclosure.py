@@ -1,15 +1,19 @@
 """Suppressed reports, the public-use file and erasure."""
 
+import re
 import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from daytally.plans.disclosure import release
 from daytally.plans.disclosure.duckdb_sql import WITHDRAWAL_ERASURE_SQL
 from daytally.plans.disclosure.erasure import TABLES, ErasedCopies, withdrawal_erasure
 from daytally.plans.disclosure.release import PROFILE, check_release, release_diaries
 from daytally.plans.disclosure.suppression import DisclosureError, exposed_groups, suppress_small_groups
 from daytally.plans.duckdb_sql import AGE_SQL
+from daytally.sources.sinks import write_and_read
 from daytally.sources.tables import read_table
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 from tests.made_up import CODES, diary, frame, write_tables
@@ -73,6 +77,36 @@ def test_release_ids_repeat_only_for_the_same_secret(spark, tmp_path):
         check_release(spark.read.parquet(f"{tmp_path}/0/released"), min_lookalikes=10)
 
 
+def test_the_release_keeps_null_ids_and_differing_rows_of_one_id(spark, tmp_path):
+    alike = [diary(1, t010101=1), diary(1, t010101=1), diary(1, t010101=None), diary(None, t010101=3)]
+    rare = [diary(1, teage=31, t010101=4), diary(2, teage=32, t010101=5), diary(3, teage=None, t010101=6)]
+    link = release_diaries(frame(spark, "diaries", alike + rare), str(tmp_path / "out"), min_lookalikes=2)
+    released = spark.read.parquet(f"{tmp_path}/out/released")
+    traced = released.join(link.select("tucaseid", "release_id").distinct(), "release_id", "left")
+
+    levels = [(None, 0, 3), (1, 0, 3), (1, 0, 3), (1, 1, 2), (2, 1, 2), (3, None, None)]
+    assert rows_of(link, "tucaseid", "detail_level", "lookalikes") == levels
+    days = [(None, 30, 3), (1, None, 4), (1, 30, None), (1, 30, 1), (2, None, 5)]
+    assert rows_of(traced, "tucaseid", "teage", "t010101") == days
+    assert release_diaries(frame(spark, "diaries", []), str(tmp_path / "empty")).isEmpty()
+
+
+def test_files_are_in_the_order_of_the_new_ids_though_no_shuffle_carries_those(
+    spark, tmp_path, tight_limits, monkeypatch, capsys
+):
+    def explain_and_write(rows, path):
+        rows.explain("formatted")
+        return write_and_read(rows, path)
+
+    monkeypatch.setattr(release, "write_and_read", explain_and_write)
+    release_diaries(frame(spark, "diaries", [diary(number) for number in range(90)]), str(tmp_path / "out"))
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    files = [pq.read_table(file)["release_id"].to_pylist() for file in tmp_path.glob("out/released/*.parquet")]
+
+    assert set(re.findall(r"(cells|value|release_id)#", str(shuffled))) == {"value"}
+    assert files == list(map(sorted, files)) and sum(map(len, files)) == 90
+
+
 def test_erasure_after_a_stop_and_after_a_later_withdrawal(spark, tmp_path):
     gone, back = {"tucaseid": 1}, {"tucaseid": 2}
     tables = {
