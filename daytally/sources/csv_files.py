quoted_csv_inferred_read: check headers while inferring types

Symptom: CSV files without a schema were scanned three times, and the query read 2,518,909 rows for 502,812 records.
Evidence: Comparing headers, inferring types and reading the table each scanned all 502,828 lines. The first guess at the types also read and shuffled 100 lines of every split.
Fix: Compare the headers in the pass that infers the types, and take the first guess from 100 lines in all. Types still come from every record, and a file with another header is still refused by name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1582 -> 1539 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.54 -> 15.20 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7935 -> 7189 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 135.27 -> 91.23 GB, longest task 64 -> 57 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1587 -> 1490 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.55 -> 15.20 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -36,26 +36,23 @@ def diary_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(names[0], StringType()), *[StructField(name, DoubleType()) for name in names[1:]]])
 
 
-def read_header(spark: SparkSession, path: str, names: Sequence[str] = (), has_quotes: bool = True) -> list[str]:
+def read_header(
+    spark: SparkSession, path: str, names: Sequence[str] = (), has_quotes: bool = True, compare_files: bool = True
+) -> list[str]:
     """The column names of the files at `path`, in file order.
 
     Raises `LayoutError`, naming the file, if any file's header differs from `names` or else from the first file's.
+    That takes a pass over the files, so a caller that compares them in a pass of its own turns `compare_files` off.
     """
-    lines = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
-    header = _texts(_fields(F.col("value"), has_quotes), has_quotes)
-    expected = list(names) or next((row[0] for row in lines.limit(1).select(header).collect()), [])
-    if not expected:
+    lines = _opening_lines(spark, path)
+    expected = list(names) or _first_names(lines, has_quotes)
+    if not (expected and compare_files):
         return expected
 
-    # Only the rare lines that hold the longest name are taken apart, and only a flag per file is aggregated.
-    could_be = F.col("value").contains(max(filter(str.isalnum, expected), key=len, default=""))
-    agrees = F.first(could_be & (header == constant_array(expected, "string"))).alias("agrees")
+    agrees = F.first(_is_header(F.col("value"), expected, has_quotes)).alias("agrees")
     files = lines.groupBy(F.col("_metadata.file_path")).agg(agrees)
     for wrong in files.where(~F.col("agrees")).orderBy("file_path").take(1):
-        (own,) = lines.where(F.col("_metadata.file_path") == wrong.file_path).limit(1).select(header).first()
-        found, wanted = next(pair for pair in zip_longest(own, expected, fillvalue="nothing") if pair[0] != pair[1])
-        other = "the schema" if names else "the first file"
-        raise LayoutError(f"{wrong.file_path}: the header has {found} where {other} has {wanted}")
+        raise _other_header(lines, wrong.file_path, expected, "the schema" if names else "the first file", has_quotes)
     return expected
 
 
@@ -77,14 +74,14 @@ def read_declared(
 def read_inferred(spark: SparkSession, path: str, has_quotes: bool = True) -> DataFrame:
     """The records, each column under the narrowest type that holds all its values. That takes a pass over the files.
 
-    Numbers are what `read_declared` takes for numbers, and one other value makes its whole column text.
+    Numbers are what `read_declared` takes for numbers, and one other value makes its whole column text. The same pass
+    compares the files' headers, and raises `LayoutError` as `read_header` does.
     """
-    names = _required_header(spark, path, (), has_quotes)
+    names = _required_header(spark, path, (), has_quotes, compare_files=False)
     lines = read_lines(spark, path)
-    first_lines = spark.read.text(path).toDF("raw_line").limit(FIRST_LINES)
+    first_lines = spark.read.text(path).toDF("raw_line").coalesce(1).limit(FIRST_LINES)
     ranks = _widened([0] * len(names), _records(first_lines, names, has_quotes))
-    doubtful = lines.where(~plainly_fits(F.col("raw_line"), ranks, has_quotes))
-    ranks = _widened(ranks, _records(doubtful, names, has_quotes))
+    ranks = _widened_by_files(spark, path, names, ranks, has_quotes)
     schema = StructType([StructField(name, _SPARK_TYPES[FIELD_TYPES[rank]]) for name, rank in zip(names, ranks)])
     return _typed(_records(lines, names, has_quotes).withColumn("numbers", F.col("fields")), schema, has_quotes)
 
@@ -94,12 +91,36 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.text(path).toDF("raw_line"))
 
 
-def _required_header(spark: SparkSession, path: str, names: Sequence[str], has_quotes: bool) -> list[str]:
-    if not (names := read_header(spark, path, names, has_quotes)):
+def _required_header(
+    spark: SparkSession, path: str, names: Sequence[str], has_quotes: bool, compare_files: bool = True
+) -> list[str]:
+    if not (names := read_header(spark, path, names, has_quotes, compare_files)):
         raise LayoutError(f"no file at {path} has a header")
     return names
 
 
+def _opening_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of each file's first split, less the blank ones. The first of them is the file's header."""
+    return spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
+
+
+def _first_names(lines: DataFrame, has_quotes: bool) -> list[str]:
+    names = _texts(_fields(F.col("value"), has_quotes), has_quotes)
+    return next((row[0] for row in lines.limit(1).select(names).collect()), [])
+
+
+def _is_header(line: Column, names: Sequence[str], has_quotes: bool) -> Column:
+    """Whether a line lists exactly `names`. Only the rare lines that hold the longest name are taken apart."""
+    could_be = line.contains(max(filter(str.isalnum, names), key=len, default=""))
+    return could_be & (_texts(_fields(line, has_quotes), has_quotes) == constant_array(names, "string"))
+
+
+def _other_header(lines: DataFrame, file_path: str, names: Sequence[str], source: str, has_quotes: bool) -> LayoutError:
+    own = _first_names(lines.where(F.col("_metadata.file_path") == file_path), has_quotes)
+    found, wanted = next(pair for pair in zip_longest(own, names, fillvalue="nothing") if pair[0] != pair[1])
+    return LayoutError(f"{file_path}: the header has {found} where {source} has {wanted}")
+
+
 def _fields(line: Column, has_quotes: bool) -> Column:
     return quoted_fields(line) if has_quotes else split_fields(line)
 
@@ -112,7 +133,11 @@ def _records(lines: DataFrame, names: Sequence[str], has_quotes: bool) -> DataFr
     """The `fields` of every line that is neither blank nor a header."""
     line = F.col("raw_line")
     split = lines.where(~is_blank(line)).select(computed_once(_fields(line, has_quotes).alias("fields")))
-    return split.where(_texts(F.slice("fields", 1, 2), has_quotes) != constant_array(names[:2], "string"))
+    return split.where(_is_record(names, has_quotes))
+
+
+def _is_record(names: Sequence[str], has_quotes: bool) -> Column:
+    return _texts(F.slice("fields", 1, 2), has_quotes) != constant_array(names[:2], "string")
 
 
 def _widened(ranks: Sequence[int], records: DataFrame) -> list[int]:
@@ -124,6 +149,34 @@ def _widened(ranks: Sequence[int], records: DataFrame) -> list[int]:
     return [max(rank, found.get(place, 0)) for place, rank in enumerate(ranks)]
 
 
+def _widened_by_files(
+    spark: SparkSession, path: str, names: Sequence[str], ranks: Sequence[int], has_quotes: bool
+) -> list[int]:
+    """`ranks` raised to fit all records at `path`, in one pass that also refuses files whose header isn't `names`."""
+    line, value = F.col("value"), F.trim("field")
+    line_no = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("line_no")
+    lines = spread(spark.read.text(path).where(~is_blank(line)).select(line, "_metadata.file_path", line_no))
+    doubtful = F.when(~plainly_fits(line, ranks, has_quotes), _fields(line, has_quotes))
+    judged = lines.withColumns({"agrees": _is_header(line, names, has_quotes), "fields": doubtful})
+
+    fields = F.when(_is_record(names, has_quotes), F.slice("fields", 1, len(names)))
+    values = judged.select("file_path", "line_no", "agrees", F.posexplode_outer(fields).alias("place", "field"))
+    # Every line keeps at least one row, since it may be the first of its file.
+    values = values.where((F.coalesce("place", F.lit(0)) == 0) | ~value.isin("0", ""))
+    totals = values.groupingSets([["file_path"], ["place"]], "file_path", "place").agg(
+        F.min_by("agrees", "line_no").alias("agrees"), F.max(F.when(value != "", type_rank(value))).alias("rank")
+    )
+
+    # Files with another header come first. If there are none, that leaves at most one row per column.
+    notable = totals.where(F.when(F.isnull("file_path"), F.col("rank") > 0).otherwise(~F.col("agrees")))
+    widened = list(ranks)
+    for row in notable.orderBy(F.asc_nulls_last("file_path")).take(len(names)):
+        if row.file_path:
+            raise _other_header(_opening_lines(spark, path), row.file_path, names, "the first file", has_quotes)
+        widened[row.place] = max(ranks[row.place], row.rank)
+    return widened
+
+
 def _typed(records: DataFrame, schema: StructType, has_quotes: bool) -> DataFrame:
     """Text columns come from `fields`, and the others from `numbers`, which holds no field that isn't a number."""
 

@@ -147,6 +147,33 @@ def test_one_late_record_widens_the_inferred_types(spark, tmp_path, has_quotes,
     assert table.count() == 3 * FIRST_LINES + 1
 
 
+def test_headers_and_types_are_checked_in_one_pass(spark, tmp_path):
+    def bytes_read() -> int:
+        return sum(files.getBytesRead() for files in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    path = write_files(tmp_path, *[[HEADER, *["1,1,1,30,600,60,780,0"] * 20_000]] * 4)
+    size, before = sum(file.stat().st_size for file in tmp_path.iterdir()), bytes_read()
+    read_inferred(spark, path)
+
+    assert size <= bytes_read() - before < 1.5 * size
+
+
+@pytest.mark.parametrize("splits", [1, 8])
+def test_inference_passes_over_blank_lines_repeated_headers_and_surplus_fields(spark, tmp_path, splits):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", splits)
+    odd = ["a,b,c", "a,b,other", " ", ",2.5", '"", 0 ,3000000000,surplus', "0"]
+    path = write_files(tmp_path, ["", "a,b,c", *["1,2,3"] * FIRST_LINES, *odd], [" "], ['"a","b","c"'])
+    table = read_inferred(session, path)
+
+    assert [kind for _, kind in table.dtypes] == ["int", "double", "bigint"]
+    assert rows_of(table) == [(None, 0, 3e9), (None, 2.5, None), (0, None, None), *[(1, 2, 3)] * FIRST_LINES]
+
+    (tmp_path / "late.csv").write_text("\n0, \na,b,c\n")
+    with pytest.raises(LayoutError, match=r"late\.csv: the header has 0 where the first file has a"):
+        read_inferred(session, path)
+
+
 def test_every_comma_separates_in_an_unquoted_delivery(spark, tmp_path):
     path = write_files(tmp_path, [HEADER, '"9,1,1,30,600,60,780,0"'])
     assert rows_of(summarize_csv(spark, path, has_quotes=False)) == [("working", "male", "active", 10.0, 1.0, 13.0)]
